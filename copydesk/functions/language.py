@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from copydesk.functions.arrays import bind
-from copydesk.functions.constants import keep_words, lookup
+from copydesk.functions.constants import keep_words
 
 UNDETERMINED = "und"
 
@@ -17,29 +16,26 @@ UNDETERMINED = "und"
 def detect_language(text: Column, profiles: Mapping[str, Collection[str]]) -> Column:
     """A struct of ``lang`` and ``hits``: the profile with most distinct words in the raw text.
 
-    Ties go to the first language code, and a text without any hit is ``und``.
+    A word is a run of letters, in lower case. Ties go to the first language code, and a text
+    without any hit is ``und``.
     """
-    languages_of = defaultdict(list)
-    for language, profile in profiles.items():
-        for word in sorted(set(profile)):
-            languages_of[word].append(language)
-
-    words = F.split(F.lower(F.coalesce(text, F.lit(""))), r"\P{L}+")
-    listed = keep_words(words, filter(None, languages_of))
-    votes = F.transform(
-        F.array_distinct(listed), lambda word: lookup(languages_of, word, "array<string>")
-    )
-    return bind(F.flatten(votes), _winner)
-
-
-def _winner(votes: Column) -> Column:
-    def better(best: Column, language: Column) -> Column:
-        hits = F.size(votes) - F.size(F.array_remove(votes, language))
-        return F.when(hits > best["hits"], _verdict(language, hits)).otherwise(best)
-
-    nothing = _verdict(F.lit(UNDETERMINED), F.lit(0))
-    return F.aggregate(F.sort_array(F.array_distinct(votes)), nothing, better)
-
-
-def _verdict(language: Column, hits: Column) -> Column:
-    return F.struct(language.alias("lang"), hits.alias("hits"))
+    words = F.split(F.lower(F.coalesce(text, F.lit(""))), r"\P{L}")
+    listed = keep_words(words, {word for profile in profiles.values() for word in profile if word})
+
+    def winner(found: Column) -> Column:
+        tallies = [
+            _verdict(language, F.size(keep_words(found, profiles[language])))
+            for language in sorted(profiles)
+        ]
+        nothing = _verdict(UNDETERMINED, F.lit(0))
+        return F.aggregate(
+            F.array(nothing, *tallies),
+            nothing,
+            lambda best, other: F.when(other["hits"] > best["hits"], other).otherwise(best),
+        )
+
+    return bind(F.array_distinct(listed), winner)
+
+
+def _verdict(language: str, hits: Column) -> Column:
+    return F.struct(F.lit(language).alias("lang"), hits.alias("hits"))

@@ -75,5 +75,8 @@ def tokenize(text: Column, folds: Mapping[str, str]) -> Column:
 
 
 def split_terms(cleaned_text: str = "cleaned_text") -> Column:
-    """The terms of a text that was cleaned earlier. A null text has none."""
-    return _matches(F.coalesce(cleaned_text, F.lit("")), r"\S+")
+    """The pieces between ASCII white space of a text cleaned earlier. A null text has none."""
+    text = F.coalesce(cleaned_text, F.lit(""))
+    # Splitting at a single character is much faster than at a class, and nearly always enough.
+    pieces = F.when(text.rlike(r"^[ -~]*\z"), F.split(text, " ")).otherwise(F.split(text, r"\s"))
+    return F.array_remove(pieces, "")

@@ -1,4 +1,4 @@
-"""Days, weeks and instants. None of them depends on the session's time zone."""
+"""Days and instants. None of them depends on the session's time zone."""
 
 from __future__ import annotations
 
@@ -15,11 +15,6 @@ def utc_day(timestamp: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / SECONDS_PER_DAY).cast("int"))
 
 
-def monday_of(day: Column) -> Column:
-    """The Monday on or before a day."""
-    return F.date_sub(day, F.weekday(day))
-
-
 def try_parse_day(text: Column) -> Column:
     """Year-month-day with or without zero padding; null for anything else."""
     return F.when(text.rlike(_DAY), text.try_cast("date"))

@@ -7,11 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from copydesk.models import naive_bayes
 from copydesk.models.linear import LinearModel
-from copydesk.operators.features import bucket_totals
+from copydesk.models.naive_bayes import NaiveBayes, collect_totals
 
-LONGEST_NGRAM = 3
+LONGEST_NGRAM = 2
 # A prime, so that every byte of an n-gram has a say in its bucket.
 NGRAM_BUCKETS = 8191
 
@@ -41,8 +40,7 @@ def hash_byte_ngrams(rows: DataFrame) -> DataFrame:
 def fit_detector(documents: DataFrame) -> LinearModel:
     """Learn ``lang`` from ``text``."""
     hashed = hash_byte_ngrams(documents.select(F.col("lang").alias("label"), "text"))
-    fitted = naive_bayes.parameters(bucket_totals(hashed, "label"), num_buckets=NGRAM_BUCKETS)
-    return naive_bayes.to_model(fitted)
+    return NaiveBayes(NGRAM_BUCKETS).from_totals(collect_totals(hashed))
 
 
 def predict_language(documents: DataFrame, detector: LinearModel) -> DataFrame:

@@ -16,7 +16,7 @@ from copydesk.operators.sizing import collect_bounded
 Labels = Sequence[int] | Sequence[str]
 
 # With fewer rows, starting a task costs an iterative trainer more than the task's work.
-_MIN_ROWS_PER_TASK = 5_000
+_MIN_ROWS_PER_TASK = 1_500
 
 
 class NoExamplesError(ValueError):

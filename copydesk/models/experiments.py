@@ -5,19 +5,27 @@ Their inputs have ``terms`` and ``label`` and are read more than once, so they s
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
-from functools import partial
+from datetime import date
+from functools import partial, reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from copydesk.concurrency import run_together
-from copydesk.functions.times import monday_of
-from copydesk.models import naive_bayes, tuning
+from copydesk.functions.constants import lookup
 from copydesk.models.examples import Classifier, Examples, Trainer
-from copydesk.models.linear import model_key, predict_from_weights
+from copydesk.models.linear import MAX_WEIGHTS, predict_by_key
+from copydesk.models.naive_bayes import NaiveBayes, collect_totals
+from copydesk.models.tuning import bayes_totals, hash_per_candidate
 from copydesk.operators import metrics
-from copydesk.operators.features import NUM_BUCKETS, bucket_totals, hash_terms
+from copydesk.operators.features import hash_terms
+from copydesk.operators.sizing import collect_bounded
+from copydesk.sinks.scratch import stage
+
+_A_MONDAY = date(1970, 1, 5)
 
 
 def predict_with_each(rows: DataFrame, models: Mapping[str, Classifier]) -> DataFrame:
@@ -42,41 +50,61 @@ def compare_trainers(
 
 
 def compare_bayes_variants(
-    training: DataFrame, testing: DataFrame, candidates: Sequence[naive_bayes.NaiveBayes]
+    training: DataFrame, testing: DataFrame, candidates: Sequence[NaiveBayes]
 ) -> DataFrame:
     """Measure each ``candidate`` number, with one pass over either input for all of them."""
-    weights = tuning.bayes_weights(tuning.bayes_totals(training, candidates), candidates)
-    hashed = tuning.hash_per_candidate(testing, candidates)
-    predicted = predict_from_weights(hashed, weights, model_key("candidate"))
-    return metrics.overall(predicted, "candidate")
+    models = {
+        str(number): candidates[number].from_totals(totals)
+        for number, totals in enumerate(bayes_totals(training, candidates))
+        if not totals.empty
+    }
+    hashed = hash_per_candidate(testing, candidates)
+    return metrics.overall(predict_by_key(hashed, models, "candidate"), "candidate")
 
 
 def weekly_backtest(
-    rows: DataFrame, day: str, history_days: int, num_buckets: int = NUM_BUCKETS
+    rows: DataFrame,
+    history_days: int,
+    trainer: NaiveBayes = NaiveBayes(),
+    max_weights: int = MAX_WEIGHTS,
 ) -> DataFrame:
-    """Measure every week under a naive Bayes model of the days before its Monday.
+    """Measure the rows of every week, by their ``day``, under a model of the days before it.
 
-    The corpus is counted once per day, and each week's model adds up the days that it covers.
+    The weeks' models are made and applied together, or as many at a time as fit in memory.
     """
-    later_days = F.sequence(F.lit(1), F.lit(history_days))
-    mondays = F.filter(
-        F.transform(later_days, lambda days: F.date_add(day, days)), lambda d: F.weekday(d) == 0
-    )
-    weeks_served = F.explode(mondays)
-
-    hashed = hash_terms(rows, num_buckets).drop("terms")
-    totals = bucket_totals(hashed, day, "label").withColumn("week_start", weeks_served)
-    fitted = naive_bayes.parameters(totals, "week_start", num_buckets=num_buckets)
-    predicted = predict_from_weights(
-        hashed.withColumn("week_start", monday_of(F.col(day))),
-        naive_bayes.as_weights(fitted),
-        model_key("week_start"),
-    )
-    history = (
-        rows.groupBy(day)
-        .count()
-        .withColumn("week_start", weeks_served)
-        .groupBy("week_start")
-        .agg(F.sum("count").alias("n_train"))
-    )
-    return metrics.overall(predicted, "week_start").join(history, "week_start")
+    # Numbered from a Monday, each day belongs to one week and trains a run of later ones.
+    elapsed = F.date_diff("day", F.lit(_A_MONDAY))
+    weeks = {"week": F.floor(elapsed / 7), "last_trained": F.floor((elapsed + history_days) / 7)}
+    dated = rows.withColumns(weeks)
+    slices = collect_bounded(dated.groupBy(*weeks, "label").count(), MAX_WEIGHTS, "weekly classes")
+    sizes = slices.to_pandas()
+
+    def history(counts: pd.DataFrame, week: int) -> pd.DataFrame:
+        return counts[(counts["week"] < week) & (counts["last_trained"] >= week)]
+
+    def measure(tested: list[int]) -> DataFrame:
+        first, last = min(tested, default=0), max(tested, default=0)
+        training = dated.where((F.col("week") < last) & (F.col("last_trained") >= first))
+        totals = collect_totals(hash_terms(training, trainer.num_buckets), *weeks)
+        models = {str(week): trainer.from_totals(history(totals, week)) for week in tested}
+        testing = hash_terms(dated.where(F.col("week").between(first, last)), trainer.num_buckets)
+        return metrics.overall(predict_by_key(testing, models, "week"), "week")
+
+    n_train = {week: int(history(sizes, week)["count"].sum()) for week in set(sizes["week"])}
+    tested = sorted(week for week, n in n_train.items() if n)
+    # There are two slices of days per week, for the tested weeks and those that train the first.
+    per_week = 2 * max(1, sizes["label"].nunique()) * (trainer.num_buckets + 1)
+    at_once = max(1, max_weights // per_week - math.ceil(history_days / 7))
+    if len(tested) <= at_once:
+        scores = measure(tested)
+    else:
+        parts = [stage(measure(tested[i : i + at_once])) for i in range(0, len(tested), at_once)]
+        scores = reduce(DataFrame.unionByName, parts)
+
+    trained = {str(week): n for week, n in n_train.items()}
+    return scores.withColumns(
+        {
+            "week_start": F.date_add(F.lit(_A_MONDAY), (7 * F.col("week")).cast("int")),
+            "n_train": lookup(trained, F.col("week").cast("string"), "bigint"),
+        }
+    ).drop("week")

@@ -8,25 +8,27 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from copydesk.functions.constants import lookup
 from copydesk.models.examples import type_of_labels
 from copydesk.operators.features import hash_terms
-from copydesk.operators.sizing import TooLargeError, collect_bounded
-from copydesk.sinks.scratch import stage
+from copydesk.operators.sizing import TooLargeError
 
 MAX_WEIGHTS = 8_000_000
 # Margins this close count as equal, so that the order of additions never decides a prediction.
 TIE = 1e-9
 
 
+def require_broadcastable(n_weights: int) -> None:
+    if n_weights > MAX_WEIGHTS:
+        raise TooLargeError(f"{n_weights:,} weights are over {MAX_WEIGHTS:,}; use fewer buckets")
+
+
 @dataclass(frozen=True, eq=False)
 class LinearModel:
     """A class's margin is its intercept plus its weights times the counts, scaled by any ``idf``.
@@ -72,7 +74,7 @@ class LinearModel:
         return load_models(classes.withColumn("model_name", F.lit("")))[""]
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.to_table(spark).write.parquet(path)
+        self.to_table(spark).coalesce(1).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LinearModel:
@@ -81,9 +83,7 @@ class LinearModel:
 
 def load_models(saved: DataFrame) -> dict[str, LinearModel]:
     """Every model of a table with one row per ``model_name`` and label."""
-    n_weights = saved.agg(F.sum(F.size("weights") + 1)).first()[0] or 0
-    if n_weights > MAX_WEIGHTS:
-        raise TooLargeError(f"more than {MAX_WEIGHTS:,} saved weights")
+    require_broadcastable(saved.agg(F.sum(F.size("weights"))).first()[0] or 0)
     models = {}
     for name, classes in saved.toArrow().to_pandas().groupby("model_name"):
         classes = classes.drop_duplicates("label").sort_values("label")
@@ -103,69 +103,23 @@ def load_model(saved: DataFrame, name: str) -> LinearModel:
     return models[name]
 
 
-def collect_models(
-    weights: DataFrame, key: Column, max_weights: int = MAX_WEIGHTS
-) -> dict[str, LinearModel]:
-    """The models of a table with ``intercept`` and ``weight`` for every key, label and bucket."""
-    narrow = weights.select(key.alias("key"), "label", "bucket", "intercept", "weight")
-    table = collect_bounded(narrow, max_weights, "weights")
-    table = table.sort_by([(column, "ascending") for column in ("key", "label", "bucket")])
-    models, start = {}, 0
-    for group in pc.value_counts(table["key"]).to_pylist():
-        rows = table.slice(start, group["counts"])
-        start += group["counts"]
-        labels = pc.unique(rows["label"]).to_pylist()
-        models[group["values"]] = LinearModel(
-            labels,
-            rows["intercept"].to_numpy().reshape(len(labels), -1)[:, 0],
-            rows["weight"].to_numpy().reshape(len(labels), -1),
-        )
-    return models
-
-
-def model_key(*columns: str) -> Column:
-    """The values that single out a model, as one string with slashes between them."""
-    return F.concat_ws("/", *(F.col(name).cast("string") for name in columns))
-
+def predict_by_key(hashed: DataFrame, models: Mapping[str, LinearModel], *keys: str) -> DataFrame:
+    """Classify each labelled row with the model that its keys name; drop it if there is none.
 
-def predict_by_key(
-    hashed: DataFrame, models: Mapping[str, LinearModel], key: Column, label_type: str
-) -> DataFrame:
-    """Classify each row with the model that its ``key`` names; drop it if there is none."""
+    A model's name is the values of the key columns with slashes between them. The rows may be
+    hashed at any multiple of their model's width.
+    """
+    key = F.concat_ws("/", *(F.col(column).cast("string") for column in keys))
     choice = lookup({name: number for number, name in enumerate(models)}, key, "int")
+    label_type = hashed.schema["label"].dataType.simpleString()
     return _score(hashed.where(choice.isNotNull()), list(models.values()), choice, label_type)
 
 
-def predict_from_weights(
-    hashed: DataFrame, weights: DataFrame, key: Column, max_weights: int = MAX_WEIGHTS
-) -> DataFrame:
-    """``predict_by_key`` with the models in a table; see ``collect_models``.
-
-    Models that are too many to broadcast together are applied in as many passes as it takes.
-    """
-    label_type = weights.schema["label"].dataType.simpleString()
-
-    def predict_with(some: DataFrame) -> DataFrame:
-        return predict_by_key(hashed, collect_models(some, key, max_weights), key, label_type)
-
-    try:
-        return predict_with(weights)
-    except TooLargeError:
-        weights = stage(weights)
-    sizes = collect_bounded(weights.groupBy(key.alias("key")).count(), MAX_WEIGHTS, "models")
-    names = sizes["key"].to_pylist()
-    per_pass = max(1, max_weights // pc.max(sizes["count"]).as_py())
-    passes = [
-        stage(predict_with(weights.where(key.isin(names[start : start + per_pass]))))
-        for start in range(0, len(names), per_pass)
-    ]
-    return reduce(DataFrame.unionByName, passes)
-
-
 def _score(
     hashed: DataFrame, models: Sequence[LinearModel], choice: Column, label_type: str
 ) -> DataFrame:
     """Replace ``buckets`` and ``counts`` by the verdict of the model at position ``choice``."""
+    require_broadcastable(sum(model.weights.size for model in models))
     shared = hashed.sparkSession.sparkContext.broadcast(
         [(np.array(m.labels, dtype=object), m.intercepts, m.count_weights) for m in models]
     )
@@ -182,7 +136,7 @@ def _score(
             labels, intercepts, weights = shared.value[number]
             members = np.flatnonzero(numbers == number)
             own_buckets = buckets.take(members)
-            used = own_buckets.flatten().to_numpy()
+            used = own_buckets.flatten().to_numpy().astype(np.intp) % weights.shape[1]
             values = counts.take(members).flatten().to_numpy()
             offsets = own_buckets.offsets.to_numpy()
             filled = np.flatnonzero(np.diff(offsets))

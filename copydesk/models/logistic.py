@@ -1,43 +1,86 @@
-"""Multinomial logistic regression, fitted by MLlib."""
+"""Multinomial logistic regression over raw counts.
+
+It minimizes the mean log loss plus ``penalty`` / 2 times the squared weights of the standardized
+counts. Because they are standardized, scaling the counts by IDF would change nothing.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 
+from copydesk.models.descent import HashedExamples, Pair, lbfgs
 from copydesk.models.examples import Examples
-from copydesk.models.linear import LinearModel
+from copydesk.models.linear import LinearModel, require_broadcastable
 from copydesk.operators.features import NUM_BUCKETS, with_vectors
 
 
 @dataclass(frozen=True)
 class Logistic:
-    """``penalty`` is an L2 penalty on standardized counts, so IDF scaling would change nothing.
-
-    Fitting ends after ``max_iterations``. With ``must_converge``, getting that far is an error.
-    """
+    """A quick fit by MLlib, which ends after ``max_iterations`` wherever it has got to."""
 
     num_buckets: int = NUM_BUCKETS
     penalty: float = 0.1
     max_iterations: int = 10
-    tolerance: float = 1e-6
-    must_converge: bool = False
 
     def fit(self, examples: Examples) -> LinearModel:
         labels = examples.labels
+        require_broadcastable(len(labels) * self.num_buckets)
         if len(labels) == 1:
             return LinearModel(labels, np.zeros(1), np.zeros((1, self.num_buckets)))
         estimator = LogisticRegression(
-            family="multinomial",
-            regParam=self.penalty,
-            maxIter=self.max_iterations,
-            tol=self.tolerance,
+            family="multinomial", regParam=self.penalty, maxIter=self.max_iterations
         )
         fitted = estimator.fit(with_vectors(examples.numbered(), self.num_buckets))
-        if self.must_converge and fitted.summary.totalIterations >= self.max_iterations:
-            raise RuntimeError(f"no convergence within {self.max_iterations} iterations")
         return LinearModel(
             labels, fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray()
         )
+
+
+@dataclass(frozen=True)
+class ConvergedLogistic:
+    """A fit that runs to the optimum, and raises if ``max_iterations`` do not get it there.
+
+    The loss is almost flat along the intercepts of rare classes, which costs MLlib hundreds of
+    passes. Scaling each class's steps by its size brings that down to a few dozen.
+    """
+
+    num_buckets: int = NUM_BUCKETS
+    penalty: float = 0.1
+    tolerance: float = 1e-5
+    max_iterations: int = 1000
+
+    def fit(self, examples: Examples) -> LinearModel:
+        hashed = HashedExamples(examples, self.num_buckets)
+        n = examples.count
+        shares = np.array(examples.class_sizes) / n
+        variance = hashed.variance * n / max(1, n - 1)
+        ridge = np.append(self.penalty * variance, 0.0)
+
+        def log_loss(margins: np.ndarray, own: np.ndarray) -> Pair:
+            behind = margins - margins.max(axis=1, keepdims=True)
+            odds = np.exp(behind)
+            total = odds.sum(axis=1, keepdims=True)
+            return own * (np.log(total) - behind), odds / total - own
+
+        def objective(coefficients: np.ndarray) -> Pair:
+            losses, gradient = hashed.mean_loss(coefficients, log_loss)
+            value = losses.sum(keepdims=True) + (ridge * coefficients**2).sum() / 2
+            return value, gradient + ridge * coefficients
+
+        # Constant buckets get no steps, so they keep the weight 0. In a model that fits well, an
+        # intercept's curvature is about a third of its class's share.
+        inverse = np.divide(1.0, variance, out=np.zeros_like(variance), where=variance > 0)
+        precondition = hashed.preconditioner(inverse / (shares[:, None] + self.penalty), 3 / shares)
+        start = np.zeros((len(shares), self.num_buckets + 1))
+        start[:, -1] = np.log(shares)
+
+        for point, gradient in islice(lbfgs(objective, start, precondition), self.max_iterations):
+            is_flat = (gradient * precondition(gradient)).sum() < self.tolerance**2
+            # A rare class hardly shows in that sum, so its predicted share is checked on its own.
+            if is_flat and np.abs(gradient[:, -1] / shares).max() < 10 * self.tolerance:
+                return LinearModel(examples.labels, point[:, -1], point[:, :-1])
+        raise RuntimeError(f"no convergence within {self.max_iterations} iterations")

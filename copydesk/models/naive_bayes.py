@@ -1,101 +1,99 @@
-"""Multinomial naive Bayes from bucket totals.
+"""Multinomial naive Bayes with add-one smoothing.
 
-The model depends on its examples only through counts that add up. So one aggregation over the
-corpus serves any number of folds, widths, weightings or time windows, and a stream can keep a
-model current by adding each batch's counts. Labels may be names or numbers with gaps.
+The model depends on its examples only through their totals per class and bucket, which add up and
+whose number does not grow with the corpus. So one aggregation serves any number of folds, widths,
+weightings or time windows, and a stream can keep a model current by adding each batch's totals.
+Unlike MLlib's, the labels may be names or numbers with gaps.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from copydesk.models.examples import Examples, NoExamplesError
-from copydesk.models.linear import LinearModel, collect_models
+from copydesk.models.linear import MAX_WEIGHTS, LinearModel, require_broadcastable
 from copydesk.operators.features import (
     EVERY_DOCUMENT,
     NUM_BUCKETS,
-    add_totals,
     bucket_totals,
     hash_terms,
-    idf,
+    idf_array,
 )
 from copydesk.operators.sizing import collect_bounded
-from copydesk.sinks.scratch import stage
 
 
-def parameters(
-    totals: DataFrame, *by: str, num_buckets: Column | int, use_idf: Column | bool = False
-) -> DataFrame:
-    """Fit one model per group of ``bucket_totals`` by ``label``, with add-one smoothing.
+def collect_totals(hashed: DataFrame, *by: str) -> pd.DataFrame:
+    """The ``bucket_totals`` per group and ``label``, from which models are made in memory."""
+    return collect_bounded(bucket_totals(hashed, *by, "label"), MAX_WEIGHTS, "totals").to_pandas()
 
-    Gives a row for every group, label and bucket, with the counts ``n_documents`` and ``n_terms``,
-    ``log_prior``, ``log_likelihood``, and the ``idf`` that scaled the counts (1 if none did).
-    Totals of the same label and bucket are added first.
-    """
-    width = F.lit(num_buckets)
-    of_class = Window.partitionBy(*by, "label")
-    of_bucket = Window.partitionBy(*by, "bucket")
-    dense = add_totals(_with_unused_buckets(totals, width).repartition(*by, "label"), *by, "label")
-    counted = dense.withColumn("n_documents", F.max("doc_freq").over(of_class))
-
-    # Every bucket has a row for each class, so totals over the classes are totals of the model.
-    all_documents = F.sum("n_documents").over(of_bucket)
-    rarity = idf(all_documents, F.sum("doc_freq").over(of_bucket))
-    prior = (F.col("n_documents") + 1) / (all_documents + F.count("*").over(of_bucket))
-    weighted = counted.where(F.col("bucket") != EVERY_DOCUMENT).withColumns(
-        {"log_prior": F.log(prior), "idf": F.when(F.lit(use_idf), rarity).otherwise(1.0)}
-    )
-    mass = F.col("n_terms") * F.col("idf")
-    likelihood = (mass + 1) / (F.sum(mass).over(of_class) + F.count("*").over(of_class))
-    return weighted.withColumn("log_likelihood", F.log(likelihood)).drop("doc_freq")
 
+@dataclass(frozen=True)
+class NaiveBayes:
+    """Learns from raw counts or, with ``use_idf``, from TF-IDF."""
 
-def _with_unused_buckets(totals: DataFrame, width: Column) -> DataFrame:
-    """Let each class's document count bring along a row of zeros for every bucket."""
-    own = F.col("bucket")
-    targets = F.when(own == EVERY_DOCUMENT, F.sequence(own, width - 1)).otherwise(F.array(own))
-    moved = {
-        name: F.when(F.col("_target") == own, F.col(name)).otherwise(0)
-        for name in ("n_terms", "doc_freq")
-    }
-    padded = totals.withColumn("_target", F.explode(targets))
-    return padded.withColumns({**moved, "bucket": F.col("_target")})
+    num_buckets: int = NUM_BUCKETS
+    use_idf: bool = False
 
+    def fit(self, examples: Examples) -> LinearModel:
+        return self.from_totals(collect_totals(hash_terms(examples.rows, self.num_buckets)))
 
-def as_weights(fitted: DataFrame) -> DataFrame:
-    """``parameters`` as the ``intercept`` and ``weight`` of linear models over raw counts."""
-    weight = F.col("idf") * F.col("log_likelihood")
-    return fitted.withColumns({"intercept": F.col("log_prior"), "weight": weight})
+    def from_totals(self, totals: pd.DataFrame) -> LinearModel:
+        """The model of some rows of ``collect_totals``. Rows of one label and bucket add up.
 
+        Without IDF, the totals may have been counted at any multiple of the model's width.
+        """
+        if totals.empty:
+            raise NoExamplesError("training needs at least one example")
+        classes, labels = pd.factorize(totals["label"], sort=True)
+        require_broadcastable(len(labels) * self.num_buckets)
+        # One more column, the last, takes the totals of ``EVERY_DOCUMENT``.
+        n_terms, doc_freq = np.zeros((2, len(labels), self.num_buckets + 1), dtype=np.int64)
+        buckets = totals["bucket"].to_numpy()
+        cells = classes, np.where(buckets == EVERY_DOCUMENT, -1, buckets % self.num_buckets)
+        np.add.at(n_terms, cells, totals["n_terms"].to_numpy())
+        np.add.at(doc_freq, cells, totals["doc_freq"].to_numpy())
 
-def to_model(fitted: DataFrame) -> LinearModel:
-    """The ``parameters`` of a single model, ready for scoring."""
-    models = collect_models(as_weights(fitted), F.lit(""))
-    if not models:
-        raise NoExamplesError("naive Bayes needs at least one example")
-    return models[""]
+        class_sizes, masses = doc_freq[:, -1], n_terms[:, :-1]
+        rarity = None
+        if self.use_idf:
+            rarity = idf_array(class_sizes.sum(), doc_freq[:, :-1].sum(axis=0))
+            masses = masses * rarity
+        return LinearModel(labels.tolist(), _log_shares(class_sizes), _log_shares(masses), rarity)
 
 
-@dataclass(frozen=True)
-class NaiveBayes:
-    """Multinomial naive Bayes over raw counts or, with ``use_idf``, over TF-IDF."""
+def _log_shares(counts: np.ndarray) -> np.ndarray:
+    return np.log((counts + 1) / (counts + 1).sum(axis=-1, keepdims=True))
 
-    num_buckets: int = NUM_BUCKETS
-    use_idf: bool = False
 
-    def parameters(self, rows: DataFrame) -> DataFrame:
-        totals = bucket_totals(hash_terms(rows, self.num_buckets), "label")
-        return parameters(totals, num_buckets=self.num_buckets, use_idf=self.use_idf)
+def parameter_table(totals: DataFrame, num_buckets: int = NUM_BUCKETS) -> DataFrame:
+    """The model of ``bucket_totals`` by ``label``, as a row for every label and bucket.
 
-    def fit(self, examples: Examples) -> LinearModel:
-        fitted = self.parameters(examples.rows)
-        if not self.use_idf:
-            return to_model(fitted)
-        fitted = stage(fitted)
-        model = to_model(fitted.withColumn("idf", F.lit(1.0)))
-        any_class = fitted.where(F.col("label") == model.labels[0]).select("bucket", "idf")
-        rarity = collect_bounded(any_class, self.num_buckets, "buckets").sort_by("bucket")
-        return replace(model, idf=rarity["idf"].to_numpy())
+    Beside ``log_prior`` and ``log_likelihood`` stand the counts behind them: the label's
+    ``n_documents`` and its ``n_terms`` in the bucket.
+    """
+    classes = totals.groupBy("label").agg(
+        F.max("doc_freq").alias("n_documents"),
+        F.sum("n_terms").alias("all_terms"),
+        F.collect_list(F.struct("bucket", "n_terms")).alias("used"),
+    )
+    unused = F.transform(
+        F.array_except(F.sequence(F.lit(0), F.lit(num_buckets - 1)), F.col("used.bucket")),
+        lambda bucket: F.struct(bucket.alias("bucket"), F.lit(0).cast("bigint").alias("n_terms")),
+    )
+    # The window spans one row per class.
+    size = F.col("n_documents") + 1
+    with_priors = classes.withColumn(
+        "log_prior", F.log(size / F.sum(size).over(Window.partitionBy()))
+    )
+    likelihood = (F.col("n_terms") + 1) / (F.col("all_terms") + num_buckets)
+    return (
+        with_priors.select("*", F.inline(F.concat("used", unused)))
+        .where(F.col("bucket") != EVERY_DOCUMENT)
+        .withColumn("log_likelihood", F.log(likelihood))
+        .select("label", "bucket", "n_documents", "n_terms", "log_prior", "log_likelihood")
+    )

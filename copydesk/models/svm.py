@@ -1,144 +1,50 @@
 """Linear support vector classifiers over TF-IDF, each class against the rest.
 
 MLlib's ``OneVsRest`` fits the classes one by one, which for 40 sections means several hundred
-passes over the corpus. Here one Spark job per iteration sums the gradients of all classes at once,
-so the number of passes is the number of iterations.
+passes over the corpus. Here all classes share each pass.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from copydesk.models.descent import HashedExamples, Pair, lbfgs
 from copydesk.models.examples import Examples
-from copydesk.models.linear import MAX_WEIGHTS, LinearModel
-from copydesk.operators.features import NUM_BUCKETS, bucket_rows, hash_terms, idf
-from copydesk.operators.sizing import TooLargeError, collect_bounded
-from copydesk.sinks.scratch import stage
-
-# Coefficients have a row per class: its weights, then its intercept.
-Objective = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+from copydesk.models.linear import LinearModel
+from copydesk.operators.features import NUM_BUCKETS, idf_array
 
 
 @dataclass(frozen=True)
 class Svm:
-    """Minimizes, per class, half of: the mean squared hinge loss plus ``penalty`` * |weights|²."""
+    """Minimizes, per class, the mean squared hinge loss plus ``penalty`` times |weights|²."""
 
     num_buckets: int = NUM_BUCKETS
     penalty: float = 1.0
     iterations: int = 8
 
     def fit(self, examples: Examples) -> LinearModel:
-        n_classes, n = len(examples.labels), examples.count
-        if n_classes * self.num_buckets > MAX_WEIGHTS:
-            raise TooLargeError(f"more than {MAX_WEIGHTS:,} weights")
-        hashed = stage(hash_terms(examples.numbered(), self.num_buckets).drop("terms"))
-        rarity, mean, variance = _tfidf_moments(hashed, n, self.num_buckets)
-        scale = np.append(rarity, 1.0)
-        ridge = np.append(np.full(self.num_buckets, self.penalty), 0.0)
-
-        def objective(coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            loss, gradient = _squared_hinge_sums(hashed, coefficients * scale)
-            shrinkage = ridge * coefficients
-            values = (loss / n + (shrinkage * coefficients).sum(axis=1, keepdims=True)) / 2
-            return values, gradient * scale / n + shrinkage
-
-        def as_if_standardized(gradient: np.ndarray) -> np.ndarray:
-            weights = (gradient[:, :-1] - gradient[:, -1:] * mean) / (variance + self.penalty)
-            return np.column_stack([weights, gradient[:, -1] - weights @ mean])
-
-        start = np.zeros((n_classes, self.num_buckets + 1))
-        start[:, -1] = 2 * np.array(examples.class_sizes) / n - 1
-        best = _minimize_rows(objective, start, as_if_standardized, self.iterations)
-        return LinearModel(examples.labels, best[:, -1], best[:, :-1], rarity)
-
-
-def _tfidf_moments(hashed: DataFrame, n: int, num_buckets: int) -> np.ndarray:
-    """Each bucket's IDF, and the mean and variance of its TF-IDF."""
-    count = F.col("n_terms").cast("double")
-    rarity = idf(F.lit(n), F.count("*"))
-    mean = F.sum(count) / n
-    per_bucket = bucket_rows(hashed).groupBy("bucket").agg(
-        rarity, rarity * mean, rarity**2 * (F.sum(count * count) / n - mean**2)
-    )
-    buckets, *columns = collect_bounded(per_bucket, num_buckets, "buckets").columns
-    moments = np.zeros((3, num_buckets))
-    moments[:, buckets.to_numpy()] = [column.to_numpy() for column in columns]
-    return moments
-
-
-def _squared_hinge_sums(
-    hashed: DataFrame, coefficients: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each class's squared hinge loss and half its gradient, summed over all rows in one pass."""
-    shared = hashed.sparkSession.sparkContext.broadcast(coefficients)
-    n_classes, num_buckets = coefficients.shape[0], coefficients.shape[1] - 1
-    shape = (n_classes, num_buckets + 2)
-
-    # Self-contained, so that executors need only NumPy and PyArrow and not this package.
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(shape)
-        for batch in batches:
-            labels = batch["label"].to_numpy()
-            rows = batch["buckets"].value_parent_indices().to_numpy()
-            used = batch["buckets"].flatten().to_numpy().astype(np.intp)
-            counts = batch["counts"].flatten().to_numpy()
-            for label, own in enumerate(shared.value):
-                margins = np.bincount(rows, own[used] * counts, len(labels)) + own[-1]
-                signs = np.where(labels == label, 1.0, -1.0)
-                pull = -signs * np.maximum(0.0, 1 - signs * margins)
-                sums[label, :num_buckets] += np.bincount(used, pull[rows] * counts, num_buckets)
-                sums[label, num_buckets:] += pull.sum(), np.square(pull).sum()
-        yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
-
-    partial = hashed.mapInArrow(partial_sums, "cell bigint, value double")
-    cells = partial.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    shared.destroy()
-    totals = cells.sort_by("cell")["value"].to_numpy().reshape(shape)
-    return totals[:, -1:], totals[:, :-1]
-
-
-def _minimize_rows(
-    objective: Objective,
-    point: np.ndarray,
-    precondition: Callable[[np.ndarray], np.ndarray],
-    iterations: int,
-    memory: int = 10,
-) -> np.ndarray:
-    """L-BFGS (Liu and Nocedal, 1989) on independent problems, one per row, in lockstep.
-
-    A row whose step does not pay off stays put and tries a shorter one next time, so that no row's
-    line search costs the others a pass.
-    """
-
-    def dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return (left * right).sum(axis=1, keepdims=True)
-
-    value, gradient = objective(point)
-    step, scale, history = np.ones_like(value), np.full_like(value, 0.1), []
-    for _ in range(iterations):
-        direction, shares = gradient, []
-        for move, change, weight in reversed(history):
-            shares.append(weight * dot(move, direction))
-            direction = direction - shares[-1] * change
-        direction = scale * precondition(direction)
-        for (move, change, weight), share in zip(history, reversed(shares)):
-            direction += move * (share - weight * dot(change, direction))
-
-        trial_value, trial_gradient = objective(point - step * direction)
-        accepted = trial_value <= value - 1e-4 * step * dot(gradient, direction)
-        move, change = -step * direction * accepted, (trial_gradient - gradient) * accepted
-        point, gradient = point + move, gradient + change
-        value, step = np.where(accepted, trial_value, value), np.where(accepted, 1.0, step / 4)
-
-        curvature = dot(move, change)
-        usable = curvature > 1e-18
-        weight = np.divide(1.0, curvature, out=np.zeros_like(value), where=usable)
-        np.divide(curvature, dot(change, precondition(change)), out=scale, where=usable)
-        history = [*history, (move, change, weight)][-memory:]
-    return point
+        hashed = HashedExamples(examples, self.num_buckets)
+        rarity = idf_array(examples.count, hashed.doc_freq)
+        # The descent works on weights for raw counts, which are the TF-IDF weights times the IDF.
+        to_tfidf = np.divide(1.0, rarity, out=np.zeros_like(rarity), where=rarity > 0)
+        ridge = np.append(self.penalty * to_tfidf**2, 0.0)
+
+        def squared_hinge(margins: np.ndarray, own: np.ndarray) -> Pair:
+            signs = np.where(own, 1.0, -1.0)
+            slack = np.maximum(0.0, 1 - signs * margins)
+            return slack**2 / 2, -signs * slack
+
+        def objective(coefficients: np.ndarray) -> Pair:
+            losses, gradient = hashed.mean_loss(coefficients, squared_hinge)
+            penalties = (ridge * coefficients**2).sum(axis=1, keepdims=True) / 2
+            return losses + penalties, gradient + ridge * coefficients
+
+        start = np.zeros((len(examples.labels), self.num_buckets + 1))
+        start[:, -1] = 2 * np.array(examples.class_sizes) / examples.count - 1
+        weight_scale = rarity**2 / (rarity**2 * hashed.variance + self.penalty)
+        steps = lbfgs(objective, start, hashed.preconditioner(weight_scale, 1.0))
+        best, _ = next(islice(steps, self.iterations, None))
+        return LinearModel(examples.labels, best[:, -1], best[:, :-1] * to_tfidf, rarity)

@@ -6,24 +6,24 @@ in one pass, and derives every naive Bayes candidate from a single aggregation.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from functools import partial, reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from copydesk.concurrency import run_together
 from copydesk.functions.constants import constant, lookup
-from copydesk.models import naive_bayes
 from copydesk.models.examples import Classifier, Examples, Trainer
 from copydesk.models.forest import Forest
-from copydesk.models.linear import LinearModel, collect_models, model_key, predict_by_key
+from copydesk.models.linear import LinearModel, predict_by_key
 from copydesk.models.logistic import Logistic
-from copydesk.models.naive_bayes import NaiveBayes
+from copydesk.models.naive_bayes import NaiveBayes, collect_totals
 from copydesk.models.svm import Svm
 from copydesk.operators import metrics, roc
-from copydesk.operators.features import BUCKET_GRID, bucket_totals, hash_at_widths
+from copydesk.operators.features import BUCKET_GRID, hash_at_widths
 from copydesk.operators.labels import MAX_CLASSES
 from copydesk.operators.sizing import collect_bounded
 
@@ -37,37 +37,39 @@ GRIDS: dict[str, tuple[Trainer, ...]] = {
 }
 
 
-def hash_per_candidate(rows: DataFrame, candidates: Sequence[Trainer]) -> DataFrame:
-    """One row per input row and ``candidate`` number, hashed at that candidate's width."""
-    hashed = hash_at_widths(rows, [candidate.num_buckets for candidate in candidates])
-    return _per_candidate(hashed.drop("terms"), candidates)
+def _source_width(candidate: Trainer, candidates: Sequence[Trainer]) -> int:
+    """The greatest width in the grid whose buckets fold into the candidate's, as 1000 do into 10."""
+    return max(c.num_buckets for c in candidates if c.num_buckets % candidate.num_buckets == 0)
 
 
-def _per_candidate(rows: DataFrame, candidates: Sequence[Trainer]) -> DataFrame:
-    numbers: dict[str, list[int]] = {}
+def hash_per_candidate(rows: DataFrame, candidates: Sequence[Trainer]) -> DataFrame:
+    """One row per input row and ``candidate`` number, hashed for that candidate's linear model."""
+    numbers = defaultdict(list)
     for number, candidate in enumerate(candidates):
-        numbers.setdefault(str(candidate.num_buckets), []).append(number)
+        numbers[str(_source_width(candidate, candidates))].append(number)
+    hashed = hash_at_widths(rows, [int(width) for width in numbers]).drop("terms")
     of_width = lookup(numbers, F.col("num_buckets").cast("string"), "array<int>")
-    return rows.withColumn("candidate", F.explode(of_width))
+    return hashed.withColumn("candidate", F.explode(of_width))
 
 
-def bayes_totals(rows: DataFrame, candidates: Sequence[NaiveBayes], *by: str) -> DataFrame:
-    """The one aggregation over the examples from which all the candidates follow."""
-    hashed = hash_at_widths(rows, [candidate.num_buckets for candidate in candidates])
-    return bucket_totals(hashed, *by, "num_buckets", "label")
+def bayes_totals(rows: DataFrame, candidates: Sequence[NaiveBayes], *by: str) -> list[pd.DataFrame]:
+    """What each candidate is fitted from, per group, out of a single aggregation."""
+    # Term counts can be folded into fewer buckets afterwards, but document frequencies cannot.
+    widths = [c.num_buckets if c.use_idf else _source_width(c, candidates) for c in candidates]
+    totals = collect_totals(hash_at_widths(rows, widths), *by, "num_buckets")
+    return [totals[totals["num_buckets"] == width] for width in widths]
 
 
-def bayes_weights(totals: DataFrame, candidates: Sequence[NaiveBayes], *by: str) -> DataFrame:
-    """The weights of each ``candidate`` number, for each group of ``bayes_totals``."""
-    weighted = constant([candidate.use_idf for candidate in candidates], "array<boolean>")
-    fitted = naive_bayes.parameters(
-        _per_candidate(totals, candidates),
-        "candidate",
-        *by,
-        num_buckets=F.col("num_buckets"),
-        use_idf=F.get(weighted, F.col("candidate")),
-    )
-    return naive_bayes.as_weights(fitted)
+def _bayes_without_each_fold(
+    rows: DataFrame, candidates: Sequence[NaiveBayes], folds: int
+) -> dict[str, Classifier]:
+    models = {}
+    for number, totals in enumerate(bayes_totals(rows, candidates, "fold")):
+        for fold in range(folds):
+            others = totals[totals["fold"] != fold]
+            if not others.empty:
+                models[f"{number}/{fold}"] = candidates[number].from_totals(others)
+    return models
 
 
 def _fit_without_each_fold(
@@ -75,10 +77,7 @@ def _fit_without_each_fold(
 ) -> dict[str, Classifier]:
     """A classifier per ``candidate/fold``, unless the other folds have nothing to learn from."""
     if all(isinstance(candidate, NaiveBayes) for candidate in candidates):
-        others = F.array_remove(F.sequence(F.lit(0), F.lit(folds - 1)), F.col("fold"))
-        totals = bayes_totals(rows, candidates, "fold").withColumn("fold", F.explode(others))
-        weights = bayes_weights(totals, candidates, "fold")
-        return collect_models(weights, model_key("candidate", "fold"))
+        return _bayes_without_each_fold(rows, candidates, folds)
 
     cells = collect_bounded(rows.groupBy("fold", "label").count(), folds * MAX_CLASSES, "classes")
     fits = {}
@@ -101,10 +100,9 @@ def out_of_fold(rows: DataFrame, candidates: Sequence[Trainer], folds: int = FOL
     """
     rows = rows.select("fold", "label", "terms")
     models = _fit_without_each_fold(rows, candidates, folds)
-    key = model_key("candidate", "fold")
     if all(isinstance(model, LinearModel) for model in models.values()):
-        label_type = rows.schema["label"].dataType.simpleString()
-        predicted = predict_by_key(hash_per_candidate(rows, candidates), models, key, label_type)
+        hashed = hash_per_candidate(rows, candidates)
+        predicted = predict_by_key(hashed, models, "candidate", "fold")
     else:
         parts = []
         for name, model in models.items():
@@ -114,7 +112,8 @@ def out_of_fold(rows: DataFrame, candidates: Sequence[Trainer], folds: int = FOL
         predicted = reduce(DataFrame.unionByName, parts)
 
     positions = {name: model.labels.index(1) for name, model in models.items() if 1 in model.labels}
-    score = F.coalesce(F.get("probability", lookup(positions, key, "int")), F.lit(0.0))
+    position = lookup(positions, F.concat_ws("/", "candidate", "fold"), "int")
+    score = F.coalesce(F.get("probability", position), F.lit(0.0))
     return predicted.select("candidate", "fold", "label", "prediction", score.alias("score"))
 
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from copydesk.functions.arrays import unnest
+from copydesk.functions.constants import constant
 from copydesk.models.examples import Examples, label_at
 from copydesk.models.linear import TIE
 from copydesk.operators.features import MIN_DOC_FREQ
@@ -24,47 +25,48 @@ def fit_and_predict(
     Only terms found in ``min_doc_freq`` examples count. The columns of ``rows`` other than
     ``terms`` must identify a row. Both inputs are read more than once, so pass staged tables.
     """
-    labels = examples.labels
-    classes = [f"_class_{number}" for number in range(len(labels))]
-    priors = [math.log((n + 1) / (examples.count + len(labels))) for n in examples.class_sizes]
-    likelihoods = _log_likelihoods(examples, classes, min_doc_freq)
-
+    n_classes = len(examples.labels)
+    priors = [math.log((n + 1) / (examples.count + n_classes)) for n in examples.class_sizes]
     keys = rows.drop("terms").columns
-    occurrences = rows.select(*keys, unnest("terms").alias("term"))
     evidence = lookup_join(
-        occurrences, likelihoods, "term", frequency="doc_freq", row_bytes=64 + 8 * len(classes)
+        rows.select(*keys, unnest("terms").alias("term")),
+        _log_likelihoods(examples, min_doc_freq),
+        "term",
+        frequency="doc_freq",
+        row_bytes=64 + 8 * n_classes,
     )
-    baseline = rows.select(*keys, *(F.lit(prior).alias(c) for prior, c in zip(priors, classes)))
+    baseline = rows.select(*keys, constant(priors, "array<double>").alias("scores"))
     scored = (
-        evidence.select(*keys, *classes)
+        evidence.select(*keys, "scores")
         .unionByName(baseline)
         .groupBy(*keys)
-        .agg(F.array(*map(F.sum, classes)).alias("_scores"))
-        .withColumn("_best", F.array_max("_scores"))
+        .agg(_per_class("sum(scores[{}])", n_classes).alias("scores"))
+        .withColumn("best", F.array_max("scores"))
     )
-    leads = F.transform("_scores", lambda value: value >= F.col("_best") - TIE)
-    prediction = label_at(labels, F.array_position(leads, True) - 1)
+    leads = F.transform("scores", lambda score: score >= F.col("best") - TIE)
+    prediction = label_at(examples.labels, F.array_position(leads, True) - 1)
     return scored.select(*keys, prediction.alias("prediction"))
 
 
-def _log_likelihoods(examples: Examples, classes: list[str], min_doc_freq: int) -> DataFrame:
-    """One row per ``term`` of the vocabulary, with a column for each class."""
-    per_class = [
-        F.expr(f"sum(if(label = {number}, n_occurrences, 0))").alias(name)
-        for number, name in enumerate(classes)
-    ]
+def _per_class(aggregate: str, n_classes: int) -> Column:
+    """An array of plain aggregates, which unlike a collected list can be combined map-side."""
+    return F.expr(f"array({', '.join(aggregate.format(number) for number in range(n_classes))})")
+
+
+def _log_likelihoods(examples: Examples, min_doc_freq: int) -> DataFrame:
+    """One row per ``term`` of the vocabulary, with its ``doc_freq`` and its ``scores`` by class."""
+    n_classes = len(examples.labels)
     counts = stage(
         term_statistics(examples.numbered(), "label")
         .groupBy("term")
-        .agg(F.sum("doc_freq").alias("doc_freq"), *per_class)
+        .agg(
+            F.sum("doc_freq").alias("doc_freq"),
+            _per_class("sum(if(label = {}, n_occurrences, 0)) + 1", n_classes).alias("smoothed"),
+        )
         .where(F.col("doc_freq") >= min_doc_freq)
     )
-    smoothed_totals = counts.agg(*(F.expr(f"sum({name} + 1)") for name in classes)).first()
-    return counts.select(
-        "term",
-        "doc_freq",
-        *(
-            F.log((F.col(name) + 1) / F.lit(total)).alias(name)
-            for name, total in zip(classes, smoothed_totals)
-        ),
+    (totals,) = counts.agg(_per_class("sum(smoothed[{}])", n_classes)).first()
+    scores = F.zip_with(
+        "smoothed", constant(totals, "array<bigint>"), lambda count, total: F.log(count / total)
     )
+    return counts.select("term", "doc_freq", scores.alias("scores"))

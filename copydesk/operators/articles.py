@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from copydesk.functions.text import article_text
+from copydesk.operators.sizing import spread
 
 ARTICLE_FIELDS = ("published_at", "modified_at", "section_name", "headline", "body_text")
 
@@ -19,8 +20,9 @@ def once_per_article(rows: DataFrame) -> DataFrame:
 
 
 def article_texts(articles: DataFrame, *keep: str) -> DataFrame:
-    """One row per article, with its id, the named columns and its whole ``text``."""
-    return once_per_article(articles.select("article_id", *keep, article_text().alias("text")))
+    """One row per stored article, with its id, the named columns and its whole ``text``."""
+    texts = articles.select("article_id", *keep, article_text().alias("text"))
+    return once_per_article(spread(texts, "article_id"))
 
 
 def newest(articles: DataFrame, page_size: int) -> DataFrame:

@@ -82,6 +82,11 @@ def idf(n_documents: Column, doc_freq: Column, min_doc_freq: int = MIN_DOC_FREQ)
     return F.when(doc_freq >= min_doc_freq, weight).otherwise(0.0)
 
 
+def idf_array(n_documents: int, doc_freq: np.ndarray) -> np.ndarray:
+    """``idf`` of document frequencies that are in memory."""
+    return np.where(doc_freq >= MIN_DOC_FREQ, np.log((n_documents + 1) / (doc_freq + 1)), 0.0)
+
+
 def idf_table(hashed: DataFrame, num_buckets: int = NUM_BUCKETS) -> DataFrame:
     """``doc_freq`` and ``idf`` of every ``bucket``, used or not."""
     unused = hashed.sparkSession.range(num_buckets, numPartitions=1).select(

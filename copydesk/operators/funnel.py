@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from copydesk.functions.text import article_text
 from copydesk.operators.cleaning import TextCleaner
+from copydesk.operators.sizing import spread
 
 
 def cleaning_funnel(articles: DataFrame, cleaner: TextCleaner) -> DataFrame:
     """Per section: its rows, articles and accepted articles, and their tokens and terms."""
-    distinct = articles.groupBy("article_id", "section_name").agg(
-        F.count("*").alias("copies"), F.first(article_text()).alias("text")
-    )
+    copies = spread(articles, "article_id").groupBy("article_id", "section_name")
+    distinct = copies.agg(F.count("*").alias("copies"), F.first(article_text()).alias("text"))
     text = F.col("text")
     tokenized = distinct.select(
         "section_name", "copies", F.when(cleaner.accepts(text), cleaner.tokens(text)).alias("tokens")

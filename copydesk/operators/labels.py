@@ -50,6 +50,11 @@ def label_of(dictionary: Dictionary, section: str = "section_name") -> Column:
     return lookup(dictionary, F.col(section), "bigint")
 
 
+def with_known_label(articles: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """Add ``label``, and drop the articles whose section has none."""
+    return articles.withColumn("label", label_of(dictionary)).where(F.col("label").isNotNull())
+
+
 def section_of(dictionary: Dictionary, label: str) -> Column:
     """The section of a column's label, or null."""
     names = {str(number): name for name, number in dictionary.items()}

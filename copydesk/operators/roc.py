@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from copydesk.operators.ordered import running_totals
 from copydesk.sinks.scratch import stage
 
-_BINS_PER_LOGIT = 64
-_MAX_LOGIT = 64.0
+_BINS_PER_LOGIT = 512
+_MAX_LOGIT = 40.0
 
 
 def _with_usable_score(rows: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def approximate_auc(scores: DataFrame, *by: str, tolerance: float = 0.01) -> Dat
     bins = scores.groupBy(*by, level).agg(
         *_class_counts(), (F.min(score) < F.max(score)).alias("mixed")
     )
-    # A group has a few thousand bins at most, however many rows it has.
+    # A group has at most about 40,000 bins, however many rows it has.
     so_far = Window.partitionBy(*by).orderBy("level")
     doubt = _share_of_pairs(F.when(F.col("mixed"), F.col("negatives") / 2).otherwise(0))
     estimates = stage(

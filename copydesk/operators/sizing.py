@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from copydesk.sinks.scratch import stage
+from copydesk.sinks import files
 
 MAX_BROADCAST_BYTES = 64 * 2**20
+_FEW_TASKS = 16
 
 
 class TooLargeError(ValueError):
@@ -33,10 +34,21 @@ def local_table(spark: SparkSession, columns: Mapping[str, Sequence], schema: st
     return spark.createDataFrame(pa.table(columns, schema=to_arrow_schema(fields)), fields)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan with few splits. A large scan is left unshuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Deal out a Parquet scan or a micro-batch that only a few tasks would work on.
+
+    Anything larger is returned as it is, so a hot value among the ``keys`` can never matter.
+    """
+    spark = scan.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    few = min(cores // 2, _FEW_TASKS)
+    tasks = scan.rdd.getNumPartitions()
+    if few < tasks <= cores:
+        # One task reads a whole row group, however many splits its file has.
+        paths = scan.inputFiles()
+        if 0 < len(paths) <= few:
+            tasks = sum(files.count_row_groups(spark, path) for path in paths)
+    return scan.repartition(min(cores, 16 * few), *keys) if 0 < tasks <= few else scan
 
 
 def lookup_join(
@@ -47,13 +59,12 @@ def lookup_join(
     row_bytes: int = 64,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Inner-join facts with a table of one row per key, however large and however skewed.
+    """Inner-join facts with a stored table of one row per key, however large and skewed.
 
     A table that measures up as small is broadcast. Otherwise only its hot keys are, told by the
     ``frequency`` column: at most n keys can each hold an n-th of the total. The facts of all other
     keys are shuffled, and none of those keys holds enough of them to swamp a task.
     """
-    table = stage(table)
     size = F.octet_length(F.col(key).cast("string")) + row_bytes
     table_bytes, weighted_bytes = table.agg(F.sum(size), F.sum(size * F.col(frequency))).first()
     if (table_bytes or 0) <= max_broadcast_bytes:

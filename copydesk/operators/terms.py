@@ -63,7 +63,7 @@ def rank_terms(counts: DataFrame, by: Sequence[str], k: int) -> DataFrame:
 def keywords(corpus: DataFrame, key: str, k: int) -> DataFrame:
     """Each document's ``k`` terms of highest ``tfidf``. Pass a staged corpus."""
     counts = corpus.select(key, F.inline(count_repeats("terms")))
-    weights = vocabulary(corpus).select("term", "doc_freq", "idf")
+    weights = stage(vocabulary(corpus).select("term", "doc_freq", "idf"))
     scored = lookup_join(counts, weights, "term", frequency="doc_freq").select(
         key, "term", (F.col("n") * F.col("idf")).alias("tfidf")
     )

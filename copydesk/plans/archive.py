@@ -8,19 +8,26 @@ from pyspark.sql import functions as F
 from copydesk.functions.times import utc_day
 from copydesk.operators.articles import article_texts, merge_articles, once_per_article
 from copydesk.operators.cleaning import TextCleaner
+from copydesk.operators.labels import Dictionary, with_known_label
 from copydesk.operators.sizing import spread
 from copydesk.periods import Period, require_disjoint
 from copydesk.sinks.tables import DailyTable, VersionedTable
 from copydesk.sources.pages import complete_results, judge_results
 
 
-def merge_pages(archive: DataFrame, pages: DataFrame, archive_dir: str) -> DataFrame:
-    """Store the archive with the pages' complete results merged in, as a new version.
+def update_archive(pages: DataFrame, archive_dir: str, seed: DataFrame | None = None) -> DataFrame:
+    """Merge the pages' complete results into the archive, and return its new version.
 
-    ``archive`` may be the current version of ``archive_dir``, which stays readable throughout.
+    An archive that has no version yet starts from the articles of ``seed``, if any. The previous
+    version stays readable throughout, and remains the current one if the merge is stopped.
     """
-    table = VersionedTable(archive.sparkSession, archive_dir)
-    table.replace(merge_articles(archive, complete_results(judge_results(spread(pages)))))
+    table = VersionedTable(pages.sparkSession, archive_dir)
+    results = complete_results(judge_results(spread(pages)))
+    if table.exists():
+        current = table.read()
+    else:
+        current = results.where(F.lit(False)) if seed is None else seed
+    table.replace(merge_articles(current, results))
     return table.read()
 
 
@@ -38,11 +45,15 @@ def split_by_time(
 
 
 def prepare_corpus(
-    articles: DataFrame, labels: DataFrame, cleaner: TextCleaner, period: Period, corpus_dir: str
+    articles: DataFrame,
+    dictionary: Dictionary,
+    cleaner: TextCleaner,
+    period: Period,
+    corpus_dir: str,
 ) -> DataFrame:
     """Replace a period of the labelled, cleaned corpus, and return the whole stored corpus."""
-    in_period = articles.where(period.contains("published_at"))
-    texts = article_texts(in_period.join(labels, "section_name"), "published_at", "label")
+    labelled = with_known_label(articles.where(period.contains("published_at")), dictionary)
+    texts = article_texts(labelled, "published_at", "label")
     corpus = cleaner.clean(texts).select(
         "article_id",
         utc_day("published_at").alias("published_day"),

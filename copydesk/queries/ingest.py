@@ -11,10 +11,10 @@ from copydesk.operators.crawls import crawl_report
 from copydesk.operators.messages import decode_messages
 from copydesk.operators.sizing import spread
 from copydesk.periods import Period
-from copydesk.plans.archive import merge_pages
+from copydesk.plans.archive import update_archive
 from copydesk.plans.intake import validate_pages
 from copydesk.plans.publishing import publish_articles
-from copydesk.queries.inputs import PUBLISHING, TRAINING, published_in
+from copydesk.queries.inputs import PUBLISHING, TRAINING, published_in, stored_dictionary
 from copydesk.sinks.scratch import scratch_folder
 from copydesk.sources.pages import complete_results, judge_results, page_results
 from copydesk.sources.tables import read_table, stream_table, table_path
@@ -56,7 +56,7 @@ def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_pages_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive after upserting all fetched articles, with what happened to each article."""
     archive = read_table(spark, data_dir, "news_articles")
-    return merge_pages(archive, _pages(spark, data_dir), scratch_folder(spark, "archive"))
+    return update_archive(_pages(spark, data_dir), scratch_folder(spark, "archive"), seed=archive)
 
 
 def crawl_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,8 +102,7 @@ def publish_articles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the producer for one day of fetched articles, and read its messages back."""
     folder = scratch_folder(spark, "producer")
     dictionary_path, topic = f"{folder}/labels.json", FolderTopic(f"{folder}/topic")
-    stored = labels.to_dictionary(read_table(spark, data_dir, "section_labels"))
-    labels.write_dictionary(spark, dictionary_path, stored)
+    labels.write_dictionary(spark, dictionary_path, stored_dictionary(spark, data_dir))
 
     pages_dir = table_path(data_dir, "search_pages")
     publish_articles(spark, PUBLISHING, pages_dir, dictionary_path, topic, f"{folder}/report")

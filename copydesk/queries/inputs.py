@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from copydesk.concurrency import run_together
 from copydesk.functions.text import split_terms
 from copydesk.models.bundle import ModelBundle
 from copydesk.models.linear import load_model
 from copydesk.operators.articles import article_texts
+from copydesk.operators.labels import Dictionary, to_dictionary
 from copydesk.operators.sizing import spread
 from copydesk.periods import Period
 from copydesk.sources.tables import read_table
@@ -23,18 +25,19 @@ def published_in(period: Period) -> Column:
     return period.contains("published_at")
 
 
-def archive_texts(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
-    return article_texts(read_table(spark, data_dir, "news_articles"), *keep)
+def archive_texts(
+    spark: SparkSession, data_dir: str, *keep: str, where: Column | None = None
+) -> DataFrame:
+    """One row per archived article, with its id, the named columns and its ``text``."""
+    articles = read_table(spark, data_dir, "news_articles")
+    return article_texts(articles if where is None else articles.where(where), *keep)
 
 
 def english_articles(
     spark: SparkSession, data_dir: str, *keep: str, where: Column | None = None
 ) -> DataFrame:
     """One row per English article, with its id, the named columns and its ``terms``."""
-    articles = read_table(spark, data_dir, "news_articles")
-    if where is not None:
-        articles = articles.where(where)
-    return load_cleaner(spark, data_dir).clean(article_texts(articles, *keep))
+    return load_cleaner(spark, data_dir).clean(archive_texts(spark, data_dir, *keep, where=where))
 
 
 def section_examples(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
@@ -52,7 +55,15 @@ def logged_terms(spark: SparkSession, data_dir: str, *required: str) -> DataFram
     return spread(entries).withColumn("terms", split_terms())
 
 
+def stored_dictionary(spark: SparkSession, data_dir: str) -> Dictionary:
+    return to_dictionary(read_table(spark, data_dir, "section_labels"))
+
+
 def served_model(spark: SparkSession, data_dir: str, name: str) -> ModelBundle:
     """A model of the table ``saved_models``, with the cleaning of the folder's word tables."""
-    classifier = load_model(read_table(spark, data_dir, "saved_models"), name)
-    return ModelBundle(classifier, load_cleaner(spark, data_dir))
+    classifier, cleaner = run_together(
+        spark,
+        lambda: load_model(read_table(spark, data_dir, "saved_models"), name),
+        lambda: load_cleaner(spark, data_dir),
+    )
+    return ModelBundle(classifier, cleaner)

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from copydesk.models.experiments import predict_with_each
 from copydesk.models.linear import load_model, load_models
 from copydesk.operators.articles import article_texts
-from copydesk.operators.labels import name_labels
+from copydesk.operators.labels import name_labels, with_known_label
 from copydesk.operators.metrics import head_to_head
 from copydesk.plans.export import export_documents
-from copydesk.queries.inputs import archive_texts, served_model
+from copydesk.queries.inputs import archive_texts, served_model, stored_dictionary
 from copydesk.sinks.scratch import scratch_folder
 from copydesk.sources.tables import read_table, stream_table
 from copydesk.sources.words import load_cleaner
@@ -35,9 +35,8 @@ def score_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved model's quality on the same archived articles, to choose the one to serve."""
     models = load_models(read_table(spark, data_dir, "saved_models"))
-    labelled = read_table(spark, data_dir, "news_articles").join(
-        read_table(spark, data_dir, "section_labels"), "section_name"
-    )
+    archive = read_table(spark, data_dir, "news_articles")
+    labelled = with_known_label(archive, stored_dictionary(spark, data_dir))
     articles = load_cleaner(spark, data_dir).clean(article_texts(labelled, "label"))
     return head_to_head(predict_with_each(articles, models)).select(
         "model_name",

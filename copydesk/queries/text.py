@@ -17,7 +17,7 @@ from copydesk.operators.sizing import spread
 from copydesk.operators.terms import count_terms
 from copydesk.operators.transliteration import fold_texts, learn_folds
 from copydesk.plans.archive import prepare_corpus
-from copydesk.queries.inputs import TRAINING, archive_texts
+from copydesk.queries.inputs import TRAINING, archive_texts, stored_dictionary
 from copydesk.sinks.scratch import scratch_folder
 from copydesk.sources.tables import read_table
 from copydesk.sources.words import load_cleaner, load_folds, load_stop_words
@@ -105,7 +105,7 @@ def prepare_training_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the training period's labelled, cleaned English articles by day, and read them back."""
     return prepare_corpus(
         read_table(spark, data_dir, "news_articles"),
-        read_table(spark, data_dir, "section_labels"),
+        stored_dictionary(spark, data_dir),
         load_cleaner(spark, data_dir),
         TRAINING,
         scratch_folder(spark, "corpus"),

@@ -10,11 +10,11 @@ from copydesk.functions.times import utc_day
 from copydesk.models import experiments, tuning, vocabulary_bayes
 from copydesk.models.examples import Examples, position_of
 from copydesk.models.forest import Forest
-from copydesk.models.logistic import Logistic
-from copydesk.models.naive_bayes import NaiveBayes
+from copydesk.models.logistic import ConvergedLogistic, Logistic
+from copydesk.models.naive_bayes import NaiveBayes, parameter_table
 from copydesk.models.svm import Svm
 from copydesk.operators import metrics
-from copydesk.operators.features import BUCKET_GRID
+from copydesk.operators.features import BUCKET_GRID, bucket_totals, hash_terms
 from copydesk.periods import Period
 from copydesk.plans.system import train_publish_classify
 from copydesk.plans.training import train_on_messages, train_on_pages
@@ -42,8 +42,8 @@ def _training_and_later(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 def naive_bayes_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The naive Bayes model of the training period: its priors and bucket likelihoods."""
-    fitted = NaiveBayes().parameters(section_examples(spark, data_dir, TRAINING))
-    return fitted.select(
+    hashed = hash_terms(section_examples(spark, data_dir, TRAINING))
+    return parameter_table(bucket_totals(hashed, "label")).select(
         F.col("label").alias("section_name"), "bucket", "n_terms", "log_prior", "log_likelihood"
     )
 
@@ -88,8 +88,7 @@ def tune_logistic_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_logistic_to_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that fully converged logistic regression gives each article's own section."""
     examples = stage(section_examples(spark, data_dir, TRAINING))
-    trainer = Logistic(max_iterations=2000, tolerance=1e-10, must_converge=True)
-    model = trainer.fit(Examples(examples))
+    model = ConvergedLogistic().fit(Examples(examples))
     own = F.get("probability", position_of(model.labels, "label"))
     return model.predict(examples).select(
         "article_id", F.col("label").alias("section_name"), own.alias("own_probability")
@@ -144,7 +143,7 @@ def rolling_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's accuracy had naive Bayes been retrained on the 32 days before its Monday."""
     examples = section_examples(spark, data_dir, Period())
     dated = stage(examples.select(utc_day("published_at").alias("day"), "label", "terms"))
-    return experiments.weekly_backtest(dated, "day", BACKTEST_HISTORY_DAYS).select(
+    return experiments.weekly_backtest(dated, BACKTEST_HISTORY_DAYS).select(
         "week_start", "n_train", F.col("n_scored").alias("n_test"), "n_correct", "accuracy"
     )
 
@@ -208,8 +207,7 @@ def stream_refresh_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The naive Bayes model after learning from the whole topic as a stream."""
     job = OnlineNaiveBayes(spark, scratch_folder(spark, "model"), load_cleaner(spark, data_dir))
     job.catch_up(stream_table(spark, data_dir, "topic_messages"))
-    n_messages = F.col("n_documents").alias("n_messages")
-    return job.read().select("label", "bucket", n_messages, "n_terms", "log_prior", "log_likelihood")
+    return job.read().withColumnRenamed("n_documents", "n_messages")
 
 
 def train_publish_classify_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from copydesk.functions.times import utc_day
 from copydesk.operators import labels, terms, trends
-from copydesk.queries.inputs import logged_terms, served_model
+from copydesk.queries.inputs import logged_terms, served_model, stored_dictionary
 from copydesk.sinks.scratch import scratch_folder
 from copydesk.sources.tables import read_table, stream_table
 from copydesk.streaming.trends import ClosedWindows, Dashboard, SectionTrends, TagClouds
@@ -62,7 +62,7 @@ def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_category_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles and accuracy per sliding hour and predicted section, after streaming the log."""
-    dictionary = labels.to_dictionary(read_table(spark, data_dir, "section_labels"))
+    dictionary = stored_dictionary(spark, data_dir)
     job = SectionTrends(spark, scratch_folder(spark, "trends"), dictionary)
     job.catch_up(stream_table(spark, data_dir, "prediction_log"))
     return job.read()
@@ -85,7 +85,7 @@ def stream_tag_cloud(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify the topic as a stream into counts and tag clouds per sliding hour and section."""
-    dictionary = labels.to_dictionary(read_table(spark, data_dir, "section_labels"))
+    dictionary = stored_dictionary(spark, data_dir)
     model = replace(served_model(spark, data_dir, "lr"), dictionary=dictionary)
     job = Dashboard(spark, scratch_folder(spark, "dashboard"), model)
     job.catch_up(stream_table(spark, data_dir, "topic_messages"))

@@ -102,3 +102,12 @@ SELECT window_start, prediction, section_name AS predicted_section, n_articles,
        coalesce(top_terms, '') AS top_terms
 FROM (SELECT window_start, prediction, count(*) AS n_articles FROM windowed GROUP BY ALL)
 LEFT JOIN clouds USING (window_start, prediction) LEFT JOIN section_labels ON label = prediction"""
+
+# A table that has fully landed is read as one batch, within which no row is late.
+STREAM_CLOSED_WINDOWS = f"""
+WITH scored AS (FROM prediction_log WHERE event_ts IS NOT NULL AND prediction IS NOT NULL)
+SELECT window_start, prediction, window_start + INTERVAL 10 MINUTE AS window_end,
+       count(*) AS n_articles
+FROM (SELECT {window_starts(10, 5)} AS window_start, prediction FROM scored)
+WHERE epoch_us(window_start + INTERVAL 20 MINUTE) <= (SELECT max(epoch_us(event_ts)) FROM scored)
+GROUP BY ALL"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -45,6 +46,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def count_row_groups(spark: SparkSession, uri: str) -> int:
+    """The number of row groups of one of a DataFrame's ``inputFiles``, from its Parquet footer."""
+    _, location = _locate(spark, unquote(uri))
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    reader = parquet.ParquetFileReader.open(spark._jsc.hadoopConfiguration(), location)
+    try:
+        return reader.getRowGroups().size()
+    finally:
+        reader.close()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     if not file_system.isFile(location):

@@ -19,6 +19,9 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._commits = Commits(spark, root)
 
+    def exists(self) -> bool:
+        return bool(self._commits.names())
+
     def replace(self, rows: DataFrame, *partition_by: str) -> None:
         self._commits.write(numbered(len(self._commits.names())), rows, partition_by)
 

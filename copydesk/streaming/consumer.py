@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -141,12 +141,25 @@ class MessageIndex:
         return max((int(name.split("-")[1]) for name in self._generations()), default=-1) + 1
 
 
+AfterBatch = Callable[[MessageIndex, int], None]
+
+
+def forward_to(data_source: str, options: Mapping[str, str]) -> AfterBatch:
+    """Copy each batch's documents to another Spark data source, such as a search engine's.
+
+    A replayed batch is copied again, so the options should make ``message_id`` the document id.
+    """
+
+    def forward(index: MessageIndex, batch_id: int) -> None:
+        index.documents(batch_id).write.format(data_source).mode("append").options(**options).save()
+
+    return forward
+
+
 class Consumer(StreamJob):
     """Serves one model. Without recorded progress it begins with an empty index.
 
-    ``after_batch(index, batch_id)`` runs once a batch is stored, and again if the batch is
-    replayed. It is the place to forward ``index.documents(batch_id)`` to a search engine, with
-    ``message_id`` as the document id.
+    ``after_batch(index, batch_id)`` runs once a batch is stored, and again if it is replayed.
     """
 
     def __init__(
@@ -156,7 +169,7 @@ class Consumer(StreamJob):
         model_name: str,
         index_dir: str,
         checkpoint_dir: str,
-        after_batch: Callable[[MessageIndex, int], None] | None = None,
+        after_batch: AfterBatch | None = None,
     ) -> None:
         super().__init__(spark, checkpoint_dir)
         self.index = MessageIndex(spark, index_dir)
@@ -180,6 +193,6 @@ class Consumer(StreamJob):
     def _serve(self, messages: DataFrame, batch_id: int) -> None:
         self.index.add(classify_messages(spread(messages), self._model, self._model_name), batch_id)
         counters = self.index.counters()
-        log.info("batch %d: accuracy %s over %d messages", batch_id, counters.accuracy, counters.n_seen)
+        log.info("accuracy %s after %d messages", counters.accuracy, counters.n_seen)
         if self._after_batch:
             self._after_batch(self.index, batch_id)

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from copydesk.models import naive_bayes
-from copydesk.models.linear import LinearModel
+from copydesk.models.linear import MAX_WEIGHTS, LinearModel
+from copydesk.models.naive_bayes import NaiveBayes, parameter_table
 from copydesk.operators.cleaning import TextCleaner
 from copydesk.operators.features import NUM_BUCKETS, add_totals, bucket_totals, hash_terms
 from copydesk.operators.messages import decode_messages, valid_messages
-from copydesk.operators.sizing import spread
+from copydesk.operators.sizing import collect_bounded, spread
 from copydesk.sinks.commits import Commits, numbered
 from copydesk.streaming.job import StreamJob
 
@@ -34,11 +34,13 @@ class OnlineNaiveBayes(StreamJob):
         return stream.writeStream.foreachBatch(self._learn)
 
     def read(self) -> DataFrame:
-        """The latest model's ``naive_bayes.parameters``."""
+        """The latest model's ``parameter_table``."""
         return self._models.read_latest()
 
     def model(self) -> LinearModel:
-        return naive_bayes.to_model(self.read())
+        """The latest model, ready to be served."""
+        totals = collect_bounded(self._totals.read_latest(), MAX_WEIGHTS, "totals")
+        return NaiveBayes(self._num_buckets).from_totals(totals.to_pandas())
 
     def _learn(self, messages: DataFrame, batch_id: int) -> None:
         examples = self._cleaner.clean(valid_messages(decode_messages(spread(messages))))
@@ -48,5 +50,4 @@ class OnlineNaiveBayes(StreamJob):
             totals = add_totals(totals.unionByName(earlier), "label")
         name = numbered(batch_id)
         self._totals.write(name, totals)
-        fitted = naive_bayes.parameters(self._totals.read(name), num_buckets=self._num_buckets)
-        self._models.write(name, fitted)
+        self._models.write(name, parameter_table(self._totals.read(name), self._num_buckets))
