@@ -11,6 +11,7 @@ from pathlib import PurePosixPath
 from pyspark.sql import SparkSession
 
 from copydesk.models.bundle import ModelBundle
+from copydesk.models.imported import ImportedPipeline
 from copydesk.models.linear import load_model
 from copydesk.models.naive_bayes import NaiveBayes
 from copydesk.models.tuning import GRIDS, METRICS
@@ -102,6 +103,15 @@ def import_model(spark: SparkSession, args: Arguments) -> None:
     ).save(spark, args.model)
 
 
+def import_pipeline(spark: SparkSession, args: Arguments) -> None:
+    """Save a fitted MLlib pipeline over cleaned_text as a model folder that can be served."""
+    ModelBundle(
+        ImportedPipeline.load(spark, args.pipeline),
+        load_cleaner(spark, args.tables),
+        read_dictionary(spark, args.labels),
+    ).save(spark, args.model)
+
+
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Send a period's fetched articles to the topic as labelled messages."""
     topic = open_topic(args.topic)
@@ -181,6 +191,7 @@ _OPTIONS = {
     "seed": dict(help="Parquet table of articles from which a new archive starts"),
     "model": dict(required=True, help="folder of the saved model"),
     "name": dict(required=True, help="name of the model in the table"),
+    "pipeline": dict(required=True, help="folder of a saved MLlib PipelineModel"),
     "labels": dict(required=True, help="label dictionary, such as a model's labels.json"),
     "topic": dict(required=True, help="kafka://host:port/name, or a folder in its place"),
     "index": dict(required=True, help="folder of the prediction index"),
@@ -204,6 +215,7 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], None], str] = {
     train: "days pages model tables classifier metric test-days",
     train_from_topic: "days topic model tables test-days",
     import_model: "tables name model",
+    import_pipeline: "pipeline labels tables model",
     publish: "days pages labels topic output newest",
     collect: "topic output every",
     classify: "topic model index checkpoint every reset forward-format forward-option",

@@ -12,12 +12,13 @@ from pyspark.sql import SparkSession
 
 from copydesk.models.examples import Classifier
 from copydesk.models.forest import ForestModel
+from copydesk.models.imported import ImportedPipeline
 from copydesk.models.linear import LinearModel
 from copydesk.operators.cleaning import TextCleaner
 from copydesk.operators.labels import Dictionary, read_dictionary, write_dictionary
 from copydesk.sinks import files
 
-_CLASSIFIERS = {kind.__name__: kind for kind in (LinearModel, ForestModel)}
+_CLASSIFIERS = {kind.__name__: kind for kind in (LinearModel, ForestModel, ImportedPipeline)}
 
 
 def dictionary_path(model_dir: str) -> str:

@@ -30,8 +30,10 @@ def hash_byte_ngrams(rows: DataFrame) -> DataFrame:
             used, times = np.unique(np.concatenate(ngrams), return_counts=True)
             buckets.append(used)
             counts.append(times.astype(np.float64))
-        columns = [pa.array(buckets, pa.list_(pa.int32())), pa.array(counts, pa.list_(pa.float64()))]
-        return pa.StructArray.from_arrays(columns, ["buckets", "counts"])
+        return pa.StructArray.from_arrays(
+            [pa.array(buckets, pa.list_(pa.int32())), pa.array(counts, pa.list_(pa.float64()))],
+            ["buckets", "counts"],
+        )
 
     hashed = rows.withColumn("_ngrams", count_ngrams(F.coalesce("text", F.lit("")).cast("binary")))
     return hashed.select(*rows.drop("text").columns, "_ngrams.*")

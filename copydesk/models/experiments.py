@@ -16,10 +16,16 @@ from pyspark.sql import functions as F
 
 from copydesk.concurrency import run_together
 from copydesk.functions.constants import lookup
-from copydesk.models.examples import Classifier, Examples, Trainer
+from copydesk.models.examples import Classifier, Examples, Trainer, position_of
 from copydesk.models.linear import MAX_WEIGHTS, predict_by_key
 from copydesk.models.naive_bayes import NaiveBayes, collect_totals
-from copydesk.models.tuning import bayes_totals, hash_per_candidate
+from copydesk.models.tuning import (
+    METRICS,
+    bayes_totals,
+    hash_per_candidate,
+    out_of_fold,
+    rank_candidates,
+)
 from copydesk.operators import metrics
 from copydesk.operators.features import hash_terms
 from copydesk.operators.sizing import collect_bounded
@@ -62,6 +68,27 @@ def compare_bayes_variants(
     return metrics.overall(predict_by_key(hashed, models, "candidate"), "candidate")
 
 
+def compare_metrics(
+    training: DataFrame, testing: DataFrame, candidates: Sequence[NaiveBayes]
+) -> DataFrame:
+    """Rank the candidates by each tuning ``metric``, beside their ``later_accuracy``.
+
+    The training rows need a ``fold``. For the binary AUC, their labels are numbered in sort order.
+    """
+    numbered = training.withColumn("label", position_of(Examples(training).labels, "label"))
+    predicted = stage(out_of_fold(numbered, candidates))
+    rankings = [
+        rank_candidates(predicted, metric).select(
+            F.lit(metric).alias("metric"), "candidate", "mean_score", "is_best"
+        )
+        for metric in METRICS
+    ]
+    later = compare_bayes_variants(training, testing, candidates).select(
+        "candidate", F.col("accuracy").alias("later_accuracy")
+    )
+    return reduce(DataFrame.unionByName, rankings).distinct().join(later, "candidate", "left")
+
+
 def weekly_backtest(
     rows: DataFrame,
     history_days: int,

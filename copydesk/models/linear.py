@@ -111,7 +111,7 @@ def predict_by_key(hashed: DataFrame, models: Mapping[str, LinearModel], *keys:
     """
     key = F.concat_ws("/", *(F.col(column).cast("string") for column in keys))
     choice = lookup({name: number for number, name in enumerate(models)}, key, "int")
-    label_type = hashed.schema["label"].dataType.simpleString()
+    label_type = "string" if dict(hashed.dtypes)["label"] == "string" else "bigint"
     return _score(hashed.where(choice.isNotNull()), list(models.values()), choice, label_type)
 
 
@@ -161,5 +161,6 @@ def _score(
         return pa.concat_arrays(parts).take(np.argsort(np.argsort(numbers, kind="stable")))
 
     # The flag only stops the optimizer from copying the call into filters on its result.
-    scored = hashed.withColumn("_verdict", verdict.asNondeterministic()(choice, "buckets", "counts"))
+    call = verdict.asNondeterministic()(choice, "buckets", "counts")
+    scored = hashed.withColumn("_verdict", call)
     return scored.select(*hashed.drop("buckets", "counts").columns, "_verdict.*")

@@ -38,7 +38,7 @@ GRIDS: dict[str, tuple[Trainer, ...]] = {
 
 
 def _source_width(candidate: Trainer, candidates: Sequence[Trainer]) -> int:
-    """The greatest width in the grid whose buckets fold into the candidate's, as 1000 do into 10."""
+    """The grid's greatest width whose buckets fold into the candidate's, as 1000 do into 10."""
     return max(c.num_buckets for c in candidates if c.num_buckets % candidate.num_buckets == 0)
 
 
@@ -120,17 +120,21 @@ def out_of_fold(rows: DataFrame, candidates: Sequence[Trainer], folds: int = FOL
 def cross_validate(
     rows: DataFrame, candidates: Sequence[Trainer], metric: str = "weighted_f1", folds: int = FOLDS
 ) -> DataFrame:
-    """Scores per ``candidate`` number and ``fold``, with ``mean_score`` and ``is_best``.
+    """Scores per ``candidate`` number and ``fold``, with ``mean_score`` and ``is_best``."""
+    if metric not in METRICS:
+        raise ValueError(f"the metric must be one of {', '.join(METRICS)}")
+    return rank_candidates(out_of_fold(rows, candidates, folds), metric)
+
+
+def rank_candidates(predicted: DataFrame, metric: str) -> DataFrame:
+    """Score the predictions of ``out_of_fold``. Ties go to the first candidate.
 
     ``auc`` is the binary area under the curve of label 1's probability, with every label above 0
-    as positive. It says little about a model with many classes. Ties go to the first candidate.
+    as positive. It says little about a model with many classes.
     """
-    if metric not in METRICS:
-        raise ValueError(f"the metric must be one of {', '.join(METRICS)}")
-    predicted = out_of_fold(rows, candidates, folds)
     by = ("candidate", "fold")
     if metric == "auc":
-        scores = roc.exact_auc(roc.binary_scores(predicted, F.col("score"), *by), *by)
+        scores = roc.binned_auc(roc.binary_scores(predicted, F.col("score"), *by), *by)
     else:
         scores = metrics.overall(predicted, *by)
     # These windows span one row per candidate and fold.

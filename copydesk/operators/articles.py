@@ -40,7 +40,9 @@ def merge_articles(archive: DataFrame, results: DataFrame) -> DataFrame:
     """
     fields = F.struct(*ARTICLE_FIELDS).alias("fields")
     archived = archive.select("article_id", fields, F.lit(True).alias("archived"))
-    fetched = results.select("article_id", fields, F.lit(False).alias("archived"), "fetch_id", "pos")
+    fetched = results.select(
+        "article_id", fields, F.lit(False).alias("archived"), "fetch_id", "pos"
+    )
     precedence = F.struct("fields.modified_at", "archived", "fetch_id", "pos")
     merged = (
         archived.unionByName(fetched, allowMissingColumns=True)

@@ -51,7 +51,9 @@ class TextCleaner:
     def clean(self, rows: DataFrame) -> DataFrame:
         """Keep the rows whose ``text`` is in the language, and replace it by ``terms``."""
         text = F.col("text")
-        return self.with_terms(rows.where(self.accepts(text)), self.tokens(text)).drop("text")
+        # Unlike a filter, a generator is not moved ahead of the shuffle that spreads the rows.
+        if_accepted = F.explode(F.when(self.accepts(text), F.array(text)))
+        return self.with_terms(rows.withColumn("text", if_accepted), self.tokens(text)).drop("text")
 
     def clean_or_null(self, rows: DataFrame) -> DataFrame:
         """Like ``clean``, but rows in other languages stay, with null ``terms``."""

@@ -14,10 +14,8 @@ def cleaning_funnel(articles: DataFrame, cleaner: TextCleaner) -> DataFrame:
     """Per section: its rows, articles and accepted articles, and their tokens and terms."""
     copies = spread(articles, "article_id").groupBy("article_id", "section_name")
     distinct = copies.agg(F.count("*").alias("copies"), F.first(article_text()).alias("text"))
-    text = F.col("text")
-    tokenized = distinct.select(
-        "section_name", "copies", F.when(cleaner.accepts(text), cleaner.tokens(text)).alias("tokens")
-    )
+    tokens = F.when(cleaner.accepts(F.col("text")), cleaner.tokens(F.col("text")))
+    tokenized = distinct.select("section_name", "copies", tokens.alias("tokens"))
     n_terms = F.zeroifnull(F.array_size("terms"))
     measures = {
         "n_rows": F.col("copies"),

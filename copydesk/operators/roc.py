@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from copydesk.operators.ordered import running_totals
 from copydesk.sinks.scratch import stage
 
-_BINS_PER_LOGIT = 512
-_MAX_LOGIT = 40.0
+# Log-odds of doubles lie within 750 of zero, and their asinh within 7.4: some 30,000 bins.
+_MAX_LOG_ODDS = 750.0
+_BINS_PER_UNIT = 2048
 
 
 def _with_usable_score(rows: DataFrame) -> DataFrame:
@@ -64,28 +65,34 @@ def exact_auc(scores: DataFrame, *by: str) -> DataFrame:
     return ranked.groupBy(*by).agg(*_area())
 
 
-def approximate_auc(scores: DataFrame, *by: str, tolerance: float = 0.01) -> DataFrame:
-    """``exact_auc`` to within ``tolerance``, from a histogram of log-odds instead of a sort.
+def binned_auc(scores: DataFrame, *by: str) -> DataFrame:
+    """``exact_auc`` of probabilities, estimated from a histogram instead of a sort.
 
-    Only pairs within one bin can be misjudged, which bounds each group's error. A group whose
-    scores are too crowded for the bound to hold is computed exactly.
+    Only pairs within one bin can be misjudged, which gives each group's ``max_error``.
     """
     score = F.col("score")
-    odds = F.when(score >= 1, _MAX_LOGIT).when(score > 0, F.log(score / (1 - score)))
-    level = F.floor(F.greatest(odds, F.lit(-_MAX_LOGIT)) * _BINS_PER_LOGIT).alias("level")
-    bins = scores.groupBy(*by, level).agg(
+    log_odds = (
+        F.when(score >= 1, _MAX_LOG_ODDS)
+        .when(score > 0, F.log(score / (1 - score)))
+        .otherwise(-_MAX_LOG_ODDS)
+    )
+    bins = scores.groupBy(*by, F.floor(F.asinh(log_odds) * _BINS_PER_UNIT).alias("level")).agg(
         *_class_counts(), (F.min(score) < F.max(score)).alias("mixed")
     )
-    # A group has at most about 40,000 bins, however many rows it has.
     so_far = Window.partitionBy(*by).orderBy("level")
     doubt = _share_of_pairs(F.when(F.col("mixed"), F.col("negatives") / 2).otherwise(0))
-    estimates = stage(
+    return (
         bins.withColumn("negatives_so_far", F.sum("negatives").over(so_far))
         .groupBy(*by)
-        .agg(*_area(), (F.zeroifnull(doubt) > tolerance).alias("crowded"))
+        .agg(*_area(), F.zeroifnull(doubt).alias("max_error"))
     )
-    sound = estimates.where(~F.col("crowded")).drop("crowded")
-    crowded = estimates.where("crowded").select(*by)
+
+
+def approximate_auc(scores: DataFrame, *by: str, tolerance: float = 0.01) -> DataFrame:
+    """``binned_auc``, but exact for any group whose scores are too crowded for the tolerance."""
+    estimates = stage(binned_auc(scores, *by))
+    sound = estimates.where(F.col("max_error") <= tolerance).drop("max_error")
+    crowded = estimates.where(F.col("max_error") > tolerance).select(*by)
     if crowded.isEmpty():
         return sound
     return sound.unionByName(exact_auc(scores.join(crowded, list(by), "left_semi"), *by))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from copydesk.operators.ordered import with_position
+from copydesk.operators.sizing import lookup_join
 from copydesk.periods import Period, require_disjoint
 from copydesk.sinks.scratch import stage
 
@@ -35,8 +36,10 @@ def stratified_folds(articles: DataFrame, folds: int = 3) -> DataFrame:
     A section is ``too_rare`` if it cannot reach every fold.
     """
     articles = stage(articles)
-    rarity = articles.groupBy("section_name").agg((F.count("*") < folds).alias("too_rare"))
-    dealt = with_position(articles, "fold", ["published_at", "article_id"], by=["section_name"])
-    return dealt.withColumn("fold", (F.col("fold") % folds).cast("int")).join(
-        rarity, "section_name"
+    sizes = stage(articles.groupBy("section_name").agg(F.count("*").alias("_size")))
+    dealt = with_position(articles, "_place", ["published_at", "article_id"], by=["section_name"])
+    return lookup_join(dealt, sizes, "section_name", frequency="_size").select(
+        *articles.columns,
+        (F.col("_place") % folds).cast("int").alias("fold"),
+        (F.col("_size") < folds).alias("too_rare"),
     )

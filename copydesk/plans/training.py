@@ -62,7 +62,8 @@ def train_on_pages(
         "trainer": repr(best),
         metric: {repr(candidate): score for candidate, score in scores.items()},
     }
-    ModelBundle(best.fit(Examples(examples)), cleaner, dictionary, provenance).save(spark, model_dir)
+    classifier = best.fit(Examples(examples))
+    ModelBundle(classifier, cleaner, dictionary, provenance).save(spark, model_dir)
 
     saved = ModelBundle.load(spark, model_dir)
     return saved.classifier.predict(readable.where(in_testing)).withColumns(

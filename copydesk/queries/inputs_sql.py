@@ -120,7 +120,8 @@ found_lemmas AS (
     SELECT token, first(lemma ORDER BY length(lemma), lemma) AS lemma
     FROM candidates JOIN noun_lexicon USING (lemma) GROUP BY token),
 terms AS (
-    SELECT id, place, coalesce(lemma, token) AS term FROM kept LEFT JOIN found_lemmas USING (token)),
+    SELECT id, place, coalesce(lemma, token) AS term
+    FROM kept LEFT JOIN found_lemmas USING (token)),
 cleaned AS (
     SELECT id, coalesce(string_agg(term, ' ' ORDER BY place), '') AS cleaned_text,
            count(term) AS n_terms

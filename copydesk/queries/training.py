@@ -71,17 +71,37 @@ def cross_validate_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def tune_logistic_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The six logistic regression candidates, ranked by cross-validated weighted F1."""
+def _randomly_folded(examples: DataFrame) -> DataFrame:
+    return examples.withColumn("fold", random_fold("article_id", folds=tuning.FOLDS))
+
+
+def _rank_grid(spark: SparkSession, data_dir: str, kind: str, **settings: str) -> DataFrame:
     examples = stage(section_examples(spark, data_dir, TRAINING))
-    folded = examples.withColumn("fold", random_fold("article_id", folds=tuning.FOLDS))
-    scores = tuning.cross_validate(folded, tuning.GRIDS["lr"])
+    scores = tuning.cross_validate(_randomly_folded(examples), tuning.GRIDS[kind])
     means = scores.groupBy("candidate", "mean_score", "is_best").agg(
         F.sum("n_scored").alias("n_articles")
     )
-    named = tuning.with_settings(means, tuning.GRIDS["lr"], num_buckets="int", penalty="string")
-    return named.select(
-        "num_buckets", "penalty", "n_articles", F.col("mean_score").alias("mean_f1"), "is_best"
+    return tuning.with_settings(means, tuning.GRIDS[kind], **settings).select(
+        *settings, "n_articles", F.col("mean_score").alias("mean_f1"), "is_best"
+    )
+
+
+def tune_logistic_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six logistic regression candidates, ranked by cross-validated weighted F1."""
+    return _rank_grid(spark, data_dir, "lr", num_buckets="int", penalty="string")
+
+
+def tune_forest_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three random forest candidates, ranked by cross-validated weighted F1."""
+    return _rank_grid(spark, data_dir, "rf", num_buckets="int")
+
+
+def compare_tuning_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The naive Bayes width that each tuning metric picks, and each width's later accuracy."""
+    training, later = _training_and_later(spark, data_dir)
+    choices = experiments.compare_metrics(_randomly_folded(training), later, tuning.GRIDS["nb"])
+    return tuning.with_settings(choices, tuning.GRIDS["nb"], num_buckets="int").select(
+        "metric", "num_buckets", "mean_score", "is_best", "later_accuracy"
     )
 
 

@@ -53,7 +53,8 @@ margins AS (
 outcomes AS (SELECT model, id, label, prediction FROM roles JOIN verdicts USING (model, id))"""
 
 _RAW_COUNTS = """
-features AS (SELECT model, id, bucket AS feature, n AS x FROM roles JOIN counts USING (id, width))"""
+features AS (
+    SELECT model, id, bucket AS feature, n AS x FROM roles JOIN counts USING (id, width))"""
 
 # As above, for ``roles`` with one more column, ``use_idf``.
 _WEIGHTED_COUNTS = f"""

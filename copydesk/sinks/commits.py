@@ -63,7 +63,7 @@ class Commits:
             raise FileNotFoundError(f"nothing has been written to {self.root}")
         schema = StructType.fromJson(self._marker(names[-1])["schema"])
         reader = self.spark.read.format(self._format).schema(schema)
-        folders = [self._folder(self._attempts[name]) for name in names]
+        folders = [self.folder_of(name) for name in names]
         return reader.load(folders, basePath=self.root, **self._options).select(*schema.names)
 
     def read_latest(self) -> DataFrame:
@@ -72,6 +72,9 @@ class Commits:
     def note(self, name: str) -> dict[str, Any]:
         return self._marker(name)["note"]
 
+    def folder_of(self, name: str) -> str:
+        return self._folder(self._attempts[name])
+
     def _folder(self, attempt: str) -> str:
         return f"{self.root}/commit={attempt}"
 

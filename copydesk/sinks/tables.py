@@ -103,6 +103,16 @@ class UpsertTable:
         """The current rows."""
         return self._merge(self.segments()) if len(self._cover()) > 1 else self.segments()
 
+    def obsolete_folders(self) -> list[str]:
+        """Segments that neither new readers nor a restarted stream need any more."""
+        current = self._cover()
+        return [
+            self._commits.folder_of(name)
+            for name in self._commits.names()
+            # The newest segment's parts stay, since its last batch may yet be replayed.
+            if name not in current and name < current[-1].partition("-")[0]
+        ]
+
     def _cover(self, start: int = 0, end: float = math.inf) -> list[str]:
         """The fewest segments that hold each batch from ``start`` to ``end`` once."""
         spans = [tuple(map(int, name.split("-"))) for name in self._commits.names()]

@@ -54,17 +54,22 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        reader = spark.read.format("kafka")
-        return from_kafka(reader.load(**self._options(subscribe=self.name)))
+        return from_kafka(spark.read.format("kafka").load(**self._reading(spark)))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        options = self._options(subscribe=self.name, startingOffsets="earliest")
-        return from_kafka(spark.readStream.format("kafka").load(**options))
+        return from_kafka(spark.readStream.format("kafka").load(**self._reading(spark)))
 
     def send(self, records: DataFrame) -> None:
-        to_kafka(records).write.format("kafka").save(**self._options(topic=self.name))
+        to_kafka(records).write.format("kafka").save(**self._with_defaults(topic=self.name))
 
-    def _options(self, **defaults: str) -> dict[str, str]:
+    def _reading(self, spark: SparkSession) -> dict[str, str]:
+        # Producers that use a constant key fill one partition, which must be split over tasks.
+        cores = str(spark.sparkContext.defaultParallelism)
+        return self._with_defaults(
+            subscribe=self.name, startingOffsets="earliest", minPartitions=cores
+        )
+
+    def _with_defaults(self, **defaults: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
 
 

@@ -3,14 +3,22 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+_SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+
 
 class StreamJob(ABC):
     """A job whose outputs and progress live under one folder. Starting it again resumes it."""
 
+    # The most partitions over which the job keeps state, if it keeps any. Each one is checkpointed
+    # in every batch, so a cluster's shuffle width would be far too many for a few counters.
+    state_partitions: int | None = None
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
@@ -25,13 +33,29 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Take a batch at an interval such as ``"1 minute"``, or else stop once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return self.writer(stream).trigger(**trigger).start(checkpointLocation=self.checkpoint())
+        writer = self.writer(stream).trigger(**trigger)
+        with _shuffle_width_at_most(stream.sparkSession, self.state_partitions):
+            return writer.start(checkpointLocation=self.checkpoint())
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all that has arrived since the last run. A failed batch raises."""
         self.start(stream).awaitTermination()
 
 
+@contextmanager
+def _shuffle_width_at_most(spark: SparkSession, limit: int | None) -> Iterator[None]:
+    """A stream takes its own copy of the setting as it starts, after which it is put back."""
+    width = spark.conf.get(_SHUFFLE_WIDTH)
+    if limit is None or int(width) <= limit:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_WIDTH, limit)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_WIDTH, width)
+
+
 def advance_state(rows: DataFrame) -> None:
     """Compute a replayed batch of a stateful query: though not stored again, it updates state."""
     rows.write.format("noop").mode("append").save()

@@ -53,7 +53,8 @@ class DeliveryMetrics(StreamJob):
         return self._report.read()
 
     def _update(self, entries: DataFrame, micro_batch: int) -> None:
-        self._cells.upsert(entries.groupBy(*entries.columns).agg(F.count("*").alias("n")), micro_batch)
+        counts = entries.groupBy(*entries.columns).agg(F.count("*").alias("n"))
+        self._cells.upsert(counts, micro_batch)
         changed = self._cells.changes(micro_batch).select("batch_id")
         oldest = changed.agg(F.min("batch_id")).first()[0]
         recent = self._cells.segments().where(F.col("batch_id") >= F.lit(oldest))

@@ -29,6 +29,8 @@ class SectionTrends(StreamJob):
     section. With a ``lateness`` such as ``"3 days"``, older windows are final and leave the state.
     """
 
+    state_partitions = 4
+
     def __init__(
         self,
         spark: SparkSession,
@@ -77,6 +79,7 @@ class ClosedWindows(StreamJob):
     """
 
     SCHEMA = "window_start timestamp, prediction bigint, window_end timestamp, n_articles bigint"
+    state_partitions = 4
 
     def __init__(
         self, spark: SparkSession, folder: str, windows: SlidingWindows, lateness: str
@@ -169,7 +172,8 @@ class Dashboard(StreamJob):
     def _summarize(self, counts: DataFrame) -> DataFrame:
         group = ["window_start", "prediction"]
         is_term = F.col("term").isNotNull()
-        leading = top_k(counts, group, [is_term, F.desc("n_occurrences"), "term"], self._size + 1, "rank")
+        order = [is_term, F.desc("n_occurrences"), "term"]
+        leading = top_k(counts, group, order, self._size + 1, "rank")
         cloud = F.sort_array(F.collect_list(F.when(is_term, F.struct("rank", "term"))))
         panels = leading.groupBy(*group).agg(
             F.max(F.when(~is_term, F.col("n_occurrences"))).alias("n_articles"),

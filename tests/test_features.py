@@ -12,7 +12,8 @@ from tests.support import assert_rows, connect
 
 
 def test_the_bucket_numbering_that_saved_models_rely_on(spark):
-    rows = spark.createDataFrame([(["vote", "match", "the", "vote"],), ([],)], "terms array<string>")
+    texts = [(["vote", "match", "the", "vote"],), ([],)]
+    rows = spark.createDataFrame(texts, "terms array<string>")
     assert_rows(features.bucket_rows(features.hash_terms(rows)), [(214, 2), (793, 1), (17, 1)])
 
 

@@ -5,6 +5,9 @@ import json
 import pytest
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, Tokenizer
 
 from copydesk import cli
 from copydesk.models.bundle import ModelBundle
@@ -88,9 +91,9 @@ def test_from_pages_to_archive_and_corpus(spark, run, tmp_path):
 
     (tmp_path / "labels.json").write_text('{"Sport": 4}')
     run("merge --pages {0}/pages --archive {0}/archive")
-    corpus = "corpus --archive {0}/archive --labels {0}/labels.json --tables {1} --output {0}/corpus"
+    corpus = "corpus --archive {0}/archive --labels {0}/labels.json --output {0}/corpus"
     for days in ("2018-10-1 2018-10-31", "2019-1-1 2019-1-1", "2018-10-5 2018-10-5"):
-        run(f"{corpus} --days {days}")
+        run(corpus + " --tables {1} --days " + days)
     assert DailyTable(spark, f"{tmp_path}/corpus", "published_day").read().count() == 11
 
 
@@ -100,6 +103,24 @@ def test_a_model_of_the_table_can_be_imported(spark, run, tmp_path):
     assert sorted(imported.dictionary.values()) == imported.classifier.labels
 
 
+def test_an_mllib_pipeline_can_be_imported_and_served(spark, run, tmp_path):
+    examples = [("goals match", 0), ("votes party", 1)]
+    texts = spark.createDataFrame(examples, "cleaned_text string, label int")
+    stages = [
+        Tokenizer(inputCol="cleaned_text", outputCol="tokens"),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=100),
+        NaiveBayes(),
+    ]
+    Pipeline(stages=stages).fit(texts).save(f"{tmp_path}/mllib")
+    (tmp_path / "labels.json").write_text('{"Sport": 0, "Politics": 1}')
+
+    sources = "--pipeline {0}/mllib --labels {0}/labels.json --tables {1}"
+    run("import-pipeline --model {0}/model " + sources)
+    run(PUBLISH + " --days 2019-1-1 2019-1-1 --topic {0}/topic")
+    run("classify --topic {0}/topic --model {0}/model --index {0}/index --checkpoint {0}/progress")
+    assert MessageIndex(spark, f"{tmp_path}/index").counters() == Counters(2, 2, 2)
+
+
 def test_a_query_can_be_saved(spark, run, tmp_path):
     run("query overall_metrics --tables {1} --save {0}/metrics")
     assert "weighted_f1" in spark.read.parquet(f"{tmp_path}/metrics").columns

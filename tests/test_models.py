@@ -181,5 +181,5 @@ def test_a_backtest_in_several_passes_equals_one_in_a_single_pass(rows):
 def test_the_byte_detector_names_a_known_language_for_any_text(spark):
     known = [("ru", "привет мир"), ("en", "hello world"), ("en", "well then")]
     detector = fit_detector(spark.createDataFrame(known, "lang string, text string"))
-    texts = spark.createDataFrame(list(enumerate(["мир", "hello", "", None])), "id int, text string")
+    texts = spark.createDataFrame(enumerate(["мир", "hello", "", None]), "id int, text string")
     assert_rows(predict_language(texts, detector), list(enumerate(["ru", "en", "en", "en"])))

@@ -83,6 +83,9 @@ def test_compaction_keeps_every_batch_once(spark, tmp_path):
         table.upsert(spark.range(10**batch_id, 10**batch_id + 1, numPartitions=1), batch_id)
     assert_rows(table.segments(), [(1111,), (10000,)])
     assert_rows(table.read(), [(11111,)])
+    obsolete = table.obsolete_folders()
+    assert len(obsolete) == 6
+    assert not any(folder in path for folder in obsolete for path in table.segments().inputFiles())
 
 
 def test_counts_add_up_and_reports_replace_whole_groups(spark, tmp_path):

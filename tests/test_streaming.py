@@ -23,6 +23,10 @@ from copydesk.streaming.trends import ClosedWindows, Dashboard, SectionTrends, T
 from copydesk.streaming.windows import SlidingWindows
 from tests.support import assert_rows, at, connect, rows_of, table
 
+REJECTED_MESSAGES = (
+    f"SELECT message_id, reason FROM ({ingest_sql.WIRE_DECODE}) WHERE reason IS NOT NULL"
+)
+
 
 class Landing:
     """A folder in which the files of an input table land one after another."""
@@ -47,7 +51,7 @@ def shuffled_parts(data_dir, name, count=3):
 
 @pytest.fixture
 def run_interrupted(spark, small_data_dir, tmp_path, monkeypatch):
-    """Deliver a table out of order in three batches; the second crashes after each of its writes."""
+    """Deliver a table out of order in three batches; the second crashes after every write."""
     write = Commits.write
 
     def write_and_crash(commits, name, *args, **kwargs):
@@ -88,9 +92,6 @@ def model(spark, small_data_dir):
     return replace(served, dictionary=stored_dictionary(spark, small_data_dir))
 
 
-REJECTED_MESSAGES = f"SELECT message_id, reason FROM ({ingest_sql.WIRE_DECODE}) WHERE reason NOTNULL"
-
-
 def test_page_loader(run_interrupted, assert_as_stated):
     loader = run_interrupted(PageLoader, "search_pages")
     scanned, rejected = ingest_sql.SCAN_ARTICLE_PAGES, ingest_sql.VALIDATE_PAGE_RESULTS
@@ -189,13 +190,16 @@ def test_closed_windows_are_final_and_leave_the_state(spark, tmp_path):
     for minutes in ([1, 7], [40], [2, 36, 41], [120]):
         entries = [dict(event_ts=midnight + timedelta(minutes=m), prediction=0) for m in minutes]
         unscored = dict(event_ts=at("2030-01-01"))
-        query = job.start(landing.land(table(spark, "prediction_log", [*entries, unscored]).toArrow()))
+        batch = table(spark, "prediction_log", [*entries, unscored]).toArrow()
+        query = job.start(landing.land(batch))
         query.awaitTermination()
 
     counts = {-5: 1, 0: 2, 5: 1, 30: 1, 35: 3, 40: 2}
     expected = [(midnight + timedelta(minutes=start), n) for start, n in counts.items()]
     assert_rows(job.read().select("window_start", "n_articles"), expected)
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == job.state_partitions
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 @pytest.mark.parametrize("windows", [SlidingWindows(), SlidingWindows(10, 4), SlidingWindows(5, 5)])

@@ -43,7 +43,8 @@ def test_folding_normalizing_and_tokenizing_match_a_step_by_step_version(spark,
     assert evaluate(spark, text.fold_to_ascii(F.col("text"), FOLDS), noise) == folded
     assert evaluate(spark, text.normalize(F.col("text"), FOLDS), noise) == normalized
     assert evaluate(spark, text.normalize(F.col("text"), FOLDS), normalized) == normalized
-    assert evaluate(spark, text.tokenize(F.col("text"), FOLDS), noise) == [n.split() for n in normalized]
+    tokens = [each.split() for each in normalized]
+    assert evaluate(spark, text.tokenize(F.col("text"), FOLDS), noise) == tokens
 
 
 def test_folding_counts_code_points(spark):

@@ -5,6 +5,7 @@ import pytest
 
 from copydesk.queries import training
 from copydesk.queries.inputs_sql import ARTICLE_TERMS, IN_TRAINING, bucket_counts
+from copydesk.queries.training_sql import COMPARE_TERM_WEIGHTING
 from tests.support import connect
 
 
@@ -52,6 +53,21 @@ def test_wider_logistic_candidates_win(spark, data_dir):
     assert best > rows[rows.num_buckets == 10].mean_f1.max()
 
 
+def test_wider_forests_win(spark, data_dir):
+    rows = training.tune_forest_grid(spark, data_dir).toPandas().set_index("num_buckets")
+    assert rows.is_best.sum() == 1
+    assert rows.mean_f1[rows.is_best].item() == rows.mean_f1.max() > rows.mean_f1[10]
+
+
+def test_tuning_on_f1_picks_the_width_that_does_best_later(spark, data_dir):
+    rows = training.compare_tuning_metrics(spark, data_dir).toPandas()
+    stated = connect(data_dir).sql(f"FROM ({COMPARE_TERM_WEIGHTING}) WHERE weighting = 'tf'").df()
+    expected = rows.num_buckets.map(stated.set_index("num_buckets").accuracy)
+    assert len(rows) == 9 and np.allclose(rows.later_accuracy, expected)
+    picked = rows[rows.is_best].set_index("metric").later_accuracy
+    assert len(picked) == 3 and picked["weighted_f1"] == expected.max()
+
+
 def test_all_four_classifiers_learn(spark, data_dir):
     rows = training.compare_models(spark, data_dir).toPandas().set_index("model_name")
     assert rows.accuracy[["lr", "nb", "svm"]].between(0.5, 0.95).all()
