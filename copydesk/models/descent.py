@@ -33,7 +33,8 @@ class HashedExamples:
     def __init__(self, examples: Examples, num_buckets: int) -> None:
         require_broadcastable(len(examples.labels) * num_buckets)
         self._count = examples.count
-        self._rows = stage(hash_terms(examples.numbered(), num_buckets).drop("terms"))
+        hashed = hash_terms(examples.numbered(), num_buckets)
+        self._rows = stage(hashed.select("label", "buckets", "counts"))
         self._tasks = self._rows.rdd.getNumPartitions()
 
         n = F.col("n_terms").cast("double")

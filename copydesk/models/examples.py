@@ -26,7 +26,7 @@ class NoExamplesError(ValueError):
 class Examples:
     """Rows with ``terms`` and a non-null ``label``, which is a number or a name.
 
-    Most trainers read the rows several times, so they should come from a stored or staged table.
+    Most trainers read the rows several times, so they should be vectorized and then staged.
     """
 
     def __init__(self, rows: DataFrame, sizes: dict | None = None) -> None:
@@ -55,11 +55,14 @@ class Examples:
     def count(self) -> int:
         return sum(self.class_sizes)
 
+    @property
+    def tasks(self) -> int:
+        """The most tasks that a pass over the rows is worth."""
+        return max(1, self.count // _MIN_ROWS_PER_TASK)
+
     def numbered(self) -> DataFrame:
-        """``terms`` and, as ``label``, the class's position in ``labels``, so without gaps."""
-        position = position_of(self.labels, "label").alias("label")
-        tasks = max(1, self.count // _MIN_ROWS_PER_TASK)
-        return self.rows.select(position, "terms").coalesce(tasks)
+        """The rows with each ``label`` replaced by its position in ``labels``, so without gaps."""
+        return self.rows.withColumn("label", position_of(self.labels, "label")).coalesce(self.tasks)
 
 
 class Classifier(Protocol):

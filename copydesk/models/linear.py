@@ -1,7 +1,8 @@
 """Linear classifiers over hashed counts: logistic regression, naive Bayes and linear SVMs alike.
 
 A model has one weight per class and bucket, so its size does not depend on the corpus. It is
-broadcast after a check of that size and applied to Arrow batches without any shuffle.
+broadcast after a check of that size and applied to Arrow batches without any shuffle. Array
+lambdas could compute the same margins, but are interpreted and several times slower.
 """
 
 from __future__ import annotations

@@ -6,7 +6,7 @@ in one pass, and derives every naive Bayes candidate from a single aggregation.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial, reduce
 
@@ -36,6 +36,8 @@ GRIDS: dict[str, tuple[Trainer, ...]] = {
     "svm": (Svm(),),
 }
 
+_MAX_FITS_AT_ONCE = 9
+
 
 def _source_width(candidate: Trainer, candidates: Sequence[Trainer]) -> int:
     """The grid's greatest width whose buckets fold into the candidate's, as 1000 do into 10."""
@@ -47,7 +49,7 @@ def hash_per_candidate(rows: DataFrame, candidates: Sequence[Trainer]) -> DataFr
     numbers = defaultdict(list)
     for number, candidate in enumerate(candidates):
         numbers[str(_source_width(candidate, candidates))].append(number)
-    hashed = hash_at_widths(rows, [int(width) for width in numbers]).drop("terms")
+    hashed = hash_at_widths(rows, [int(width) for width in numbers])
     of_width = lookup(numbers, F.col("num_buckets").cast("string"), "array<int>")
     return hashed.withColumn("candidate", F.explode(of_width))
 
@@ -72,6 +74,17 @@ def _bayes_without_each_fold(
     return models
 
 
+def _examples_without_each_fold(rows: DataFrame, folds: int) -> dict[int, Examples]:
+    counts = rows.groupBy("fold", "label").count()
+    cells = collect_bounded(counts, folds * MAX_CLASSES, "classes").to_pandas()
+    without = {}
+    for fold in range(folds):
+        sizes = cells[cells["fold"] != fold].groupby("label")["count"].sum().to_dict()
+        if sizes:
+            without[fold] = Examples(rows.where(F.col("fold") != fold), sizes)
+    return without
+
+
 def _fit_without_each_fold(
     rows: DataFrame, candidates: Sequence[Trainer], folds: int
 ) -> dict[str, Classifier]:
@@ -79,18 +92,17 @@ def _fit_without_each_fold(
     if all(isinstance(candidate, NaiveBayes) for candidate in candidates):
         return _bayes_without_each_fold(rows, candidates, folds)
 
-    cells = collect_bounded(rows.groupBy("fold", "label").count(), folds * MAX_CLASSES, "classes")
-    fits = {}
-    for fold in range(folds):
-        sizes = Counter()
-        for cell in cells.to_pylist():
-            if cell["fold"] != fold:
-                sizes[cell["label"]] += cell["count"]
-        if sizes:
-            examples = Examples(rows.where(F.col("fold") != fold), sizes)
-            for number, candidate in enumerate(candidates):
-                fits[f"{number}/{fold}"] = partial(candidate.fit, examples)
-    return dict(zip(fits, run_together(rows.sparkSession, *fits.values())))
+    without = _examples_without_each_fold(rows, folds)
+    fits = {
+        f"{number}/{fold}": partial(candidate.fit, examples)
+        for number, candidate in enumerate(candidates)
+        for fold, examples in without.items()
+    }
+    # MLlib caches the examples of each running fit, so run only enough to keep the cluster busy.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max((examples.tasks for examples in without.values()), default=1)
+    at_once = min(_MAX_FITS_AT_ONCE, max(2, 2 * cores // tasks))
+    return dict(zip(fits, run_together(rows.sparkSession, *fits.values(), at_most=at_once)))
 
 
 def out_of_fold(rows: DataFrame, candidates: Sequence[Trainer], folds: int = FOLDS) -> DataFrame:
@@ -98,7 +110,6 @@ def out_of_fold(rows: DataFrame, candidates: Sequence[Trainer], folds: int = FOL
 
     The rows need ``terms``, ``label`` and ``fold``. ``score`` is the probability of label 1.
     """
-    rows = rows.select("fold", "label", "terms")
     models = _fit_without_each_fold(rows, candidates, folds)
     if all(isinstance(model, LinearModel) for model in models.values()):
         hashed = hash_per_candidate(rows, candidates)

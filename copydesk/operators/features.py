@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 import numpy as np
 from pyspark.ml.feature import HashingTF
@@ -19,15 +19,31 @@ MIN_DOC_FREQ = 3
 EVERY_DOCUMENT = -1
 
 
+def _stored_vector(num_buckets: int) -> str:
+    return f"vector_{num_buckets}"
+
+
 def with_vectors(rows: DataFrame, num_buckets: int, name: str = "features") -> DataFrame:
-    """Add the counts of ``terms`` as an MLlib vector.
+    """Add the counts of ``terms`` as an MLlib vector, reusing the work of ``vectorize`` if any.
 
     A term's bucket is its 32-bit MurmurHash3 with seed 42, modulo the number of buckets. Saved
     models depend on that numbering, which Spark SQL's ``hash`` does not follow.
     """
+    if _stored_vector(num_buckets) in rows.columns:
+        return rows.withColumn(name, F.col(_stored_vector(num_buckets)))
     return HashingTF(inputCol="terms", outputCol=name, numFeatures=num_buckets).transform(rows)
 
 
+def vectorize(rows: DataFrame, widths: Iterable[int] = (NUM_BUCKETS,)) -> DataFrame:
+    """Replace ``terms`` by vectors, which stand in for them wherever those widths are used.
+
+    Hashing costs several times as much as reading, so this pays for rows staged for many passes.
+    """
+    for width in sorted(set(widths)):
+        rows = with_vectors(rows, width, _stored_vector(width))
+    return rows.drop("terms")
+
+
 def _sparse_parts(vector: str) -> list[Column]:
     parts = F.unwrap_udt(vector)
     return [parts["indices"].alias("buckets"), parts["values"].alias("counts")]
@@ -40,13 +56,12 @@ def hash_terms(rows: DataFrame, num_buckets: int = NUM_BUCKETS) -> DataFrame:
     )
 
 
-def hash_at_widths(rows: DataFrame, widths: Sequence[int]) -> DataFrame:
+def hash_at_widths(rows: DataFrame, widths: Iterable[int]) -> DataFrame:
     """``hash_terms`` for several widths in one pass: a row for each, with ``num_buckets``."""
     hashed, variants = rows, []
     for width in sorted(set(widths)):
-        hashed = with_vectors(hashed, width, f"_vector_{width}")
-        parts = _sparse_parts(f"_vector_{width}")
-        variants.append(F.struct(F.lit(width).alias("num_buckets"), *parts))
+        hashed = with_vectors(hashed, width, f"_at_{width}")
+        variants.append(F.struct(F.lit(width).alias("num_buckets"), *_sparse_parts(f"_at_{width}")))
     return hashed.select(*rows.columns, F.inline(F.array(*variants)))
 
 
@@ -114,7 +129,7 @@ def tfidf_rows(hashed: DataFrame, weights: np.ndarray, *keep: str) -> DataFrame:
     return bucket_rows(hashed, *keep).withColumn("tfidf", F.col("n_terms") * weight)
 
 
-def collision_report(term_counts: DataFrame, widths: Sequence[int] = BUCKET_GRID) -> DataFrame:
+def collision_report(term_counts: DataFrame, widths: Iterable[int] = BUCKET_GRID) -> DataFrame:
     """Per width and bucket, how many terms it mixes and how far its commonest term dominates."""
     hashed = hash_at_widths(term_counts.withColumn("terms", F.array("term")), widths)
     commonest = F.min(F.struct((-F.col("n_occurrences")).alias("negated"), "term"))

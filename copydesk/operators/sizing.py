@@ -35,7 +35,7 @@ def local_table(spark: SparkSession, columns: Mapping[str, Sequence], schema: st
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Deal out a Parquet scan or a micro-batch that only a few tasks would work on.
+    """Deal out a scan or a micro-batch that only a few tasks would work on.
 
     Anything larger is returned as it is, so a hot value among the ``keys`` can never matter.
     """
@@ -46,7 +46,7 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     if few < tasks <= cores:
         # One task reads a whole row group, however many splits its file has.
         paths = scan.inputFiles()
-        if 0 < len(paths) <= few:
+        if 0 < len(paths) <= few and all(path.endswith(".parquet") for path in paths):
             tasks = sum(files.count_row_groups(spark, path) for path in paths)
     return scan.repartition(min(cores, 16 * few), *keys) if 0 < tasks <= few else scan
 

@@ -23,6 +23,7 @@ def export_documents(log: DataFrame, export_dir: str) -> DataFrame:
     """Write each logged prediction as a JSON line to a new folder.
 
     Returns each line as ``document``, read back, beside the members that identify and grade it.
+    Null members are left out, and NaN, for which JSON has no number, is the string ``"NaN"``.
     """
     document = F.to_json(F.struct(*MEMBERS, correctness()), JSON_OPTIONS)
     log.where(F.col("prediction").isNotNull()).select(document).write.text(export_dir)

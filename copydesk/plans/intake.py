@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from copydesk.functions.text import article_text
-from copydesk.operators.cleaning import TextCleaner
 from copydesk.operators.messages import decode_messages, rejected_messages, valid_messages
 from copydesk.operators.sizing import spread
 from copydesk.sinks.quarantine import ACCEPTED, QUARANTINED, status, with_status
@@ -14,6 +14,8 @@ from copydesk.sinks.scratch import stage
 from copydesk.sinks.tables import VersionedTable
 from copydesk.sources.pages import complete_results, judge_results, rejected_results
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def validate_pages(pages: DataFrame, results_dir: str) -> tuple[DataFrame, DataFrame]:
     """Store the complete results and the quarantine side by side, and return both as stored."""
@@ -27,28 +29,26 @@ def validate_pages(pages: DataFrame, results_dir: str) -> tuple[DataFrame, DataF
 
 
 def admit_results(
-    pages: DataFrame, wanted: Column, quarantine_dir: str, cleaner: TextCleaner | None = None
+    pages: DataFrame, wanted: Column, quarantine_dir: str, prepare: Step | None = None
 ) -> DataFrame:
-    """The wanted complete results, staged. The rejects of all pages go to the quarantine.
-
-    With a cleaner, ``terms`` take the place of headline and body; they are null for a text in
-    another language. Either way the pages are read and parsed once.
-    """
-    rejected = F.col("reason").isNotNull()
-    judged = judge_results(spread(pages)).where(rejected | wanted)
-    if cleaner:
-        texts = judged.withColumn("text", F.when(~rejected, article_text()))
-        judged = cleaner.clean_or_null(texts.drop("headline", "body_text"))
-    judged = stage(judged)
-    VersionedTable(pages.sparkSession, quarantine_dir).replace(rejected_results(judged))
-    return complete_results(judged)
+    """The wanted complete results, staged. The rejects of all pages go to the quarantine."""
+    judged = judge_results(spread(pages))
+    return complete_results(_admit(judged, wanted, prepare, rejected_results, quarantine_dir))
 
 
 def admit_messages(
-    messages: DataFrame, wanted: Column, quarantine_dir: str, cleaner: TextCleaner
+    messages: DataFrame, wanted: Column, quarantine_dir: str, prepare: Step | None = None
+) -> DataFrame:
+    """The wanted valid messages, staged. All invalid ones go to the quarantine."""
+    decoded = decode_messages(spread(messages))
+    return valid_messages(_admit(decoded, wanted, prepare, rejected_messages, quarantine_dir))
+
+
+def _admit(
+    judged: DataFrame, wanted: Column, prepare: Step | None, rejects: Step, quarantine_dir: str
 ) -> DataFrame:
-    """The wanted, valid messages in the cleaner's language, staged with their ``terms``."""
-    decoded = decode_messages(spread(messages)).where(F.col("reason").isNotNull() | wanted)
-    cleaned = stage(cleaner.clean_or_null(decoded))
-    VersionedTable(messages.sparkSession, quarantine_dir).replace(rejected_messages(cleaned))
-    return valid_messages(cleaned).where(F.col("terms").isNotNull())
+    """Read the input once. ``prepare`` runs in that same pass, so it has to keep every row."""
+    kept = judged.where(F.col("reason").isNotNull() | wanted)
+    staged = stage(prepare(kept) if prepare else kept)
+    VersionedTable(judged.sparkSession, quarantine_dir).replace(rejects(staged))
+    return staged

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from copydesk.functions.sampling import random_fold
+from copydesk.functions.text import article_text
 from copydesk.models.bundle import ModelBundle, require_vacant
 from copydesk.models.examples import Examples, Trainer
 from copydesk.models.tuning import FOLDS, select_best
 from copydesk.operators import labels
 from copydesk.operators.cleaning import TextCleaner
+from copydesk.operators.features import vectorize
 from copydesk.periods import Period, require_disjoint
 from copydesk.plans.intake import admit_messages, admit_results
 from copydesk.sources.pages import read_pages
@@ -22,6 +24,18 @@ from copydesk.sources.topic import Topic
 log = logging.getLogger(__name__)
 
 
+def _featurize(texts: DataFrame, cleaner: TextCleaner, trainers: Sequence[Trainer]) -> DataFrame:
+    """Replace ``text`` by the trainers' vectors, and tell whether its language is ``readable``."""
+    cleaned = cleaner.clean_or_null(texts).withColumns(
+        {"readable": F.col("terms").isNotNull(), "terms": F.coalesce("terms", F.array())}
+    )
+    return vectorize(cleaned, [trainer.num_buckets for trainer in trainers])
+
+
+def _with_text(results: DataFrame) -> DataFrame:
+    return results.withColumn("text", article_text()).drop("headline", "body_text")
+
+
 def train_on_pages(
     spark: SparkSession,
     period: Period,
@@ -43,17 +57,18 @@ def train_on_pages(
         require_disjoint(period, testing)
         in_testing = testing.contains("published_at")
     results = admit_results(
-        read_pages(spark, pages_dir), in_training | in_testing, f"{model_dir}/quarantine", cleaner
+        read_pages(spark, pages_dir),
+        in_training | in_testing,
+        f"{model_dir}/quarantine",
+        lambda judged: _featurize(_with_text(judged), cleaner, candidates),
     )
     # Sections get their numbers before the language filter, since all languages are published.
     dictionary = labels.first_seen_dictionary(results.where(in_training))
-    readable = results.where(F.col("terms").isNotNull())
+    readable = results.where("readable")
 
     # Folds go by article, so that a repeated result is never tested against its own copy.
-    examples = readable.where(in_training).select(
-        labels.label_of(dictionary).alias("label"),
-        random_fold("article_id", folds=FOLDS).alias("fold"),
-        "terms",
+    examples = readable.where(in_training).withColumns(
+        {"label": labels.label_of(dictionary), "fold": random_fold("article_id", folds=FOLDS)}
     )
     best, scores = select_best(examples, candidates, metric)
     log.info("chose %s by %s", best, metric)
@@ -88,8 +103,11 @@ def train_on_messages(
     require_vacant(spark, model_dir)
     in_training, in_testing = training.contains("event_ts"), testing.contains("event_ts")
     messages = admit_messages(
-        topic.read(spark), in_training | in_testing, f"{model_dir}/quarantine", cleaner
-    )
+        topic.read(spark),
+        in_training | in_testing,
+        f"{model_dir}/quarantine",
+        lambda decoded: _featurize(decoded, cleaner, [trainer]),
+    ).where("readable")
     classifier = trainer.fit(Examples(messages.where(in_training)))
     provenance = {"period": str(training), "trainer": repr(trainer)}
     ModelBundle(classifier, cleaner, provenance=provenance).save(spark, model_dir)

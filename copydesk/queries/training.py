@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,13 @@ from copydesk.models.logistic import ConvergedLogistic, Logistic
 from copydesk.models.naive_bayes import NaiveBayes, parameter_table
 from copydesk.models.svm import Svm
 from copydesk.operators import metrics
-from copydesk.operators.features import BUCKET_GRID, bucket_totals, hash_terms
+from copydesk.operators.features import (
+    BUCKET_GRID,
+    NUM_BUCKETS,
+    bucket_totals,
+    hash_terms,
+    vectorize,
+)
 from copydesk.periods import Period
 from copydesk.plans.system import train_publish_classify
 from copydesk.plans.training import train_on_messages, train_on_pages
@@ -35,8 +43,13 @@ BACKTEST_HISTORY_DAYS = 32
 TOPIC_TRAINING = Period.parse(None, "2019-01-01")
 
 
-def _training_and_later(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    corpus = stage(section_examples(spark, data_dir, TRAINING.onwards()))
+def _staged_vectors(
+    spark: SparkSession, data_dir: str, period: Period, widths: Iterable[int] = (NUM_BUCKETS,)
+) -> DataFrame:
+    return stage(vectorize(section_examples(spark, data_dir, period), widths))
+
+
+def _training_and_later(corpus: DataFrame) -> tuple[DataFrame, DataFrame]:
     return corpus.where(published_in(TRAINING)), corpus.where(published_in(AFTER_TRAINING))
 
 
@@ -50,14 +63,15 @@ def naive_bayes_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def naive_bayes_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each section is recognised after training naive Bayes on an exact vocabulary."""
-    training, later = _training_and_later(spark, data_dir)
+    corpus = stage(section_examples(spark, data_dir, TRAINING.onwards()))
+    training, later = _training_and_later(corpus)
     predicted = vocabulary_bayes.fit_and_predict(Examples(training), later.drop("published_at"))
     return metrics.per_class(predicted).withColumnRenamed("label", "section_name")
 
 
 def cross_validate_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-fold cross-validation of naive Bayes at each width, fold by fold."""
-    examples = stage(section_examples(spark, data_dir, TRAINING))
+    examples = _staged_vectors(spark, data_dir, TRAINING)
     folded = examples.withColumn("fold", F.pmod("article_id", F.lit(tuning.FOLDS)).cast("int"))
     scores = tuning.cross_validate(folded, tuning.GRIDS["nb"])
     return tuning.with_settings(scores, tuning.GRIDS["nb"], num_buckets="int").select(
@@ -76,7 +90,7 @@ def _randomly_folded(examples: DataFrame) -> DataFrame:
 
 
 def _rank_grid(spark: SparkSession, data_dir: str, kind: str, **settings: str) -> DataFrame:
-    examples = stage(section_examples(spark, data_dir, TRAINING))
+    examples = _staged_vectors(spark, data_dir, TRAINING, BUCKET_GRID)
     scores = tuning.cross_validate(_randomly_folded(examples), tuning.GRIDS[kind])
     means = scores.groupBy("candidate", "mean_score", "is_best").agg(
         F.sum("n_scored").alias("n_articles")
@@ -98,7 +112,7 @@ def tune_forest_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_tuning_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The naive Bayes width that each tuning metric picks, and each width's later accuracy."""
-    training, later = _training_and_later(spark, data_dir)
+    training, later = _training_and_later(_staged_vectors(spark, data_dir, TRAINING.onwards()))
     choices = experiments.compare_metrics(_randomly_folded(training), later, tuning.GRIDS["nb"])
     return tuning.with_settings(choices, tuning.GRIDS["nb"], num_buckets="int").select(
         "metric", "num_buckets", "mean_score", "is_best", "later_accuracy"
@@ -107,7 +121,7 @@ def compare_tuning_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_logistic_to_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that fully converged logistic regression gives each article's own section."""
-    examples = stage(section_examples(spark, data_dir, TRAINING))
+    examples = _staged_vectors(spark, data_dir, TRAINING)
     model = ConvergedLogistic().fit(Examples(examples))
     own = F.get("probability", position_of(model.labels, "label"))
     return model.predict(examples).select(
@@ -117,8 +131,7 @@ def fit_logistic_to_convergence(spark: SparkSession, data_dir: str) -> DataFrame
 
 def evaluate_random_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train logistic regression on a random 90% of the training period and predict the rest."""
-    examples = section_examples(spark, data_dir, TRAINING)
-    sided = stage(examples.withColumn("side", random_side("article_id")))
+    sided = _staged_vectors(spark, data_dir, TRAINING).withColumn("side", random_side("article_id"))
     training = sided.where(F.col("side") == TRAIN)
     predicted = Logistic().fit(Examples(training)).predict(sided.where(F.col("side") == HOLDOUT))
     return predicted.unionByName(training, allowMissingColumns=True).select(
@@ -132,7 +145,7 @@ def evaluate_random_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """All four kinds of classifier, trained on the same month and measured on later articles."""
-    training, later = _training_and_later(spark, data_dir)
+    training, later = _training_and_later(_staged_vectors(spark, data_dir, TRAINING.onwards()))
     trainers = {"lr": Logistic(), "nb": NaiveBayes(), "rf": Forest(), "svm": Svm()}
     return experiments.compare_trainers(Examples(training), later, trainers).select(
         "model_name",
@@ -148,7 +161,8 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_term_weighting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether naive Bayes does better on TF-IDF than on raw counts, at each width."""
     variants = [NaiveBayes(width, use_idf) for width in BUCKET_GRID for use_idf in (False, True)]
-    scores = experiments.compare_bayes_variants(*_training_and_later(spark, data_dir), variants)
+    corpus = _staged_vectors(spark, data_dir, TRAINING.onwards(), BUCKET_GRID)
+    scores = experiments.compare_bayes_variants(*_training_and_later(corpus), variants)
     return tuning.with_settings(scores, variants, num_buckets="int", use_idf="boolean").select(
         F.when(F.col("use_idf"), "tfidf").otherwise("tf").alias("weighting"),
         "num_buckets",
@@ -161,8 +175,7 @@ def compare_term_weighting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's accuracy had naive Bayes been retrained on the 32 days before its Monday."""
-    examples = section_examples(spark, data_dir, Period())
-    dated = stage(examples.select(utc_day("published_at").alias("day"), "label", "terms"))
+    dated = _staged_vectors(spark, data_dir, Period()).withColumn("day", utc_day("published_at"))
     return experiments.weekly_backtest(dated, BACKTEST_HISTORY_DAYS).select(
         "week_start", "n_train", F.col("n_scored").alias("n_test"), "n_correct", "accuracy"
     )

@@ -150,3 +150,17 @@ SELECT section_name, label, count(id) AS n_published, count(prediction) AS n_sco
        count(*) FILTER (label = prediction) AS n_correct
 FROM fresh_labels LEFT JOIN (SELECT id, label FROM texts WHERE NOT trains) USING (label)
 LEFT JOIN verdicts USING (id) GROUP BY ALL"""
+
+# What ``train_naive_bayes_job`` predicts at each width, of which its folds select one.
+LATER_PREDICTIONS_PER_WIDTH = f"""
+WITH {RESULTS},
+texts AS (
+    SELECT concat(fetch_id, '/', pos) AS id, headline || body_text AS text, *
+    FROM complete LEFT JOIN fresh_labels USING (section_name)
+    WHERE {IN_TRAINING} OR {AFTER_TRAINING}),
+{LANGUAGES}, {TERMS}, {bucket_counts(_ALL_WIDTHS)},
+roles AS (SELECT width AS model, width, id, label, {IN_TRAINING} AS trains FROM english, widths),
+{_RAW_COUNTS}, {_FIT_AND_PREDICT}
+SELECT fetch_id, pos, english.section_name, model AS num_buckets,
+       named.section_name AS predicted_section, confidence
+FROM english JOIN verdicts USING (id) JOIN fresh_labels named ON named.label = prediction"""

@@ -39,23 +39,23 @@ class DailyTable:
     def replace(self, period: Period, rows: DataFrame) -> None:
         """Make ``rows`` the content of the period. Its days without rows become empty."""
         # Rebalancing merges quiet days into few files and splits busy days over many tasks.
-        balanced = rows.hint("rebalance", self._day)
+        balanced = rows.where(period.contains_day(self._day)).hint("rebalance", self._day)
         name = f"{numbered(len(self._commits.names()))}_{period.first or ''}_{period.last or ''}"
         self._commits.write(name, balanced, [self._day])
 
     def read(self) -> DataFrame:
         """Each day as last written. Replaced days are pruned without being opened."""
-        names = self._commits.names()
-        if not names:
-            raise FileNotFoundError(f"nothing has been written to {self._commits.root}")
-        periods = [Period.parse(*name.split("_")[1:]) for name in names]
-        parts = []
-        for position, (name, period) in enumerate(zip(names, periods)):
-            current = period.contains_day(self._day)
-            for later in filter(period.overlaps, periods[position + 1 :]):
-                current &= ~later.contains_day(self._day)
-            parts.append(self._commits.read(name).where(current))
-        return reduce(DataFrame.unionByName, parts)
+        intact, remainders, newer = [], [], []
+        for name in reversed(self._commits.names()):
+            period = Period.parse(*name.split("_")[1:])
+            replacing = list(filter(period.overlaps, newer))
+            if not replacing:
+                intact.append(name)
+            elif period not in replacing:
+                still_current = (~other.contains_day(self._day) for other in replacing)
+                remainders.append(reduce(DataFrame.where, still_current, self._commits.read(name)))
+            newer.append(period)
+        return reduce(DataFrame.unionByName, remainders, self._commits.read(*intact))
 
 
 class UpsertTable:

@@ -5,6 +5,7 @@ import pytest
 from copydesk.operators.cleaning import TextCleaner
 from copydesk.operators.lemmas import inflections
 from copydesk.session import build_session
+from tests.awkward_tables import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -28,8 +29,11 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def data_dir(tmp_path_factory):
+    """All rows of the sample tables, mixed with awkward ones."""
+    folder = str(tmp_path_factory.mktemp("tables"))
+    write_awkward_tables(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), folder)
+    return folder
 
 
 @pytest.fixture(scope="session")

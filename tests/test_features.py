@@ -26,16 +26,16 @@ def test_idf_equals_that_of_mllib(spark, small_data_dir):
 def test_vocabulary_estimates_are_close_and_the_other_counts_exact(spark, data_dir):
     exact = connect(data_dir).sql(
         f"""WITH {LOGGED_TERMS}
-        SELECT coalesce(log.label, -1), count(DISTINCT entry_id), count(term), count(DISTINCT term)
+        SELECT log.label, count(DISTINCT entry_id), count(term), count(DISTINCT term)
         FROM prediction_log log LEFT JOIN terms ON id = entry_id
         WHERE log.label IS NOT NULL AND cleaned_text IS NOT NULL GROUP BY ROLLUP (log.label)"""
     )
-    expected = {
-        label: ("all" if label < 0 else "label", entries, total, pytest.approx(distinct, 0.05, 2))
-        for label, entries, total, distinct in exact.fetchall()
-    }
+    expected = {}
+    for label, entries, total, distinct in exact.fetchall():
+        key = ("all", -1) if label is None else ("label", label)
+        expected[key] = entries, total, pytest.approx(distinct, rel=0.05, abs=2)
     estimates = feature_queries.approx_vocabulary_size(spark, data_dir).collect()
-    assert {row.label: (row.scope, *row[2:]) for row in estimates} == expected
+    assert {row[:2]: row[2:] for row in estimates} == expected
 
 
 def test_an_empty_corpus_still_has_an_overall_estimate(spark):

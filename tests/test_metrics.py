@@ -77,7 +77,8 @@ def test_the_auc_of_each_section_is_close_to_the_share_of_pairs(spark, data_dir)
     problems = defaultdict(list)
     for entry in read_table(spark, data_dir, "prediction_log").dropna(subset=["label"]).collect():
         for label, score in enumerate(entry.probability or []):
-            problems[entry.model_name, label].append((score, label == entry.label))
+            if score is not None and not np.isnan(score):
+                problems[entry.model_name, label].append((score, label == entry.label))
     expected = {
         key: auc_by_pairs(scored)
         for key, scored in problems.items()
@@ -97,6 +98,8 @@ def assert_documents_hold(log, exported):
         entry, document = entries[row.entry_id], json.loads(row.document)
         if "event_ts" in document:
             document["event_ts"] = datetime.fromisoformat(document["event_ts"])
+        if entry["probability"]:
+            entry["probability"] = [p if p == p else "NaN" for p in entry["probability"]]
         assert document.pop("score") == row.score == (entry["label"] == entry["prediction"])
         assert document == {name: entry[name] for name in MEMBERS if entry[name] is not None}
 

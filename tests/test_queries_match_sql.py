@@ -6,7 +6,6 @@ import pyarrow as pa
 import pytest
 
 from copydesk.queries.catalog import all_queries
-from tests.awkward_tables import write_awkward_tables
 from tests.support import assert_rows, connect
 
 
@@ -25,26 +24,10 @@ def columns_of(arrow):
     ]
 
 
-def assert_matches_sql(spark, query, data_dir):
+@pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
+def test_query_matches_its_statement(spark, data_dir, query):
     actual = query(spark, data_dir).toArrow()
     expected = connect(data_dir).sql(statement_of(query)).to_arrow_table()
+    assert expected.num_rows > 0
     assert columns_of(actual) == columns_of(expected)
     assert_rows(actual, expected)
-    return actual
-
-
-@pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
-def test_on_the_sample_tables(spark, data_dir, query):
-    assert assert_matches_sql(spark, query, data_dir).num_rows > 0
-
-
-@pytest.fixture(scope="module")
-def awkward_dir(small_data_dir, tmp_path_factory):
-    folder = str(tmp_path_factory.mktemp("awkward"))
-    write_awkward_tables(small_data_dir, folder)
-    return folder
-
-
-@pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
-def test_on_awkward_tables(spark, awkward_dir, query):
-    assert assert_matches_sql(spark, query, awkward_dir).num_rows > 0

@@ -5,35 +5,53 @@ import pytest
 
 from copydesk.queries import training
 from copydesk.queries.inputs_sql import ARTICLE_TERMS, IN_TRAINING, bucket_counts
-from copydesk.queries.training_sql import COMPARE_TERM_WEIGHTING
-from tests.support import connect
+from copydesk.queries.training_sql import COMPARE_TERM_WEIGHTING, LATER_PREDICTIONS_PER_WIDTH
+from tests.support import assert_rows, connect
 
 
 def accuracy(rows):
     return (rows.section_name == rows.predicted_section).mean()
 
 
+@pytest.fixture(scope="module")
+def stated(data_dir):
+    return connect(data_dir).sql(LATER_PREDICTIONS_PER_WIDTH).df()
+
+
+def assert_covers_the_later_results(rows, stated):
+    columns = ["fetch_id", "pos", "section_name"]
+    assert sorted(rows[columns].values.tolist()) == sorted(
+        stated[columns].drop_duplicates().values.tolist()
+    )
+
+
 @pytest.mark.parametrize(
     ("job", "least_accuracy"),
     [
         (training.train_logistic_job, {10: 0.04, 100: 0.25, 1000: 0.33}),
-        (training.train_naive_bayes_job, {10: 0.04, 100: 0.25, 1000: 0.33}),
         (training.train_random_forest_job, {10: 0.03, 100: 0.06, 1000: 0.11}),
     ],
-    ids=["lr", "nb", "rf"],
+    ids=["lr", "rf"],
 )
-def test_tuned_models_predict_later_results(spark, data_dir, job, least_accuracy):
+def test_tuned_models_predict_later_results(spark, data_dir, stated, job, least_accuracy):
     rows = job(spark, data_dir).toPandas()
     (width,) = rows.num_buckets.unique()
     assert least_accuracy[width] <= accuracy(rows) < 0.95
     assert rows.confidence.between(0, 1).all()
-    assert not rows.duplicated(["fetch_id", "pos"]).any()
+    assert_covers_the_later_results(rows, stated)
+
+
+def test_tuned_naive_bayes_follows_its_formulas_at_the_chosen_width(spark, data_dir, stated):
+    rows = training.train_naive_bayes_job(spark, data_dir).toArrow()
+    expected = stated[stated.num_buckets == rows["num_buckets"][0].as_py()]
+    assert_rows(rows, list(expected.itertuples(index=False, name=None)))
 
 
-def test_the_svm_predicts_later_results(spark, data_dir):
+def test_the_svm_predicts_later_results(spark, data_dir, stated):
     rows = training.train_svm_job(spark, data_dir).toPandas()
     assert 0.5 <= accuracy(rows) < 0.95
     assert np.isfinite(rows.margin).all()
+    assert_covers_the_later_results(rows, stated)
 
 
 def test_only_the_holdout_is_predicted(spark, data_dir):
