@@ -16,22 +16,26 @@ from copydesk.models.linear import load_model
 from copydesk.models.naive_bayes import NaiveBayes
 from copydesk.models.tuning import GRIDS, METRICS
 from copydesk.operators import metrics
-from copydesk.operators.labels import read_dictionary, to_dictionary
+from copydesk.operators.labels import read_dictionary
 from copydesk.periods import Period, parse_day
 from copydesk.plans.archive import prepare_corpus, update_archive
 from copydesk.plans.publishing import publish_articles
 from copydesk.plans.system import train_publish_classify
 from copydesk.plans.training import train_on_messages, train_on_pages
 from copydesk.queries.catalog import all_queries
+from copydesk.queries.inputs import stored_dictionary
 from copydesk.session import build_session
 from copydesk.sinks.tables import VersionedTable
 from copydesk.sources.pages import read_pages, stream_pages
-from copydesk.sources.tables import SCHEMAS, read_table
+from copydesk.sources.tables import SCHEMAS, read_table, stream_table
 from copydesk.sources.topic import open_topic
 from copydesk.sources.words import load_cleaner
 from copydesk.streaming.consumer import Consumer, forward_to
 from copydesk.streaming.ingest import MessageCollector, PageLoader
-from copydesk.streaming.trends import Dashboard
+from copydesk.streaming.job import StreamJob
+from copydesk.streaming.learning import OnlineNaiveBayes
+from copydesk.streaming.monitoring import ArticleIndex, DeliveryMetrics, RunningAccuracy
+from copydesk.streaming.trends import ClosedWindows, Dashboard, SectionTrends, TagClouds
 from copydesk.streaming.windows import SlidingWindows
 
 Arguments = argparse.Namespace
@@ -99,7 +103,7 @@ def import_model(spark: SparkSession, args: Arguments) -> None:
     ModelBundle(
         load_model(read_table(spark, args.tables, "saved_models"), args.name),
         load_cleaner(spark, args.tables),
-        to_dictionary(read_table(spark, args.tables, "section_labels")),
+        stored_dictionary(spark, args.tables),
     ).save(spark, args.model)
 
 
@@ -153,6 +157,37 @@ def dashboard(spark: SparkSession, args: Arguments) -> None:
     job.start(open_topic(args.topic).stream(spark), args.every).awaitTermination()
 
 
+def learn(spark: SparkSession, args: Arguments) -> None:
+    """Keep a naive Bayes model current from the topic's labelled messages."""
+    job = OnlineNaiveBayes(spark, args.output, load_cleaner(spark, args.tables))
+    job.start(open_topic(args.topic).stream(spark), args.every).awaitTermination()
+
+
+_MONITORS: dict[str, Callable[[SparkSession, Arguments], StreamJob]] = {
+    "accuracy": lambda spark, args: RunningAccuracy(spark, args.output),
+    "deliveries": lambda spark, args: DeliveryMetrics(spark, args.output),
+    "articles": lambda spark, args: ArticleIndex(spark, args.output),
+    "clouds": lambda spark, args: TagClouds(spark, args.output, SlidingWindows(*args.window)),
+    "trends": lambda spark, args: SectionTrends(
+        spark,
+        args.output,
+        stored_dictionary(spark, args.tables),
+        SlidingWindows(*args.window),
+        args.lateness,
+    ),
+    "closed-trends": lambda spark, args: ClosedWindows(
+        spark, args.output, SlidingWindows(*args.window), args.lateness or "10 minutes"
+    ),
+}
+
+
+def monitor(spark: SparkSession, args: Arguments) -> None:
+    """Follow the prediction log and keep one of the live reports on it current."""
+    job = _MONITORS[args.report](spark, args)
+    job.start(stream_table(spark, args.tables, "prediction_log"), args.every).awaitTermination()
+    job.read().show(args.rows, truncate=60)
+
+
 def run_all(spark: SparkSession, args: Arguments) -> None:
     """Train, publish a later period and classify it, in one run."""
     train_publish_classify(
@@ -205,7 +240,9 @@ _OPTIONS = {
     "reset": dict(action="store_true", help="empty the index and read the topic from its start"),
     "forward-format": dict(help="Spark data source, such as a search engine's, to copy to"),
     "forward-option": dict(action="append", default=[], metavar="KEY=VALUE", help="its options"),
-    "window": dict(nargs=2, type=int, default=[60, 15], metavar=("MINUTES", "SLIDE")),
+    "report": dict(required=True, choices=_MONITORS, help="which report to keep"),
+    "window": dict(nargs=2, type=int, default=[60, 15], metavar="MINUTES", help="length and slide"),
+    "lateness": dict(help='how long trend windows wait for late rows, such as "2 days"'),
     "rows": dict(type=int, default=50, help="number of rows to show"),
 }
 _COMMANDS: dict[Callable[[SparkSession, Arguments], None], str] = {
@@ -220,6 +257,8 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], None], str] = {
     collect: "topic output every",
     classify: "topic model index checkpoint every reset forward-format forward-option",
     dashboard: "topic model output window every",
+    learn: "topic tables output every",
+    monitor: "report tables output window lateness every rows",
     run_all: "days publish-days pages tables output classifier rows",
     query: "tables save rows",
 }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from copydesk.operators.sizing import collect_bounded
 CODE_POINTS = 0x110000
 # Transforms of the ICU library that ships with Spark: romanize, then drop what ASCII lacks.
 _TRANSFORMS = "NFKC; Any-Latin; Latin-ASCII; [[:Mark:][:Format:]] Remove"
+_SYMBOLS_PER_CALL = 1000
 
 
 def learn_folds(texts: DataFrame) -> dict[str, str]:
@@ -25,9 +27,24 @@ def learn_folds(texts: DataFrame) -> dict[str, str]:
     used = texts.select(F.explode(non_ascii_symbols(F.col("text"))).alias("symbol")).distinct()
     symbols = sorted(collect_bounded(used, CODE_POINTS, "symbols")["symbol"].to_pylist())
     icu = texts.sparkSession._jvm.com.ibm.icu.text.Transliterator.getInstance(_TRANSFORMS)
-    # Each symbol goes alone, because the transforms look at a symbol's neighbours.
-    romanized = {symbol: icu.transliterate(symbol) for symbol in symbols}
-    return {symbol: latin for symbol, latin in romanized.items() if latin.isascii()}
+    folds = {}
+    for start in range(0, len(symbols), _SYMBOLS_PER_CALL):
+        some = symbols[start : start + _SYMBOLS_PER_CALL]
+        # Each symbol has a line of its own, because the transforms look at its neighbours.
+        romanized = icu.transliterate("\n".join(some)).split("\n")
+        for symbol, latin in zip(some, romanized, strict=True):
+            folds[symbol] = _fold(symbol, latin)
+    return {symbol: fold for symbol, fold in folds.items() if fold is not None}
+
+
+def _fold(symbol: str, romanized: str) -> str | None:
+    """Of the symbols that ICU leaves as they are, only currency signs get a fold: their name."""
+    name = unicodedata.name(symbol, "")
+    if romanized == symbol:
+        return name.removesuffix(" SIGN") + " " if unicodedata.category(symbol) == "Sc" else None
+    letters = romanized.encode("ascii", "ignore").decode()
+    # Ideographs are written without spaces, and would fuse a whole sentence into one token.
+    return letters + " " if name.startswith("CJK") else letters
 
 
 def fold_texts(texts: DataFrame, folds: Mapping[str, str]) -> DataFrame:

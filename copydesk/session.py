@@ -13,10 +13,12 @@ DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     # Text is costly per byte, so even small shuffles are worth spreading over all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # One micro-batch generates more classes than the default holds, so each would compile anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Word tables travel as literals, which would otherwise fill every logged plan.
-    "spark.sql.maxPlanStringLength": "100000",
+    "spark.sql.maxPlanStringLength": "20000",
 }
 
 

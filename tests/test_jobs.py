@@ -121,6 +121,12 @@ def test_an_mllib_pipeline_can_be_imported_and_served(spark, run, tmp_path):
     assert MessageIndex(spark, f"{tmp_path}/index").counters() == Counters(2, 2, 2)
 
 
+@pytest.mark.parametrize("report", ["accuracy", "trends"])
+def test_a_monitor_shows_its_report(run, capsys, report):
+    run("monitor --tables {1} --output {0}/monitor --report " + report)
+    assert "n_correct" in capsys.readouterr().out
+
+
 def test_a_query_can_be_saved(spark, run, tmp_path):
     run("query overall_metrics --tables {1} --save {0}/metrics")
     assert "weighted_f1" in spark.read.parquet(f"{tmp_path}/metrics").columns

@@ -143,9 +143,17 @@ def test_a_saved_cleaner_cleans_the_same(spark, cleaner, tmp_path, joined):
 
 
 def test_any_script_is_romanized(spark):
-    texts = spark.createDataFrame([("Москва, Αθήνα, 北京, café ﬂ🙂",)], "text string")
+    texts = spark.createDataFrame([("Москва, Αθήνα, 北京, 서울, €5 cafe\u0301 ﬂ🙂",)], "text string")
     folded = fold_texts(texts, learn_folds(texts)).first()
-    assert (folded.folded_text, folded.n_unlisted) == ("Moskva, Athena, beijing, cafe fl ", 1)
+    assert folded.folded_text == "Moskva, Athena, bei jing , seoul, EURO 5 cafe fl "
+    assert folded.n_unlisted == 1
+
+
+def test_every_fold_of_the_basic_plane_is_ascii(spark):
+    symbols = "".join(map(chr, [*range(0x80, 0xD800), *range(0xE000, 0x10000)]))
+    folds = learn_folds(spark.createDataFrame([(symbols,)], "text string"))
+    assert len(folds) > 30_000
+    assert all(fold.isascii() for fold in folds.values())
 
 
 def test_the_transliterated_archive_is_ascii_and_keeps_its_letters(spark, data_dir):
