@@ -10,6 +10,9 @@ from copydesk.operators.sizing import spread
 
 ARTICLE_FIELDS = ("published_at", "modified_at", "section_name", "headline", "body_text")
 
+_MANY_COPIES = 100
+_MAX_HOT_ARTICLES = 1000
+
 
 def once_per_article(rows: DataFrame) -> DataFrame:
     """Drop the copies left by replayed loads. Filter and narrow the rows first: this shuffles.
@@ -25,10 +28,28 @@ def article_texts(articles: DataFrame, *keep: str) -> DataFrame:
     return once_per_article(spread(texts, "article_id"))
 
 
+def texts_in_place(articles: DataFrame, *keep: str) -> DataFrame:
+    """Like ``article_texts``, but without shuffling the texts, and so with some copies left.
+
+    It suits work that reduces a text to a few values, on which ``once_per_article`` is cheap. The
+    most copied articles are reduced to one row beforehand, so that they cannot swamp any task.
+    """
+    copied = articles.groupBy("article_id").count().where(F.col("count") > _MANY_COPIES)
+    most_copied = copied.orderBy(F.desc("count")).limit(_MAX_HOT_ARTICLES).toArrow()["article_id"]
+    texts = articles.select("article_id", *keep, article_text().alias("text"))
+    if not most_copied:
+        return spread(texts)
+    is_hot = F.col("article_id").isin(most_copied.to_pylist())
+    return spread(texts.where(~is_hot)).unionByName(once_per_article(texts.where(is_hot)))
+
+
 def newest(articles: DataFrame, page_size: int) -> DataFrame:
     """The newest articles, ties by lower id, numbered from 1 as ``recency_rank``."""
     order = [F.desc("published_at"), "article_id"]
-    page = once_per_article(articles).orderBy(*order).limit(page_size)
+    # The page lies within as many distinct times, so only their articles need to be shuffled.
+    times = articles.select("published_at").distinct().orderBy(order[0]).limit(page_size)
+    recent = articles.where(F.col("published_at") >= times.agg(F.min("published_at")).scalar())
+    page = once_per_article(recent).orderBy(*order).limit(page_size)
     return page.withColumn("recency_rank", F.row_number().over(Window.orderBy(*order)))
 
 

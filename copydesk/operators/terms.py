@@ -16,6 +16,7 @@ from copydesk.sinks.scratch import stage
 
 # 2**14 registers give a standard error of 0.8%.
 _HLL_PRECISION = 14
+_SKETCH_SHARDS = 256
 
 
 def count_terms(rows: DataFrame, *by: str) -> DataFrame:
@@ -72,13 +73,18 @@ def keywords(corpus: DataFrame, key: str, k: int) -> DataFrame:
     return top_k(scored, [key], [billionths.desc(), "term"], k, "term_rank")
 
 
+def _shard() -> Column:
+    """Sketches are merged per shard first, so that no task receives those of the whole cluster."""
+    return (F.spark_partition_id() % _SKETCH_SHARDS).alias("shard")
+
+
 def estimate_vocabulary(rows: DataFrame, by: str) -> DataFrame:
     """Exact ``n_entries`` and ``n_occurrences`` and sketched ``approx_terms`` of each group.
 
     One more row, flagged as ``overall``, merges the sketches of all groups.
     """
-    occurrences = rows.select(by, F.posexplode_outer("terms").alias("_pos", "term"))
-    sketched = occurrences.groupBy(by).agg(
+    occurrences = rows.select(by, _shard(), F.posexplode_outer("terms").alias("_pos", "term"))
+    sketched = occurrences.groupBy(by, "shard").agg(
         F.count_if(F.coalesce("_pos", F.lit(0)) == 0).alias("n_entries"),
         F.count("term").alias("n_occurrences"),
         F.hll_sketch_agg("term", _HLL_PRECISION).alias("sketch"),
@@ -105,13 +111,14 @@ def frequent_terms(rows: DataFrame, by: str, tolerance: float = 0.001) -> DataFr
     reportable = math.ceil(1 / tolerance)
     # The sketch errs by under 3.5 / tracked of the total, which is less than half the tolerance.
     tracked = 10 * reportable
-    sketched = (
-        rows.select(by, unnest("terms").alias("term"))
-        .groupBy(by)
-        .agg(
-            F.expr(f"approx_top_k(term, {reportable}, {tracked})").alias("top"),
-            F.count("*").alias("total_occurrences"),
-        )
+    shards = (
+        rows.select(by, _shard(), unnest("terms").alias("term"))
+        .groupBy(by, "shard")
+        .agg(F.expr(f"approx_top_k_accumulate(term, {tracked}) AS sketch"), F.count("*").alias("n"))
+    )
+    merged = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reportable})"
+    sketched = shards.groupBy(by).agg(
+        F.expr(merged).alias("top"), F.sum("n").alias("total_occurrences")
     )
     estimates = sketched.select(
         by, F.inline("top").alias("term", "approx_occurrences"), "total_occurrences"

@@ -69,9 +69,11 @@ class WindowedTermCounts:
 
         reach = 60 * self._windows.minutes
         nearby = F.col("pane").between((first or 0) - reach, (last or 0) + reach)
+        # Shuffled by term first, a count crosses the network once and not once per window.
         return (
             self._panes.segments()
             .where(nearby)
+            .repartition(*self._by, "term")
             .select(start, *self._by, "term", "n")
             .join(changed, ["start", *self._by], "left_semi")
             .groupBy(F.timestamp_seconds("start").alias("window_start"), *self._by, "term")

@@ -1,11 +1,13 @@
 """What has to hold on a large cluster: lean plans, bounded broadcasts and split hot groups."""
 
 import itertools
+import re
 from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
 
+from copydesk.operators.articles import texts_in_place
 from copydesk.operators.ordered import running_totals
 from copydesk.operators.sizing import TooLargeError, collect_bounded, lookup_join, spread
 from copydesk.queries import features, ingest, serving, text, training, trends
@@ -52,16 +54,25 @@ def whole_plans(spark):
     ],
     ids=lambda value: getattr(value, "__name__", None),
 )
-def test_costly_expressions_run_once_and_inside_the_jvm(spark, data_dir, query, marker, times):
-    result = query(spark, data_dir)
+def test_costly_expressions_run_once_in_the_jvm(spark, small_data_dir, query, marker, times):
+    result = query(spark, small_data_dir)
     # Unlike the physical plan, the optimized one prints the expressions of every operator.
     assert result._jdf.queryExecution().optimizedPlan().toString().count(marker) == times
     assert "Python" not in plan_of(result)
 
 
-def test_scoring_adds_no_shuffle_to_the_one_that_drops_copies(spark, data_dir):
-    plan = plan_of(serving.score_articles(spark, data_dir))
+def test_scoring_shuffles_only_its_verdicts(spark, small_data_dir):
+    plan = plan_of(serving.score_articles(spark, small_data_dir))
     assert plan.count("Exchange hashpartitioning") == plan.count("ArrowEvalPython") == 1
+    shuffled = set(re.findall(r"partial_first\((\w+)", plan))
+    assert shuffled == {"section_name", "prediction", "confidence"}
+
+
+def test_a_mass_of_copies_is_reduced_before_any_text_is_processed(spark):
+    ids = spark.range(900).select(F.least(F.col("id") / 2, F.lit(300)).cast("long"))
+    articles = ids.toDF("article_id").withColumns({"headline": F.lit("a"), "body_text": F.lit("b")})
+    texts = texts_in_place(stage(articles))
+    assert_rows(texts, [(n, "ab") for n in [*range(300), *range(301)]])
 
 
 def test_periods_and_columns_reach_the_scan(spark, data_dir):
