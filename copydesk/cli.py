@@ -133,14 +133,13 @@ def collect(spark: SparkSession, args: Arguments) -> None:
 
 def classify(spark: SparkSession, args: Arguments) -> None:
     """Classify the topic's messages with a saved model and index the predictions."""
-    options = dict(option.split("=", 1) for option in args.forward_option)
     consumer = Consumer(
         spark,
         ModelBundle.load(spark, args.model),
         PurePosixPath(args.model).name,
         args.index,
         args.checkpoint,
-        forward_to(args.forward_format, options) if args.forward_format else None,
+        forward_to(args.forward_format, dict(args.forward_option)) if args.forward_format else None,
     )
     if args.reset:
         consumer.reset()
@@ -211,9 +210,15 @@ def query(spark: SparkSession, args: Arguments) -> None:
 
 
 def _days(help_text: str, required: bool = True) -> dict:
-    return dict(
-        nargs=2, type=parse_day, metavar=("FROM", "TO"), required=required, help=help_text
-    )
+    return dict(nargs=2, type=parse_day, metavar=("FROM", "TO"), required=required, help=help_text)
+
+
+def _pairs(help_text: str) -> dict:
+    def pair(text: str) -> tuple[str, str]:
+        key, value = text.split("=", 1)
+        return key, value
+
+    return dict(action="append", default=[], type=pair, metavar="KEY=VALUE", help=help_text)
 
 
 _OPTIONS = {
@@ -239,10 +244,11 @@ _OPTIONS = {
     "every": dict(help='keep running, with a batch every "30 seconds" say (default: catch up)'),
     "reset": dict(action="store_true", help="empty the index and read the topic from its start"),
     "forward-format": dict(help="Spark data source, such as a search engine's, to copy to"),
-    "forward-option": dict(action="append", default=[], metavar="KEY=VALUE", help="its options"),
+    "forward-option": _pairs("an option of that data source"),
     "report": dict(required=True, choices=_MONITORS, help="which report to keep"),
     "window": dict(nargs=2, type=int, default=[60, 15], metavar="MINUTES", help="length and slide"),
     "lateness": dict(help='how long trend windows wait for late rows, such as "2 days"'),
+    "conf": _pairs("a Spark setting, in place of the library's default"),
     "rows": dict(type=int, default=50, help="number of rows to show"),
 }
 _COMMANDS: dict[Callable[[SparkSession, Arguments], None], str] = {
@@ -276,7 +282,7 @@ def build_parser() -> argparse.ArgumentParser:
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.set_defaults(run=run)
-        for option in options.split():
+        for option in [*options.split(), "conf"]:
             command.add_argument(f"--{option}", **_OPTIONS[option])
 
     queries = all_queries()
@@ -291,4 +297,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("copydesk").setLevel(logging.INFO)
-    args.run(SparkSession.getActiveSession() or build_session(), args)
+    args.run(SparkSession.getActiveSession() or build_session(settings=dict(args.conf)), args)

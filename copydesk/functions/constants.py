@@ -16,8 +16,8 @@ def constant(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def lookup(mapping: Mapping[str, Any], key: Column, value_type: str = "string") -> Column:
-    """The value of ``key`` in ``mapping``, or null.
+def lookup(mapping: Mapping[Any, Any], key: Column, value_type: str = "string") -> Column:
+    """The value of ``key``, a string or a whole number, in ``mapping``; or null.
 
     The elements of an array cannot be joined without exploding and regrouping the rows, and Spark
     searches a map literal entry by entry. So the mapping is dealt into many tiny maps by a
@@ -25,9 +25,10 @@ def lookup(mapping: Mapping[str, Any], key: Column, value_type: str = "string")
     """
     slots: list[dict[str, Any]] = [{} for _ in range(len(mapping) + 1)]
     for name, value in mapping.items():
-        slots[zlib.crc32(name.encode()) % len(slots)][name] = value
-    slot = (F.crc32(key.cast("binary")) % len(slots)).cast("int")
-    return F.try_element_at(F.get(constant(slots, f"array<map<string,{value_type}>>"), slot), key)
+        slots[zlib.crc32(str(name).encode()) % len(slots)][str(name)] = value
+    text = key.cast("string")
+    slot = (F.crc32(text.cast("binary")) % len(slots)).cast("int")
+    return F.try_element_at(F.get(constant(slots, f"array<map<string,{value_type}>>"), slot), text)
 
 
 def keep_words(tokens: Column, words: Iterable[str]) -> Column:

@@ -89,8 +89,7 @@ def type_of_labels(labels: Labels) -> str:
 
 def position_of(labels: Labels, column: str) -> Column:
     """Where a column's value stands among the labels, from 0; null if it is not one of them."""
-    positions = {str(label): position for position, label in enumerate(labels)}
-    return lookup(positions, F.col(column).cast("string"), "int")
+    return lookup({label: position for position, label in enumerate(labels)}, F.col(column), "int")
 
 
 def label_at(labels: Labels, position: Column) -> Column:

@@ -1,24 +1,20 @@
-"""Comparisons that guide the choice of classifier, features and retraining schedule.
+"""Comparisons that guide the choice of classifier, features and tuning metric.
 
 Their inputs have ``terms`` and ``label`` and are read more than once, so they should be staged.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
-from datetime import date
 from functools import partial, reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from copydesk.concurrency import run_together
-from copydesk.functions.constants import lookup
 from copydesk.models.examples import Classifier, Examples, Trainer, position_of
-from copydesk.models.linear import MAX_WEIGHTS, predict_by_key
-from copydesk.models.naive_bayes import NaiveBayes, collect_totals
+from copydesk.models.linear import predict_by_key
+from copydesk.models.naive_bayes import NaiveBayes
 from copydesk.models.tuning import (
     METRICS,
     bayes_totals,
@@ -27,12 +23,8 @@ from copydesk.models.tuning import (
     rank_candidates,
 )
 from copydesk.operators import metrics
-from copydesk.operators.features import hash_terms
-from copydesk.operators.sizing import collect_bounded
 from copydesk.sinks.scratch import stage
 
-_A_MONDAY = date(1970, 1, 5)
-
 
 def predict_with_each(rows: DataFrame, models: Mapping[str, Classifier]) -> DataFrame:
     """Add ``predictions``, one ``(model_name, prediction)`` per model, in a single pass."""
@@ -87,51 +79,3 @@ def compare_metrics(
         "candidate", F.col("accuracy").alias("later_accuracy")
     )
     return reduce(DataFrame.unionByName, rankings).distinct().join(later, "candidate", "left")
-
-
-def weekly_backtest(
-    rows: DataFrame,
-    history_days: int,
-    trainer: NaiveBayes = NaiveBayes(),
-    max_weights: int = MAX_WEIGHTS,
-) -> DataFrame:
-    """Measure the rows of every week, by their ``day``, under a model of the days before it.
-
-    The weeks' models are made and applied together, or as many at a time as fit in memory.
-    """
-    # Numbered from a Monday, each day belongs to one week and trains a run of later ones.
-    elapsed = F.date_diff("day", F.lit(_A_MONDAY))
-    weeks = {"week": F.floor(elapsed / 7), "last_trained": F.floor((elapsed + history_days) / 7)}
-    dated = rows.withColumns(weeks)
-    slices = collect_bounded(dated.groupBy(*weeks, "label").count(), MAX_WEIGHTS, "weekly classes")
-    sizes = slices.to_pandas()
-
-    def history(counts: pd.DataFrame, week: int) -> pd.DataFrame:
-        return counts[(counts["week"] < week) & (counts["last_trained"] >= week)]
-
-    def measure(tested: list[int]) -> DataFrame:
-        first, last = min(tested, default=0), max(tested, default=0)
-        training = dated.where((F.col("week") < last) & (F.col("last_trained") >= first))
-        totals = collect_totals(hash_terms(training, trainer.num_buckets), *weeks)
-        models = {str(week): trainer.from_totals(history(totals, week)) for week in tested}
-        testing = hash_terms(dated.where(F.col("week").between(first, last)), trainer.num_buckets)
-        return metrics.overall(predict_by_key(testing, models, "week"), "week")
-
-    n_train = {week: int(history(sizes, week)["count"].sum()) for week in set(sizes["week"])}
-    tested = sorted(week for week, n in n_train.items() if n)
-    # There are two slices of days per week, for the tested weeks and those that train the first.
-    per_week = 2 * max(1, sizes["label"].nunique()) * (trainer.num_buckets + 1)
-    at_once = max(1, max_weights // per_week - math.ceil(history_days / 7))
-    if len(tested) <= at_once:
-        scores = measure(tested)
-    else:
-        parts = [stage(measure(tested[i : i + at_once])) for i in range(0, len(tested), at_once)]
-        scores = reduce(DataFrame.unionByName, parts)
-
-    trained = {str(week): n for week, n in n_train.items()}
-    return scores.withColumns(
-        {
-            "week_start": F.date_add(F.lit(_A_MONDAY), (7 * F.col("week")).cast("int")),
-            "n_train": lookup(trained, F.col("week").cast("string"), "bigint"),
-        }
-    ).drop("week")

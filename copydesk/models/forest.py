@@ -14,6 +14,10 @@ from copydesk.functions.sampling import SEED
 from copydesk.models.examples import Examples, Labels, label_at
 from copydesk.operators.features import NUM_BUCKETS, with_vectors
 from copydesk.sinks import files
+from copydesk.sinks.scratch import stage
+
+_MIN_FILES = 8
+_ROWS_PER_FILE = 200_000
 
 
 @dataclass(frozen=True)
@@ -46,7 +50,7 @@ class ForestModel:
 
 @dataclass(frozen=True)
 class Forest:
-    """The seed makes a fit repeatable as long as the examples are stored in the same way."""
+    """The seed makes a fit repeatable for examples stored alike; see ``stage_in_fixed_order``."""
 
     num_buckets: int = NUM_BUCKETS
     trees: int = 3
@@ -59,3 +63,14 @@ class Forest:
         numbered = examples.numbered().withMetadata("label", nominal)
         estimator = RandomForestClassifier(numTrees=self.trees, maxDepth=self.depth, seed=self.seed)
         return ForestModel(examples.labels, estimator.fit(with_vectors(numbered, self.num_buckets)))
+
+
+def stage_in_fixed_order(rows: DataFrame, *keys: str) -> DataFrame:
+    """Stage rows in a layout that follows from their values alone, spread over files by ``keys``.
+
+    MLlib draws a tree's sample by position within each partition. Without this, a forest would
+    depend on how its examples arrived and on which other rows were stored among them.
+    """
+    n_files = max(_MIN_FILES, rows.count() // _ROWS_PER_FILE)
+    order = [*keys, F.xxhash64(*rows.columns)]
+    return stage(rows.repartition(n_files, *keys).sortWithinPartitions(*order))

@@ -48,10 +48,9 @@ def hash_per_candidate(rows: DataFrame, candidates: Sequence[Trainer]) -> DataFr
     """One row per input row and ``candidate`` number, hashed for that candidate's linear model."""
     numbers = defaultdict(list)
     for number, candidate in enumerate(candidates):
-        numbers[str(_source_width(candidate, candidates))].append(number)
-    hashed = hash_at_widths(rows, [int(width) for width in numbers])
-    of_width = lookup(numbers, F.col("num_buckets").cast("string"), "array<int>")
-    return hashed.withColumn("candidate", F.explode(of_width))
+        numbers[_source_width(candidate, candidates)].append(number)
+    of_width = lookup(numbers, F.col("num_buckets"), "array<int>")
+    return hash_at_widths(rows, numbers).withColumn("candidate", F.explode(of_width))
 
 
 def bayes_totals(rows: DataFrame, candidates: Sequence[NaiveBayes], *by: str) -> list[pd.DataFrame]:

@@ -57,8 +57,7 @@ def with_known_label(articles: DataFrame, dictionary: Dictionary) -> DataFrame:
 
 def section_of(dictionary: Dictionary, label: str) -> Column:
     """The section of a column's label, or null."""
-    names = {str(number): name for name, number in dictionary.items()}
-    return lookup(names, F.col(label).cast("string"))
+    return lookup({number: name for name, number in dictionary.items()}, F.col(label))
 
 
 def encode_sections(articles: DataFrame, labels: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from copydesk.functions.sampling import HOLDOUT, TRAIN, random_fold, random_side
 from copydesk.functions.times import utc_day
 from copydesk.models import experiments, tuning, vocabulary_bayes
+from copydesk.models.backtest import weekly_backtest
 from copydesk.models.examples import Examples, position_of
 from copydesk.models.forest import Forest
 from copydesk.models.logistic import ConvergedLogistic, Logistic
@@ -176,7 +177,7 @@ def compare_term_weighting(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's accuracy had naive Bayes been retrained on the 32 days before its Monday."""
     dated = _staged_vectors(spark, data_dir, Period()).withColumn("day", utc_day("published_at"))
-    return experiments.weekly_backtest(dated, BACKTEST_HISTORY_DAYS).select(
+    return weekly_backtest(dated, BACKTEST_HISTORY_DAYS, NaiveBayes()).select(
         "week_start", "n_train", F.col("n_scored").alias("n_test"), "n_correct", "accuracy"
     )
 

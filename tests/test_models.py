@@ -7,7 +7,8 @@ from pyspark.ml import classification
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from copydesk.models import descent, experiments, tuning
+from copydesk.models import descent, tuning
+from copydesk.models.backtest import weekly_backtest
 from copydesk.models.bundle import ModelBundle
 from copydesk.models.byte_language import fit_detector, predict_language
 from copydesk.models.examples import Examples, NoExamplesError
@@ -173,9 +174,9 @@ def test_tuning_picks_the_best_candidate_and_the_first_of_equals(rows):
 def test_a_backtest_in_several_passes_equals_one_in_a_single_pass(rows):
     start = date(1969, 12, 20)
     dated = rows.withColumn("day", F.date_add(F.lit(start), F.col("id") % 22))
-    at_once = experiments.weekly_backtest(dated, 10, NaiveBayes(WIDTH))
+    at_once = weekly_backtest(dated, 10, NaiveBayes(WIDTH))
     assert_rows(at_once.select("week_start"), [(start + timedelta(n),) for n in (2, 9, 16)])
-    assert_rows(experiments.weekly_backtest(dated, 10, NaiveBayes(WIDTH), max_weights=1), at_once)
+    assert_rows(weekly_backtest(dated, 10, NaiveBayes(WIDTH), max_weights=1), at_once)
 
 
 def test_the_byte_detector_names_a_known_language_for_any_text(spark):

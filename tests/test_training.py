@@ -3,10 +3,16 @@
 import numpy as np
 import pytest
 
+from copydesk.models.forest import Forest
+from copydesk.plans.training import train_on_pages
 from copydesk.queries import training
+from copydesk.queries.inputs import AFTER_TRAINING, TRAINING
 from copydesk.queries.inputs_sql import ARTICLE_TERMS, IN_TRAINING, bucket_counts
 from copydesk.queries.training_sql import COMPARE_TERM_WEIGHTING, LATER_PREDICTIONS_PER_WIDTH
-from tests.support import assert_rows, connect
+from copydesk.sources.pages import read_pages
+from copydesk.sources.tables import table_path
+from copydesk.sources.words import load_cleaner
+from tests.support import assert_rows, connect, page, result, table
 
 
 def accuracy(rows):
@@ -54,6 +60,22 @@ def test_the_svm_predicts_later_results(spark, data_dir, stated):
     assert_covers_the_later_results(rows, stated)
 
 
+def test_a_forest_depends_neither_on_later_results_nor_on_storage(spark, data_dir, tmp_path):
+    def predictions(pages_dir, name):
+        model_dir, cleaner = str(tmp_path / name), load_cleaner(spark, data_dir)
+        return train_on_pages(
+            spark, TRAINING, pages_dir, model_dir, cleaner, [Forest()], testing=AFTER_TRAINING
+        ).select("fetch_id", "pos", "prediction", "confidence")
+
+    original, padded = table_path(data_dir, "search_pages"), str(tmp_path / "pages")
+    later = [page(n, [result(n, published="2018-12-01T00:00:00Z")] * 50) for n in range(1, 20)]
+    pages = read_pages(spark, original).union(table(spark, "search_pages", later))
+    pages.repartition(7).write.parquet(padded)
+
+    unchanged = predictions(padded, "second").where("fetch_id NOT BETWEEN 1 AND 19")
+    assert_rows(unchanged, predictions(original, "first"))
+
+
 def test_only_the_holdout_is_predicted(spark, data_dir):
     rows = training.evaluate_random_holdout(spark, data_dir).toPandas()
     held_out = rows.side == "holdout"
