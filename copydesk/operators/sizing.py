@@ -48,7 +48,7 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
         paths = scan.inputFiles()
         if 0 < len(paths) <= few and all(path.endswith(".parquet") for path in paths):
             tasks = sum(files.count_row_groups(spark, path) for path in paths)
-    return scan.repartition(min(cores, 16 * few), *keys) if 0 < tasks <= few else scan
+    return scan.repartition(min(cores, _FEW_TASKS * few), *keys) if 0 < tasks <= few else scan
 
 
 def lookup_join(

@@ -10,7 +10,7 @@ from copydesk.functions.times import utc_day
 from copydesk.operators import labels, terms, trends
 from copydesk.queries.inputs import logged_terms, served_model, stored_dictionary
 from copydesk.sinks.scratch import scratch_folder
-from copydesk.sources.tables import read_table, stream_table
+from copydesk.sources.tables import ALL_FILES, read_table, stream_table
 from copydesk.streaming.trends import ClosedWindows, Dashboard, SectionTrends, TagClouds
 from copydesk.streaming.windows import SlidingWindows
 
@@ -72,7 +72,8 @@ def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles per sliding ten minutes and section, each window written once, when it closes."""
     windows = SlidingWindows(minutes=10, slide_minutes=5)
     job = ClosedWindows(spark, scratch_folder(spark, "windows"), windows, lateness="10 minutes")
-    job.catch_up(stream_table(spark, data_dir, "prediction_log"))
+    # A stored table's files need not be in arrival order, so any cut could make rows look late.
+    job.catch_up(stream_table(spark, data_dir, "prediction_log", files_per_batch=ALL_FILES))
     return job.read()
 
 

@@ -29,6 +29,7 @@ SCHEMAS = {
     "ascii_folds": "symbol string, replacement string",
     "documents": "doc_id bigint, text string, lang string",
 }
+ALL_FILES = 2**31 - 1
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -39,17 +40,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+) -> DataFrame:
+    return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name], files_per_batch)
 
 
 def stream_parquet(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow a folder in which Parquet files land, or read a single file as a stream."""
+    """Follow a folder in which Parquet files land, or read a single file as a stream.
+
+    By default a backlog is taken a gigabyte per core at a time, so that a stop loses little work.
+    """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * 2**30)
     if files.is_file(spark, path):
         # File streams take only folders and patterns, so name the file by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"

@@ -17,6 +17,7 @@ from copydesk.sources.tables import SCHEMAS, stream_parquet
 
 KAFKA_SCHEME = "kafka://"
 _PARTITION_BITS = 16
+_MESSAGES_PER_CORE = 100_000
 
 
 @dataclass(frozen=True)
@@ -63,10 +64,13 @@ class KafkaTopic:
         to_kafka(records).write.format("kafka").save(**self._with_defaults(topic=self.name))
 
     def _reading(self, spark: SparkSession) -> dict[str, str]:
-        # Producers that use a constant key fill one partition, which must be split over tasks.
-        cores = str(spark.sparkContext.defaultParallelism)
+        cores = spark.sparkContext.defaultParallelism
         return self._with_defaults(
-            subscribe=self.name, startingOffsets="earliest", minPartitions=cores
+            subscribe=self.name,
+            startingOffsets="earliest",
+            maxOffsetsPerTrigger=str(cores * _MESSAGES_PER_CORE),
+            # Producers that use a constant key fill one partition, which must be split over tasks.
+            minPartitions=str(cores),
         )
 
     def _with_defaults(self, **defaults: str) -> dict[str, str]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from copydesk.concurrency import run_together
 from copydesk.operators.cleaning import TextCleaner
@@ -34,7 +34,9 @@ def load_folds(spark: SparkSession, data_dir: str) -> dict[str, str]:
     return dict(_read_rows(spark, data_dir, "ascii_folds"))
 
 
-def load_lemmas(spark: SparkSession, data_dir: str, max_nouns: int = MAX_WORDS):
+def load_lemmas(
+    spark: SparkSession, data_dir: str, max_nouns: int = MAX_WORDS
+) -> dict[str, str] | DataFrame:
     """Inflected forms and their lemmas: a mapping, or a table if there are too many nouns."""
     try:
         nouns, exceptions = run_together(

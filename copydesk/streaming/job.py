@@ -4,20 +4,20 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 _SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+_MIN_STATE_PARTITIONS = 4
+_CORES_PER_STATE = 16
 
 
 class StreamJob(ABC):
     """A job whose outputs and progress live under one folder. Starting it again resumes it."""
 
-    # The most partitions over which the job keeps state, if it keeps any. Each one is checkpointed
-    # in every batch, so a cluster's shuffle width would be far too many for a few counters.
-    state_partitions: int | None = None
+    keeps_state_per_window = False
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -34,7 +34,7 @@ class StreamJob(ABC):
         """Take a batch at an interval such as ``"1 minute"``, or else stop once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(stream).trigger(**trigger)
-        with _shuffle_width_at_most(stream.sparkSession, self.state_partitions):
+        with _narrow_state(stream.sparkSession) if self.keeps_state_per_window else nullcontext():
             return writer.start(checkpointLocation=self.checkpoint())
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -43,13 +43,15 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _shuffle_width_at_most(spark: SparkSession, limit: int | None) -> Iterator[None]:
-    """A stream takes its own copy of the setting as it starts, after which it is put back."""
+def _narrow_state(spark: SparkSession) -> Iterator[None]:
+    """Let a stream start with fewer state partitions than the session has shuffle partitions.
+
+    Each one is checkpointed in every batch, which for a few counters per window would be most of
+    the work. The stream takes its own copy of the setting, so it can be put back at once.
+    """
     width = spark.conf.get(_SHUFFLE_WIDTH)
-    if limit is None or int(width) <= limit:
-        yield
-        return
-    spark.conf.set(_SHUFFLE_WIDTH, limit)
+    enough = max(_MIN_STATE_PARTITIONS, spark.sparkContext.defaultParallelism // _CORES_PER_STATE)
+    spark.conf.set(_SHUFFLE_WIDTH, min(int(width), enough))
     try:
         yield
     finally:

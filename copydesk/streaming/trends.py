@@ -29,7 +29,7 @@ class SectionTrends(StreamJob):
     section. With a ``lateness`` such as ``"3 days"``, older windows are final and leave the state.
     """
 
-    state_partitions = 4
+    keeps_state_per_window = True
 
     def __init__(
         self,
@@ -79,7 +79,7 @@ class ClosedWindows(StreamJob):
     """
 
     SCHEMA = "window_start timestamp, prediction bigint, window_end timestamp, n_articles bigint"
-    state_partitions = 4
+    keeps_state_per_window = True
 
     def __init__(
         self, spark: SparkSession, folder: str, windows: SlidingWindows, lateness: str

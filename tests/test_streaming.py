@@ -197,8 +197,10 @@ def test_closed_windows_are_final_and_leave_the_state(spark, tmp_path):
     counts = {-5: 1, 0: 2, 5: 1, 30: 1, 35: 3, 40: 2}
     expected = [(midnight + timedelta(minutes=start), n) for start, n in counts.items()]
     assert_rows(job.read().select("window_start", "n_articles"), expected)
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
-    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == job.state_partitions
+    (state,) = query.lastProgress["stateOperators"]
+    assert state["numRowsTotal"] == 2
+    cores = spark.sparkContext.defaultParallelism
+    assert state["numShufflePartitions"] == min(8, max(4, cores // 16))
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
