@@ -16,7 +16,7 @@ from copydesk.operators.sizing import collect_bounded
 Labels = Sequence[int] | Sequence[str]
 
 # With fewer rows, starting a task costs an iterative trainer more than the task's work.
-_MIN_ROWS_PER_TASK = 1_500
+_MIN_ROWS_PER_TASK = 3_000
 
 
 class NoExamplesError(ValueError):
@@ -55,14 +55,10 @@ class Examples:
     def count(self) -> int:
         return sum(self.class_sizes)
 
-    @property
-    def tasks(self) -> int:
-        """The most tasks that a pass over the rows is worth."""
-        return max(1, self.count // _MIN_ROWS_PER_TASK)
-
     def numbered(self) -> DataFrame:
         """The rows with each ``label`` replaced by its position in ``labels``, so without gaps."""
-        return self.rows.withColumn("label", position_of(self.labels, "label")).coalesce(self.tasks)
+        tasks = max(1, self.count // _MIN_ROWS_PER_TASK)
+        return self.rows.withColumn("label", position_of(self.labels, "label")).coalesce(tasks)
 
 
 class Classifier(Protocol):

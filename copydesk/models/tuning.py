@@ -37,6 +37,7 @@ GRIDS: dict[str, tuple[Trainer, ...]] = {
 }
 
 _MAX_FITS_AT_ONCE = 9
+_ROWS_PER_BUSY_CORE = 50_000
 
 
 def _source_width(candidate: Trainer, candidates: Sequence[Trainer]) -> int:
@@ -99,8 +100,8 @@ def _fit_without_each_fold(
     }
     # MLlib caches the examples of each running fit, so run only enough to keep the cluster busy.
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max((examples.tasks for examples in without.values()), default=1)
-    at_once = min(_MAX_FITS_AT_ONCE, max(2, 2 * cores // tasks))
+    rows_per_fit = max((examples.count for examples in without.values()), default=1)
+    at_once = min(_MAX_FITS_AT_ONCE, max(2, cores * _ROWS_PER_BUSY_CORE // rows_per_fit))
     return dict(zip(fits, run_together(rows.sparkSession, *fits.values(), at_most=at_once)))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta, timezone
 
@@ -40,17 +41,19 @@ class Period:
 
     def contains(self, timestamp: str) -> Column:
         """Whether a timestamp column falls in the period. The test reaches the Parquet scan."""
-        instant = F.col(timestamp)
-        inside = instant.isNotNull()
-        if self.first:
-            inside &= instant >= _midnight(self.first)
-        if self.last:
-            inside &= instant < _midnight(self.last + ONE_DAY)
-        return inside
+        return self._holds(F.col(timestamp), _midnight)
 
     def contains_day(self, day: str) -> Column:
         """Whether a date column falls in the period."""
-        return F.col(day).between(self.first or date.min, self.last or date.max)
+        return self._holds(F.col(day), F.lit)
+
+    def _holds(self, moment: Column, start_of: Callable[[date], Column]) -> Column:
+        inside = moment.isNotNull()
+        if self.first:
+            inside &= moment >= start_of(self.first)
+        if self.last:
+            inside &= moment < start_of(self.last + ONE_DAY)
+        return inside
 
     def afterwards(self) -> Period:
         """Every day after the period."""

@@ -73,6 +73,11 @@ def test_a_period_replaces_its_days_and_keeps_the_others(spark, tmp_path):
     stored = DailyTable(spark, str(tmp_path), "day").read()
     assert_rows(stored.select(F.day("day"), "run"), [(1, 1), (2, 2), (4, 1)])
 
+    table = DailyTable(spark, str(tmp_path), "day")
+    table.replace(Period.parse(None, "2018-10-1"), stored.withColumn("run", F.lit(4)))
+    table.replace(Period.parse("2018-10-4", None), stored.limit(0))
+    assert_rows(table.read().select(F.day("day"), "run"), [(1, 4), (2, 2)])
+
 
 def test_compaction_keeps_every_batch_once(spark, tmp_path):
     def total(rows):
