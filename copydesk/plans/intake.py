@@ -50,5 +50,6 @@ def _admit(
     """Read the input once. ``prepare`` runs in that same pass, so it has to keep every row."""
     kept = judged.where(F.col("reason").isNotNull() | wanted)
     staged = stage(prepare(kept) if prepare else kept)
-    VersionedTable(judged.sparkSession, quarantine_dir).replace(rejects(staged))
+    # Rejects are few and everywhere; left in place they would make a tiny file per task.
+    VersionedTable(judged.sparkSession, quarantine_dir).replace(rejects(staged).hint("rebalance"))
     return staged

@@ -13,15 +13,18 @@ from copydesk.sources.pages import complete_results, judge_results, rejected_res
 from copydesk.streaming.job import StreamJob
 
 
+def _with_partitions(judged: DataFrame, timestamp: str, day: str) -> DataFrame:
+    # The few rejects share one partition instead of leaving a tiny file for each day.
+    accepted_day = F.when(F.col("reason").isNull(), utc_day(timestamp))
+    return judged.select("*", status(), accepted_day.alias(day))
+
+
 class _DailyLoader(StreamJob):
     """Appends through Spark's file sink, so ``<folder>/table`` is an ordinary Parquet table."""
 
     schema: str
 
-    def _append(self, judged: DataFrame, timestamp: str, day: str) -> DataStreamWriter:
-        # The few rejects share one partition instead of leaving a tiny file for each day.
-        accepted_day = F.when(F.col("reason").isNull(), utc_day(timestamp))
-        rows = judged.select("*", status(), accepted_day.alias(day))
+    def _append(self, rows: DataFrame, day: str) -> DataStreamWriter:
         writer = rows.writeStream.format("parquet").partitionBy("status", day)
         return writer.option("path", f"{self.folder}/table")
 
@@ -40,7 +43,10 @@ class PageLoader(_DailyLoader):
     )
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self._append(judge_results(stream), "published_at", "published_day")
+        rows = _with_partitions(judge_results(stream), "published_at", "published_day")
+        # Crawls of many days land side by side, so every task would write a file for every day.
+        # Rebalancing gathers each day, and splits a busy one over as many tasks as it needs.
+        return self._append(rows.hint("rebalance", "published_day"), "published_day")
 
     def articles(self) -> DataFrame:
         return complete_results(self._stored(ACCEPTED))
@@ -58,7 +64,8 @@ class MessageCollector(_DailyLoader):
     )
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self._append(decode_messages(stream), "event_ts", "event_day")
+        rows = _with_partitions(decode_messages(stream), "event_ts", "event_day")
+        return self._append(rows, "event_day")
 
     def corpus(self) -> DataFrame:
         return valid_messages(self._stored(ACCEPTED))

@@ -12,7 +12,9 @@ from copydesk.operators.ordered import running_totals
 from copydesk.operators.sizing import TooLargeError, collect_bounded, lookup_join, spread
 from copydesk.queries import features, ingest, serving, text, training, trends
 from copydesk.sinks.scratch import stage
-from tests.support import assert_rows
+from copydesk.sources.pages import stream_pages
+from copydesk.streaming.ingest import PageLoader
+from tests.support import assert_rows, page, result, table
 
 
 def plan_of(frame):
@@ -114,6 +116,19 @@ def test_a_lookup_too_large_to_broadcast_shuffles_only_its_cold_keys(spark):
     assert per_task.max() < 1000
 
 
+def test_the_page_loader_gathers_quiet_days_and_splits_a_busy_one(spark, tmp_path):
+    def results(n):
+        busy = [result(n * 1000 + m, bodyText=str(hash((n, m)))) for m in range(200)]
+        return [*busy, result(n, published="2018-10-06T00:00:00Z")]
+
+    pages = table(spark, "search_pages", [page(n, results(n)) for n in range(16)])
+    pages.repartition(8).write.parquet(f"{tmp_path}/pages")
+    with settings(spark, adaptive_advisoryPartitionSizeInBytes="20k", files_maxPartitionBytes="1m"):
+        PageLoader(spark, f"{tmp_path}/job").catch_up(stream_pages(spark, f"{tmp_path}/pages"))
+    busy, quiet = (list(tmp_path.glob(f"job/table/*/*-10-0{day}/*.parquet")) for day in (5, 6))
+    assert len(busy) > 2 and len(quiet) == 1
+
+
 def test_a_bounded_collection_is_whole_or_refused(spark):
     assert collect_bounded(spark.range(5), 5, "rows").num_rows == 5
     with pytest.raises(TooLargeError):
