@@ -7,7 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from copydesk.llm import credentials, decontamination, jaccard, packing, quality, substrings
+from copydesk.llm import (
+    credentials,
+    decontamination,
+    jaccard,
+    language,
+    packing,
+    pii,
+    quality,
+    substrings,
+    toxicity,
+)
+from copydesk.llm.pii_patterns import PATTERN_KINDS
 from copydesk.llm.tokens import Tokenizer
 from copydesk.operators.sizing import spread
 from copydesk.sources.tables import table_path
@@ -21,6 +32,12 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read(spark, data_dir, "documents"), "doc_id")
 
 
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each web page, with a text model learned from the documents."""
+    model = language.fit_text_model(documents(spark, data_dir))
+    return language.identify_languages(spread(read(spark, data_dir, "pages"), "page_id"), model)
+
+
 def secret_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets of each document, where a source owns its documents as repositories."""
     docs = read(spark, data_dir, "documents")
@@ -43,6 +60,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data of each document: what patterns match and what the tagger adds."""
+    docs = documents(spark, data_dir)
+    spans = F.col("spans")
+    base = F.filter(spans, lambda span: span["by_pattern"])
+    found = pii.find_personal_data(docs, pii.fit_tagger(docs))
+    return found.select("doc_id", *_span_summary(spans, base, PATTERN_KINDS))
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of documents that share 90% of their three-word shingles."""
     similarity = jaccard.Similarity(shingle_words=3, percent=90)
@@ -87,6 +113,20 @@ def training_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_batches(documents(spark, data_dir), Tokenizer.load())
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. A fifth of the labels is held out, so the scores can be judged."""
+    docs = documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.fit_toxicity(docs, read(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "n_clauses",
+    )
+
+
 def _count(spans: Column, field: str, value: str) -> Column:
     matching = F.filter(spans, lambda span: span[field] == value)
     return F.size(matching).cast("bigint").alias(f"n_{value}")
