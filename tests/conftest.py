@@ -28,17 +28,28 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _sample_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
+@pytest.fixture(scope="session")
+def sample_data_dir():
+    return _sample_tables("sf0.01")
+
+
 @pytest.fixture(scope="session")
-def data_dir(tmp_path_factory):
+def data_dir(tmp_path_factory, sample_data_dir):
     """All rows of the sample tables, mixed with awkward ones."""
     folder = str(tmp_path_factory.mktemp("tables"))
-    write_awkward_tables(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), folder)
+    write_awkward_tables(sample_data_dir, folder)
     return folder
 
 
 @pytest.fixture(scope="session")
 def small_data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
