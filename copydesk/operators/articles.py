@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from copydesk.functions.text import article_text
-from copydesk.operators.sizing import spread
+from copydesk.functions.times import utc_day
+from copydesk.operators.sizing import sift, spread
 
 ARTICLE_FIELDS = ("published_at", "modified_at", "section_name", "headline", "body_text")
 
-_MANY_COPIES = 100
-_MAX_HOT_ARTICLES = 1000
-
 
 def once_per_article(rows: DataFrame) -> DataFrame:
     """Drop the copies left by replayed loads. Filter and narrow the rows first: this shuffles.
@@ -22,25 +20,31 @@ def once_per_article(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["article_id"])
 
 
-def article_texts(articles: DataFrame, *keep: str) -> DataFrame:
-    """One row per stored article, with its id, the named columns and its whole ``text``."""
-    texts = articles.select("article_id", *keep, article_text().alias("text"))
-    return once_per_article(spread(texts, "article_id"))
+def without_copies(scan: DataFrame, count_as: str | None = None) -> DataFrame:
+    """``once_per_article`` for wide rows, with each article's number of rows as ``count_as``.
+
+    The ids alone show which articles repeat, and only rows that may be theirs are shuffled. A scan
+    so small that it has to be spread anyway loses its copies in that same shuffle.
+    """
 
+    def collapse(rows: DataFrame) -> DataFrame:
+        values = [F.first(name).alias(name) for name in scan.drop("article_id").columns]
+        return rows.groupBy("article_id").agg(F.count("*").alias("_copies"), *values)
 
-def texts_in_place(articles: DataFrame, *keep: str) -> DataFrame:
-    """Like ``article_texts``, but without shuffling the texts, and so with some copies left.
+    dealt = spread(scan, "article_id")
+    if dealt is scan:
+        repeated = scan.groupBy("article_id").count().where(F.col("count") > 1)
+        doubtful, single = sift(scan, repeated, "article_id")
+        articles = single.withColumn("_copies", F.lit(1)).unionByName(collapse(doubtful))
+    else:
+        articles = collapse(dealt)
+    return articles.select(*scan.columns, *([F.col("_copies").alias(count_as)] if count_as else []))
 
-    It suits work that reduces a text to a few values, on which ``once_per_article`` is cheap. The
-    most copied articles are reduced to one row beforehand, so that they cannot swamp any task.
-    """
-    copied = articles.groupBy("article_id").count().where(F.col("count") > _MANY_COPIES)
-    most_copied = copied.orderBy(F.desc("count")).limit(_MAX_HOT_ARTICLES).toArrow()["article_id"]
+
+def article_texts(articles: DataFrame, *keep: str, count_as: str | None = None) -> DataFrame:
+    """One row per stored article, with its id, the named columns and its whole ``text``."""
     texts = articles.select("article_id", *keep, article_text().alias("text"))
-    if not most_copied:
-        return spread(texts)
-    is_hot = F.col("article_id").isin(most_copied.to_pylist())
-    return spread(texts.where(~is_hot)).unionByName(once_per_article(texts.where(is_hot)))
+    return without_copies(texts, count_as)
 
 
 def newest(articles: DataFrame, page_size: int) -> DataFrame:

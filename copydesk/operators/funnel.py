@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from copydesk.functions.text import article_text
+from copydesk.operators.articles import article_texts
 from copydesk.operators.cleaning import TextCleaner
-from copydesk.operators.sizing import spread
 
 
 def cleaning_funnel(articles: DataFrame, cleaner: TextCleaner) -> DataFrame:
     """Per section: its rows, articles and accepted articles, and their tokens and terms."""
-    copies = spread(articles, "article_id").groupBy("article_id", "section_name")
-    distinct = copies.agg(F.count("*").alias("copies"), F.first(article_text()).alias("text"))
+    distinct = article_texts(articles, "section_name", count_as="copies")
     tokens = F.when(cleaner.accepts(F.col("text")), cleaner.tokens(F.col("text")))
     tokenized = distinct.select("section_name", "copies", tokens.alias("tokens"))
     n_terms = F.zeroifnull(F.array_size("terms"))

@@ -67,7 +67,7 @@ def encode_sections(articles: DataFrame, labels: DataFrame) -> DataFrame:
         .when(F.col("section_name").isNull(), "no_section")
         .otherwise("unknown_section")
     )
-    labelled = articles.join(labels, "section_name", "left")
+    labelled = articles.withColumn("label", label_of(to_dictionary(labels)))
     return labelled.select(*articles.columns, "label", status.alias("status"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -13,7 +13,10 @@ from pyspark.sql.types import StructType
 from copydesk.sinks import files
 
 MAX_BROADCAST_BYTES = 64 * 2**20
+MAX_BROADCAST_ROWS = 1_000_000
+BLOOM_FILTER_WORDS = 2**21
 _FEW_TASKS = 16
+_SALTS = 1024
 
 
 class TooLargeError(ValueError):
@@ -76,3 +79,44 @@ def lookup_join(
     cold_facts = facts.join(F.broadcast(hot.select(key)), key, "left_anti")
     cold = cold_facts.join(table.where(~is_hot), key)
     return facts.join(F.broadcast(hot), key).unionByName(cold)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored table of a few numbers per row for broadcast, if its row count allows."""
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+
+
+def salted_join(facts: DataFrame, table: DataFrame, key: str, salt_by: str) -> DataFrame:
+    """Inner-join facts with a large table when it is not known which keys are hot.
+
+    The facts of each key are dealt by ``salt_by``, and a table row is copied only to the salts that
+    its facts use.
+    """
+    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(_SALTS)))
+    copies = salted.select(key, "_salt").distinct().join(table, key)
+    return salted.join(copies, [key, "_salt"]).drop("_salt")
+
+
+def content_key(rows: DataFrame, *columns: str) -> Column:
+    """A key under which to work on some columns elsewhere and join the outcome back.
+
+    Unlike a row number it is the same each time the rows are computed, so they need no staging.
+    The rows' ids salt it, so that a much repeated content is no hot key.
+    """
+    ids = [name for name, kind in rows.dtypes if kind in ("int", "bigint")]
+    salt = F.pmod(F.xxhash64(F.lit(0), *ids), F.lit(_SALTS))
+    return F.unhex(F.md5(F.to_json(F.struct(*columns, salt))))
+
+
+def sift(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling them, split rows into those whose key may be wanted and all the others.
+
+    The wanted keys go into a Bloom filter, a table of at most ``BLOOM_FILTER_WORDS`` rows however
+    many they are. The fuller it is, the more rows land on the first side needlessly.
+    """
+    word = F.pmod(F.xxhash64(key), F.lit(BLOOM_FILTER_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash(`{key}`, {seed}) & 63)" for seed in range(3)))
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.join(F.broadcast(bloom), word == F.col("_word"), "left")
+    is_hit = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(is_hit).select(*rows.columns), probed.where(~is_hit).select(*rows.columns)

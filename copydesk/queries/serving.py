@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from copydesk.models.experiments import predict_with_each
 from copydesk.models.linear import load_model, load_models
-from copydesk.operators.articles import once_per_article, texts_in_place
-from copydesk.operators.labels import name_labels, with_known_label
+from copydesk.operators.labels import section_of, with_known_label
 from copydesk.operators.metrics import head_to_head
 from copydesk.plans.export import export_documents
-from copydesk.queries.inputs import served_model, stored_dictionary
+from copydesk.queries.inputs import archive_texts, served_model, stored_dictionary
 from copydesk.sinks.scratch import scratch_folder
 from copydesk.sources.tables import read_table, stream_table
 from copydesk.sources.words import load_cleaner
@@ -25,21 +24,21 @@ from copydesk.streaming.monitoring import ArticleIndex
 def score_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved logistic regression's section and confidence for every English article."""
     model = served_model(spark, data_dir, "lr")
-    texts = texts_in_place(read_table(spark, data_dir, "news_articles"), "section_name")
+    texts = archive_texts(spark, data_dir, "section_name")
     scored = model.classifier.predict(model.cleaner.clean(texts))
-    names = read_table(spark, data_dir, "section_labels")
-    return name_labels(once_per_article(scored), names).select(
-        "article_id", "section_name", "prediction", "predicted_section", "confidence"
+    section = section_of(stored_dictionary(spark, data_dir), "prediction")
+    return scored.select(
+        "article_id", "section_name", "prediction", section.alias("predicted_section"), "confidence"
     )
 
 
 def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved model's quality on the same archived articles, to choose the one to serve."""
     models = load_models(read_table(spark, data_dir, "saved_models"))
-    texts = texts_in_place(read_table(spark, data_dir, "news_articles"), "section_name")
+    texts = archive_texts(spark, data_dir, "section_name")
     labelled = with_known_label(texts, stored_dictionary(spark, data_dir))
     scored = predict_with_each(load_cleaner(spark, data_dir).clean(labelled), models)
-    return head_to_head(once_per_article(scored)).select(
+    return head_to_head(scored).select(
         "model_name",
         "n_scored",
         "n_correct",

@@ -10,7 +10,6 @@ from copydesk.functions.sampling import TRAIN, random_side
 from copydesk.functions.text import article_text, normalize
 from copydesk.models.byte_language import fit_detector, predict_language
 from copydesk.operators import metrics
-from copydesk.operators.articles import texts_in_place
 from copydesk.operators.cleaning import TextCleaner
 from copydesk.operators.funnel import cleaning_funnel
 from copydesk.operators.lemmas import lemma_table
@@ -27,8 +26,8 @@ from copydesk.sources.words import load_cleaner, load_folds, load_stop_words
 def detect_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's language, and how many distinct function words speak for it."""
     verdict = language.detect_language(F.col("text"), load_stop_words(spark, data_dir))
-    texts = texts_in_place(read_table(spark, data_dir, "news_articles"))
-    return texts.withColumn("verdict", verdict).select("article_id", "verdict.*").distinct()
+    judged = archive_texts(spark, data_dir).withColumn("verdict", verdict)
+    return judged.select("article_id", "verdict.*")
 
 
 def language_detector_confusion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import json
 import math
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -83,3 +84,34 @@ def assert_rows(actual, expected):
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}: {got[:20]}"
     for mine, theirs in zip(got, wanted):
         assert len(mine) == len(theirs) and all(map(_same, mine, theirs)), f"{mine} != {theirs}"
+
+
+@contextmanager
+def settings(spark, **values):
+    """Change settings for a while, each named without ``spark.sql.`` and with ``_`` for a dot."""
+    names = {f"spark.sql.{name.replace('_', '.')}": value for name, value in values.items()}
+    before = {name: spark.conf.get(name) for name in names}
+    for name, value in names.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def rows_shuffled(frame, column_type):
+    """How many rows with a column of some type crossed an exchange when the frame was collected."""
+
+    def below(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        children = node.children()
+        total = sum(below(children.apply(place)) for place in range(children.size()))
+        if node.nodeName() == "Exchange" and f":{column_type}" in node.schema().simpleString():
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        return total
+
+    return below(frame._jdf.queryExecution().executedPlan())

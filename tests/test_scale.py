@@ -2,38 +2,24 @@
 
 import itertools
 import re
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
 
-from copydesk.operators.articles import texts_in_place
+from copydesk.operators.articles import article_texts
 from copydesk.operators.ordered import running_totals
 from copydesk.operators.sizing import TooLargeError, collect_bounded, lookup_join, spread
 from copydesk.queries import features, ingest, serving, text, training, trends
 from copydesk.sinks.scratch import stage
 from copydesk.sources.pages import stream_pages
 from copydesk.streaming.ingest import PageLoader
-from tests.support import assert_rows, page, result, table
+from tests.support import assert_rows, page, result, rows_shuffled, settings, table
 
 
 def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def settings(spark, **values):
-    names = {f"spark.sql.{name.replace('_', '.')}": value for name, value in values.items()}
-    before = {name: spark.conf.get(name) for name in names}
-    for name, value in names.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 @pytest.fixture(autouse=True)
 def whole_plans(spark):
     with settings(spark, maxPlanStringLength="100000000", maxMetadataStringLength="1000"):
@@ -63,18 +49,21 @@ def test_costly_expressions_run_once_in_the_jvm(spark, small_data_dir, query, ma
     assert "Python" not in plan_of(result)
 
 
-def test_scoring_shuffles_only_its_verdicts(spark, small_data_dir):
+def test_scoring_adds_no_shuffle_to_the_dropping_of_copies(spark, small_data_dir):
     plan = plan_of(serving.score_articles(spark, small_data_dir))
-    assert plan.count("Exchange hashpartitioning") == plan.count("ArrowEvalPython") == 1
-    shuffled = set(re.findall(r"partial_first\((\w+)", plan))
-    assert shuffled == {"section_name", "prediction", "confidence"}
-
-
-def test_a_mass_of_copies_is_reduced_before_any_text_is_processed(spark):
-    ids = spark.range(900).select(F.least(F.col("id") / 2, F.lit(300)).cast("long"))
-    articles = ids.toDF("article_id").withColumns({"headline": F.lit("a"), "body_text": F.lit("b")})
-    texts = texts_in_place(stage(articles))
-    assert_rows(texts, [(n, "ab") for n in [*range(300), *range(301)]])
+    assert plan.count("ArrowEvalPython") == 1
+    assert "Exchange" not in plan.partition("ArrowEvalPython")[0]
+
+
+@pytest.mark.parametrize(("filter_words", "most_shuffled"), [(2**21, 150), (1, 4_950)])
+def test_only_texts_that_may_be_copies_are_shuffled(spark, monkeypatch, filter_words, most_shuffled):
+    monkeypatch.setattr("copydesk.operators.sizing.BLOOM_FILTER_WORDS", filter_words)
+    number = F.col("id")
+    article_id = F.when(number < 200, number % 100).otherwise(F.least(number, F.lit(5_000)))
+    ids = spark.range(8_000, numPartitions=40).select(article_id.alias("article_id"))
+    texts = article_texts(ids.withColumns({"headline": F.lit("a"), "body_text": F.bin("article_id")}))
+    assert_rows(texts, [(n, f"a{n:b}") for n in [*range(100), *range(200, 5_001)]])
+    assert most_shuffled - 50 < rows_shuffled(texts, "string") <= most_shuffled
 
 
 def test_periods_and_columns_reach_the_scan(spark, data_dir):
