@@ -18,14 +18,13 @@ from copydesk.models.tuning import GRIDS, METRICS
 from copydesk.operators import metrics
 from copydesk.operators.labels import read_dictionary
 from copydesk.periods import Period, parse_day
-from copydesk.plans.archive import prepare_corpus, update_archive
+from copydesk.plans.archive import prepare_corpus, read_archive, update_archive
 from copydesk.plans.publishing import publish_articles
 from copydesk.plans.system import train_publish_classify
 from copydesk.plans.training import train_on_messages, train_on_pages
 from copydesk.queries.catalog import all_queries
 from copydesk.queries.inputs import stored_dictionary
 from copydesk.session import build_session
-from copydesk.sinks.tables import VersionedTable
 from copydesk.sources.pages import read_pages, stream_pages
 from copydesk.sources.tables import SCHEMAS, read_table, stream_table
 from copydesk.sources.topic import open_topic
@@ -57,7 +56,7 @@ def merge(spark: SparkSession, args: Arguments) -> None:
 def corpus(spark: SparkSession, args: Arguments) -> None:
     """Store a period of the archive as a labelled, cleaned corpus."""
     prepare_corpus(
-        VersionedTable(spark, args.archive).read(),
+        read_archive(spark, args.archive, Period(*args.days)),
         read_dictionary(spark, args.labels),
         load_cleaner(spark, args.tables),
         Period(*args.days),
@@ -227,7 +226,7 @@ _OPTIONS = {
     "publish-days": _days("other days to publish and classify"),
     "pages": dict(required=True, help="Parquet file or folder of landed search pages"),
     "tables": dict(required=True, help="folder of the input tables, such as the word tables"),
-    "archive": dict(required=True, help="folder of the versioned article archive"),
+    "archive": dict(required=True, help="folder of the article archive"),
     "seed": dict(help="Parquet table of articles from which a new archive starts"),
     "model": dict(required=True, help="folder of the saved model"),
     "name": dict(required=True, help="name of the model in the table"),

@@ -57,29 +57,25 @@ def newest(articles: DataFrame, page_size: int) -> DataFrame:
     return page.withColumn("recency_rank", F.row_number().over(Window.orderBy(*order)))
 
 
-def merge_articles(archive: DataFrame, results: DataFrame) -> DataFrame:
-    """Upsert complete search results into the archive, and say per article what ``action`` it took.
+def winning_results(archive: DataFrame, results: DataFrame) -> DataFrame:
+    """The complete search results that belong in the archive, decided without reading any text.
 
     The most recently modified version wins. On a tie the archived one stays, and among fetched
-    versions the last one fetched wins. A null ``modified_at`` is older than any time.
+    versions the last one fetched wins. A null ``modified_at`` is older than any time. Each winner
+    has its ``fetch_id`` and ``pos``, its ``action``, and the ``days`` that it changes.
     """
-    fields = F.struct(*ARTICLE_FIELDS).alias("fields")
-    archived = archive.select("article_id", fields, F.lit(True).alias("archived"))
-    fetched = results.select(
-        "article_id", fields, F.lit(False).alias("archived"), "fetch_id", "pos"
+    version = F.struct("modified_at", "fetch_id", "pos", utc_day("published_at").alias("day"))
+    latest = results.groupBy("article_id").agg(F.max(version).alias("new"))
+    stored = archive.select("article_id", F.struct("modified_at", "published_day").alias("old"))
+    concerned, _ = sift(stored, results, "article_id")
+
+    is_new = F.col("old").isNull()
+    is_later = F.coalesce(
+        F.col("new.modified_at") > F.col("old.modified_at"), F.col("new.modified_at").isNotNull()
     )
-    precedence = F.struct("fields.modified_at", "archived", "fetch_id", "pos")
-    merged = (
-        archived.unionByName(fetched, allowMissingColumns=True)
-        .groupBy("article_id")
-        .agg(
-            F.max_by(F.struct("fields", "archived"), precedence).alias("winner"),
-            F.max("archived").alias("known"),
-        )
+    days = F.when(is_new, F.array("new.day")).otherwise(F.array("new.day", "old.published_day"))
+    action = F.when(is_new, "inserted").otherwise("updated")
+    winners = latest.join(concerned, "article_id", "left").where(is_new | is_later)
+    return winners.select(
+        "article_id", "new.fetch_id", "new.pos", action.alias("action"), days.alias("days")
     )
-    action = (
-        F.when(F.col("winner.archived"), "kept")
-        .when(F.col("known"), "updated")
-        .otherwise("inserted")
-    )
-    return merged.select("article_id", "winner.fields.*", action.alias("action"))

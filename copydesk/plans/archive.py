@@ -2,33 +2,67 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from copydesk.functions.times import utc_day
-from copydesk.operators.articles import article_texts, merge_articles, once_per_article
+from copydesk.operators.articles import (
+    ARTICLE_FIELDS,
+    article_texts,
+    winning_results,
+    without_copies,
+)
 from copydesk.operators.cleaning import TextCleaner
 from copydesk.operators.labels import Dictionary, with_known_label
-from copydesk.operators.sizing import spread
+from copydesk.operators.sizing import broadcast_if_small, spread
 from copydesk.periods import Period, require_disjoint
-from copydesk.sinks.tables import DailyTable, VersionedTable
+from copydesk.sinks.scratch import stage
+from copydesk.sinks.tables import DailyTable, PartitionedTable, VersionedTable
 from copydesk.sources.pages import complete_results, judge_results
 
+_DAY = "published_day"
+
 
 def update_archive(pages: DataFrame, archive_dir: str, seed: DataFrame | None = None) -> DataFrame:
-    """Merge the pages' complete results into the archive, and return its new version.
+    """Merge the pages' complete results into the archive, and return it with each row's ``action``.
 
-    An archive that has no version yet starts from the articles of ``seed``, if any. The previous
-    version stays readable throughout, and remains the current one if the merge is stopped.
+    The archive is stored by publication day, and only the days that gain or lose a row are written
+    anew. They replace the old ones all at once, so a stopped merge changes nothing. An archive
+    that does not exist yet starts from the articles of ``seed``, if any.
     """
-    table = VersionedTable(pages.sparkSession, archive_dir)
-    results = complete_results(judge_results(spread(pages)))
-    if table.exists():
-        current = table.read()
-    else:
-        current = results.where(F.lit(False)) if seed is None else seed
-    table.replace(merge_articles(current, results))
-    return table.read()
+    table = PartitionedTable(pages.sparkSession, archive_dir, _DAY)
+    results = stage(complete_results(judge_results(spread(pages))))
+    if not table.n_writes():
+        first = results.limit(0) if seed is None else seed
+        days = _listed_days(first.select(utc_day("published_at")))
+        table.replace(days, _archived(without_copies(first).withColumn("action", F.lit("kept")), 0))
+
+    merge = table.n_writes()
+    winners = stage(winning_results(table.read(), results))
+    if days := _listed_days(winners.select(F.explode("days"))):
+        winners = broadcast_if_small(winners.drop("days"))
+        arriving = _archived(results.join(winners, ["article_id", "fetch_id", "pos"]), merge)
+        staying = table.read(days).join(winners, "article_id", "left_anti")
+        table.replace(days, staying.unionByName(arriving))
+
+    action = F.when(F.col("merge") == merge, F.col("action")).otherwise("kept")
+    return table.read().select("article_id", *ARTICLE_FIELDS, action.alias("action"))
+
+
+def read_archive(spark: SparkSession, archive_dir: str, period: Period) -> DataFrame:
+    """The archived articles of a period. The files of other days are not opened."""
+    stored = PartitionedTable(spark, archive_dir, _DAY).read()
+    return stored.where(period.contains_day(_DAY)).select("article_id", *ARTICLE_FIELDS)
+
+
+def _archived(articles: DataFrame, merge: int) -> DataFrame:
+    day = utc_day("published_at").alias(_DAY)
+    return articles.select("article_id", *ARTICLE_FIELDS, "action", F.lit(merge).alias("merge"), day)
+
+
+def _listed_days(days: DataFrame) -> list[str | None]:
+    """The distinct values of a single column of dates, of which a calendar has only so many."""
+    return days.distinct().select(days[0].cast("string")).toArrow()[0].to_pylist()
 
 
 def split_by_time(
@@ -39,7 +73,7 @@ def split_by_time(
     stored = []
     for name, period in (("train", training), ("test", testing)):
         table = VersionedTable(articles.sparkSession, f"{output_dir}/{name}")
-        table.replace(once_per_article(articles.where(period.contains("published_at"))))
+        table.replace(without_copies(articles.where(period.contains("published_at"))))
         stored.append(table.read())
     return tuple(stored)
 

@@ -58,13 +58,16 @@ class Commits:
         files.write_text(self.spark, f"{self.root}/_commits/{attempt}", json.dumps(marker))
         self._attempts[name] = attempt
 
-    def read(self, *names: str) -> DataFrame:
+    def read(self, *names: str, folders: Sequence[str] | None = None) -> DataFrame:
+        """The rows of some writes, or of only some of their partition ``folders``."""
         if not names:
             raise FileNotFoundError(f"nothing has been written to {self.root}")
         schema = StructType.fromJson(self._marker(names[-1])["schema"])
+        paths = [self.folder_of(name) for name in names] if folders is None else list(folders)
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.format(self._format).schema(schema)
-        folders = [self.folder_of(name) for name in names]
-        return reader.load(folders, basePath=self.root, **self._options).select(*schema.names)
+        return reader.load(paths, basePath=self.root, **self._options).select(*schema.names)
 
     def read_latest(self) -> DataFrame:
         return self.read(*self.names()[-1:])

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from copydesk.periods import Period
+from copydesk.sinks import files
 from copydesk.sinks.commits import Commits, numbered
 
 
@@ -58,6 +59,46 @@ class DailyTable:
         return reduce(DataFrame.unionByName, remainders, self._commits.read(*intact))
 
 
+class PartitionedTable:
+    """A table in which one write replaces any set of partitions, and leaves all other files alone.
+
+    Partitions are named by their values as text, or None. Each write records which write holds
+    the current content of every partition.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, column: str) -> None:
+        self._commits = Commits(spark, root)
+        self._column = column
+
+    def n_writes(self) -> int:
+        return len(self._commits.names())
+
+    def replace(self, values: Collection[str | None], rows: DataFrame) -> None:
+        """Make ``rows`` the content of these partitions. Those without rows become empty."""
+        name = numbered(self.n_writes())
+        holders = self._holders() | dict.fromkeys(map(self._folder_name, values), name)
+        balanced = rows.hint("rebalance", self._column)
+        self._commits.write(name, balanced, [self._column], note=lambda: holders)
+
+    def read(self, values: Collection[str | None] | None = None) -> DataFrame:
+        """The current rows of some partitions, or of all."""
+        holders = self._holders()
+        wanted = holders.keys() if values is None else set(map(self._folder_name, values))
+        folders = [
+            f"{self._commits.folder_of(name)}/{partition}"
+            for name in sorted({holders[partition] for partition in wanted & holders.keys()})
+            for partition in files.list_names(self._commits.spark, self._commits.folder_of(name))
+            if partition in wanted and holders.get(partition) == name
+        ]
+        return self._commits.read(*self._commits.names()[-1:], folders=folders)
+
+    def _holders(self) -> dict[str, str]:
+        return self._commits.note(self._commits.names()[-1]) if self.n_writes() else {}
+
+    def _folder_name(self, value: str | None) -> str:
+        return f"{self._column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+
+
 class UpsertTable:
     """A table that a stream updates, at a cost that follows the batch and not the table.
 
