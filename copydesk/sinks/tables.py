@@ -114,22 +114,24 @@ class UpsertTable:
         root: str,
         merge: Callable[[DataFrame], DataFrame],
         fan_in: int = 8,
+        partition_by: Sequence[str] = (),
     ) -> None:
         self._commits = Commits(spark, root)
         self._merge = merge
         self._fan_in = fan_in
+        self._partition_by = partition_by
 
     def __contains__(self, batch_id: int) -> bool:
         return self._segment(batch_id, batch_id) in self._commits
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Apply a batch's changes, which must already be merged. A replay has no effect."""
-        self._commits.write(self._segment(batch_id, batch_id), changes)
+        self._commits.write(self._segment(batch_id, batch_id), changes, self._partition_by)
         span = self._fan_in
         while (batch_id + 1) % span == 0:
             first = batch_id + 1 - span
-            segments = self._commits.read(*self._cover(first, batch_id))
-            self._commits.write(self._segment(first, batch_id), self._merge(segments))
+            merged = self._merge(self._commits.read(*self._cover(first, batch_id)))
+            self._commits.write(self._segment(first, batch_id), merged, self._partition_by)
             span *= self._fan_in
 
     def changes(self, batch_id: int) -> DataFrame:
@@ -172,13 +174,15 @@ class UpsertTable:
 class CountTable(UpsertTable):
     """Counts in the column ``n``, keyed by all other columns, to which every batch adds."""
 
-    def __init__(self, spark: SparkSession, root: str, clustered_by: str) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, clustered_by: str, partition_by: Sequence[str] = ()
+    ) -> None:
         def add_up(counts: DataFrame) -> DataFrame:
             totals = counts.groupBy(*counts.drop("n").columns).agg(F.sum("n").alias("n"))
             # Sorted files let a reader of recent keys skip the row groups of old ones.
-            return totals.sortWithinPartitions(clustered_by)
+            return totals.sortWithinPartitions(*partition_by, clustered_by)
 
-        super().__init__(spark, root, add_up)
+        super().__init__(spark, root, add_up, partition_by=partition_by)
 
 
 class ReportTable(UpsertTable):

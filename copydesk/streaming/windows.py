@@ -8,9 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from copydesk.operators.sizing import MAX_BROADCAST_ROWS
 from copydesk.sinks.tables import CountTable
 
-_MAX_BROADCAST_WINDOWS = 1_000_000
+_DAY_SECONDS = 86_400
 
 
 @dataclass(frozen=True)
@@ -24,13 +25,17 @@ class SlidingWindows:
         if not 0 < self.slide_minutes <= self.minutes:
             raise ValueError("windows must slide by more than nothing and at most their length")
 
+    @property
+    def pane_seconds(self) -> int:
+        return 60 * math.gcd(self.minutes, self.slide_minutes)
+
     def of(self, timestamp: str) -> Column:
         return F.window(timestamp, f"{self.minutes} minutes", f"{self.slide_minutes} minutes")
 
     def pane(self, timestamp: str) -> Column:
         """The start, in epoch seconds, of a stretch of time that no window's limit cuts."""
         seconds = F.unix_seconds(timestamp)
-        return seconds - F.pmod(seconds, F.lit(60 * math.gcd(self.minutes, self.slide_minutes)))
+        return seconds - F.pmod(seconds, F.lit(self.pane_seconds))
 
     def starts(self, pane: str) -> Column:
         """The starts, in epoch seconds, of all windows that hold a pane."""
@@ -38,16 +43,21 @@ class SlidingWindows:
         latest = F.col(pane) - F.pmod(pane, F.lit(slide))
         return F.sequence(latest, F.col(pane) - 60 * self.minutes + 1, F.lit(-slide))
 
+    def panes(self, start: str) -> Column:
+        """The starts of all panes of a window."""
+        return F.sequence(start, F.col(start) + 60 * self.minutes - 1, F.lit(self.pane_seconds))
+
 
 class WindowedTermCounts:
     """Term counts per sliding window and group, to which rows may be added however late they are.
 
     Such counts never expire and grow with the vocabulary, so they are kept in a table instead of
-    the executors' state. They are stored once per pane, not once per overlapping window.
+    the executors' state. They are stored once per pane, not once per overlapping window, and by
+    day. A batch opens only the days of the windows that it changes, and shuffles only their panes.
     """
 
     def __init__(self, spark: SparkSession, root: str, windows: SlidingWindows, *by: str) -> None:
-        self._panes = CountTable(spark, root, clustered_by="pane")
+        self._panes = CountTable(spark, root, clustered_by="pane", partition_by=["day"])
         self._windows = windows
         self._by = by
 
@@ -55,27 +65,38 @@ class WindowedTermCounts:
         """Count a batch, and return all ``n_occurrences`` of every window that it changed."""
         paned = rows.withColumn("pane", self._windows.pane("event_ts"))
         occurrences = paned.select("pane", *self._by, F.explode(terms).alias("term"))
-        self._panes.upsert(
-            occurrences.groupBy(*occurrences.columns).agg(F.count("*").alias("n")), batch_id
-        )
+        counts = occurrences.groupBy(*occurrences.columns).agg(F.count("*").alias("n"))
+        self._panes.upsert(counts.withColumn("day", F.floor(F.col("pane") / _DAY_SECONDS)), batch_id)
 
-        touched = self._panes.changes(batch_id).select("pane", *self._by).distinct()
-        first, last, n_touched = touched.agg(F.min("pane"), F.max("pane"), F.count("*")).first()
+        touched = self._panes.changes(batch_id).select("day", "pane", *self._by).distinct()
+        days, most_panes = self._reach(touched)
         start = F.explode(self._windows.starts("pane")).alias("start")
-        changed = touched.select(start, *self._by)
-        overlap = math.ceil(self._windows.minutes / self._windows.slide_minutes)
-        if n_touched * overlap <= _MAX_BROADCAST_WINDOWS:
-            changed = F.broadcast(changed)
+        changed = touched.select(start, *self._by).distinct()
+        needed = changed.select(F.explode(self._windows.panes("start")).alias("pane"), *self._by)
+        if most_panes <= MAX_BROADCAST_ROWS:
+            changed, needed = F.broadcast(changed), F.broadcast(needed)
 
-        reach = 60 * self._windows.minutes
-        nearby = F.col("pane").between((first or 0) - reach, (last or 0) + reach)
         # Shuffled by term first, a count crosses the network once and not once per window.
         return (
             self._panes.segments()
-            .where(nearby)
+            .where(F.col("day").isin(days))
+            .join(needed, ["pane", *self._by], "left_semi")
             .repartition(*self._by, "term")
             .select(start, *self._by, "term", "n")
             .join(changed, ["start", *self._by], "left_semi")
             .groupBy(F.timestamp_seconds("start").alias("window_start"), *self._by, "term")
             .agg(F.sum("n").alias("n_occurrences"))
         )
+
+    def _reach(self, touched: DataFrame) -> tuple[list[int], int]:
+        """The days that the touched panes' windows reach into, and a bound on their panes."""
+        length = 60 * self._windows.minutes
+        per_day = touched.groupBy("day").agg(F.min("pane"), F.max("pane"), F.count("*")).collect()
+        days = {
+            day
+            for _, first, last, _ in per_day
+            for day in range((first - length) // _DAY_SECONDS, (last + length) // _DAY_SECONDS + 1)
+        }
+        overlap = math.ceil(self._windows.minutes / self._windows.slide_minutes)
+        n_windows = overlap * sum(n_touched for *_, n_touched in per_day)
+        return sorted(days), n_windows * (length // self._windows.pane_seconds)

@@ -13,6 +13,7 @@ from copydesk.queries import features, ingest, serving, text, training, trends
 from copydesk.sinks.scratch import stage
 from copydesk.sources.pages import stream_pages
 from copydesk.streaming.ingest import PageLoader
+from copydesk.streaming.windows import SlidingWindows, WindowedTermCounts
 from tests.support import assert_rows, page, result, rows_shuffled, settings, table
 
 
@@ -127,3 +128,16 @@ def test_a_bounded_collection_is_whole_or_refused(spark):
 def test_a_scan_that_is_already_parallel_is_not_shuffled(spark):
     parallel = stage(spark.range(1000, numPartitions=spark.sparkContext.defaultParallelism))
     assert spread(parallel) is parallel
+
+
+def test_a_fresh_and_a_late_row_shuffle_only_the_panes_of_their_windows(spark, tmp_path):
+    def rows(quarters):
+        return quarters.select(F.timestamp_seconds(F.col("id") * 900).alias("event_ts"))
+
+    counts = WindowedTermCounts(spark, str(tmp_path), SlidingWindows(60, 15))
+    counts.add(rows(spark.range(8 * 96)), F.lit(list("abcdefghij")), 0)
+    changed = counts.add(rows(spark.range(50, 751, 700)), F.lit(["a"]), 1)
+
+    assert sorted(row.n_occurrences for row in changed.collect()) == [4] * 72 + [5] * 8
+    assert rows_shuffled(changed, "string") == 2 * 7 * 10
+    assert re.search(r"PartitionFilters: \[day#\d+L IN \(0,7\)\]", plan_of(changed))
