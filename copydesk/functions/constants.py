@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import zlib
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import Column
@@ -17,7 +17,12 @@ def constant(value: Any, data_type: str) -> Column:
 
 
 def lookup(mapping: Mapping[Any, Any], key: Column, value_type: str = "string") -> Column:
-    """The value of ``key``, a string or a whole number, in ``mapping``; or null.
+    """The value of ``key``, a string or a whole number, in ``mapping``; or null."""
+    return lookup_in(mapping, value_type)(key)
+
+
+def lookup_in(mapping: Mapping[Any, Any], value_type: str = "string") -> Callable[[Column], Column]:
+    """``lookup`` with a literal that is built once, for use in any number of plans.
 
     The elements of an array cannot be joined without exploding and regrouping the rows, and Spark
     searches a map literal entry by entry. So the mapping is dealt into many tiny maps by a
@@ -26,9 +31,14 @@ def lookup(mapping: Mapping[Any, Any], key: Column, value_type: str = "string")
     slots: list[dict[str, Any]] = [{} for _ in range(len(mapping) + 1)]
     for name, value in mapping.items():
         slots[zlib.crc32(str(name).encode()) % len(slots)][str(name)] = value
-    text = key.cast("string")
-    slot = (F.crc32(text.cast("binary")) % len(slots)).cast("int")
-    return F.try_element_at(F.get(constant(slots, f"array<map<string,{value_type}>>"), slot), text)
+    table = constant(slots, f"array<map<string,{value_type}>>")
+
+    def value_of(key: Column) -> Column:
+        text = key.cast("string")
+        slot = (F.crc32(text.cast("binary")) % (len(mapping) + 1)).cast("int")
+        return F.try_element_at(F.get(table, slot), text)
+
+    return value_of
 
 
 def keep_words(tokens: Column, words: Iterable[str]) -> Column:

@@ -16,11 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from copydesk.functions.constants import lookup
-from copydesk.models.linear import MAX_WEIGHTS, predict_by_key
+from copydesk.models.linear import MAX_BROADCAST_WEIGHTS, predict_by_key
 from copydesk.models.naive_bayes import NaiveBayes, collect_totals
 from copydesk.operators import metrics
 from copydesk.operators.features import hash_terms
-from copydesk.operators.sizing import collect_bounded
 from copydesk.sinks.scratch import stage
 
 _FIRST_MONDAY = date(1970, 1, 5)
@@ -28,7 +27,10 @@ _SLICE = ("week", "last_trained")
 
 
 def weekly_backtest(
-    rows: DataFrame, history_days: int, trainer: NaiveBayes, max_weights: int = MAX_WEIGHTS
+    rows: DataFrame,
+    history_days: int,
+    trainer: NaiveBayes,
+    max_weights: int = MAX_BROADCAST_WEIGHTS,
 ) -> DataFrame:
     """Measure each week of staged examples, by their ``day``, under a model of the days before it.
 
@@ -38,8 +40,7 @@ def weekly_backtest(
     sliced = rows.withColumns(
         {"week": F.floor(elapsed / 7), "last_trained": F.floor((elapsed + history_days) / 7)}
     )
-    counts = sliced.groupBy(*_SLICE, "label").count()
-    sizes = collect_bounded(counts, MAX_WEIGHTS, "classes over all weeks").to_pandas()
+    sizes = sliced.groupBy(*_SLICE, "label").count().toArrow().to_pandas()
     n_train = {week: int(_history(sizes, week)["count"].sum()) for week in set(sizes["week"])}
     weeks = sorted(week for week, n in n_train.items() if n)
 

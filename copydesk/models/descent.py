@@ -10,9 +10,8 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from copydesk.models.examples import Examples
-from copydesk.models.linear import require_broadcastable
 from copydesk.operators.features import bucket_rows, hash_terms
-from copydesk.operators.sizing import collect_bounded
+from copydesk.operators.sizing import TooLargeError, collect_bounded
 from copydesk.sinks.scratch import stage
 
 Pair = tuple[np.ndarray, np.ndarray]
@@ -22,6 +21,14 @@ Loss = Callable[[np.ndarray, np.ndarray], Pair]
 
 _BLOCK_ROWS = 512
 _SUMS_PER_TASK = 16
+# An optimizer keeps some twenty copies of the weights, and every task returns a whole gradient.
+MAX_ITERATED_WEIGHTS = 50_000_000
+
+
+def require_trainable(n_weights: int) -> None:
+    """Fail before an iterative fit begins, rather than run out of memory in the middle of it."""
+    if n_weights > MAX_ITERATED_WEIGHTS:
+        raise TooLargeError(f"{n_weights:,} weights need fewer buckets, or naive Bayes")
 
 
 class HashedExamples:
@@ -31,7 +38,7 @@ class HashedExamples:
     """
 
     def __init__(self, examples: Examples, num_buckets: int) -> None:
-        require_broadcastable(len(examples.labels) * num_buckets)
+        require_trainable(len(examples.labels) * num_buckets)
         self._count = examples.count
         hashed = hash_terms(examples.numbered(), num_buckets)
         self._rows = stage(hashed.select("label", "buckets", "counts"))

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +15,9 @@ from copydesk.functions.sampling import SEED
 from copydesk.models.examples import Examples, Labels, label_at
 from copydesk.operators.features import NUM_BUCKETS, with_vectors
 from copydesk.sinks import files
-from copydesk.sinks.scratch import stage
 
-_MIN_FILES = 8
-_ROWS_PER_FILE = 200_000
+_MIN_PARTITIONS = 2
+_ROWS_PER_PARTITION = 50_000
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,7 @@ class ForestModel:
 
 @dataclass(frozen=True)
 class Forest:
-    """The seed makes a fit repeatable for examples stored alike; see ``stage_in_fixed_order``."""
+    """The same seed and examples give the same forest, on any cluster and from any layout."""
 
     num_buckets: int = NUM_BUCKETS
     trees: int = 3
@@ -62,15 +62,18 @@ class Forest:
         nominal = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(examples.labels))}}
         numbered = examples.numbered().withMetadata("label", nominal)
         estimator = RandomForestClassifier(numTrees=self.trees, maxDepth=self.depth, seed=self.seed)
-        return ForestModel(examples.labels, estimator.fit(with_vectors(numbered, self.num_buckets)))
+        vectors = with_vectors(numbered, self.num_buckets)
+        return ForestModel(examples.labels, estimator.fit(_in_fixed_order(vectors, examples.count)))
 
 
-def stage_in_fixed_order(rows: DataFrame, *keys: str) -> DataFrame:
-    """Stage rows in a layout that follows from their values alone, spread over files by ``keys``.
+def _in_fixed_order(vectors: DataFrame, count: int) -> DataFrame:
+    """The ``label`` and ``features`` in a layout that follows from the rows' values alone.
 
     MLlib draws a tree's sample by position within each partition. Without this, a forest would
     depend on how its examples arrived and on which other rows were stored among them.
     """
-    n_files = max(_MIN_FILES, rows.count() // _ROWS_PER_FILE)
-    order = [*keys, F.xxhash64(*rows.columns)]
-    return stage(rows.repartition(n_files, *keys).sortWithinPartitions(*order))
+    plain = sorted(field.name for field in vectors.schema if field.dataType != VectorUDT())
+    place = F.xxhash64(*plain, "features").alias("_place")
+    n_partitions = max(_MIN_PARTITIONS, count // _ROWS_PER_PARTITION)
+    dealt = vectors.select("label", "features", place).repartition(n_partitions, "_place")
+    return dealt.sortWithinPartitions("_place")

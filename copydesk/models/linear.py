@@ -2,34 +2,33 @@
 
 A model has one weight per class and bucket, so its size does not depend on the corpus. It is
 broadcast after a check of that size and applied to Arrow batches without any shuffle. Array
-lambdas could compute the same margins, but are interpreted and several times slower.
+lambdas could compute the same margins, but are interpreted and several times slower. Weights too
+many to broadcast become a table instead, which the rows' buckets are joined with.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from copydesk.functions.constants import lookup
+from copydesk.functions.constants import constant, lookup
 from copydesk.models.examples import type_of_labels
 from copydesk.operators.features import hash_terms
-from copydesk.operators.sizing import TooLargeError
+from copydesk.operators.sizing import content_key, salted_join
+from copydesk.sinks.scratch import stage
 
-MAX_WEIGHTS = 8_000_000
+MAX_BROADCAST_WEIGHTS = 8_000_000
 # Margins this close count as equal, so that the order of additions never decides a prediction.
 TIE = 1e-9
 
 
-def require_broadcastable(n_weights: int) -> None:
-    if n_weights > MAX_WEIGHTS:
-        raise TooLargeError(f"{n_weights:,} weights are over {MAX_WEIGHTS:,}; use fewer buckets")
-
-
 @dataclass(frozen=True, eq=False)
 class LinearModel:
     """A class's margin is its intercept plus its weights times the counts, scaled by any ``idf``.
@@ -41,6 +40,7 @@ class LinearModel:
     intercepts: np.ndarray
     weights: np.ndarray
     idf: np.ndarray | None = None
+    _scorers: dict[str, _Scorer] = field(default_factory=dict, init=False, repr=False)
 
     @property
     def num_buckets(self) -> int:
@@ -61,7 +61,12 @@ class LinearModel:
 
     def predict_hashed(self, hashed: DataFrame) -> DataFrame:
         """``predict`` for rows that already have ``buckets`` and ``counts``."""
-        return _score(hashed, [self], F.lit(0), type_of_labels(self.labels))
+        spark = hashed.sparkSession
+        # The weights go to the cluster once, however many micro-batches they score.
+        application = spark.sparkContext.applicationId
+        if application not in self._scorers:
+            self._scorers[application] = _Scorer(spark, [self], type_of_labels(self.labels))
+        return self._scorers[application].score(hashed, F.lit(0))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per ``label``, with its ``intercept`` and ``weights`` and the shared ``idf``."""
@@ -84,7 +89,6 @@ class LinearModel:
 
 def load_models(saved: DataFrame) -> dict[str, LinearModel]:
     """Every model of a table with one row per ``model_name`` and label."""
-    require_broadcastable(saved.agg(F.sum(F.size("weights"))).first()[0] or 0)
     models = {}
     for name, classes in saved.toArrow().to_pandas().groupby("model_name"):
         classes = classes.drop_duplicates("label").sort_values("label")
@@ -113,20 +117,74 @@ def predict_by_key(hashed: DataFrame, models: Mapping[str, LinearModel], *keys:
     key = F.concat_ws("/", *(F.col(column).cast("string") for column in keys))
     choice = lookup({name: number for number, name in enumerate(models)}, key, "int")
     label_type = "string" if dict(hashed.dtypes)["label"] == "string" else "bigint"
-    return _score(hashed.where(choice.isNotNull()), list(models.values()), choice, label_type)
-
-
-def _score(
-    hashed: DataFrame, models: Sequence[LinearModel], choice: Column, label_type: str
-) -> DataFrame:
-    """Replace ``buckets`` and ``counts`` by the verdict of the model at position ``choice``."""
-    require_broadcastable(sum(model.weights.size for model in models))
-    shared = hashed.sparkSession.sparkContext.broadcast(
-        [(np.array(m.labels, dtype=object), m.intercepts, m.count_weights) for m in models]
-    )
+    scorer = _Scorer(hashed.sparkSession, list(models.values()), label_type)
+    return scorer.score(hashed.where(choice.isNotNull()), choice)
+
+
+class _Scorer:
+    """Some models as the cluster holds them: broadcast, or else as a table with a row per bucket."""
+
+    def __init__(self, spark: SparkSession, models: Sequence[LinearModel], label_type: str) -> None:
+        self._shapes = [model.weights.shape for model in models]
+        fits = sum(model.weights.size for model in models) <= MAX_BROADCAST_WEIGHTS
+        self._table = None if fits else _weight_table(spark, models)
+        shared = [
+            (np.array(m.labels, dtype=object), m.intercepts, m.count_weights if fits else None)
+            for m in models
+        ]
+        self._verdict = _verdict_function(spark.sparkContext.broadcast(shared), label_type)
+
+    def score(self, hashed: DataFrame, choice: Column) -> DataFrame:
+        """Replace ``buckets`` and ``counts`` by the verdict of the model at position ``choice``."""
+        rows = hashed.withColumn("_choice", choice)
+        if self._table is not None:
+            rows = self._weigh_by_join(rows)
+        scored = rows.withColumn("_verdict", self._verdict("_choice", "buckets", "counts"))
+        return scored.select(*hashed.drop("buckets", "counts").columns, "_verdict.*")
+
+    def _weigh_by_join(self, rows: DataFrame) -> DataFrame:
+        """Replace ``counts`` by their weighted sum for each class."""
+        n_classes = max(classes for classes, _ in self._shapes)
+        width = constant([buckets for _, buckets in self._shapes], "array<bigint>")[F.col("_choice")]
+        keyed = rows.withColumn("_row", content_key(rows, "_choice", "buckets", "counts"))
+        counted = keyed.dropDuplicates(["_row"]).select(
+            "_row", "_choice", F.inline(F.arrays_zip("buckets", "counts")).alias("bucket", "n")
+        )
+        cell = F.col("bucket") % width * len(self._shapes) + F.col("_choice")
+        weighed = salted_join(counted.withColumn("cell", cell), self._table, "cell", salt_by="_row")
+        sums = (F.zeroifnull(F.sum(F.col("n") * F.get("weights", c))) for c in range(n_classes))
+        summed = weighed.groupBy("_row").agg(F.array(*sums).alias("_sums"))
+        complete = F.coalesce("_sums", F.array_repeat(F.lit(0.0), n_classes))
+        return keyed.join(summed, "_row", "left").withColumn("counts", complete)
+
+
+def _weight_table(spark: SparkSession, models: Sequence[LinearModel]) -> DataFrame:
+    """The ``weights`` of all classes for each ``cell``, which stands for a bucket of one model."""
+    tables = []
+    for number, model in enumerate(models):
+        values = model.count_weights.T.ravel()
+        starts = np.arange(0, len(values) + 1, len(model.labels), dtype=np.int32)
+        cells = np.arange(model.num_buckets) * len(models) + number
+        rows = pa.table({"cell": cells, "weights": pa.ListArray.from_arrays(starts, values)})
+        tables.append(stage(spark.createDataFrame(rows)))
+    return reduce(DataFrame.union, tables)
+
+
+def _verdict_function(shared: Broadcast, label_type: str) -> Callable[..., Column]:
+    """The verdict on a row's counts or, for a model shared without weights, on its weighted sums."""
     arrow_label = pa.string() if label_type == "string" else pa.int64()
 
     # Self-contained, so that executors need only NumPy and PyArrow and not this package.
+    def weigh(weights: np.ndarray, buckets: pa.Array, counts: np.ndarray) -> np.ndarray:
+        used = buckets.flatten().to_numpy().astype(np.intp) % weights.shape[1]
+        offsets = buckets.offsets.to_numpy()
+        filled = np.flatnonzero(np.diff(offsets))
+        # One class at a time keeps memory at the size of the batch.
+        sums = np.zeros((len(buckets), len(weights)))
+        for column, row in enumerate(weights):
+            sums[filled, column] = np.add.reduceat(row[used] * counts, offsets[filled])
+        return sums
+
     @F.arrow_udf(
         f"prediction {label_type}, margin double, confidence double, probability array<double>"
     )
@@ -136,16 +194,11 @@ def _score(
         for number in np.unique(numbers):
             labels, intercepts, weights = shared.value[number]
             members = np.flatnonzero(numbers == number)
-            own_buckets = buckets.take(members)
-            used = own_buckets.flatten().to_numpy().astype(np.intp) % weights.shape[1]
             values = counts.take(members).flatten().to_numpy()
-            offsets = own_buckets.offsets.to_numpy()
-            filled = np.flatnonzero(np.diff(offsets))
-
-            # One class at a time keeps memory at the size of the batch.
-            margins = np.tile(intercepts, (len(members), 1))
-            for column, row in enumerate(weights):
-                margins[filled, column] += np.add.reduceat(row[used] * values, offsets[filled])
+            if weights is None:
+                margins = intercepts + values.reshape(len(members), -1)[:, : len(labels)]
+            else:
+                margins = intercepts + weigh(weights, buckets.take(members), values)
 
             behind = margins - margins.max(axis=1, keepdims=True)
             winners = np.arange(len(members)), (behind >= -TIE).argmax(axis=1)
@@ -162,6 +215,4 @@ def _score(
         return pa.concat_arrays(parts).take(np.argsort(np.argsort(numbers, kind="stable")))
 
     # The flag only stops the optimizer from copying the call into filters on its result.
-    call = verdict.asNondeterministic()(choice, "buckets", "counts")
-    scored = hashed.withColumn("_verdict", call)
-    return scored.select(*hashed.drop("buckets", "counts").columns, "_verdict.*")
+    return verdict.asNondeterministic()

@@ -12,9 +12,9 @@ from itertools import islice
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 
-from copydesk.models.descent import HashedExamples, Pair, lbfgs
+from copydesk.models.descent import HashedExamples, Pair, lbfgs, require_trainable
 from copydesk.models.examples import Examples
-from copydesk.models.linear import LinearModel, require_broadcastable
+from copydesk.models.linear import LinearModel
 from copydesk.operators.features import NUM_BUCKETS, with_vectors
 
 
@@ -28,7 +28,7 @@ class Logistic:
 
     def fit(self, examples: Examples) -> LinearModel:
         labels = examples.labels
-        require_broadcastable(len(labels) * self.num_buckets)
+        require_trainable(len(labels) * self.num_buckets)
         if len(labels) == 1:
             return LinearModel(labels, np.zeros(1), np.zeros((1, self.num_buckets)))
         estimator = LogisticRegression(

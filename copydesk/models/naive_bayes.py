@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from copydesk.models.examples import Examples, NoExamplesError
-from copydesk.models.linear import MAX_WEIGHTS, LinearModel, require_broadcastable
+from copydesk.models.linear import LinearModel
 from copydesk.operators.features import (
     EVERY_DOCUMENT,
     NUM_BUCKETS,
@@ -24,12 +24,14 @@ from copydesk.operators.features import (
     hash_terms,
     idf_array,
 )
-from copydesk.operators.sizing import collect_bounded
 
 
 def collect_totals(hashed: DataFrame, *by: str) -> pd.DataFrame:
-    """The ``bucket_totals`` per group and ``label``, from which models are made in memory."""
-    return collect_bounded(bucket_totals(hashed, *by, "label"), MAX_WEIGHTS, "totals").to_pandas()
+    """The ``bucket_totals`` per group and ``label``, from which models are made in memory.
+
+    There are no more of them than those models have weights, whatever the size of the corpus.
+    """
+    return bucket_totals(hashed, *by, "label").toArrow().to_pandas()
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,6 @@ class NaiveBayes:
         if totals.empty:
             raise NoExamplesError("training needs at least one example")
         classes, labels = pd.factorize(totals["label"], sort=True)
-        require_broadcastable(len(labels) * self.num_buckets)
         # One more column, the last, takes the totals of ``EVERY_DOCUMENT``.
         n_terms, doc_freq = np.zeros((2, len(labels), self.num_buckets + 1), dtype=np.int64)
         buckets = totals["bucket"].to_numpy()

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from copydesk.functions.constants import drop_words, lookup
+from copydesk.functions.constants import drop_words, lookup_in
 from copydesk.functions.language import detect_language
 from copydesk.functions.text import tokenize
 from copydesk.operators.lemmas import lemmatize_by_join
@@ -40,12 +41,16 @@ class TextCleaner:
     def without_stop_words(self, tokens: Column) -> Column:
         return drop_words(tokens, self.stop_words.get(self.language, ()))
 
+    @cached_property
+    def _lemma_of(self) -> Callable[[Column], Column]:
+        return lookup_in(self.lemmas)
+
     def with_terms(self, rows: DataFrame, tokens: Column) -> DataFrame:
         """Add the ``terms`` of some tokens. A lemma stays even if it is a stop word."""
         kept = self.without_stop_words(tokens)
         if isinstance(self.lemmas, DataFrame):
             return lemmatize_by_join(rows.withColumn("terms", kept), "terms", self.lemmas)
-        terms = F.transform(kept, lambda token: F.coalesce(lookup(self.lemmas, token), token))
+        terms = F.transform(kept, lambda token: F.coalesce(self._lemma_of(token), token))
         return rows.withColumn("terms", terms)
 
     def clean(self, rows: DataFrame) -> DataFrame:

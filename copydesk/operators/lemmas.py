@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from copydesk.sinks.scratch import stage
+from copydesk.operators.sizing import content_key, salted_join
 
 # English plural endings, each with the singular ending that replaces it.
 SUFFIX_REWRITES = (
@@ -88,15 +88,14 @@ def inflections(lexicon: Iterable[str], exceptions: Iterable[tuple[str, str]]) -
 
 def lemmatize_by_join(rows: DataFrame, column: str, inflected: DataFrame) -> DataFrame:
     """Replace the tokens of an array column by their lemmas in an ``inflection_table``."""
-    numbered = stage(rows.withColumn("_row", F.monotonically_increasing_id()))
-    tokens = numbered.select("_row", F.explode(F.array_distinct(column)).alias("token"))
-    # Nothing downstream relies on this join's partitioning, so Spark may split its hot tokens.
+    keyed = rows.withColumn("_row", content_key(rows, column))
+    tokens = keyed.select("_row", F.explode(F.array_distinct(column)).alias("token"))
     changes = (
-        tokens.join(inflected, "token")
+        salted_join(tokens, inflected, "token", salt_by="_row")
         .groupBy("_row")
-        .agg(F.map_from_entries(F.collect_list(F.struct("token", "lemma"))).alias("_lemmas"))
+        .agg(F.map_from_entries(F.collect_set(F.struct("token", "lemma"))).alias("_lemmas"))
     )
     lemmas = F.transform(
         column, lambda token: F.coalesce(F.try_element_at("_lemmas", token), token)
     )
-    return numbered.join(changes, "_row", "left").withColumn(column, lemmas).select(*rows.columns)
+    return keyed.join(changes, "_row", "left").withColumn(column, lemmas).select(*rows.columns)

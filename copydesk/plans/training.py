@@ -12,7 +12,6 @@ from copydesk.functions.sampling import random_fold
 from copydesk.functions.text import article_text
 from copydesk.models.bundle import ModelBundle, require_vacant
 from copydesk.models.examples import Examples, Trainer
-from copydesk.models.forest import Forest, stage_in_fixed_order
 from copydesk.models.tuning import FOLDS, select_best
 from copydesk.operators import labels
 from copydesk.operators.cleaning import TextCleaner
@@ -37,17 +36,12 @@ def _with_text(results: DataFrame) -> DataFrame:
     return results.withColumn("text", article_text()).drop("headline", "body_text")
 
 
-def _examples(
-    results: DataFrame, dictionary: labels.Dictionary, candidates: Sequence[Trainer]
-) -> DataFrame:
+def _examples(results: DataFrame, dictionary: labels.Dictionary) -> DataFrame:
+    # A position depends on the page's other results, so it must not shape a forest's samples.
     # Folds go by article, so that a repeated result is never tested against its own copy.
-    examples = results.withColumns(
+    return results.drop("pos").withColumns(
         {"label": labels.label_of(dictionary), "fold": random_fold("article_id", folds=FOLDS)}
     )
-    if any(isinstance(candidate, Forest) for candidate in candidates):
-        # A position depends on the page's other results, so it must not shape the order.
-        return stage_in_fixed_order(examples.drop("pos"), "article_id", "fetch_id")
-    return examples
 
 
 def train_on_pages(
@@ -80,7 +74,7 @@ def train_on_pages(
     dictionary = labels.first_seen_dictionary(results.where(in_training))
     readable = results.where("readable")
 
-    examples = _examples(readable.where(in_training), dictionary, candidates)
+    examples = _examples(readable.where(in_training), dictionary)
     best, scores = select_best(examples, candidates, metric)
     log.info("chose %s by %s", best, metric)
     provenance = {

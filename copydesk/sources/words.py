@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +31,8 @@ def load_stop_words(spark: SparkSession, data_dir: str) -> dict[str, list[str]]:
 
 
 def load_folds(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    """The ASCII replacement of each listed symbol."""
-    return dict(_read_rows(spark, data_dir, "ascii_folds"))
+    """The ASCII replacement of each listed symbol. Unicode bounds their number."""
+    return dict(_read_rows(spark, data_dir, "ascii_folds", sys.maxunicode))
 
 
 def load_lemmas(

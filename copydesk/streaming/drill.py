@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import math
 import threading
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from copydesk.models.bundle import ModelBundle
-from copydesk.operators.sizing import spread
 from copydesk.sources.topic import FolderTopic
 from copydesk.streaming.consumer import Consumer, MessageIndex
 
@@ -23,25 +22,29 @@ def crash_and_resume(
 ) -> MessageIndex:
     """Serve a copy of a topic, stop halfway at the worst moment, then restart and finish.
 
-    The stop falls after the first batch is written and before Spark records it as done, so the
-    restarted consumer is handed that batch a second time.
+    The lower half of the range of message ids arrives first, and the rest just before the stop. So
+    given two messages, some are written and some unread, however the topic is stored. The stop
+    falls after the first batch is written and before Spark records it as done, so the restarted
+    consumer is handed that batch a second time.
     """
     spark = messages.sparkSession
+    first_id, last_id = messages.agg(F.min("message_id"), F.max("message_id")).first()
+    is_early = F.col("message_id") <= ((first_id or 0) + (last_id or 0)) // 2
     copy = FolderTopic(f"{folder}/topic")
-    copy.append(spread(messages))
-    halves = FolderTopic(copy.path, math.ceil(len(copy.read(spark).inputFiles()) / 2))
+    copy.append(messages.where(is_early))
     locations = f"{folder}/index", f"{folder}/checkpoint"
     stopped = threading.Event()
 
     def stop(index: MessageIndex, batch_id: int) -> None:
+        copy.append(messages.where(~is_early))
         stopped.set()
         raise PlannedStop(f"stopping as planned after {index.counters().n_seen} messages")
 
     try:
-        Consumer(spark, model, model_name, *locations, stop).catch_up(halves.stream(spark))
+        Consumer(spark, model, model_name, *locations, stop).catch_up(copy.stream(spark))
     except StreamingQueryException:
         if not stopped.is_set():
             raise
     restarted = Consumer(spark, model, model_name, *locations)
-    restarted.catch_up(halves.stream(spark))
+    restarted.catch_up(copy.stream(spark))
     return restarted.index

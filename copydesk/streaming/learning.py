@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from copydesk.models.linear import MAX_WEIGHTS, LinearModel
+from copydesk.models.linear import LinearModel
 from copydesk.models.naive_bayes import NaiveBayes, parameter_table
 from copydesk.operators.cleaning import TextCleaner
 from copydesk.operators.features import NUM_BUCKETS, add_totals, bucket_totals, hash_terms
 from copydesk.operators.messages import decode_messages, valid_messages
-from copydesk.operators.sizing import collect_bounded, spread
+from copydesk.operators.sizing import spread
 from copydesk.sinks.commits import Commits, numbered
 from copydesk.streaming.job import StreamJob
 
@@ -39,7 +39,7 @@ class OnlineNaiveBayes(StreamJob):
 
     def model(self) -> LinearModel:
         """The latest model, ready to be served."""
-        totals = collect_bounded(self._totals.read_latest(), MAX_WEIGHTS, "totals")
+        totals = self._totals.read_latest().toArrow()
         return NaiveBayes(self._num_buckets).from_totals(totals.to_pandas())
 
     def _learn(self, messages: DataFrame, batch_id: int) -> None:

@@ -134,7 +134,27 @@ def test_near_ties_go_to_the_first_label_and_long_texts_stay_finite(spark):
     assert_rows(verdicts, [(0, 2, float(1 / (2 + np.exp(-1)))), (1, 9, 1.0)])
 
 
-def test_a_model_too_large_to_broadcast_is_refused_before_training(rows):
+def test_a_model_too_wide_to_broadcast_trains_saves_and_scores(spark, tmp_path):
+    texts = spark.createDataFrame([(n, n, [f"word{n}"] * 3) for n in range(33)], SCHEMA)
+    NaiveBayes(2**18).fit(Examples(texts)).save(spark, f"{tmp_path}/model")
+    predicted = LinearModel.load(spark, f"{tmp_path}/model").predict(texts)
+    assert_rows(predicted.select("id", "prediction"), [(n, n) for n in range(33)])
+
+
+def test_scoring_by_a_join_gives_the_rows_of_scoring_by_a_broadcast(rows, monkeypatch):
+    folded = rows.union(rows.where("id = 0")).withColumn("fold", F.col("id") % 2)
+    candidates = [NaiveBayes(6), NaiveBayes(WIDTH), NaiveBayes(7, use_idf=True)]
+    broadcast = tuning.out_of_fold(folded, candidates, folds=2)
+    monkeypatch.setattr("copydesk.models.linear.MAX_BROADCAST_WEIGHTS", 0)
+    assert_rows(tuning.out_of_fold(folded, candidates, folds=2), broadcast)
+
+
+def test_a_forest_does_not_depend_on_the_layout_of_its_examples(rows):
+    one, many = (Forest(WIDTH).fit(Examples(rows.repartition(n))) for n in (1, 7))
+    assert_rows(one.predict(rows), many.predict(rows))
+
+
+def test_a_model_too_large_to_optimize_is_refused_before_training(rows):
     with pytest.raises(TooLargeError):
         Logistic(num_buckets=2**24).fit(Examples(rows))
 

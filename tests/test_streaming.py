@@ -16,6 +16,7 @@ from copydesk.queries.inputs import served_model, stored_dictionary
 from copydesk.sinks.commits import Commits
 from copydesk.sources.tables import SCHEMAS, stream_parquet, table_path
 from copydesk.streaming.consumer import Consumer, Counters, forward_to
+from copydesk.streaming.drill import crash_and_resume
 from copydesk.streaming.ingest import MessageCollector, PageLoader
 from copydesk.streaming.learning import OnlineNaiveBayes
 from copydesk.streaming.monitoring import ArticleIndex, DeliveryMetrics, RunningAccuracy
@@ -154,6 +155,25 @@ def test_consumer(run_interrupted, assert_as_stated, small_data_dir, model):
     assert index.counters() == Counters(*totals.fetchall()[0])
 
 
+@pytest.mark.parametrize("n_splits", [1, 20])
+def test_the_drill_stops_with_messages_both_written_and_unread(spark, tmp_path, model, n_splits):
+    messages = [dict(message_id=n, msg_value=b"1||the end") for n in (3, 4, 5, 90)]
+    topic = table(spark, "topic_messages", messages).repartition(n_splits)
+    index = crash_and_resume(topic, model, "lr", str(tmp_path))
+    assert_rows(index.records(0).select("message_id"), [(3,), (4,), (5,)])
+    assert_rows(index.records(1).select("message_id"), [(90,)])
+    assert index.counters().n_seen == 4
+
+
+def test_a_joined_lexicon_leaves_no_copy_of_a_batch_behind(spark, cleaner):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    lemmas = spark.createDataFrame([("goals", "goal")], "token string, lemma string")
+    texts = spark.createDataFrame([("the goals",)] * 2, "text string")
+    assert_rows(replace(cleaner, lemmas=lemmas).clean(texts), [(["goal"],)] * 2)
+    assert set(shared.iterdir()) == before
+
+
 def test_only_a_reset_or_a_fresh_start_empties_the_index(spark, tmp_path, model):
     def message(message_id, value):
         rows = [dict(message_id=message_id, msg_value=value)]
