@@ -6,10 +6,12 @@ from collections.abc import Sequence
 from functools import cached_property
 from typing import Protocol
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from copydesk.functions.constants import constant, lookup
+from copydesk.operators.features import fit_idf, hash_terms
 from copydesk.operators.labels import MAX_CLASSES
 from copydesk.operators.sizing import collect_bounded
 
@@ -55,6 +57,9 @@ class Examples:
     def count(self) -> int:
         return sum(self.class_sizes)
 
+    def idf(self, num_buckets: int) -> np.ndarray:
+        return fit_idf(hash_terms(self.rows, num_buckets), num_buckets)
+
     def numbered(self) -> DataFrame:
         """The rows with each ``label`` replaced by its position in ``labels``, so without gaps."""
         tasks = max(1, self.count // _MIN_ROWS_PER_TASK)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from copydesk.concurrency import run_together
-from copydesk.models.examples import Classifier, Examples, Trainer, position_of
+from copydesk.models.examples import Classifier, Examples, Trainer
 from copydesk.models.linear import predict_by_key
 from copydesk.models.naive_bayes import NaiveBayes
 from copydesk.models.tuning import (
@@ -23,6 +23,7 @@ from copydesk.models.tuning import (
     rank_candidates,
 )
 from copydesk.operators import metrics
+from copydesk.operators.labels import Dictionary, extended, label_of
 from copydesk.sinks.scratch import stage
 
 
@@ -61,13 +62,15 @@ def compare_bayes_variants(
 
 
 def compare_metrics(
-    training: DataFrame, testing: DataFrame, candidates: Sequence[NaiveBayes]
+    training: DataFrame, testing: DataFrame, candidates: Sequence[NaiveBayes], labels: Dictionary
 ) -> DataFrame:
     """Rank the candidates by each tuning ``metric``, beside their ``later_accuracy``.
 
-    The training rows need a ``fold``. For the binary AUC, their labels are numbered in sort order.
+    The training rows need a ``fold``. The binary AUC depends on how their sections are numbered,
+    so ``labels`` should be the training job's. Sections that it lacks are numbered after it.
     """
-    numbered = training.withColumn("label", position_of(Examples(training).labels, "label"))
+    dictionary = extended(labels, Examples(training).labels)
+    numbered = training.withColumn("label", label_of(dictionary, "label"))
     predicted = stage(out_of_fold(numbered, candidates))
     rankings = [
         rank_candidates(predicted, metric).select(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
@@ -13,17 +14,18 @@ from pyspark.sql import functions as F
 
 from copydesk.functions.sampling import SEED
 from copydesk.models.examples import Examples, Labels, label_at
-from copydesk.operators.features import NUM_BUCKETS, with_vectors
+from copydesk.operators.features import NUM_BUCKETS, weighted_vectors
 from copydesk.sinks import files
 
 _MIN_PARTITIONS = 2
 _ROWS_PER_PARTITION = 50_000
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class ForestModel:
     labels: Labels
     trees: RandomForestClassificationModel
+    idf: np.ndarray | None = None
 
     @property
     def num_buckets(self) -> int:
@@ -31,7 +33,7 @@ class ForestModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         probability = vector_to_array(F.col("probability"))
-        return self.trees.transform(with_vectors(rows, self.num_buckets)).select(
+        return self.trees.transform(weighted_vectors(rows, self.num_buckets, self.idf)).select(
             *rows.columns,
             label_at(self.labels, F.col("prediction")).alias("prediction"),
             F.array_max(probability).alias("confidence"),
@@ -41,11 +43,16 @@ class ForestModel:
     def save(self, spark: SparkSession, path: str) -> None:
         self.trees.save(f"{path}/trees")
         files.write_text(spark, f"{path}/classes.json", json.dumps(self.labels))
+        if self.idf is not None:
+            files.write_text(spark, f"{path}/idf.json", json.dumps(self.idf.tolist()))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ForestModel:
         labels = json.loads(files.read_text(spark, f"{path}/classes.json"))
-        return cls(labels, RandomForestClassificationModel.load(f"{path}/trees"))
+        idf = None
+        if files.exists(spark, f"{path}/idf.json"):
+            idf = np.array(json.loads(files.read_text(spark, f"{path}/idf.json")))
+        return cls(labels, RandomForestClassificationModel.load(f"{path}/trees"), idf)
 
 
 @dataclass(frozen=True)
@@ -56,14 +63,16 @@ class Forest:
     trees: int = 3
     depth: int = 5
     seed: int = SEED
+    use_idf: bool = False
 
     def fit(self, examples: Examples) -> ForestModel:
         # Declaring the number of classes saves MLlib a pass and lifts its limit of 100.
         nominal = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(examples.labels))}}
         numbered = examples.numbered().withMetadata("label", nominal)
         estimator = RandomForestClassifier(numTrees=self.trees, maxDepth=self.depth, seed=self.seed)
-        vectors = with_vectors(numbered, self.num_buckets)
-        return ForestModel(examples.labels, estimator.fit(_in_fixed_order(vectors, examples.count)))
+        idf = examples.idf(self.num_buckets) if self.use_idf else None
+        vectors = _in_fixed_order(weighted_vectors(numbered, self.num_buckets, idf), examples.count)
+        return ForestModel(examples.labels, estimator.fit(vectors), idf)
 
 
 def _in_fixed_order(vectors: DataFrame, count: int) -> DataFrame:

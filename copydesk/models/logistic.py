@@ -1,7 +1,7 @@
-"""Multinomial logistic regression over raw counts.
+"""Multinomial logistic regression.
 
 It minimizes the mean log loss plus ``penalty`` / 2 times the squared weights of the standardized
-counts. Because they are standardized, scaling the counts by IDF would change nothing.
+counts. Because they are standardized, IDF changes a fit only by leaving the rarest buckets out.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.ml.classification import LogisticRegression
 from copydesk.models.descent import HashedExamples, Pair, lbfgs, require_trainable
 from copydesk.models.examples import Examples
 from copydesk.models.linear import LinearModel
-from copydesk.operators.features import NUM_BUCKETS, with_vectors
+from copydesk.operators.features import NUM_BUCKETS, weighted_vectors
 
 
 @dataclass(frozen=True)
@@ -25,6 +25,7 @@ class Logistic:
     num_buckets: int = NUM_BUCKETS
     penalty: float = 0.1
     max_iterations: int = 10
+    use_idf: bool = False
 
     def fit(self, examples: Examples) -> LinearModel:
         labels = examples.labels
@@ -34,9 +35,10 @@ class Logistic:
         estimator = LogisticRegression(
             family="multinomial", regParam=self.penalty, maxIter=self.max_iterations
         )
-        fitted = estimator.fit(with_vectors(examples.numbered(), self.num_buckets))
+        idf = examples.idf(self.num_buckets) if self.use_idf else None
+        fitted = estimator.fit(weighted_vectors(examples.numbered(), self.num_buckets, idf))
         return LinearModel(
-            labels, fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray()
+            labels, fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray(), idf
         )
 
 

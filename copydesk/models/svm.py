@@ -1,4 +1,4 @@
-"""Linear support vector classifiers over TF-IDF, each class against the rest.
+"""Linear support vector classifiers over raw counts or TF-IDF, each class against the rest.
 
 MLlib's ``OneVsRest`` fits the classes one by one, which for 40 sections means several hundred
 passes over the corpus. Here all classes share each pass.
@@ -24,10 +24,12 @@ class Svm:
     num_buckets: int = NUM_BUCKETS
     penalty: float = 1.0
     iterations: int = 8
+    use_idf: bool = False
 
     def fit(self, examples: Examples) -> LinearModel:
         hashed = HashedExamples(examples, self.num_buckets)
-        rarity = idf_array(examples.count, hashed.doc_freq)
+        idf = idf_array(examples.count, hashed.doc_freq) if self.use_idf else None
+        rarity = np.ones(self.num_buckets) if idf is None else idf
         # The descent works on weights for raw counts, which are the TF-IDF weights times the IDF.
         to_tfidf = np.divide(1.0, rarity, out=np.zeros_like(rarity), where=rarity > 0)
         ridge = np.append(self.penalty * to_tfidf**2, 0.0)
@@ -47,4 +49,4 @@ class Svm:
         weight_scale = rarity**2 / (rarity**2 * hashed.variance + self.penalty)
         steps = lbfgs(objective, start, hashed.preconditioner(weight_scale, 1.0))
         best, _ = next(islice(steps, self.iterations, None))
-        return LinearModel(examples.labels, best[:, -1], best[:, :-1] * to_tfidf, rarity)
+        return LinearModel(examples.labels, best[:, -1], best[:, :-1] * to_tfidf, idf)

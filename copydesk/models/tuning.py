@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial, reduce
 
 import pandas as pd
@@ -28,18 +29,28 @@ from copydesk.operators.labels import MAX_CLASSES
 from copydesk.operators.sizing import collect_bounded
 
 FOLDS = 3
+WEIGHTINGS = ("tf", "tfidf")
 METRICS = ("weighted_f1", "accuracy", "auc")
 GRIDS: dict[str, tuple[Trainer, ...]] = {
     "lr": tuple(Logistic(width, penalty) for width in BUCKET_GRID for penalty in (0.1, 0.01)),
     "nb": tuple(NaiveBayes(width) for width in BUCKET_GRID),
     "rf": tuple(Forest(width) for width in BUCKET_GRID),
-    "svm": (Svm(),),
+    "svm": (Svm(use_idf=True),),
 }
 
+_AUC_TOLERANCE = 0.001
 _MAX_FITS_AT_ONCE = 9
 _ROWS_PER_BUSY_CORE = 50_000
 
 
+def grid(kind: str, weighting: str | None = None) -> list[Trainer]:
+    """The candidates of a kind of classifier, on raw counts (``tf``), ``tfidf`` or their default."""
+    if weighting not in (None, *WEIGHTINGS):
+        raise ValueError(f"the weighting must be one of {', '.join(WEIGHTINGS)}")
+    chosen = {"use_idf": weighting == "tfidf"} if weighting else {}
+    return [replace(candidate, **chosen) for candidate in GRIDS[kind]]
+
+
 def _source_width(candidate: Trainer, candidates: Sequence[Trainer]) -> int:
     """The grid's greatest width whose buckets fold into the candidate's, as 1000 do into 10."""
     return max(c.num_buckets for c in candidates if c.num_buckets % candidate.num_buckets == 0)
@@ -145,7 +156,8 @@ def rank_candidates(predicted: DataFrame, metric: str) -> DataFrame:
     """
     by = ("candidate", "fold")
     if metric == "auc":
-        scores = roc.binned_auc(roc.binary_scores(predicted, F.col("score"), *by), *by)
+        binary = roc.binary_scores(predicted, F.col("score"), *by)
+        scores = roc.approximate_auc(binary, *by, tolerance=_AUC_TOLERANCE)
     else:
         scores = metrics.overall(predicted, *by)
     # These windows span one row per candidate and fold.

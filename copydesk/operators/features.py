@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 import numpy as np
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +35,14 @@ def with_vectors(rows: DataFrame, num_buckets: int, name: str = "features") -> D
     return HashingTF(inputCol="terms", outputCol=name, numFeatures=num_buckets).transform(rows)
 
 
+def weighted_vectors(rows: DataFrame, num_buckets: int, weights: np.ndarray | None) -> DataFrame:
+    """Add ``features``: the counts, each times the weight of its bucket if there are weights."""
+    if weights is None:
+        return with_vectors(rows, num_buckets)
+    scale = ElementwiseProduct(scalingVec=Vectors.dense(weights), inputCol="_tf", outputCol="features")
+    return scale.transform(with_vectors(rows, num_buckets, "_tf")).drop("_tf")
+
+
 def vectorize(rows: DataFrame, widths: Iterable[int] = (NUM_BUCKETS,)) -> DataFrame:
     """Replace ``terms`` by vectors, which stand in for them wherever those widths are used.
 

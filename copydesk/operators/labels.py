@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,13 @@ def first_seen_dictionary(results: DataFrame) -> dict[str, int]:
     return {name: label for label, name in enumerate(ordered["section_name"].to_pylist())}
 
 
+def extended(dictionary: Dictionary, sections: Iterable[str]) -> dict[str, int]:
+    """Keep all labels, and number the other sections in their order after the highest one."""
+    added = [section for section in dict.fromkeys(sections) if section not in dictionary]
+    first = max(dictionary.values(), default=-1) + 1
+    return {**dictionary, **{section: label for label, section in enumerate(added, first)}}
+
+
 def to_dictionary(labels: DataFrame) -> dict[str, int]:
     table = collect_bounded(labels, MAX_CLASSES, "sections").sort_by("label")
     return dict(zip(table["section_name"].to_pylist(), table["label"].to_pylist()))

@@ -14,9 +14,9 @@ from copydesk.periods import Period
 from copydesk.plans.archive import update_archive
 from copydesk.plans.intake import validate_pages
 from copydesk.plans.publishing import publish_articles
-from copydesk.queries.inputs import PUBLISHING, TRAINING, published_in, stored_dictionary
+from copydesk.queries.inputs import PUBLISHING, fresh_dictionary, published_in, stored_dictionary
 from copydesk.sinks.scratch import scratch_folder
-from copydesk.sources.pages import complete_results, judge_results, page_results
+from copydesk.sources.pages import page_results
 from copydesk.sources.tables import read_table, stream_table, table_path
 from copydesk.sources.topic import FolderTopic
 from copydesk.streaming.ingest import MessageCollector, PageLoader
@@ -64,21 +64,16 @@ def crawl_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl_report(spread(_pages(spark, data_dir)))
 
 
-def _fresh_dictionary(spark: SparkSession, data_dir: str) -> labels.Dictionary:
-    results = complete_results(judge_results(spread(_pages(spark, data_dir))))
-    return labels.first_seen_dictionary(results.where(published_in(TRAINING)))
-
-
 def build_label_dict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the training period's sections as first seen, store them as JSON and read it back."""
     path = f"{scratch_folder(spark, 'labels')}/labels.json"
-    labels.write_dictionary(spark, path, _fresh_dictionary(spark, data_dir))
+    labels.write_dictionary(spark, path, fresh_dictionary(spark, data_dir))
     return labels.to_table(spark, labels.read_dictionary(spark, path))
 
 
 def label_dict_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a rebuilt label dictionary would differ from the one that the saved models use."""
-    fresh = labels.to_table(spark, _fresh_dictionary(spark, data_dir))
+    fresh = labels.to_table(spark, fresh_dictionary(spark, data_dir))
     return labels.dictionary_drift(read_table(spark, data_dir, "section_labels"), fresh)
 
 

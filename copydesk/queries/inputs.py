@@ -10,9 +10,10 @@ from copydesk.functions.text import split_terms
 from copydesk.models.bundle import ModelBundle
 from copydesk.models.linear import load_model
 from copydesk.operators.articles import article_texts
-from copydesk.operators.labels import Dictionary, to_dictionary
+from copydesk.operators.labels import Dictionary, first_seen_dictionary, to_dictionary
 from copydesk.operators.sizing import spread
 from copydesk.periods import Period
+from copydesk.sources.pages import complete_results, judge_results
 from copydesk.sources.tables import read_table
 from copydesk.sources.words import load_cleaner
 
@@ -59,6 +60,12 @@ def stored_dictionary(spark: SparkSession, data_dir: str) -> Dictionary:
     return to_dictionary(read_table(spark, data_dir, "section_labels"))
 
 
+def fresh_dictionary(spark: SparkSession, data_dir: str) -> Dictionary:
+    """The labels that a training job would give the sections of the search pages."""
+    results = complete_results(judge_results(spread(read_table(spark, data_dir, "search_pages"))))
+    return first_seen_dictionary(results.where(published_in(TRAINING)))
+
+
 def served_model(spark: SparkSession, data_dir: str, name: str) -> ModelBundle:
     """A model of the table ``saved_models``, with the cleaning of the folder's word tables."""
     classifier, cleaner = run_together(

@@ -31,6 +31,7 @@ from copydesk.queries.inputs import (
     AFTER_TRAINING,
     PUBLISHING,
     TRAINING,
+    fresh_dictionary,
     published_in,
     section_examples,
 )
@@ -114,7 +115,9 @@ def tune_forest_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_tuning_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The naive Bayes width that each tuning metric picks, and each width's later accuracy."""
     training, later = _training_and_later(_staged_vectors(spark, data_dir, TRAINING.onwards()))
-    choices = experiments.compare_metrics(_randomly_folded(training), later, tuning.GRIDS["nb"])
+    choices = experiments.compare_metrics(
+        _randomly_folded(training), later, tuning.GRIDS["nb"], fresh_dictionary(spark, data_dir)
+    )
     return tuning.with_settings(choices, tuning.GRIDS["nb"], num_buckets="int").select(
         "metric", "num_buckets", "mean_score", "is_best", "later_accuracy"
     )

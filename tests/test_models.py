@@ -32,6 +32,7 @@ TRAINERS = [
     NaiveBayes(WIDTH, use_idf=True),
     Forest(WIDTH, trees=10),
     Svm(WIDTH),
+    Svm(WIDTH, use_idf=True),
 ]
 
 
@@ -66,7 +67,11 @@ def probabilities_by_mllib(estimator, rows):
     return probabilities(predicted.withColumn("probability", vector_to_array(F.col("probability"))))
 
 
-@pytest.mark.parametrize("trainer", TRAINERS, ids=repr)
+@pytest.mark.parametrize(
+    "trainer",
+    [*TRAINERS, Logistic(WIDTH, use_idf=True), Forest(WIDTH, trees=10, use_idf=True)],
+    ids=repr,
+)
 def test_a_model_generalizes_and_survives_saving(spark, rows, cleaner, tmp_path, trainer):
     unseen = rows.where("id < 100")
     model = trainer.fit(Examples(rows.where("id >= 100")))
@@ -108,7 +113,7 @@ def test_failing_to_converge_is_an_error(rows):
 
 
 def test_the_svm_reaches_the_point_where_its_gradient_vanishes(rows):
-    model = Svm(WIDTH, iterations=30).fit(Examples(rows))
+    model = Svm(WIDTH, iterations=30, use_idf=True).fit(Examples(rows))
     counts, own = matrices(rows, model.labels)
     tfidf, signs = counts * model.idf, np.where(own, 1, -1)
     pull = signs * np.maximum(0, 1 - signs * (tfidf @ model.weights.T + model.intercepts))
@@ -184,6 +189,14 @@ def test_cross_validation_equals_fitting_each_fold_on_its_own(rows, candidates):
     assert_rows(tuning.out_of_fold(folded, candidates, folds=2), expected)
 
 
+def test_the_tuning_auc_is_exact_where_scores_are_too_close_for_a_histogram(spark):
+    scores = [(0, 0.5), (1, 0.5 + 1e-9), (0, 0.5 + 2e-9), (2, 0.5 + 3e-9)]
+    predicted = spark.createDataFrame(scores, "label int, score double").withColumns(
+        {"candidate": F.lit(0), "fold": F.lit(0)}
+    )
+    assert tuning.rank_candidates(predicted, "auc").first().mean_score == 0.75
+
+
 def test_tuning_picks_the_best_candidate_and_the_first_of_equals(rows):
     candidates = [NaiveBayes(2), NaiveBayes(1000), NaiveBayes(2000)]
     best, scores = tuning.select_best(rows.withColumn("fold", F.col("id") % 3), candidates)

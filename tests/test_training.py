@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from copydesk.models.forest import Forest
+from copydesk.models.svm import Svm
 from copydesk.plans.training import train_on_pages
 from copydesk.queries import training
 from copydesk.queries.inputs import AFTER_TRAINING, TRAINING
@@ -12,7 +13,7 @@ from copydesk.queries.training_sql import COMPARE_TERM_WEIGHTING, LATER_PREDICTI
 from copydesk.sources.pages import read_pages
 from copydesk.sources.tables import table_path
 from copydesk.sources.words import load_cleaner
-from tests.support import assert_rows, connect, page, result, table
+from tests.support import assert_rows, connect, page, result, settings, table
 
 
 def accuracy(rows):
@@ -24,6 +25,18 @@ def stated(data_dir):
     return connect(data_dir).sql(LATER_PREDICTIONS_PER_WIDTH).df()
 
 
+@pytest.fixture
+def fitted_svms(monkeypatch):
+    models, fit = [], Svm.fit
+
+    def recording(trainer, examples):
+        models.append(fit(trainer, examples))
+        return models[-1]
+
+    monkeypatch.setattr(Svm, "fit", recording)
+    return models
+
+
 def assert_covers_the_later_results(rows, stated):
     columns = ["fetch_id", "pos", "section_name"]
     assert sorted(rows[columns].values.tolist()) == sorted(
@@ -53,8 +66,9 @@ def test_tuned_naive_bayes_follows_its_formulas_at_the_chosen_width(spark, data_
     assert_rows(rows, list(expected.itertuples(index=False, name=None)))
 
 
-def test_the_svm_predicts_later_results(spark, data_dir, stated):
+def test_the_svm_predicts_later_results_from_tfidf(spark, data_dir, stated, fitted_svms):
     rows = training.train_svm_job(spark, data_dir).toPandas()
+    assert [model.idf is not None for model in fitted_svms] == [True]
     assert 0.5 <= accuracy(rows) < 0.95
     assert np.isfinite(rows.margin).all()
     assert_covers_the_later_results(rows, stated)
@@ -108,13 +122,22 @@ def test_tuning_on_f1_picks_the_width_that_does_best_later(spark, data_dir):
     assert len(picked) == 3 and picked["weighted_f1"] == expected.max()
 
 
-def test_all_four_classifiers_learn(spark, data_dir):
+def test_all_four_classifiers_learn_from_raw_counts(spark, data_dir, fitted_svms):
     rows = training.compare_models(spark, data_dir).toPandas().set_index("model_name")
     assert rows.accuracy[["lr", "nb", "svm"]].between(0.5, 0.95).all()
+    assert [model.idf for model in fitted_svms] == [None]
     assert rows.accuracy["rf"] > 0.15
     assert np.allclose(rows.accuracy, rows.weighted_recall)
 
 
+@pytest.mark.parametrize("query", [training.tune_forest_grid, training.compare_models])
+def test_forests_depend_neither_on_splits_nor_on_cores(spark, small_data_dir, monkeypatch, query):
+    usual = query(spark, small_data_dir).toArrow()
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    with settings(spark, files_maxPartitionBytes="32k", shuffle_partitions="3"):
+        assert_rows(query(spark, small_data_dir), usual)
+
+
 def test_converged_probabilities_match_plain_gradient_descent(spark, small_data_dir):
     cells = connect(small_data_dir).sql(
         f"""WITH {ARTICLE_TERMS}, {bucket_counts()}
