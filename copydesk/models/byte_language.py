@@ -13,27 +13,34 @@ from copydesk.models.naive_bayes import NaiveBayes, collect_totals
 LONGEST_NGRAM = 2
 # A prime, so that every byte of an n-gram has a say in its bucket.
 NGRAM_BUCKETS = 8191
+_TEXTS_AT_ONCE = 512
 
 
 def hash_byte_ngrams(rows: DataFrame) -> DataFrame:
     """Replace ``text`` by the ``buckets`` and ``counts`` of all its short UTF-8 byte sequences."""
 
+    def count_block(texts: pa.Array) -> pa.Array:
+        _, offsets, data = texts.buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
+        octets = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]].astype(np.int32) + 1
+        # Each text has a range of cells of its own, so one sort counts the n-grams of them all.
+        firsts = np.arange(len(texts) + 1, dtype=np.int32) * NGRAM_BUCKETS
+        owners = np.repeat(firsts[:-1], np.diff(bounds))
+        ngrams, cells = octets, [owners + octets]
+        for length in range(1, LONGEST_NGRAM):
+            ngrams = (ngrams[:-1] * 257 + octets[length:]) % NGRAM_BUCKETS
+            cells.append((owners[length:] + ngrams)[owners[length:] == owners[:-length]])
+        used, times = np.unique(np.concatenate(cells), return_counts=True)
+        starts = np.searchsorted(used, firsts).astype(np.int32)
+        columns = used % NGRAM_BUCKETS, times.astype(np.float64)
+        lists = [pa.ListArray.from_arrays(starts, values) for values in columns]
+        return pa.StructArray.from_arrays(lists, ["buckets", "counts"])
+
     # In SQL, every byte of the corpus would become several string objects.
     @F.arrow_udf("buckets array<int>, counts array<double>")
     def count_ngrams(texts: pa.Array) -> pa.Array:
-        buckets, counts = [], []
-        for text in texts:
-            octets = np.frombuffer(text.as_buffer(), np.uint8).astype(np.int32) + 1
-            ngrams = [octets]
-            for length in range(1, LONGEST_NGRAM):
-                ngrams.append((ngrams[-1][:-1] * 257 + octets[length:]) % NGRAM_BUCKETS)
-            used, times = np.unique(np.concatenate(ngrams), return_counts=True)
-            buckets.append(used)
-            counts.append(times.astype(np.float64))
-        return pa.StructArray.from_arrays(
-            [pa.array(buckets, pa.list_(pa.int32())), pa.array(counts, pa.list_(pa.float64()))],
-            ["buckets", "counts"],
-        )
+        wide, firsts = texts.cast(pa.large_binary()), range(0, len(texts), _TEXTS_AT_ONCE)
+        return pa.concat_arrays([count_block(wide.slice(n, _TEXTS_AT_ONCE)) for n in firsts])
 
     hashed = rows.withColumn("_ngrams", count_ngrams(F.coalesce("text", F.lit("")).cast("binary")))
     return hashed.select(*rows.drop("text").columns, "_ngrams.*")

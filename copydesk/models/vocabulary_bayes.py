@@ -1,13 +1,18 @@
-"""Naive Bayes over exact terms. The model grows with the vocabulary, so it stays a table."""
+"""Naive Bayes over exact terms. The model grows with the vocabulary, so it stays a table.
+
+With add-one smoothing, a term's log-likelihood in a class is log(1 + its count there) less the log
+of the class's smoothed total. The first part is 0 wherever the term was never seen, so a term lists
+only its own classes, and the second part is charged once per article.
+"""
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from copydesk.functions.arrays import unnest
+from copydesk.functions.arrays import count_repeats
 from copydesk.functions.constants import constant
 from copydesk.models.examples import Examples, label_at
 from copydesk.models.linear import TIE
@@ -16,6 +21,9 @@ from copydesk.operators.sizing import lookup_join
 from copydesk.operators.terms import term_statistics
 from copydesk.sinks.scratch import stage
 
+# Every term also lists this class with a gain of 1, whose sum is thus the number of known terms.
+_KNOWN = -1
+
 
 def fit_and_predict(
     examples: Examples, rows: DataFrame, min_doc_freq: int = MIN_DOC_FREQ
@@ -25,48 +33,42 @@ def fit_and_predict(
     Only terms found in ``min_doc_freq`` examples count. The columns of ``rows`` other than
     ``terms`` must identify a row. Both inputs are read more than once, so pass staged tables.
     """
-    n_classes = len(examples.labels)
+    n_classes, keys = len(examples.labels), rows.drop("terms").columns
+    vocabulary = _vocabulary(examples, min_doc_freq)
+    listed = vocabulary.select(F.inline("classes")).groupBy("class").agg(F.sum("count"))
+    totals = dict(listed.collect())
+    log_totals = [math.log(totals.get(c, 0) + totals.get(_KNOWN, 1)) for c in range(n_classes)]
     priors = [math.log((n + 1) / (examples.count + n_classes)) for n in examples.class_sizes]
-    keys = rows.drop("terms").columns
-    evidence = lookup_join(
-        rows.select(*keys, unnest("terms").alias("term")),
-        _log_likelihoods(examples, min_doc_freq),
-        "term",
-        frequency="doc_freq",
-        row_bytes=64 + 8 * n_classes,
+
+    counted = rows.select(*keys, F.inline(count_repeats("terms")))
+    evidence = lookup_join(counted, vocabulary, "term", "doc_freq", row_bytes=64 + 40 * n_classes)
+    gains = evidence.select(*keys, "n", F.inline("classes")).select(
+        *keys, "class", (F.col("n") * F.col("gain")).alias("gain")
     )
-    baseline = rows.select(*keys, constant(priors, "array<double>").alias("scores"))
-    scored = (
-        evidence.select(*keys, "scores")
-        .unionByName(baseline)
+    summed = (
+        gains.union(rows.select(*keys, F.lit(_KNOWN), F.lit(0.0)))
+        .groupBy(*keys, "class")
+        .agg(F.sum("gain").alias("gain"))
         .groupBy(*keys)
-        .agg(_per_class("sum(scores[{}])", n_classes).alias("scores"))
-        .withColumn("best", F.array_max("scores"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("class", "gain"))).alias("gains"))
+    )
+    costs, n_known = constant(log_totals, "array<double>"), F.col("gains")[_KNOWN]
+    scores = F.transform(
+        constant(priors, "array<double>"),
+        lambda prior, c: prior + F.zeroifnull(F.try_element_at("gains", c)) - n_known * costs[c],
     )
+    scored = summed.withColumn("scores", scores).withColumn("best", F.array_max("scores"))
     leads = F.transform("scores", lambda score: score >= F.col("best") - TIE)
     prediction = label_at(examples.labels, F.array_position(leads, True) - 1)
     return scored.select(*keys, prediction.alias("prediction"))
 
 
-def _per_class(aggregate: str, n_classes: int) -> Column:
-    """An array of plain aggregates, which unlike a collected list can be combined map-side."""
-    return F.expr(f"array({', '.join(aggregate.format(number) for number in range(n_classes))})")
-
-
-def _log_likelihoods(examples: Examples, min_doc_freq: int) -> DataFrame:
-    """One row per ``term`` of the vocabulary, with its ``doc_freq`` and its ``scores`` by class."""
-    n_classes = len(examples.labels)
-    counts = stage(
-        term_statistics(examples.numbered(), "label")
-        .groupBy("term")
-        .agg(
-            F.sum("doc_freq").alias("doc_freq"),
-            _per_class("sum(if(label = {}, n_occurrences, 0)) + 1", n_classes).alias("smoothed"),
-        )
-        .where(F.col("doc_freq") >= min_doc_freq)
-    )
-    (totals,) = counts.agg(_per_class("sum(smoothed[{}])", n_classes)).first()
-    scores = F.zip_with(
-        "smoothed", constant(totals, "array<bigint>"), lambda count, total: F.log(count / total)
-    )
-    return counts.select("term", "doc_freq", scores.alias("scores"))
+def _vocabulary(examples: Examples, min_doc_freq: int) -> DataFrame:
+    """Each ``term`` with its ``doc_freq`` and, for its ``classes``, its ``count`` and ``gain``."""
+    count = F.col("n_occurrences")
+    seen = F.struct(F.col("label").alias("class"), count.alias("count"), F.log1p(count).alias("gain"))
+    known = F.struct(F.lit(_KNOWN).alias("class"), F.lit(1).alias("count"), F.lit(1.0).alias("gain"))
+    classes = F.concat(F.collect_list(seen), F.array(known)).alias("classes")
+    terms = term_statistics(examples.numbered(), "label").groupBy("term")
+    summed = terms.agg(F.sum("doc_freq").alias("doc_freq"), classes)
+    return stage(summed.where(F.col("doc_freq") >= min_doc_freq))
