@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from copydesk.functions.constants import lookup
 
 ASCII = frozenset(map(chr, range(128)))
+CODE_POINT = r"\P{ASCII}"
 WHITE_SPACE = frozenset(filter(str.isspace, ASCII))
 
 
@@ -35,14 +36,16 @@ def article_text(separator: str = "") -> Column:
     return F.concat_ws(separator, "headline", "body_text")
 
 
-def non_ascii_symbols(text: Column) -> Column:
-    """The text's non-ASCII code points, in order."""
-    return _matches(text, r"\P{ASCII}")
+def non_ascii_symbols(text: Column, symbol: str = CODE_POINT) -> Column:
+    """The text's non-ASCII symbols, in order. The pattern says what counts as one symbol."""
+    return _matches(text, symbol)
 
 
-def _fold(text: Column, folds: Mapping[str, str], kept_ascii: str) -> Column:
+def _fold(
+    text: Column, folds: Mapping[str, str], kept_ascii: str, symbol: str = CODE_POINT
+) -> Column:
     pieces = F.transform(
-        _matches(text, kept_ascii + r"+|\P{ASCII}"),
+        _matches(text, f"{kept_ascii}+|{symbol}"),
         lambda piece: F.when(F.ascii(piece) < 128, piece).otherwise(
             F.coalesce(lookup(folds, piece), F.lit(" "))
         ),
@@ -50,9 +53,9 @@ def _fold(text: Column, folds: Mapping[str, str], kept_ascii: str) -> Column:
     return F.array_join(pieces, "")
 
 
-def fold_to_ascii(text: Column, folds: Mapping[str, str]) -> Column:
-    """Replace each non-ASCII code point by its entry in ``folds``, or else by one space."""
-    return _fold(text, folds, r"\p{ASCII}")
+def fold_to_ascii(text: Column, folds: Mapping[str, str], symbol: str = CODE_POINT) -> Column:
+    """Replace each non-ASCII symbol by its entry in ``folds``, or else by one space."""
+    return _fold(text, folds, r"\p{ASCII}", symbol)
 
 
 def _lower_ascii_without_digits(text: Column, folds: Mapping[str, str]) -> Column:

@@ -2,58 +2,112 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from copydesk.functions.constants import lookup
-from copydesk.functions.text import fold_to_ascii, non_ascii_symbols
+from copydesk.functions.text import CODE_POINT, fold_to_ascii, non_ascii_symbols
 from copydesk.operators.sizing import collect_bounded
 
-CODE_POINTS = 0x110000
-# Transforms of the ICU library that ships with Spark: romanize, then drop what ASCII lacks.
-_TRANSFORMS = "NFKC; Any-Latin; Latin-ASCII; [[:Mark:][:Format:]] Remove"
+# Letters whose sound depends on a neighbour are folded together with it: a kana with the small
+# kana and marks around it, and a letter of an Indic, Tibetan or Khmer script with its vowel sign.
+SYLLABLE = (
+    r"[っッｯ]?[ぁ-ゖァ-ヺｦ-ﾝ][\u3099\u309Aﾞﾟ]?[ぁぃぅぇぉゃゅょァィゥェォャュョｧ-ｮ]?[ーｰ]?"
+    r"|[\u0900-\u0DFF\u0F40-\u0F6C\u1780-\u17B3&&\p{L}][\u093C\u09BC\u0A3C]?"
+    r"[\u0900-\u0DFF\u0F71-\u0F84\u17B6-\u17D3&&\p{M}]"
+    rf"|{CODE_POINT}"
+)
+# That pattern has fewer distinct matches than this.
+_MAX_SYLLABLES = 2_500_000
 _SYMBOLS_PER_CALL = 1000
 
+# Letters whose sound would be lost with their diacritics, or that have no ASCII base at all.
+_CYRILLIC = {
+    "ё": "yo", "ж": "zh", "й": "y", "х": "kh", "ц": "ts", "ч": "ch", "ш": "sh", "щ": "shch",
+    "ю": "yu", "я": "ya", "є": "ye", "ї": "yi", "ђ": "dj", "ћ": "c", "џ": "dzh",
+    "ә": "a", "ғ": "gh", "қ": "q", "ң": "ng", "ө": "o", "ұ": "u", "ү": "u", "һ": "h",
+}
+_SCHOLARLY = {"č": "ch", "ġ": "gh", "ḵ": "kh", "š": "sh", "ś": "sh", "ž": "zh"}
+_LEFTOVERS = {
+    "ə": "e", "ǝ": "e", "ɔ": "o", "ɣ": "gh", "ʃ": "sh", "ʒ": "zh", "ʿ": "a", "ʾ": "'", "ʔ": "'",
+}
+_NAMED_SOUND = re.compile(
+    r".* (?:LETTER|SYLLABLE|SYLLABICS|VOWEL SIGN|SEMIVOWEL SIGN|VOWEL) "
+    r"(?:.* (?=\w+YANNA$))?-?([A-Z]+?)(?:YANNA)?\b"
+)
+
 
 def learn_folds(texts: DataFrame) -> dict[str, str]:
-    """A romanization of each non-ASCII symbol in the column ``text`` that has one.
+    """A romanization of each non-ASCII symbol and ``SYLLABLE`` of the column ``text`` that has one.
 
-    Only the distinct symbols leave the cluster, and Unicode bounds their number. The result can
-    serve as the ``folds`` of a ``TextCleaner``.
+    Only the distinct syllables leave the cluster. They are romanized by the ICU library that ships
+    with Spark or else by their Unicode names. The result can serve as a ``TextCleaner``'s ``folds``.
     """
-    used = texts.select(F.explode(non_ascii_symbols(F.col("text"))).alias("symbol")).distinct()
-    symbols = sorted(collect_bounded(used, CODE_POINTS, "symbols")["symbol"].to_pylist())
-    icu = texts.sparkSession._jvm.com.ibm.icu.text.Transliterator.getInstance(_TRANSFORMS)
-    folds = {}
-    for start in range(0, len(symbols), _SYMBOLS_PER_CALL):
-        some = symbols[start : start + _SYMBOLS_PER_CALL]
-        # Each symbol has a line of its own, because the transforms look at its neighbours.
-        romanized = icu.transliterate("\n".join(some)).split("\n")
-        for symbol, latin in zip(some, romanized, strict=True):
-            folds[symbol] = _fold(symbol, latin)
+    spark = texts.sparkSession
+    used = texts.select(F.explode(non_ascii_symbols(F.col("text"), SYLLABLE))).distinct()
+    syllables = collect_bounded(used, _MAX_SYLLABLES, "syllables")[0].to_pylist()
+    symbols = sorted({*syllables, *"".join(syllables)})
+
+    composed = [unicodedata.normalize("NFKC", symbol) for symbol in symbols]
+    latin = _transform(spark, "Any-Latin; si-si_Latn", _respell(composed, _CYRILLIC))
+    spelled = [
+        own if own == original else respelled
+        for original, own, respelled in zip(composed, latin, _respell(latin, _SCHOLARLY))
+    ]
+    plain = _transform(spark, "Latin-ASCII", _respell(spelled, _LEFTOVERS))
+    folds = {symbol: _fold(symbol, romanized) for symbol, romanized in zip(symbols, plain)}
     return {symbol: fold for symbol, fold in folds.items() if fold is not None}
 
 
+def _respell(symbols: Sequence[str], spellings: Mapping[str, str]) -> list[str]:
+    capitals = {letter.upper(): spelling.capitalize() for letter, spelling in spellings.items()}
+    table = str.maketrans({**capitals, **spellings})
+    return [symbol.translate(table) for symbol in symbols]
+
+
+def _transform(spark: SparkSession, transforms: str, symbols: Sequence[str]) -> list[str]:
+    """Each symbol has a line of its own, because the transforms look at its neighbours."""
+    icu = spark._jvm.com.ibm.icu.text.Transliterator.getInstance(transforms)
+    starts = range(0, len(symbols), _SYMBOLS_PER_CALL)
+    blocks = ("\n".join(symbols[start : start + _SYMBOLS_PER_CALL]) for start in starts)
+    return [line for block in blocks for line in icu.transliterate(block).split("\n")]
+
+
 def _fold(symbol: str, romanized: str) -> str | None:
-    """Of the symbols that ICU leaves as they are, only currency signs get a fold: their name."""
-    name = unicodedata.name(symbol, "")
-    if romanized == symbol:
-        return name.removesuffix(" SIGN") + " " if unicodedata.category(symbol) == "Sc" else None
-    letters = romanized.encode("ascii", "ignore").decode()
+    """Finish what ICU left. Marks may vanish, but a symbol that would lose a letter has no fold."""
+    fold = ""
+    for character in romanized.replace("~", "") if symbol[0].isalpha() else romanized:
+        name, category = unicodedata.name(character, ""), unicodedata.category(character)
+        if character.isascii():
+            fold += character
+        elif category == "Nd":
+            fold += str(unicodedata.digit(character))
+        elif category == "Sc":
+            fold += name.removesuffix(" SIGN") + " "
+        elif category[0] in "LM" and (named := _NAMED_SOUND.match(name)):
+            # A vowel sign takes the place of the vowel in its consonant's name.
+            sound = named[1].capitalize() if category == "Lu" else named[1].lower()
+            fold = (fold.rstrip("aeiou") if category[0] == "M" else fold) + sound
+        elif category[0] != "M" and category != "Cf":
+            return None
+    if symbol[0].isalpha() and not fold.strip():
+        return None
     # Ideographs are written without spaces, and would fuse a whole sentence into one token.
-    return letters + " " if name.startswith("CJK") else letters
+    return fold + " " if unicodedata.name(symbol[0], "").startswith("CJK") else fold
 
 
 def fold_texts(texts: DataFrame, folds: Mapping[str, str]) -> DataFrame:
-    """Replace ``text`` by ``folded_text``, and count the symbols with and without a fold."""
-    listed = F.filter("_symbols", lambda symbol: lookup(folds, symbol).isNotNull())
+    """Replace ``text`` by ``folded_text``, and count the code points with and without a fold."""
+    symbol = SYLLABLE if any(len(key) > 1 for key in folds) else CODE_POINT
+    listed = F.filter("_symbols", lambda each: lookup(folds, each).isNotNull())
     return (
-        texts.withColumn("_symbols", non_ascii_symbols(F.col("text")))
-        .withColumn("folded_text", fold_to_ascii(F.col("text"), folds))
-        .withColumn("n_folded", F.size(listed).cast("bigint"))
-        .withColumn("n_unlisted", F.size("_symbols") - F.col("n_folded"))
+        texts.withColumn("_symbols", non_ascii_symbols(F.col("text"), symbol))
+        .withColumn("folded_text", fold_to_ascii(F.col("text"), folds, symbol))
+        .withColumn("n_folded", F.length(F.array_join(listed, "")).cast("bigint"))
+        .withColumn("n_unlisted", F.length(F.array_join("_symbols", "")) - F.col("n_folded"))
         .drop("text", "_symbols")
     )

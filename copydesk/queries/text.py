@@ -10,6 +10,7 @@ from copydesk.functions.sampling import TRAIN, random_side
 from copydesk.functions.text import article_text, normalize
 from copydesk.models.byte_language import fit_detector, predict_language
 from copydesk.operators import metrics
+from copydesk.operators.articles import article_texts
 from copydesk.operators.cleaning import TextCleaner
 from copydesk.operators.funnel import cleaning_funnel
 from copydesk.operators.lemmas import lemma_table
@@ -50,10 +51,19 @@ def ascii_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     return fold_texts(archive_texts(spark, data_dir), load_folds(spark, data_dir))
 
 
+def _transliterated(articles: DataFrame) -> DataFrame:
+    folds = learn_folds(spread(articles.select(article_text().alias("text"))))
+    return fold_texts(article_texts(articles), folds)
+
+
 def transliterate_any_script(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article in readable ASCII, whatever its script. Symbols such as emoji become spaces."""
-    texts = read_table(spark, data_dir, "news_articles").select(article_text().alias("text"))
-    return fold_texts(archive_texts(spark, data_dir), learn_folds(spread(texts)))
+    return _transliterated(read_table(spark, data_dir, "news_articles"))
+
+
+def transliterate_world_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each article of the foreign editions in readable ASCII."""
+    return _transliterated(read_table(spark, data_dir, "world_articles"))
 
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ SCHEMAS = {
         " event_ts timestamp, cleaned_text string, label bigint, probability array<double>,"
         " prediction bigint"
     ),
+    "world_articles": "article_id bigint, headline string, body_text string",
     "section_labels": "section_name string, label bigint",
     "saved_models": "model_name string, label bigint, intercept double, weights array<double>",
     "stop_words": "lang string, word string",

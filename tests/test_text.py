@@ -149,11 +149,36 @@ def test_any_script_is_romanized(spark):
     assert folded.n_unlisted == 1
 
 
+def test_letters_keep_their_sound_and_their_neighbours_have_a_say(spark):
+    expected = {
+        "Әлем": "Alem",
+        "عمان": "aman",
+        "Ялта Чехов Шолохов Жуков": "Yalta Chekhov Sholokhov Zhukov",
+        "きょう がっこう コーヒー": "kyou gakkou kohi",
+        "नमस्ते": "namaste",
+        "ສະບາຍດີ": "soaboaanyodoii",
+        "ලංකා": "lamka",
+        "བོད": "boda",
+        "ខ្មែរ": "khamaero",
+        "Škoda": "Skoda",
+    }
+    texts = spark.createDataFrame([(text, text) for text in expected], "source string, text string")
+    folded = fold_texts(texts, learn_folds(texts)).select("source", "folded_text", "n_unlisted")
+    assert_rows(folded, [(text, romanized, 0) for text, romanized in expected.items()])
+
+
+def test_the_foreign_editions_keep_nearly_all_their_letters(spark, small_data_dir):
+    rows = queries.transliterate_world_articles(spark, small_data_dir).toPandas()
+    assert rows.article_id.is_unique and rows.folded_text.map(str.isascii).all()
+    assert rows.n_unlisted.sum() < 0.01 * rows.n_folded.sum()
+
+
 def test_every_fold_of_the_basic_plane_is_ascii(spark):
     symbols = "".join(map(chr, [*range(0x80, 0xD800), *range(0xE000, 0x10000)]))
     folds = learn_folds(spark.createDataFrame([(symbols,)], "text string"))
     assert len(folds) > 30_000
     assert all(fold.isascii() for fold in folds.values())
+    assert all(fold.strip() and "~" not in fold for symbol, fold in folds.items() if symbol.isalpha())
 
 
 def test_the_transliterated_archive_is_ascii_and_keeps_its_letters(spark, data_dir):
