@@ -6,22 +6,29 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime, time, timezone
 from pathlib import PurePosixPath
 
 from pyspark.sql import SparkSession
 
-from copydesk.models.bundle import ModelBundle
+from copydesk.models.bundle import ModelBundle, current_model
 from copydesk.models.imported import ImportedPipeline
 from copydesk.models.linear import load_model
 from copydesk.models.naive_bayes import NaiveBayes
-from copydesk.models.tuning import GRIDS, METRICS
+from copydesk.models.tuning import GRIDS, METRICS, WEIGHTINGS, grid
 from copydesk.operators import metrics
 from copydesk.operators.labels import read_dictionary
-from copydesk.periods import Period, parse_day
-from copydesk.plans.archive import prepare_corpus, read_archive, update_archive
-from copydesk.plans.publishing import publish_articles
-from copydesk.plans.system import train_publish_classify
-from copydesk.plans.training import train_on_messages, train_on_pages
+from copydesk.periods import Period, parse_day, require_disjoint
+from copydesk.plans.archive import prepare_corpus, read_archive, read_corpus, update_archive
+from copydesk.plans.publishing import publish_articles, publish_ingested
+from copydesk.plans.retraining import retrain_and_promote
+from copydesk.plans.system import collect_train_serve, train_publish_classify
+from copydesk.plans.training import (
+    train_on_collected,
+    train_on_corpus,
+    train_on_messages,
+    train_on_pages,
+)
 from copydesk.queries.catalog import all_queries
 from copydesk.queries.inputs import stored_dictionary
 from copydesk.session import build_session
@@ -29,11 +36,14 @@ from copydesk.sources.pages import read_pages, stream_pages
 from copydesk.sources.tables import SCHEMAS, read_table, stream_table
 from copydesk.sources.topic import open_topic
 from copydesk.sources.words import load_cleaner
-from copydesk.streaming.consumer import Consumer, forward_to
+from copydesk.streaming.consumer import Consumer, MessageIndex
+from copydesk.streaming.forwarding import ConnectorIndex, FolderIndex, OutsideIndex
+from copydesk.streaming.handover import HandoverConsumer
 from copydesk.streaming.ingest import MessageCollector, PageLoader
 from copydesk.streaming.job import StreamJob
 from copydesk.streaming.learning import OnlineNaiveBayes
 from copydesk.streaming.monitoring import ArticleIndex, DeliveryMetrics, RunningAccuracy
+from copydesk.streaming.reports import RunReport
 from copydesk.streaming.trends import ClosedWindows, Dashboard, SectionTrends, TagClouds
 from copydesk.streaming.windows import SlidingWindows
 
@@ -73,7 +83,7 @@ def train(spark: SparkSession, args: Arguments) -> None:
         args.pages,
         args.model,
         load_cleaner(spark, args.tables),
-        GRIDS[args.classifier],
+        grid(args.classifier, args.weighting),
         args.metric,
         testing,
     )
@@ -97,6 +107,43 @@ def train_from_topic(spark: SparkSession, args: Arguments) -> None:
     metrics.overall(predicted).show()
 
 
+def train_from_collected(spark: SparkSession, args: Arguments) -> None:
+    """Tune and save a classifier from some days of the collected messages."""
+    train_on_collected(
+        spark,
+        Period(*args.days),
+        args.collected,
+        args.model,
+        load_cleaner(spark, args.tables),
+        read_dictionary(spark, args.labels),
+        grid(args.classifier, args.weighting),
+        args.metric,
+    )
+
+
+def train_from_corpus(spark: SparkSession, args: Arguments) -> None:
+    """Tune and save a classifier from some days of the stored, cleaned corpus."""
+    training, candidates = Period(*args.days), grid(args.classifier, args.weighting)
+    if args.test_days:
+        require_disjoint(training, Period(*args.test_days))
+    saved = train_on_corpus(spark, training, args.corpus, args.model, candidates, args.metric)
+    if args.test_days:
+        later = read_corpus(spark, args.corpus, Period(*args.test_days))
+        metrics.overall(saved.classifier.predict(later)).show()
+
+
+def retrain(spark: SparkSession, args: Arguments) -> None:
+    """Train naive Bayes on newer articles, and serve it from now on if it beats the model."""
+    training = Period(*args.days)
+    testing = Period(*args.test_days) if args.test_days else training.afterwards()
+    articles = read_archive(spark, args.archive, training).union(
+        read_archive(spark, args.archive, testing)
+    )
+    trainer = NaiveBayes(use_idf=args.weighting == "tfidf")
+    outcome = retrain_and_promote(articles, training, testing, args.model, args.output, trainer)
+    outcome.show(args.rows, truncate=False)
+
+
 def import_model(spark: SparkSession, args: Arguments) -> None:
     """Save a model of the table saved_models as a model folder that can be served."""
     ModelBundle(
@@ -118,9 +165,8 @@ def import_pipeline(spark: SparkSession, args: Arguments) -> None:
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Send a period's fetched articles to the topic as labelled messages."""
     topic = open_topic(args.topic)
-    dropped = publish_articles(
-        spark, Period(*args.days), args.pages, args.labels, topic, args.output, args.newest
-    )
+    send, source = (publish_articles, args.pages) if args.pages else (publish_ingested, args.articles)
+    dropped = send(spark, Period(*args.days), source, args.labels, topic, args.output, args.newest)
     print(f"dropped {dropped.count()} articles of unknown sections")
 
 
@@ -130,21 +176,51 @@ def collect(spark: SparkSession, args: Arguments) -> None:
     MessageCollector(spark, args.output).start(messages, args.every).awaitTermination()
 
 
+def _outside_index(spark: SparkSession, args: Arguments) -> OutsideIndex | None:
+    if args.forward_format:
+        return ConnectorIndex(args.forward_format, dict(args.forward_option))
+    return FolderIndex(spark, args.forward_folder) if args.forward_folder else None
+
+
+def _named_model(spark: SparkSession, folder: str) -> tuple[ModelBundle, str]:
+    model_dir = current_model(spark, folder)
+    return ModelBundle.load(spark, model_dir), PurePosixPath(model_dir).name
+
+
 def classify(spark: SparkSession, args: Arguments) -> None:
     """Classify the topic's messages with a saved model and index the predictions."""
-    consumer = Consumer(
-        spark,
-        ModelBundle.load(spark, args.model),
-        PurePosixPath(args.model).name,
-        args.index,
-        args.checkpoint,
-        forward_to(args.forward_format, dict(args.forward_option)) if args.forward_format else None,
-    )
+    model, name = _named_model(spark, args.model)
+
+    def update_report(index: MessageIndex, batch_id: int) -> None:
+        RunReport(spark, args.report_to, index, model.dictionary).catch_up()
+
+    after_batch, outside = update_report if args.report_to else None, _outside_index(spark, args)
+    consumer = Consumer(spark, model, name, args.index, args.checkpoint, after_batch, outside)
     if args.reset:
         consumer.reset()
+    messages = open_topic(args.topic).stream(spark)
+    if args.test_days:
+        messages = messages.where(Period(*args.test_days).contains("event_ts"))
+    consumer.start(messages, args.every).awaitTermination()
+    _print_score(consumer.index)
+
+
+def report(spark: SparkSession, args: Arguments) -> None:
+    """Show accuracy, precision and recall per hour and section of what the consumer has stored."""
+    index = MessageIndex(spark, args.index)
+    run = RunReport(spark, args.output, index, read_dictionary(spark, args.labels))
+    run.catch_up()
+    run.by_hour().orderBy("batch_start").show(args.rows)
+    run.by_section().orderBy("label").show(args.rows, truncate=False)
+
+
+def handover(spark: SparkSession, args: Arguments) -> None:
+    """Classify the topic while learning from it, and serve the learned model from some day on."""
+    midnight = datetime.combine(args.day, time.min, timezone.utc)
+    consumer = HandoverConsumer(
+        spark, *_named_model(spark, args.model), args.index, args.checkpoint, args.output, midnight
+    )
     consumer.start(open_topic(args.topic).stream(spark), args.every).awaitTermination()
-    counters = consumer.index.counters()
-    print(f"{counters.n_correct} of {counters.n_seen} messages were classified correctly")
 
 
 def dashboard(spark: SparkSession, args: Arguments) -> None:
@@ -156,8 +232,9 @@ def dashboard(spark: SparkSession, args: Arguments) -> None:
 
 
 def learn(spark: SparkSession, args: Arguments) -> None:
-    """Keep a naive Bayes model current from the topic's labelled messages."""
-    job = OnlineNaiveBayes(spark, args.output, load_cleaner(spark, args.tables))
+    """Keep a naive Bayes model current from the topic's labelled messages, ready to be served."""
+    dictionary = stored_dictionary(spark, args.tables)
+    job = OnlineNaiveBayes(spark, args.output, load_cleaner(spark, args.tables), dictionary)
     job.start(open_topic(args.topic).stream(spark), args.every).awaitTermination()
 
 
@@ -195,10 +272,32 @@ def run_all(spark: SparkSession, args: Arguments) -> None:
         args.pages,
         args.output,
         load_cleaner(spark, args.tables),
-        GRIDS[args.classifier],
+        grid(args.classifier, args.weighting),
     ).orderBy("label").show(args.rows, truncate=False)
 
 
+def run_stored(spark: SparkSession, args: Arguments) -> None:
+    """Ingest, publish, collect and train by way of stored tables, then classify a topic."""
+    _, index = collect_train_serve(
+        spark,
+        Period(*args.days),
+        args.pages,
+        open_topic(args.topic),
+        args.output,
+        args.model,
+        args.index,
+        load_cleaner(spark, args.tables),
+        stored_dictionary(spark, args.tables),
+        grid(args.classifier, args.weighting),
+    )
+    _print_score(index)
+
+
+def _print_score(index: MessageIndex) -> None:
+    counters = index.counters()
+    print(f"{counters.n_correct} of {counters.n_seen} messages were classified correctly")
+
+
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query over a folder of tables."""
     result = all_queries()[args.name](spark, args.tables)
@@ -225,6 +324,10 @@ _OPTIONS = {
     "test-days": _days("other days to measure the model on", required=False),
     "publish-days": _days("other days to publish and classify"),
     "pages": dict(required=True, help="Parquet file or folder of landed search pages"),
+    "day": dict(required=True, type=parse_day, help="first UTC day of the learned model"),
+    "articles": dict(required=True, help="folder that ingest has written"),
+    "collected": dict(required=True, help="folder that collect has written"),
+    "corpus": dict(required=True, help="folder that corpus has written"),
     "tables": dict(required=True, help="folder of the input tables, such as the word tables"),
     "archive": dict(required=True, help="folder of the article archive"),
     "seed": dict(help="Parquet table of articles from which a new archive starts"),
@@ -238,10 +341,13 @@ _OPTIONS = {
     "output": dict(required=True, help="folder for what the job writes"),
     "save": dict(help="write the result to this new Parquet folder instead of showing it"),
     "classifier": dict(choices=GRIDS, default="lr", help="kind of classifier (default: lr)"),
+    "weighting": dict(choices=WEIGHTINGS, help="raw counts or TF-IDF (default: tfidf for svm only)"),
     "metric": dict(choices=METRICS, default=METRICS[0], help="what tuning maximizes"),
     "newest": dict(type=int, help="publish only this many of the newest articles"),
     "every": dict(help='keep running, with a batch every "30 seconds" say (default: catch up)'),
-    "reset": dict(action="store_true", help="empty the index and read the topic from its start"),
+    "reset": dict(action="store_true", help="empty the indexes and read the topic from its start"),
+    "report-to": dict(help="folder in which to keep the quality report current"),
+    "forward-folder": dict(help="folder that stands in for an outside search index"),
     "forward-format": dict(help="Spark data source, such as a search engine's, to copy to"),
     "forward-option": _pairs("an option of that data source"),
     "report": dict(required=True, choices=_MONITORS, help="which report to keep"),
@@ -254,17 +360,24 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], None], str] = {
     ingest: "pages output every",
     merge: "pages archive seed",
     corpus: "days archive labels tables output",
-    train: "days pages model tables classifier metric test-days",
+    train: "days pages model tables classifier weighting metric test-days",
+    train_from_corpus: "days corpus model classifier weighting metric test-days",
+    train_from_collected: "days collected model tables labels classifier weighting metric",
     train_from_topic: "days topic model tables test-days",
+    retrain: "days archive model output test-days weighting rows",
     import_model: "tables name model",
     import_pipeline: "pipeline labels tables model",
-    publish: "days pages labels topic output newest",
+    publish: "days pages|articles labels topic output newest",
     collect: "topic output every",
-    classify: "topic model index checkpoint every reset forward-format forward-option",
+    classify: "topic model index checkpoint every reset test-days report-to"
+    " forward-folder forward-format forward-option",
+    report: "index labels output rows",
+    handover: "topic model index checkpoint output day every",
     dashboard: "topic model output window every",
     learn: "topic tables output every",
     monitor: "report tables output window lateness every rows",
-    run_all: "days publish-days pages tables output classifier rows",
+    run_all: "days publish-days pages tables output classifier weighting rows",
+    run_stored: "days pages topic tables output model index classifier weighting",
     query: "tables save rows",
 }
 
@@ -282,7 +395,12 @@ def build_parser() -> argparse.ArgumentParser:
         )
         command.set_defaults(run=run)
         for option in [*options.split(), "conf"]:
-            command.add_argument(f"--{option}", **_OPTIONS[option])
+            if "|" in option:
+                one_of = command.add_mutually_exclusive_group(required=True)
+                for name in option.split("|"):
+                    one_of.add_argument(f"--{name}", **_OPTIONS[name] | {"required": False})
+            else:
+                command.add_argument(f"--{option}", **_OPTIONS[option])
 
     queries = all_queries()
     commands.choices["query"].add_argument("name", choices=queries, metavar="name")

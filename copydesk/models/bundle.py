@@ -29,9 +29,29 @@ def _manifest_path(model_dir: str) -> str:
     return f"{model_dir}/model.json"
 
 
+def _pointer_path(folder: str) -> str:
+    return f"{folder}/current.json"
+
+
+def make_current(spark: SparkSession, folder: str, model_dir: str) -> None:
+    """Let ``folder`` stand for a saved model from now on. The switch is atomic."""
+    files.write_text(spark, _pointer_path(folder), json.dumps({"model": model_dir}), replace=True)
+
+
+def current_model(spark: SparkSession, folder: str) -> str:
+    """The saved model that a folder stands for, which may be the one that it holds itself."""
+    if not files.exists(spark, _pointer_path(folder)):
+        return folder
+    return json.loads(files.read_text(spark, _pointer_path(folder)))["model"]
+
+
+def holds_model(spark: SparkSession, model_dir: str) -> bool:
+    return files.exists(spark, _manifest_path(model_dir))
+
+
 def require_vacant(spark: SparkSession, model_dir: str) -> None:
     """Refuse a folder that already holds a model, which consumers may be serving."""
-    if files.exists(spark, _manifest_path(model_dir)):
+    if holds_model(spark, model_dir):
         raise FileExistsError(f"{model_dir} already holds a saved model")
 
 
@@ -59,7 +79,9 @@ class ModelBundle:
         files.write_text(spark, _manifest_path(model_dir), json.dumps(manifest, indent=2))
 
     @classmethod
-    def load(cls, spark: SparkSession, model_dir: str) -> ModelBundle:
+    def load(cls, spark: SparkSession, folder: str) -> ModelBundle:
+        """The ``current_model`` of a folder."""
+        model_dir = current_model(spark, folder)
         manifest = json.loads(files.read_text(spark, _manifest_path(model_dir)))
         parts = f"{model_dir}/{manifest['parts']}"
         return cls(

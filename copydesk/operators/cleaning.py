@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,6 +65,13 @@ class TextCleaner:
         text = F.col("text")
         return self.with_terms(rows, F.when(self.accepts(text), self.tokens(text))).drop("text")
 
+    def cleans_like(self, other: TextCleaner) -> bool:
+        """Equality that compares lemma tables by their rows."""
+        if isinstance(self.lemmas, DataFrame) and isinstance(other.lemmas, DataFrame):
+            differing = self.lemmas.subtract(other.lemmas).union(other.lemmas.subtract(self.lemmas))
+            return replace(self, lemmas={}) == replace(other, lemmas={}) and differing.isEmpty()
+        return self == other
+
     def save(self, spark: SparkSession, folder: str) -> None:
         settings = {"language": self.language, "stop_words": self.stop_words, "folds": self.folds}
         if isinstance(self.lemmas, DataFrame):

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from copydesk.functions.text import split_terms
 from copydesk.functions.times import utc_day
+from copydesk.models.bundle import dictionary_path
 from copydesk.operators.articles import (
     ARTICLE_FIELDS,
     article_texts,
@@ -13,9 +15,15 @@ from copydesk.operators.articles import (
     without_copies,
 )
 from copydesk.operators.cleaning import TextCleaner
-from copydesk.operators.labels import Dictionary, with_known_label
+from copydesk.operators.labels import (
+    Dictionary,
+    read_dictionary,
+    with_known_label,
+    write_dictionary,
+)
 from copydesk.operators.sizing import broadcast_if_small, spread
 from copydesk.periods import Period, require_disjoint
+from copydesk.sinks import files
 from copydesk.sinks.scratch import stage
 from copydesk.sinks.tables import DailyTable, PartitionedTable, VersionedTable
 from copydesk.sources.pages import complete_results, judge_results
@@ -85,15 +93,44 @@ def prepare_corpus(
     period: Period,
     corpus_dir: str,
 ) -> DataFrame:
-    """Replace a period of the labelled, cleaned corpus, and return the whole stored corpus."""
+    """Replace a period of the labelled, cleaned corpus, and return the whole stored corpus.
+
+    The corpus keeps its dictionary and cleaning, for the models that are trained on it. Further
+    periods must be cleaned alike and may add labels, but not renumber any.
+    """
+    _record_settings(articles.sparkSession, corpus_dir, dictionary, cleaner)
     labelled = with_known_label(articles.where(period.contains("published_at")), dictionary)
     texts = article_texts(labelled, "published_at", "label")
     corpus = cleaner.clean(texts).select(
         "article_id",
-        utc_day("published_at").alias("published_day"),
+        utc_day("published_at").alias(_DAY),
         "label",
         F.array_join("terms", " ").alias("cleaned_text"),
     )
-    table = DailyTable(articles.sparkSession, corpus_dir, "published_day")
+    table = DailyTable(articles.sparkSession, corpus_dir, _DAY)
     table.replace(period, corpus)
     return table.read()
+
+
+def read_corpus(spark: SparkSession, corpus_dir: str, period: Period) -> DataFrame:
+    """A period of the corpus with its ``terms``. The files of other days are not opened."""
+    days = DailyTable(spark, corpus_dir, _DAY).read().where(period.contains_day(_DAY))
+    return days.withColumn("terms", split_terms()).drop("cleaned_text")
+
+
+def corpus_settings(spark: SparkSession, corpus_dir: str) -> tuple[TextCleaner, Dictionary]:
+    dictionary = read_dictionary(spark, dictionary_path(corpus_dir))
+    return TextCleaner.load(spark, f"{corpus_dir}/cleaning"), dictionary
+
+
+def _record_settings(
+    spark: SparkSession, corpus_dir: str, dictionary: Dictionary, cleaner: TextCleaner
+) -> None:
+    if not files.exists(spark, f"{corpus_dir}/cleaning"):
+        write_dictionary(spark, dictionary_path(corpus_dir), dictionary)
+        cleaner.save(spark, f"{corpus_dir}/cleaning")
+        return
+    stored_cleaner, stored_dictionary = corpus_settings(spark, corpus_dir)
+    if not (cleaner.cleans_like(stored_cleaner) and stored_dictionary.items() <= dictionary.items()):
+        raise ValueError(f"{corpus_dir} was cleaned or labelled differently; use a new folder")
+    write_dictionary(spark, dictionary_path(corpus_dir), dictionary)

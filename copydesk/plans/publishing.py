@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from copydesk.operators.articles import newest
-from copydesk.operators.labels import label_of, read_dictionary
+from copydesk.operators.labels import Dictionary, label_of, read_dictionary
 from copydesk.operators.messages import encode_messages
 from copydesk.periods import Period
 from copydesk.plans.intake import admit_results
 from copydesk.sinks.tables import VersionedTable
 from copydesk.sources.pages import read_pages
 from copydesk.sources.topic import Topic
+from copydesk.streaming.ingest import PageLoader
 
 
 def publish_articles(
@@ -33,12 +34,32 @@ def publish_articles(
     results = admit_results(
         read_pages(spark, pages_dir), period.contains("published_at"), f"{report_dir}/quarantine"
     )
+    return _send(results, dictionary, topic, report_dir, only_newest)
+
+
+def publish_ingested(
+    spark: SparkSession,
+    period: Period,
+    articles_dir: str,
+    dictionary_path: str,
+    topic: Topic,
+    report_dir: str,
+    only_newest: int | None = None,
+) -> DataFrame:
+    """``publish_articles`` from the table of a ``PageLoader``, reading only the period's days."""
+    results = PageLoader(spark, articles_dir).articles(period)
+    return _send(results, read_dictionary(spark, dictionary_path), topic, report_dir, only_newest)
+
+
+def _send(
+    results: DataFrame, dictionary: Dictionary, topic: Topic, report_dir: str, only_newest: int | None
+) -> DataFrame:
     if only_newest is not None:
         results = newest(results, only_newest)
     labelled = results.withColumn("label", label_of(dictionary))
     known = F.col("label").isNotNull()
 
-    dropped = VersionedTable(spark, f"{report_dir}/unknown_sections")
+    dropped = VersionedTable(results.sparkSession, f"{report_dir}/unknown_sections")
     dropped.replace(labelled.where(~known).select("fetch_id", "pos", "article_id", "section_name"))
     topic.send(encode_messages(labelled.where(known)))
     return dropped.read()

@@ -13,10 +13,12 @@ from copydesk.operators import labels
 from copydesk.operators.cleaning import TextCleaner
 from copydesk.operators.metrics import accuracy_counters
 from copydesk.periods import Period, require_disjoint
-from copydesk.plans.publishing import publish_articles
-from copydesk.plans.training import train_on_pages
-from copydesk.sources.topic import FolderTopic
-from copydesk.streaming.consumer import Consumer
+from copydesk.plans.publishing import publish_articles, publish_ingested
+from copydesk.plans.training import train_on_collected, train_on_pages
+from copydesk.sources.pages import stream_pages
+from copydesk.sources.topic import FolderTopic, Topic
+from copydesk.streaming.consumer import Consumer, MessageIndex
+from copydesk.streaming.ingest import MessageCollector, PageLoader
 
 
 def train_publish_classify(
@@ -52,3 +54,35 @@ def train_publish_classify(
         F.zeroifnull("n_scored").alias("n_scored"),
         F.zeroifnull("n_correct").alias("n_correct"),
     )
+
+
+def collect_train_serve(
+    spark: SparkSession,
+    period: Period,
+    pages_dir: str,
+    live: Topic,
+    tables_dir: str,
+    model_dir: str,
+    index_dir: str,
+    cleaner: TextCleaner,
+    dictionary: labels.Dictionary,
+    candidates: Sequence[Trainer],
+) -> tuple[ModelBundle, MessageIndex]:
+    """Ingest pages, publish a period of them, collect those messages, train, and serve a topic.
+
+    Each stage reads only what the one before it stored under ``tables_dir``, and only the period's
+    days of that. The live topic has no influence on the model.
+    """
+    articles_dir, collected_dir = f"{tables_dir}/articles", f"{tables_dir}/collected"
+    published, labels_path = FolderTopic(f"{tables_dir}/topic"), dictionary_path(tables_dir)
+    labels.write_dictionary(spark, labels_path, dictionary)
+
+    PageLoader(spark, articles_dir).catch_up(stream_pages(spark, pages_dir))
+    publish_ingested(spark, period, articles_dir, labels_path, published, f"{tables_dir}/producer")
+    MessageCollector(spark, collected_dir).catch_up(published.stream(spark))
+    model = train_on_collected(
+        spark, period, collected_dir, model_dir, cleaner, dictionary, candidates
+    )
+    consumer = Consumer(spark, model, "model", index_dir, f"{tables_dir}/checkpoint")
+    consumer.catch_up(live.stream(spark))
+    return model, consumer.index

@@ -1,4 +1,4 @@
-"""Training jobs: from landed pages or collected messages to a saved model."""
+"""Training jobs: from landed pages, messages or the stored corpus to a saved model."""
 
 from __future__ import annotations
 
@@ -11,15 +11,19 @@ from pyspark.sql import functions as F
 from copydesk.functions.sampling import random_fold
 from copydesk.functions.text import article_text
 from copydesk.models.bundle import ModelBundle, require_vacant
-from copydesk.models.examples import Examples, Trainer
+from copydesk.models.examples import Classifier, Examples, Trainer
 from copydesk.models.tuning import FOLDS, select_best
 from copydesk.operators import labels
 from copydesk.operators.cleaning import TextCleaner
 from copydesk.operators.features import vectorize
+from copydesk.operators.sizing import spread
 from copydesk.periods import Period, require_disjoint
+from copydesk.plans.archive import corpus_settings, read_corpus
 from copydesk.plans.intake import admit_messages, admit_results
+from copydesk.sinks.scratch import stage
 from copydesk.sources.pages import read_pages
 from copydesk.sources.topic import Topic
+from copydesk.streaming.ingest import MessageCollector
 
 log = logging.getLogger(__name__)
 
@@ -36,12 +40,22 @@ def _with_text(results: DataFrame) -> DataFrame:
     return results.withColumn("text", article_text()).drop("headline", "body_text")
 
 
-def _examples(results: DataFrame, dictionary: labels.Dictionary) -> DataFrame:
-    # A position depends on the page's other results, so it must not shape a forest's samples.
-    # Folds go by article, so that a repeated result is never tested against its own copy.
-    return results.drop("pos").withColumns(
-        {"label": labels.label_of(dictionary), "fold": random_fold("article_id", folds=FOLDS)}
-    )
+def _fit_best(
+    rows: DataFrame, key: str, period: Period, candidates: Sequence[Trainer], metric: str
+) -> tuple[Classifier, dict]:
+    """The best candidate, refitted on all rows, and a record of how it came about.
+
+    Folds go by ``key``, so that a repeated row is never tested against its own copy.
+    """
+    examples = Examples(rows.withColumn("fold", random_fold(key, folds=FOLDS)))
+    best, scores = select_best(examples.rows, candidates, metric)
+    log.info("chose %s by %s", best, metric)
+    return best.fit(examples), {
+        "period": str(period),
+        "n_examples": examples.count,
+        "trainer": repr(best),
+        metric: {repr(candidate): score for candidate, score in scores.items()},
+    }
 
 
 def train_on_pages(
@@ -74,15 +88,10 @@ def train_on_pages(
     dictionary = labels.first_seen_dictionary(results.where(in_training))
     readable = results.where("readable")
 
-    examples = _examples(readable.where(in_training), dictionary)
-    best, scores = select_best(examples, candidates, metric)
-    log.info("chose %s by %s", best, metric)
-    provenance = {
-        "period": str(period),
-        "trainer": repr(best),
-        metric: {repr(candidate): score for candidate, score in scores.items()},
-    }
-    classifier = best.fit(Examples(examples))
+    # A position depends on the page's other results, so it must not shape a forest's samples.
+    examples = readable.where(in_training).drop("pos")
+    labelled = examples.withColumn("label", labels.label_of(dictionary))
+    classifier, provenance = _fit_best(labelled, "article_id", period, candidates, metric)
     ModelBundle(classifier, cleaner, dictionary, provenance).save(spark, model_dir)
 
     saved = ModelBundle.load(spark, model_dir)
@@ -117,3 +126,42 @@ def train_on_messages(
     provenance = {"period": str(training), "trainer": repr(trainer)}
     ModelBundle(classifier, cleaner, provenance=provenance).save(spark, model_dir)
     return ModelBundle.load(spark, model_dir).classifier.predict(messages.where(in_testing))
+
+
+def train_on_collected(
+    spark: SparkSession,
+    period: Period,
+    collected_dir: str,
+    model_dir: str,
+    cleaner: TextCleaner,
+    dictionary: labels.Dictionary,
+    candidates: Sequence[Trainer],
+    metric: str = "weighted_f1",
+) -> ModelBundle:
+    """Tune and save a classifier on some days of a ``MessageCollector``'s table; load it back."""
+    require_vacant(spark, model_dir)
+    cleaned = cleaner.clean(spread(MessageCollector(spark, collected_dir).corpus(period)))
+    examples = stage(vectorize(cleaned, [trainer.num_buckets for trainer in candidates]))
+    classifier, provenance = _fit_best(examples, "message_id", period, candidates, metric)
+    ModelBundle(classifier, cleaner, dictionary, provenance).save(spark, model_dir)
+    return ModelBundle.load(spark, model_dir)
+
+
+def train_on_corpus(
+    spark: SparkSession,
+    period: Period,
+    corpus_dir: str,
+    model_dir: str,
+    candidates: Sequence[Trainer],
+    metric: str = "weighted_f1",
+) -> ModelBundle:
+    """Tune and save a classifier on some days of the cleaned corpus, and load it back.
+
+    ``tuning.grid`` gives the candidates of any kind of classifier, on raw counts or TF-IDF.
+    """
+    require_vacant(spark, model_dir)
+    days = read_corpus(spark, corpus_dir, period)
+    examples = stage(vectorize(days, [trainer.num_buckets for trainer in candidates]))
+    classifier, provenance = _fit_best(examples, "article_id", period, candidates, metric)
+    ModelBundle(classifier, *corpus_settings(spark, corpus_dir), provenance).save(spark, model_dir)
+    return ModelBundle.load(spark, model_dir)

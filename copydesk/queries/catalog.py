@@ -7,16 +7,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from copydesk.queries import features, ingest, quality, serving, splits, text, training, trends
+from copydesk.queries import features, ingest, lifecycle, quality, serving, splits, text, training, trends
 
 Query = Callable[[SparkSession, str], DataFrame]
+_MODULES = (ingest, text, features, splits, training, serving, quality, trends, lifecycle)
 
 
 def all_queries() -> dict[str, Query]:
     """Every public function that the query modules define."""
     return {
         name: function
-        for module in (ingest, text, features, splits, training, serving, quality, trends)
+        for module in _MODULES
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

@@ -35,7 +35,7 @@ parameters AS (
         USING (label, bucket))"""
 
 # Reads ``roles(model, width, id, label, trains)`` and ``features(model, id, feature, x)``.
-_FIT_AND_PREDICT = f"""
+FIT_AND_PREDICT = f"""
 priors AS (
     SELECT model, width, label AS class,
            ln((count(*) + 1) / sum(count(*) + 1) OVER (PARTITION BY model)) AS log_prior
@@ -52,12 +52,12 @@ margins AS (
     WHERE NOT trains GROUP BY model, id, class, log_prior),{VERDICTS},
 outcomes AS (SELECT model, id, label, prediction FROM roles JOIN verdicts USING (model, id))"""
 
-_RAW_COUNTS = """
+RAW_COUNTS = """
 features AS (
     SELECT model, id, bucket AS feature, n AS x FROM roles JOIN counts USING (id, width))"""
 
 # As above, for ``roles`` with one more column, ``use_idf``.
-_WEIGHTED_COUNTS = f"""
+WEIGHTED_COUNTS = f"""
 features AS (
     SELECT model, id, bucket AS feature,
            CASE WHEN use_idf THEN n * {idf("n_training")} ELSE n END AS x
@@ -89,7 +89,7 @@ roles AS (
 features AS (
     SELECT 0 AS model, id, term AS feature, count(*) AS x
     FROM terms JOIN vocabulary USING (term) GROUP BY ALL),
-{_FIT_AND_PREDICT}, {QUALITY}
+{FIT_AND_PREDICT}, {QUALITY}
 SELECT class AS section_name, * EXCLUDE (model, class) FROM classes"""
 
 CROSS_VALIDATE_NAIVE_BAYES = f"""
@@ -98,7 +98,7 @@ roles AS (
     SELECT concat(width, '/', fold) AS model, width, fold::INT AS fold, id, label,
            (id % 3 + 3) % 3 <> fold AS trains
     FROM examples, widths, range(3) folds(fold) WHERE {IN_TRAINING}),
-{_RAW_COUNTS}, {_FIT_AND_PREDICT}, {QUALITY}
+{RAW_COUNTS}, {FIT_AND_PREDICT}, {QUALITY}
 SELECT *, rank() OVER (ORDER BY round(mean_f1, 12) DESC, num_buckets) = 1 AS is_best
 FROM (SELECT width AS num_buckets, fold, n_scored AS n_test, accuracy, weighted_f1,
              avg(weighted_f1) OVER (PARTITION BY width) AS mean_f1
@@ -111,7 +111,7 @@ roles AS (
            width, id, label, {IN_TRAINING} AS trains
     FROM examples, widths, (VALUES ('tf'), ('tfidf')) weightings(weighting)
     WHERE {IN_TRAINING} OR {AFTER_TRAINING}),
-{_WEIGHTED_COUNTS}, {_FIT_AND_PREDICT}, {QUALITY}
+{WEIGHTED_COUNTS}, {FIT_AND_PREDICT}, {QUALITY}
 SELECT weighting, width AS num_buckets, n_scored AS n_test, n_correct, accuracy, weighted_f1
 FROM quality JOIN (SELECT DISTINCT model, weighting, width FROM roles) USING (model)"""
 
@@ -122,7 +122,7 @@ weeks AS (SELECT DISTINCT date_trunc('week', day)::DATE AS monday FROM dated),
 roles AS (
     SELECT monday AS model, 1000 AS width, id, label, day < monday AS trains
     FROM dated JOIN weeks ON day BETWEEN monday - 32 AND monday + 6),
-{_RAW_COUNTS}, {_FIT_AND_PREDICT}, {QUALITY}
+{RAW_COUNTS}, {FIT_AND_PREDICT}, {QUALITY}
 SELECT model AS week_start, n_train, n_scored AS n_test, n_correct, accuracy
 FROM quality
 JOIN (SELECT model, count(*) AS n_train FROM roles WHERE trains GROUP BY model) USING (model)"""
@@ -133,7 +133,7 @@ roles AS (
     SELECT 0 AS model, 1000 AS width, true AS use_idf, id, label,
            event_ts < TIMESTAMPTZ '2019-01-02 00:00:00+00' AS trains
     FROM english WHERE event_ts IS NOT NULL),
-{_WEIGHTED_COUNTS}, {_FIT_AND_PREDICT}
+{WEIGHTED_COUNTS}, {FIT_AND_PREDICT}
 SELECT id AS message_id, label, prediction FROM outcomes"""
 
 TRAIN_PUBLISH_CLASSIFY_JOB = f"""
@@ -145,7 +145,7 @@ texts AS (
     WHERE {IN_TRAINING} OR {utc_day("published_at")} = DATE '2019-01-01'),
 {LANGUAGES}, {TERMS}, {bucket_counts()},
 roles AS (SELECT 0 AS model, 1000 AS width, id, label, trains FROM english),
-{_RAW_COUNTS}, {_FIT_AND_PREDICT}
+{RAW_COUNTS}, {FIT_AND_PREDICT}
 SELECT section_name, label, count(id) AS n_published, count(prediction) AS n_scored,
        count(*) FILTER (label = prediction) AS n_correct
 FROM fresh_labels LEFT JOIN (SELECT id, label FROM texts WHERE NOT trains) USING (label)
@@ -160,7 +160,7 @@ texts AS (
     WHERE {IN_TRAINING} OR {AFTER_TRAINING}),
 {LANGUAGES}, {TERMS}, {bucket_counts(_ALL_WIDTHS)},
 roles AS (SELECT width AS model, width, id, label, {IN_TRAINING} AS trains FROM english, widths),
-{_RAW_COUNTS}, {_FIT_AND_PREDICT}
+{RAW_COUNTS}, {FIT_AND_PREDICT}
 SELECT fetch_id, pos, english.section_name, model AS num_buckets,
        named.section_name AS predicted_section, confidence
 FROM english JOIN verdicts USING (id) JOIN fresh_labels named ON named.label = prediction"""

@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from copydesk.functions.constants import constant
 from copydesk.models.bundle import ModelBundle
 from copydesk.operators.messages import decode_messages
 from copydesk.operators.metrics import correctness, is_correct
 from copydesk.operators.sizing import spread
 from copydesk.sinks import files
 from copydesk.sinks.commits import Commits, numbered
+from copydesk.streaming.forwarding import OutsideIndex
 from copydesk.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
@@ -24,13 +26,16 @@ log = logging.getLogger(__name__)
 INDEXED, NOT_ENGLISH, REJECTED = "indexed", "not_english", "rejected"
 RECORD_SCHEMA = (
     "message_id bigint, event_ts timestamp, label bigint, model_name string, cleaned_text string,"
-    " prediction bigint, confidence double, probability array<double>, score double,"
-    " reason string, raw binary, outcome string"
+    " prediction bigint, confidence double, probability array<double>,"
+    " probability_labels array<bigint>, score double, reason string, raw binary, outcome string"
 )
 
 
 def classify_messages(messages: DataFrame, model: ModelBundle, model_name: str) -> DataFrame:
-    """One record per message, with its ``outcome`` and either a prediction or a reason."""
+    """One record per message, with its ``outcome`` and either a prediction or a reason.
+
+    A model's labels may have gaps, so ``probability_labels`` says whose each ``probability`` is.
+    """
     cleaned = model.cleaner.clean_or_null(decode_messages(messages))
     outcome = (
         F.when(F.col("reason").isNotNull(), REJECTED)
@@ -44,6 +49,7 @@ def classify_messages(messages: DataFrame, model: ModelBundle, model_name: str)
         "prediction": F.col("prediction"),
         "confidence": F.col("confidence"),
         "probability": F.col("probability"),
+        "probability_labels": constant(list(model.classifier.labels), "array<bigint>"),
         "score": correctness(),
     }
     indexed = F.col("outcome") == INDEXED
@@ -110,6 +116,14 @@ class MessageIndex:
             note=lambda: asdict(self.counters().plus(observation.get)),
         )
 
+    @property
+    def run_no(self) -> int:
+        """The first run is number 1, and every reset or fresh start begins the next."""
+        return int(self.generation.split("-")[1]) + 1
+
+    def batch_ids(self) -> list[int]:
+        return [int(name) for name in self._commits.names()]
+
     def counters(self) -> Counters:
         names = self._commits.names()
         return Counters(**self._commits.note(names[-1])) if names else Counters()
@@ -144,22 +158,12 @@ class MessageIndex:
 AfterBatch = Callable[[MessageIndex, int], None]
 
 
-def forward_to(data_source: str, options: Mapping[str, str]) -> AfterBatch:
-    """Copy each batch's documents to another Spark data source, such as a search engine's.
-
-    A replayed batch is copied again, so the options should make ``message_id`` the document id.
-    """
-
-    def forward(index: MessageIndex, batch_id: int) -> None:
-        index.documents(batch_id).write.format(data_source).mode("append").options(**options).save()
-
-    return forward
-
-
 class Consumer(StreamJob):
     """Serves one model. Without recorded progress it begins with an empty index.
 
-    ``after_batch(index, batch_id)`` runs once a batch is stored, and again if it is replayed.
+    ``after_batch(index, batch_id)`` runs once a batch is stored, and again if it is replayed. An
+    ``outside`` index receives every document too, with the ``run_no`` that wrote it. Started again
+    with another model, the consumer keeps its index, counters and progress.
     """
 
     def __init__(
@@ -170,29 +174,42 @@ class Consumer(StreamJob):
         index_dir: str,
         checkpoint_dir: str,
         after_batch: AfterBatch | None = None,
+        outside: OutsideIndex | None = None,
     ) -> None:
         super().__init__(spark, checkpoint_dir)
         self.index = MessageIndex(spark, index_dir)
         self._model = model
         self._model_name = model_name
         self._after_batch = after_batch
+        self._outside = outside
 
     def reset(self) -> None:
-        """Empty the index and its counters, and read the topic from its start next time."""
-        self.index.reset()
-        files.make_folder(self.spark, self.checkpoint())
+        """Empty both indexes and the counters, and read the topic from its start next time."""
+        if self._outside:
+            self._outside.clear(self.index.documents().limit(0).withColumn("run_no", F.lit(0)))
+        self._begin_run()
 
     def checkpoint(self) -> str:
         return f"{self.folder}/{self.index.generation}"
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         if self.index.generation is None or not files.exists(self.spark, self.checkpoint()):
-            self.reset()
+            self._begin_run()
         return stream.writeStream.foreachBatch(self._serve)
 
+    def _begin_run(self) -> None:
+        self.index.reset()
+        files.make_folder(self.spark, self.checkpoint())
+
+    def _classify(self, messages: DataFrame, batch_id: int) -> DataFrame:
+        return classify_messages(spread(messages), self._model, self._model_name)
+
     def _serve(self, messages: DataFrame, batch_id: int) -> None:
-        self.index.add(classify_messages(spread(messages), self._model, self._model_name), batch_id)
+        self.index.add(self._classify(messages, batch_id), batch_id)
         counters = self.index.counters()
         log.info("accuracy %s after %d messages", counters.accuracy, counters.n_seen)
+        if self._outside:
+            documents = self.index.documents(batch_id).withColumn("run_no", F.lit(self.index.run_no))
+            self._outside.deliver(documents, f"{self.index.generation}-{batch_id}")
         if self._after_batch:
             self._after_batch(self.index, batch_id)

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from copydesk.functions.times import utc_day
 from copydesk.operators.messages import decode_messages, rejected_messages, valid_messages
+from copydesk.periods import Period
 from copydesk.sinks.quarantine import ACCEPTED, QUARANTINED, status, with_status
 from copydesk.sources.pages import complete_results, judge_results, rejected_results
 from copydesk.streaming.job import StreamJob
@@ -23,14 +24,16 @@ class _DailyLoader(StreamJob):
     """Appends through Spark's file sink, so ``<folder>/table`` is an ordinary Parquet table."""
 
     schema: str
+    day: str
 
-    def _append(self, rows: DataFrame, day: str) -> DataStreamWriter:
-        writer = rows.writeStream.format("parquet").partitionBy("status", day)
+    def _append(self, rows: DataFrame) -> DataStreamWriter:
+        writer = rows.writeStream.format("parquet").partitionBy("status", self.day)
         return writer.option("path", f"{self.folder}/table")
 
-    def _stored(self, wanted: str) -> DataFrame:
+    def _stored(self, wanted: str, period: Period | None = None) -> DataFrame:
+        """Given a period, only the files of its days are opened."""
         stored = self.spark.read.schema(self.schema).parquet(f"{self.folder}/table")
-        return with_status(stored, wanted)
+        return with_status(stored.where(period.contains_day(self.day)) if period else stored, wanted)
 
 
 class PageLoader(_DailyLoader):
@@ -41,15 +44,16 @@ class PageLoader(_DailyLoader):
         " modified_at timestamp, section_name string, headline string, body_text string,"
         " raw string, reason string, status string, published_day date"
     )
+    day = "published_day"
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        rows = _with_partitions(judge_results(stream), "published_at", "published_day")
+        rows = _with_partitions(judge_results(stream), "published_at", self.day)
         # Crawls of many days land side by side, so every task would write a file for every day.
         # Rebalancing gathers each day, and splits a busy one over as many tasks as it needs.
-        return self._append(rows.hint("rebalance", "published_day"), "published_day")
+        return self._append(rows.hint("rebalance", self.day))
 
-    def articles(self) -> DataFrame:
-        return complete_results(self._stored(ACCEPTED))
+    def articles(self, period: Period | None = None) -> DataFrame:
+        return complete_results(self._stored(ACCEPTED, period))
 
     def quarantine(self) -> DataFrame:
         return rejected_results(self._stored(QUARANTINED))
@@ -62,13 +66,13 @@ class MessageCollector(_DailyLoader):
         "message_id bigint, event_ts timestamp, label bigint, text string, reason string,"
         " raw binary, status string, event_day date"
     )
+    day = "event_day"
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        rows = _with_partitions(decode_messages(stream), "event_ts", "event_day")
-        return self._append(rows, "event_day")
+        return self._append(_with_partitions(decode_messages(stream), "event_ts", self.day))
 
-    def corpus(self) -> DataFrame:
-        return valid_messages(self._stored(ACCEPTED))
+    def corpus(self, period: Period | None = None) -> DataFrame:
+        return valid_messages(self._stored(ACCEPTED, period))
 
     def quarantine(self) -> DataFrame:
         return rejected_messages(self._stored(QUARANTINED))

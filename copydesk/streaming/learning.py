@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from copydesk.models.bundle import ModelBundle, holds_model, make_current
+from copydesk.models.examples import NoExamplesError
 from copydesk.models.linear import LinearModel
 from copydesk.models.naive_bayes import NaiveBayes, parameter_table
 from copydesk.operators.cleaning import TextCleaner
 from copydesk.operators.features import NUM_BUCKETS, add_totals, bucket_totals, hash_terms
+from copydesk.operators.labels import Dictionary
 from copydesk.operators.messages import decode_messages, valid_messages
 from copydesk.operators.sizing import spread
 from copydesk.sinks.commits import Commits, numbered
@@ -18,36 +21,55 @@ from copydesk.streaming.job import StreamJob
 class OnlineNaiveBayes(StreamJob):
     """After every batch, saves the model that training on all messages so far would give.
 
-    It carries forward only the totals per label and bucket, whose size the stream does not affect.
+    The job's folder stands for its latest model, so a consumer loads it like any trained one. Only
+    the totals per label and bucket are carried forward, whose size the stream does not affect.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, cleaner: TextCleaner, num_buckets: int = NUM_BUCKETS
+        self,
+        spark: SparkSession,
+        folder: str,
+        cleaner: TextCleaner,
+        dictionary: Dictionary | None = None,
+        num_buckets: int = NUM_BUCKETS,
     ) -> None:
         super().__init__(spark, folder)
         self._totals = Commits(spark, f"{folder}/totals")
-        self._models = Commits(spark, f"{folder}/models")
+        self._parameters = Commits(spark, f"{folder}/parameters")
         self._cleaner = cleaner
-        self._num_buckets = num_buckets
+        self._dictionary = dictionary or {}
+        self._trainer = NaiveBayes(num_buckets)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self._learn)
+        return stream.writeStream.foreachBatch(self.learn)
 
     def read(self) -> DataFrame:
         """The latest model's ``parameter_table``."""
-        return self._models.read_latest()
+        return self._parameters.read_latest()
 
     def model(self) -> LinearModel:
-        """The latest model, ready to be served."""
-        totals = self._totals.read_latest().toArrow()
-        return NaiveBayes(self._num_buckets).from_totals(totals.to_pandas())
+        """The latest classifier."""
+        return self._trainer.from_totals(self._totals.read_latest().toArrow().to_pandas())
 
-    def _learn(self, messages: DataFrame, batch_id: int) -> None:
+    def learn(self, messages: DataFrame, batch_id: int) -> None:
+        """Take in the next batch. A replay has no further effect."""
+        name, width = numbered(batch_id), self._trainer.num_buckets
         examples = self._cleaner.clean(valid_messages(decode_messages(spread(messages))))
-        totals = bucket_totals(hash_terms(examples, self._num_buckets), "label")
+        totals = bucket_totals(hash_terms(examples, width), "label")
         if batch_id > 0:
             earlier = self._totals.read(numbered(batch_id - 1))
             totals = add_totals(totals.unionByName(earlier), "label")
-        name = numbered(batch_id)
         self._totals.write(name, totals)
-        self._models.write(name, parameter_table(self._totals.read(name), self._num_buckets))
+        self._parameters.write(name, parameter_table(self._totals.read(name), width))
+        self._save(f"{self.folder}/models/batch-{name}")
+
+    def _save(self, model_dir: str) -> None:
+        if not holds_model(self.spark, model_dir):
+            try:
+                classifier = self.model()
+            except NoExamplesError:
+                return
+            provenance = {"trainer": repr(self._trainer)}
+            bundle = ModelBundle(classifier, self._cleaner, self._dictionary, provenance)
+            bundle.save(self.spark, model_dir)
+        make_current(self.spark, self.folder, model_dir)

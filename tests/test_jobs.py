@@ -1,7 +1,9 @@
 """Whole jobs, driven through the command line."""
 
 import json
+import re
 
+import numpy as np
 import pytest
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
@@ -10,17 +12,31 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, Tokenizer
 
 from copydesk import cli
-from copydesk.models.bundle import ModelBundle
+from copydesk.models.bundle import ModelBundle, current_model
+from copydesk.models.tuning import grid
+from copydesk.periods import Period
+from copydesk.plans.archive import read_corpus
+from copydesk.plans.training import train_on_collected
 from copydesk.sinks.tables import DailyTable, VersionedTable
 from copydesk.sources.topic import FolderTopic
+from copydesk.sources.words import load_cleaner
 from copydesk.streaming.consumer import Counters, MessageIndex
+from copydesk.streaming.forwarding import FolderIndex
 from copydesk.streaming.ingest import MessageCollector, PageLoader
+from copydesk.streaming.reports import RunReport
 from copydesk.streaming.trends import Dashboard
 from tests.support import assert_rows, page, result, table
 
 NEW_YEAR = "2019-01-01T09:00:00Z"
 TRAIN = "--days 2018-10-3 2018-11-3 --pages {0}/pages --tables {1}"
 PUBLISH = "publish --pages {0}/pages --labels {0}/model/labels.json --output {0}/report"
+DAYS = " --days 2018-10-1 2018-10-31"
+OCTOBER = Period.parse("2018-10-1", "2018-10-31")
+
+
+def assert_prunes_days(rows):
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*_day#", plan)
 
 
 @pytest.fixture
@@ -95,6 +111,63 @@ def test_from_pages_to_archive_and_corpus(spark, run, tmp_path):
     for days in ("2018-10-1 2018-10-31", "2019-1-1 2019-1-1", "2018-10-5 2018-10-5"):
         run(corpus + " --tables {1} --days " + days)
     assert DailyTable(spark, f"{tmp_path}/corpus", "published_day").read().count() == 11
+    assert_prunes_days(read_corpus(spark, f"{tmp_path}/corpus", OCTOBER))
+
+    run("train-from-corpus --corpus {0}/corpus --model {0}/model --classifier svm --weighting tf" + DAYS)
+    saved = ModelBundle.load(spark, f"{tmp_path}/model")
+    assert (saved.dictionary, saved.provenance["n_examples"]) == ({"Sport": 4}, 10)
+    assert saved.classifier.idf is None
+
+    retrain = "retrain --archive {0}/archive --model {0}/model" + DAYS + " --output {0}/"
+    run(retrain + "better")
+    run(retrain + "no_better")
+    assert current_model(spark, f"{tmp_path}/model") == f"{tmp_path}/better"
+    promoted = ModelBundle.load(spark, f"{tmp_path}/model")
+    assert promoted.dictionary == {"Sport": 4, "Ausland": 5, "Politics": 6}
+
+    (tmp_path / "labels.json").write_text('{"Sport": 0}')
+    with pytest.raises(ValueError, match="differently"):
+        run(corpus + " --tables {1}" + DAYS)
+
+
+def test_training_on_collected_messages_equals_training_on_the_topic(spark, run, data_dir, tmp_path):
+    (tmp_path / "labels.json").write_text('{"Sport": 4, "Politics": 9}')
+    run("ingest --pages {0}/pages --output {0}/articles")
+    publish = "publish --articles {0}/articles --labels {0}/labels.json --output {0}/report"
+    run(publish + " --days 2018-1-1 2019-2-1 --topic {0}/topic")
+    run("collect --topic {0}/topic --output {0}/collected")
+    assert_prunes_days(PageLoader(spark, f"{tmp_path}/articles").articles(OCTOBER))
+    assert_prunes_days(MessageCollector(spark, f"{tmp_path}/collected").corpus(OCTOBER))
+
+    run("train-from-topic --topic {0}/topic --model {0}/raw --tables {1}" + DAYS)
+    locations, widest = (f"{tmp_path}/collected", f"{tmp_path}/stored"), grid("nb", "tfidf")[-1:]
+    stored = train_on_collected(spark, OCTOBER, *locations, load_cleaner(spark, data_dir), {}, widest)
+    raw = ModelBundle.load(spark, f"{tmp_path}/raw")
+    assert np.array_equal(stored.classifier.count_weights, raw.classifier.count_weights)
+
+
+def test_a_learned_model_is_served_reported_on_forwarded_and_reset(spark, run, tmp_path, capsys):
+    (tmp_path / "model").mkdir()
+    (tmp_path / "model/labels.json").write_text('{"Sport": 4, "Politics": 9}')
+    run(PUBLISH + " --days 2018-1-1 2019-2-1 --topic {0}/topic")
+    run("learn --topic {0}/topic --tables {1} --output {0}/learned")
+    classify = (
+        "classify --topic {0}/topic --model {0}/learned --index {0}/index --reset"
+        " --checkpoint {0}/progress --forward-folder {0}/outside"
+    )
+    run(classify + " --report-to {0}/quality")
+    documents = FolderIndex(spark, f"{tmp_path}/outside").read().collect()
+    assert len(documents) == 22
+    for row in documents:
+        assert dict(zip(row.probability_labels, row.probability))[row.prediction] == row.confidence
+    hours = RunReport(spark, f"{tmp_path}/quality", MessageIndex(spark, f"{tmp_path}/index"), {})
+    quality = hours.by_hour().select("n_scored", "weighted_precision", "weighted_recall")
+    assert_rows(quality, [(20, 1.0, 1.0), (2, 1.0, 1.0)])
+
+    run(classify + " --test-days 2019-1-1 2019-1-1")
+    assert_rows(FolderIndex(spark, f"{tmp_path}/outside").read().select("run_no"), [(2,), (2,)])
+    run("report --index {0}/index --labels {0}/model/labels.json --output {0}/quality")
+    assert "Politics" in capsys.readouterr().out
 
 
 def test_a_model_of_the_table_can_be_imported(spark, run, tmp_path):

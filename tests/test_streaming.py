@@ -11,15 +11,25 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from copydesk.queries import ingest_sql, quality_sql, serving_sql, training_sql, trends_sql
+from copydesk.queries import (
+    ingest_sql,
+    lifecycle_sql,
+    quality_sql,
+    serving_sql,
+    training_sql,
+    trends_sql,
+)
 from copydesk.queries.inputs import served_model, stored_dictionary
 from copydesk.sinks.commits import Commits
 from copydesk.sources.tables import SCHEMAS, stream_parquet, table_path
-from copydesk.streaming.consumer import Consumer, Counters, forward_to
+from copydesk.streaming.consumer import Consumer, Counters
 from copydesk.streaming.drill import crash_and_resume
+from copydesk.streaming.forwarding import ConnectorIndex, FolderIndex
+from copydesk.streaming.handover import HandoverConsumer
 from copydesk.streaming.ingest import MessageCollector, PageLoader
 from copydesk.streaming.learning import OnlineNaiveBayes
 from copydesk.streaming.monitoring import ArticleIndex, DeliveryMetrics, RunningAccuracy
+from copydesk.streaming.reports import RunReport
 from copydesk.streaming.trends import ClosedWindows, Dashboard, SectionTrends, TagClouds
 from copydesk.streaming.windows import SlidingWindows
 from tests.support import assert_rows, at, connect, rows_of, table
@@ -155,6 +165,48 @@ def test_consumer(run_interrupted, assert_as_stated, small_data_dir, model):
     assert index.counters() == Counters(*totals.fetchall()[0])
 
 
+def test_the_report_and_the_outside_index_take_each_batch_once(
+    spark, run_interrupted, assert_as_stated, tmp_path, model
+):
+    def report(index):
+        return RunReport(spark, f"{tmp_path}/report", index, model.dictionary)
+
+    def consumer(spark, folder):
+        locations = f"{folder}/index", f"{folder}/checkpoint"
+        outside = FolderIndex(spark, f"{tmp_path}/outside")
+        return Consumer(spark, model, "lr", *locations, lambda i, _: report(i).catch_up(), outside)
+
+    index = run_interrupted(consumer, "topic_messages", 4).index
+    assert_as_stated(report(index).by_hour(), lifecycle_sql.STREAM_CLASSIFY_REPORT_JOB)
+    assert_as_stated(FolderIndex(spark, f"{tmp_path}/outside").read(), serving_sql.STREAM_CLASSIFY_JOB)
+    cells = index.documents().groupBy("label", "prediction").count()
+    assert_rows(report(index).confusion_matrix().select("label", "prediction", "n"), cells)
+    sections = report(index).by_section().toPandas()
+    assert sections.n_correct.sum() == index.counters().n_correct
+    assert set(sections.section_name.dropna()) <= set(model.dictionary)
+
+
+def test_a_handover_does_not_depend_on_batches_or_restarts(
+    spark, small_data_dir, assert_as_stated, tmp_path, model
+):
+    messages = pq.read_table(table_path(small_data_dir, "topic_messages")).sort_by("message_id")
+    topic = Landing(spark, tmp_path / "topic", "topic_messages")
+    locations = [f"{tmp_path}/{name}" for name in ("index", "checkpoint", "learner")]
+    for part in np.array_split(np.arange(messages.num_rows), 3):
+        consumer = HandoverConsumer(spark, model, "lr", *locations, at("2019-01-02"))
+        consumer.catch_up(topic.land(messages.take(part)))
+    assert_as_stated(consumer.index.documents(), lifecycle_sql.STREAM_MODEL_HANDOVER_JOB)
+
+
+def test_a_learner_without_examples_takes_nothing_over(spark, tmp_path, model):
+    first = dict(message_id=1, msg_value=b"1||the end", event_ts=at("2019-01-03"))
+    topic = Landing(spark, tmp_path / "topic", "topic_messages")
+    locations = [f"{tmp_path}/{name}" for name in ("index", "checkpoint", "learner")]
+    consumer = HandoverConsumer(spark, model, "lr", *locations, at("2019-01-02"))
+    consumer.catch_up(topic.land(table(spark, "topic_messages", [first]).toArrow()))
+    assert_rows(consumer.index.documents().select("message_id", "model_name"), [(1, "lr")])
+
+
 @pytest.mark.parametrize("n_splits", [1, 20])
 def test_the_drill_stops_with_messages_both_written_and_unread(spark, tmp_path, model, n_splits):
     messages = [dict(message_id=n, msg_value=b"1||the end") for n in (3, 4, 5, 90)]
@@ -179,18 +231,20 @@ def test_only_a_reset_or_a_fresh_start_empties_the_index(spark, tmp_path, model)
         rows = [dict(message_id=message_id, msg_value=value)]
         return table(spark, "topic_messages", rows).toArrow()
 
-    def consumer(checkpoint, after_batch=None):
+    def consumer(checkpoint, outside=None):
         locations = str(tmp_path / "index"), str(tmp_path / checkpoint)
-        return Consumer(spark, model, "lr", *locations, after_batch)
+        return Consumer(spark, model, "lr", *locations, outside=outside)
 
     topic = Landing(spark, tmp_path / "topic", "topic_messages")
     consumer("first").reset()
-    copy = forward_to("json", {"path": str(tmp_path / "copy")})
+    copy = ConnectorIndex("json", {"path": str(tmp_path / "copy")})
     consumer("first", copy).catch_up(topic.land(message(1, b"99||the end")))
     consumer("first").catch_up(topic.land(message(2, b"3||der und")))
     assert consumer("first").index.counters() == Counters(n_seen=2, n_scored=1, n_correct=0)
     (line,) = "".join(map(Path.read_text, tmp_path.glob("copy/*.json"))).splitlines()
     assert sum(json.loads(line)["probability"]) == pytest.approx(1)
+    with pytest.raises(ValueError, match="would delete"):
+        consumer("first", copy).reset()
 
     consumer("first").reset()
     assert consumer("first").index.records().isEmpty()

@@ -6,9 +6,10 @@ import pytest
 from copydesk.models.forest import Forest
 from copydesk.models.svm import Svm
 from copydesk.plans.training import train_on_pages
-from copydesk.queries import training
+from copydesk.queries import lifecycle, training
 from copydesk.queries.inputs import AFTER_TRAINING, TRAINING
 from copydesk.queries.inputs_sql import ARTICLE_TERMS, IN_TRAINING, bucket_counts
+from copydesk.queries.lifecycle_sql import CORPUS_PREDICTIONS_OF_NAIVE_BAYES
 from copydesk.queries.training_sql import COMPARE_TERM_WEIGHTING, LATER_PREDICTIONS_PER_WIDTH
 from copydesk.sources.pages import read_pages
 from copydesk.sources.tables import table_path
@@ -90,6 +91,15 @@ def test_a_forest_depends_neither_on_later_results_nor_on_storage(spark, data_di
     assert_rows(unchanged, predictions(original, "first"))
 
 
+def test_models_of_the_stored_corpus_predict_its_later_days(spark, data_dir):
+    rows = lifecycle.train_from_corpus_job(spark, data_dir).toPandas()
+    bayes, svms = rows[rows.model_name == "nb"], rows[rows.model_name == "svm"]
+    stated = connect(data_dir).sql(CORPUS_PREDICTIONS_OF_NAIVE_BAYES).fetchall()
+    assert sorted(bayes.itertuples(index=False, name=None)) == sorted(stated)
+    accuracies = (svms.label == svms.prediction).groupby(svms.weighting).mean()
+    assert len(svms) == len(bayes) and accuracies.between(0.35, 0.95).all()
+
+
 def test_only_the_holdout_is_predicted(spark, data_dir):
     rows = training.evaluate_random_holdout(spark, data_dir).toPandas()
     held_out = rows.side == "holdout"
