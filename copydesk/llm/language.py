@@ -122,9 +122,10 @@ def identify_languages(pages: DataFrame, model: TextModel, priors: Priors = Prio
     overall = F.lit(((votes.sum(axis=0) + 1) / (votes.sum() + n_languages)).tolist())
     informed = _with_address_prior(evidence, _suffix_prior(overall, model, priors), model, priors)
     tag_likelihood = F.lit(_tag_likelihoods(votes, priors).tolist())[F.col("tag")]
+    address_prior = F.when(F.col("host") == "", overall).otherwise(F.col("prior"))
     joint = F.zip_with(
         "log_likelihood",
-        F.zip_with("prior", tag_likelihood, lambda prior, tag: F.log(prior * tag)),
+        F.zip_with(address_prior, tag_likelihood, lambda prior, tag: F.log(prior * tag)),
         lambda text, others: text + others,
     )
     fused = informed.withColumn("joint", joint).withColumn("best", F.array_max("joint"))
