@@ -139,5 +139,5 @@ def test_a_fresh_and_a_late_row_shuffle_only_the_panes_of_their_windows(spark, t
     changed = counts.add(rows(spark.range(50, 751, 700)), F.lit(["a"]), 1)
 
     assert sorted(row.n_occurrences for row in changed.collect()) == [4] * 72 + [5] * 8
-    assert rows_shuffled(changed, "string") == 2 * 7 * 10
+    assert rows_shuffled(changed, "string") == 2 * (7 * 10 + 1)
     assert re.search(r"PartitionFilters: \[day#\d+L IN \(0,7\)\]", plan_of(changed))
