@@ -32,7 +32,9 @@ _STEM_MARK = "*"
 _MIN_TOXIC_DOCUMENTS = 3
 _MAX_CANDIDATES = 5_000
 _MAX_SIGHTINGS = 2_000_000
-_MIN_SEVERITY = 0.15
+_MIN_CHANCE = 0.15
+# The log-likelihood ratio from which a cue's leaning to toxic documents is no accident.
+_MIN_SURPRISE = 10
 
 
 class _Tokens:
@@ -49,12 +51,12 @@ class _Tokens:
         self.numbers, self.distinct = encoded.indices.to_numpy(), encoded.dictionary
 
     def cues(self) -> list[pa.Array]:
-        """The distinct tokens, then their marked stems of each length; null for a shorter token."""
+        """The distinct tokens, then their marked stems of each length; null without an ending."""
         lengths, stems = pc.utf8_length(self.distinct), []
         for length in _STEM_LENGTHS:
             cut = pc.utf8_slice_codeunits(self.distinct, 0, length)
             marked = pc.binary_join_element_wise(cut, _STEM_MARK, "")
-            stems.append(pc.if_else(pc.greater_equal(lengths, length), marked, None))
+            stems.append(pc.if_else(pc.greater(lengths, length), marked, None))
         return [self.distinct, *stems]
 
     def sightings(self) -> pa.Table:
@@ -149,6 +151,7 @@ def _learn_insults(examples: DataFrame) -> dict[str, float]:
     promise = F.col("n_toxic") ** 3 / F.col("n") ** 2
     ranked = totals.where(is_likely | is_known).orderBy(is_known.desc(), promise.desc(), "cue")
     candidates = ranked.limit(_MAX_CANDIDATES).toArrow()
+    candidates = candidates.filter(_are_needed(candidates))
     candidates = candidates.filter(np.cumsum(candidates["n_toxic"].to_numpy()) <= _MAX_SIGHTINGS)
     cues = candidates["cue"].to_pylist()
 
@@ -163,12 +166,45 @@ def _learn_insults(examples: DataFrame) -> dict[str, float]:
     listed = frames.annotate(toxic, (), list_candidates, "numbers array<int>").orderBy("numbers")
     documents, numbers = arrays.from_lists(listed.toArrow()["numbers"].combine_chunks())
     n_toxic, n = candidates["n_toxic"].to_numpy(), candidates["n"].to_numpy()
-    severities = _explain(documents, numbers.to_numpy(), n)
+    size = F.octet_length("text")
+    share = examples.agg(F.try_divide(F.sum(size * F.col("toxic")), F.sum(size))).first()[0]
+    is_insult = _select(documents, numbers.to_numpy(), n_toxic, n, share or 0.0)
 
     insults = dict(KNOWN_INSULTS)
-    for cue, severity, hits, seen in zip(cues, severities.tolist(), n_toxic.tolist(), n.tolist()):
-        insults[cue] = (hits + 5 * insults[cue]) / (seen + 5) if cue in insults else severity
-    return {cue: round(value, 4) for cue, value in insults.items() if value >= _MIN_SEVERITY}
+    for cue, is_chosen, hits, seen in zip(cues, is_insult, n_toxic.tolist(), n.tolist()):
+        if is_chosen or cue in insults:
+            insults[cue] = round((hits + 2 * insults.get(cue, 0)) / (seen + 2), 4)
+    return insults
+
+
+def _are_needed(candidates: pa.Table) -> np.ndarray:
+    """A stem is not needed if one of its longer forms is in just as many toxic documents."""
+    toxic_counts = dict(zip(candidates["cue"].to_pylist(), candidates["n_toxic"].to_pylist()))
+    idle = {
+        cue[:length] + _STEM_MARK
+        for cue, count in toxic_counts.items()
+        for length in range(len(cue.removesuffix(_STEM_MARK)))
+        if toxic_counts.get(cue[:length] + _STEM_MARK) == count
+    }
+    return np.array([cue not in idle for cue in toxic_counts], bool)
+
+
+def _select(
+    documents: np.ndarray, cues: np.ndarray, n_toxic: np.ndarray, n: np.ndarray, toxic_share: float
+) -> np.ndarray:
+    """The cues without which some labels go unexplained, and those that are clearly no accident.
+
+    The rare words of a group of near copies are no accident either, but they come in crowds. So
+    each toxic document is shared out among its cues, and such a cue must earn a whole one.
+    """
+    purity, chance = n_toxic / n, np.clip(toxic_share, 1e-6, 1 - 1e-6)
+    surprise = n_toxic * np.log(np.maximum(purity, 1e-9) / chance)
+    surprise += (n - n_toxic) * np.log(np.maximum(1 - purity, 1e-9) / (1 - chance))
+    is_striking = (purity > chance) & (surprise >= _MIN_SURPRISE)
+    striking = is_striking[cues]
+    crowds = np.bincount(documents[striking])[documents[striking]]
+    earned = np.bincount(cues[striking], 1 / crowds, len(n))
+    return (earned >= 1) | (_explain(documents, cues, n) >= _MIN_CHANCE)
 
 
 def _explain(documents: np.ndarray, cues: np.ndarray, n_documents: np.ndarray) -> np.ndarray:
