@@ -165,7 +165,7 @@ def import_pipeline(spark: SparkSession, args: Arguments) -> None:
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Send a period's fetched articles to the topic as labelled messages."""
     topic = open_topic(args.topic)
-    send, source = (publish_articles, args.pages) if args.pages else (publish_ingested, args.articles)
+    send, source = publish_articles if args.pages else publish_ingested, args.pages or args.articles
     dropped = send(spark, Period(*args.days), source, args.labels, topic, args.output, args.newest)
     print(f"dropped {dropped.count()} articles of unknown sections")
 
@@ -341,7 +341,9 @@ _OPTIONS = {
     "output": dict(required=True, help="folder for what the job writes"),
     "save": dict(help="write the result to this new Parquet folder instead of showing it"),
     "classifier": dict(choices=GRIDS, default="lr", help="kind of classifier (default: lr)"),
-    "weighting": dict(choices=WEIGHTINGS, help="raw counts or TF-IDF (default: tfidf for svm only)"),
+    "weighting": dict(
+        choices=WEIGHTINGS, help="raw counts or TF-IDF (default: tfidf for svm only)"
+    ),
     "metric": dict(choices=METRICS, default=METRICS[0], help="what tuning maximizes"),
     "newest": dict(type=int, help="publish only this many of the newest articles"),
     "every": dict(help='keep running, with a batch every "30 seconds" say (default: catch up)'),

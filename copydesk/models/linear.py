@@ -122,7 +122,7 @@ def predict_by_key(hashed: DataFrame, models: Mapping[str, LinearModel], *keys:
 
 
 class _Scorer:
-    """Some models as the cluster holds them: broadcast, or else as a table with a row per bucket."""
+    """Some models as the cluster holds them: broadcast, or else in a table by bucket."""
 
     def __init__(self, spark: SparkSession, models: Sequence[LinearModel], label_type: str) -> None:
         self._shapes = [model.weights.shape for model in models]
@@ -145,7 +145,9 @@ class _Scorer:
     def _weigh_by_join(self, rows: DataFrame) -> DataFrame:
         """Replace ``counts`` by their weighted sum for each class."""
         n_classes = max(classes for classes, _ in self._shapes)
-        width = constant([buckets for _, buckets in self._shapes], "array<bigint>")[F.col("_choice")]
+        width = constant(
+            [buckets for _, buckets in self._shapes], "array<bigint>"
+        )[F.col("_choice")]
         keyed = rows.withColumn("_row", content_key(rows, "_choice", "buckets", "counts"))
         counted = keyed.dropDuplicates(["_row"]).select(
             "_row", "_choice", F.inline(F.arrays_zip("buckets", "counts")).alias("bucket", "n")
@@ -171,7 +173,7 @@ def _weight_table(spark: SparkSession, models: Sequence[LinearModel]) -> DataFra
 
 
 def _verdict_function(shared: Broadcast, label_type: str) -> Callable[..., Column]:
-    """The verdict on a row's counts or, for a model shared without weights, on its weighted sums."""
+    """The verdict on a row's counts or, for a model shared without weights, on their sums."""
     arrow_label = pa.string() if label_type == "string" else pa.int64()
 
     # Self-contained, so that executors need only NumPy and PyArrow and not this package.

@@ -44,7 +44,7 @@ _ROWS_PER_BUSY_CORE = 50_000
 
 
 def grid(kind: str, weighting: str | None = None) -> list[Trainer]:
-    """The candidates of a kind of classifier, on raw counts (``tf``), ``tfidf`` or their default."""
+    """The candidates of a classifier, on raw counts (``tf``), ``tfidf`` or their default."""
     if weighting not in (None, *WEIGHTINGS):
         raise ValueError(f"the weighting must be one of {', '.join(WEIGHTINGS)}")
     chosen = {"use_idf": weighting == "tfidf"} if weighting else {}

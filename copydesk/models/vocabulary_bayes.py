@@ -66,8 +66,12 @@ def fit_and_predict(
 def _vocabulary(examples: Examples, min_doc_freq: int) -> DataFrame:
     """Each ``term`` with its ``doc_freq`` and, for its ``classes``, its ``count`` and ``gain``."""
     count = F.col("n_occurrences")
-    seen = F.struct(F.col("label").alias("class"), count.alias("count"), F.log1p(count).alias("gain"))
-    known = F.struct(F.lit(_KNOWN).alias("class"), F.lit(1).alias("count"), F.lit(1.0).alias("gain"))
+    seen = F.struct(
+        F.col("label").alias("class"), count.alias("count"), F.log1p(count).alias("gain")
+    )
+    known = F.struct(
+        F.lit(_KNOWN).alias("class"), F.lit(1).alias("count"), F.lit(1.0).alias("gain")
+    )
     classes = F.concat(F.collect_list(seen), F.array(known)).alias("classes")
     terms = term_statistics(examples.numbered(), "label").groupBy("term")
     summed = terms.agg(F.sum("doc_freq").alias("doc_freq"), classes)

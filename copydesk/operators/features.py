@@ -39,7 +39,9 @@ def weighted_vectors(rows: DataFrame, num_buckets: int, weights: np.ndarray | No
     """Add ``features``: the counts, each times the weight of its bucket if there are weights."""
     if weights is None:
         return with_vectors(rows, num_buckets)
-    scale = ElementwiseProduct(scalingVec=Vectors.dense(weights), inputCol="_tf", outputCol="features")
+    scale = ElementwiseProduct(
+        scalingVec=Vectors.dense(weights), inputCol="_tf", outputCol="features"
+    )
     return scale.transform(with_vectors(rows, num_buckets, "_tf")).drop("_tf")
 
 

@@ -45,7 +45,8 @@ def learn_folds(texts: DataFrame) -> dict[str, str]:
     """A romanization of each non-ASCII symbol and ``SYLLABLE`` of the column ``text`` that has one.
 
     Only the distinct syllables leave the cluster. They are romanized by the ICU library that ships
-    with Spark or else by their Unicode names. The result can serve as a ``TextCleaner``'s ``folds``.
+    with Spark or else by their Unicode names. The result can serve as a ``TextCleaner``'s
+    ``folds``.
     """
     spark = texts.sparkSession
     used = texts.select(F.explode(non_ascii_symbols(F.col("text"), SYLLABLE))).distinct()

@@ -65,7 +65,9 @@ def read_archive(spark: SparkSession, archive_dir: str, period: Period) -> DataF
 
 def _archived(articles: DataFrame, merge: int) -> DataFrame:
     day = utc_day("published_at").alias(_DAY)
-    return articles.select("article_id", *ARTICLE_FIELDS, "action", F.lit(merge).alias("merge"), day)
+    return articles.select(
+        "article_id", *ARTICLE_FIELDS, "action", F.lit(merge).alias("merge"), day
+    )
 
 
 def _listed_days(days: DataFrame) -> list[str | None]:
@@ -131,6 +133,8 @@ def _record_settings(
         cleaner.save(spark, f"{corpus_dir}/cleaning")
         return
     stored_cleaner, stored_dictionary = corpus_settings(spark, corpus_dir)
-    if not (cleaner.cleans_like(stored_cleaner) and stored_dictionary.items() <= dictionary.items()):
+    if not (
+        cleaner.cleans_like(stored_cleaner) and stored_dictionary.items() <= dictionary.items()
+    ):
         raise ValueError(f"{corpus_dir} was cleaned or labelled differently; use a new folder")
     write_dictionary(spark, dictionary_path(corpus_dir), dictionary)

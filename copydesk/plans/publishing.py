@@ -52,7 +52,11 @@ def publish_ingested(
 
 
 def _send(
-    results: DataFrame, dictionary: Dictionary, topic: Topic, report_dir: str, only_newest: int | None
+    results: DataFrame,
+    dictionary: Dictionary,
+    topic: Topic,
+    report_dir: str,
+    only_newest: int | None,
 ) -> DataFrame:
     if only_newest is not None:
         results = newest(results, only_newest)

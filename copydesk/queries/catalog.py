@@ -7,7 +7,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from copydesk.queries import features, ingest, lifecycle, quality, serving, splits, text, training, trends
+from copydesk.queries import (
+    features,
+    ingest,
+    lifecycle,
+    quality,
+    serving,
+    splits,
+    text,
+    training,
+    trends,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 _MODULES = (ingest, text, features, splits, training, serving, quality, trends, lifecycle)

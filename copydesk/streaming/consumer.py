@@ -209,7 +209,9 @@ class Consumer(StreamJob):
         counters = self.index.counters()
         log.info("accuracy %s after %d messages", counters.accuracy, counters.n_seen)
         if self._outside:
-            documents = self.index.documents(batch_id).withColumn("run_no", F.lit(self.index.run_no))
+            documents = self.index.documents(batch_id).withColumn(
+                "run_no", F.lit(self.index.run_no)
+            )
             self._outside.deliver(documents, f"{self.index.generation}-{batch_id}")
         if self._after_batch:
             self._after_batch(self.index, batch_id)

@@ -16,7 +16,7 @@ class OutsideIndex(Protocol):
         """Add documents. The same ``delivery`` may come again, and must then add nothing."""
 
     def clear(self, no_documents: DataFrame) -> None:
-        """Leave the index with the columns of this empty table and no rows, even if it is missing."""
+        """Make the index equal to this empty table, even if it is missing."""
 
 
 class FolderIndex:
@@ -65,5 +65,7 @@ class ConnectorIndex:
 
     def clear(self, no_documents: DataFrame) -> None:
         if "path" in map(str.lower, self.options):
-            raise ValueError("a reset would delete whatever is at that path; forward to a folder index")
+            raise ValueError(
+                "a reset would delete whatever is at that path; forward to a folder index"
+            )
         no_documents.write.format(self.data_source).mode("overwrite").options(**self.options).save()

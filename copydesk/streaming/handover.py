@@ -1,4 +1,4 @@
-"""A consumer that learns from the stream while it serves it, and then serves what it has learned."""
+"""A consumer that learns from the stream that it serves, and then serves what it has learned."""
 
 from __future__ import annotations
 
@@ -45,7 +45,9 @@ class HandoverConsumer(Consumer):
         handover = self._handover(f"{folder}/handover.json", messages, batch_id)
         is_early = F.col("message_id") < handover["message_id"] if handover else F.lit(True)
         if not handover or handover["batch_id"] == batch_id:
-            learner = OnlineNaiveBayes(self.spark, folder, self._model.cleaner, self._model.dictionary)
+            learner = OnlineNaiveBayes(
+                self.spark, folder, self._model.cleaner, self._model.dictionary
+            )
             learner.learn(messages.where(is_early), batch_id)
 
         model_dir = current_model(self.spark, folder)
@@ -53,11 +55,13 @@ class HandoverConsumer(Consumer):
             return super()._classify(messages, batch_id)
         if model_dir not in self._loaded:
             self._loaded = {model_dir: ModelBundle.load(self.spark, model_dir)}
-        late = classify_messages(spread(messages.where(~is_early)), self._loaded[model_dir], REFRESHED)
+        late = classify_messages(
+            spread(messages.where(~is_early)), self._loaded[model_dir], REFRESHED
+        )
         return super()._classify(messages.where(is_early), batch_id).union(late)
 
     def _handover(self, path: str, messages: DataFrame, batch_id: int) -> dict[str, int] | None:
-        """The batch and the message at which the handover falls. Once it is known, it is recorded."""
+        """The batch and the message of the handover, which are recorded once they are known."""
         if not files.exists(self.spark, path):
             due = messages.where(F.col("event_ts") >= self._handover_at)
             (message_id,) = due.agg(F.min("message_id")).first()

@@ -33,7 +33,9 @@ class _DailyLoader(StreamJob):
     def _stored(self, wanted: str, period: Period | None = None) -> DataFrame:
         """Given a period, only the files of its days are opened."""
         stored = self.spark.read.schema(self.schema).parquet(f"{self.folder}/table")
-        return with_status(stored.where(period.contains_day(self.day)) if period else stored, wanted)
+        if period:
+            stored = stored.where(period.contains_day(self.day))
+        return with_status(stored, wanted)
 
 
 class PageLoader(_DailyLoader):

@@ -66,7 +66,8 @@ class WindowedTermCounts:
         paned = rows.withColumn("pane", self._windows.pane("event_ts"))
         occurrences = paned.select("pane", *self._by, F.explode(terms).alias("term"))
         counts = occurrences.groupBy(*occurrences.columns).agg(F.count("*").alias("n"))
-        self._panes.upsert(counts.withColumn("day", F.floor(F.col("pane") / _DAY_SECONDS)), batch_id)
+        day = F.floor(F.col("pane") / _DAY_SECONDS)
+        self._panes.upsert(counts.withColumn("day", day), batch_id)
 
         touched = self._panes.changes(batch_id).select("day", "pane", *self._by).distinct()
         days, most_panes = self._reach(touched)

@@ -113,7 +113,8 @@ def test_from_pages_to_archive_and_corpus(spark, run, tmp_path):
     assert DailyTable(spark, f"{tmp_path}/corpus", "published_day").read().count() == 11
     assert_prunes_days(read_corpus(spark, f"{tmp_path}/corpus", OCTOBER))
 
-    run("train-from-corpus --corpus {0}/corpus --model {0}/model --classifier svm --weighting tf" + DAYS)
+    train = "train-from-corpus --corpus {0}/corpus --model {0}/model"
+    run(train + " --classifier svm --weighting tf" + DAYS)
     saved = ModelBundle.load(spark, f"{tmp_path}/model")
     assert (saved.dictionary, saved.provenance["n_examples"]) == ({"Sport": 4}, 10)
     assert saved.classifier.idf is None
@@ -130,7 +131,9 @@ def test_from_pages_to_archive_and_corpus(spark, run, tmp_path):
         run(corpus + " --tables {1}" + DAYS)
 
 
-def test_training_on_collected_messages_equals_training_on_the_topic(spark, run, data_dir, tmp_path):
+def test_training_on_collected_messages_equals_training_on_the_topic(
+    spark, run, data_dir, tmp_path
+):
     (tmp_path / "labels.json").write_text('{"Sport": 4, "Politics": 9}')
     run("ingest --pages {0}/pages --output {0}/articles")
     publish = "publish --articles {0}/articles --labels {0}/labels.json --output {0}/report"
@@ -141,7 +144,9 @@ def test_training_on_collected_messages_equals_training_on_the_topic(spark, run,
 
     run("train-from-topic --topic {0}/topic --model {0}/raw --tables {1}" + DAYS)
     locations, widest = (f"{tmp_path}/collected", f"{tmp_path}/stored"), grid("nb", "tfidf")[-1:]
-    stored = train_on_collected(spark, OCTOBER, *locations, load_cleaner(spark, data_dir), {}, widest)
+    stored = train_on_collected(
+        spark, OCTOBER, *locations, load_cleaner(spark, data_dir), {}, widest
+    )
     raw = ModelBundle.load(spark, f"{tmp_path}/raw")
     assert np.array_equal(stored.classifier.count_weights, raw.classifier.count_weights)
 

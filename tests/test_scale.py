@@ -57,12 +57,16 @@ def test_scoring_adds_no_shuffle_to_the_dropping_of_copies(spark, small_data_dir
 
 
 @pytest.mark.parametrize(("filter_words", "most_shuffled"), [(2**21, 150), (1, 4_950)])
-def test_only_texts_that_may_be_copies_are_shuffled(spark, monkeypatch, filter_words, most_shuffled):
+def test_only_texts_that_may_be_copies_are_shuffled(
+    spark, monkeypatch, filter_words, most_shuffled
+):
     monkeypatch.setattr("copydesk.operators.sizing.BLOOM_FILTER_WORDS", filter_words)
     number = F.col("id")
     article_id = F.when(number < 200, number % 100).otherwise(F.least(number, F.lit(5_000)))
     ids = spark.range(8_000, numPartitions=40).select(article_id.alias("article_id"))
-    texts = article_texts(ids.withColumns({"headline": F.lit("a"), "body_text": F.bin("article_id")}))
+    texts = article_texts(
+        ids.withColumns({"headline": F.lit("a"), "body_text": F.bin("article_id")})
+    )
     assert_rows(texts, [(n, f"a{n:b}") for n in [*range(100), *range(200, 5_001)]])
     assert most_shuffled - 50 < rows_shuffled(texts, "string") <= most_shuffled
 

@@ -178,7 +178,9 @@ def test_the_report_and_the_outside_index_take_each_batch_once(
 
     index = run_interrupted(consumer, "topic_messages", 4).index
     assert_as_stated(report(index).by_hour(), lifecycle_sql.STREAM_CLASSIFY_REPORT_JOB)
-    assert_as_stated(FolderIndex(spark, f"{tmp_path}/outside").read(), serving_sql.STREAM_CLASSIFY_JOB)
+    assert_as_stated(
+        FolderIndex(spark, f"{tmp_path}/outside").read(), serving_sql.STREAM_CLASSIFY_JOB
+    )
     cells = index.documents().groupBy("label", "prediction").count()
     assert_rows(report(index).confusion_matrix().select("label", "prediction", "n"), cells)
     sections = report(index).by_section().toPandas()

@@ -178,7 +178,9 @@ def test_every_fold_of_the_basic_plane_is_ascii(spark):
     folds = learn_folds(spark.createDataFrame([(symbols,)], "text string"))
     assert len(folds) > 30_000
     assert all(fold.isascii() for fold in folds.values())
-    assert all(fold.strip() and "~" not in fold for symbol, fold in folds.items() if symbol.isalpha())
+    assert all(
+        fold.strip() and "~" not in fold for symbol, fold in folds.items() if symbol.isalpha()
+    )
 
 
 def test_the_transliterated_archive_is_ascii_and_keeps_its_letters(spark, data_dir):

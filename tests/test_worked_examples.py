@@ -96,7 +96,9 @@ def test_late_message_audit(run):
 
 def test_label_dict_drift(run):
     later = result(9, "Late", published=f"{LATER}T00:00:00Z")
-    pages = [page(2, [result(3, "a"), result(4, "D")]), page(1, [later, result(1, "A"), result(2, "C")])]
+    pages = [
+        page(2, [result(3, "a"), result(4, "D")]), page(1, [later, result(1, "A"), result(2, "C")])
+    ]
     assert_rows(
         run(ingest.label_dict_drift, search_pages=pages, section_labels=labels("A", "B", "C")),
         [
@@ -112,8 +114,8 @@ def test_label_dict_drift(run):
 def test_hash_collisions(run):
     """Of 1000 buckets, "vote" falls in 214, "the" in 17 and "a" in 467."""
     rows = run(features.hash_collisions, prediction_log=[entry("the a\tvote the a"), entry(None)])
-    apart = [(width, bucket % width, 1, n, term, 1.0) for width in (100, 1000)
-             for term, bucket, n in (("vote", 214, 1), ("the", 17, 2), ("a", 467, 2))]
+    terms = [("vote", 214, 1), ("the", 17, 2), ("a", 467, 2)]
+    apart = [(w, bucket % w, 1, n, term, 1.0) for w in (100, 1000) for term, bucket, n in terms]
     assert_rows(rows, [(10, 4, 1, 1, "vote", 1.0), (10, 7, 2, 4, "a", 0.5), *apart])
 
 
@@ -169,7 +171,11 @@ def test_naive_bayes_holdout_metrics(spark, run, monkeypatch, max_broadcast_byte
     with settings(spark, autoBroadcastJoinThreshold="-1"):
         assert_rows(
             run(training.naive_bayes_holdout_metrics, news_articles=articles * 2),
-            [("A", 2, 2, 1, 0.5, 0.5, 0.5), ("B", 1, 2, 1, 0.5, 1.0, 2 / 3), ("C", 1, 0, 0, 0.0, 0.0, 0.0)],
+            [
+                ("A", 2, 2, 1, 0.5, 0.5, 0.5),
+                ("B", 1, 2, 1, 0.5, 1.0, 2 / 3),
+                ("C", 1, 0, 0, 0.0, 0.0, 0.0),
+            ],
         )
 
 
