@@ -15,7 +15,7 @@ _EDGES_AT_ONCE = 1_000_000
 
 
 def lowest_reachable(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For the nodes 0 to ``n_nodes - 1`` of a graph in memory, the lowest node that each reaches."""
+    """The lowest node that each node reaches, in a graph in memory that is numbered from 0."""
     roots = np.arange(n_nodes)
     while len(left):
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))

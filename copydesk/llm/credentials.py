@@ -27,8 +27,9 @@ from copydesk.operators.sizing import lookup_join
 class Detector:
     """Finds the leftmost matches of a pattern that do not overlap.
 
-    The secret is the pattern's ``group``; a match with a shorter one than ``min_length`` is dropped.
-    Matches of a ``tentative`` detector are reported only if the corpus shows them to be live.
+    The secret is the pattern's ``group``; a match with a shorter one than ``min_length`` is
+    dropped. Matches of a ``tentative`` detector are reported only if the corpus shows them to be
+    live.
     """
 
     kind: str
@@ -69,7 +70,9 @@ DETECTORS = (
 )
 
 # What people write where a real value is meant to go.
-_PLACEHOLDER = r"(?i)example|sample|dummy|change_?me|placeholder|your[_-]|password|12345678|(.)\1{7}"
+_PLACEHOLDER = (
+    r"(?i)example|sample|dummy|change_?me|placeholder|your[_-]|password|12345678|(.)\1{7}"
+)
 
 
 @dataclass(frozen=True)
@@ -120,7 +123,9 @@ def scan_secrets(
 
     is_tentative = F.lit([detector.tentative for detector in detectors])[F.col("detector")]
     kind = F.lit([detector.kind for detector in detectors])[F.col("detector")].alias("kind")
-    finding = F.struct(kind, "start", "end", "secret_sha256", "n_repositories", "n_owners", "verdict")
+    finding = F.struct(
+        kind, "start", "end", "secret_sha256", "n_repositories", "n_owners", "verdict"
+    )
     ordered = F.sort_array(F.collect_list(F.struct("start", "detector", finding.alias("finding"))))
     reported = judged.where(~is_tentative | (F.col("verdict") == "live"))
     listed = reported.groupBy("key").agg(ordered["finding"].alias("findings"))

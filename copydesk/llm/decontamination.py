@@ -217,5 +217,7 @@ def _prepare(
 
 
 def _search_shard(keyed: DataFrame, matcher: _Matcher) -> DataFrame:
-    found = frames.annotate(keyed, ["key"], lambda texts: matcher.search(texts).columns(), _FINDINGS)
+    found = frames.annotate(
+        keyed, ["key"], lambda texts: matcher.search(texts).columns(), _FINDINGS
+    )
     return frames.settle(found.where(F.col("longest_match") > 0))

@@ -4,16 +4,16 @@
 
 - The text's likelihood comes from a byte trigram model of labelled documents.
 - How far a declared tag can be trusted is measured on the pages themselves, against their texts.
-- The address prior is smoothed down a hierarchy: all pages, suffix, domain, host. A country's suffix
-  favours its languages from the start. Each level is informed by the votes of a node's siblings,
-  never its own, so no evidence counts twice. Above the host, each child has one vote, so a huge
-  host does not drown its neighbours.
+- The address prior is smoothed down a hierarchy: all pages, suffix, domain, host. A country's
+  suffix favours its languages from the start. Each level is informed by the votes of a node's
+  siblings, never its own, so no evidence counts twice. Above the host, each child has one vote, so
+  a huge host does not drown its neighbours.
 
 Texts are scored where they are read; only a few numbers per page are shuffled. A null or empty
 page, tag or address is missing evidence, so the others decide, down to the overall share of each
-language. Pages of any length are read whole. Ties go to the lowest code. Every row, repeated or not,
-gives one row and one vote. Other columns are ignored, and no pages give an empty result. A model
-that has seen no labelled text knows only ``und``.
+language. Pages of any length are read whole. Ties go to the lowest code. Every row, repeated or
+not, gives one row and one vote. Other columns are ignored, and no pages give an empty result. A
+model that has seen no labelled text knows only ``und``.
 """
 
 from __future__ import annotations
@@ -85,7 +85,7 @@ class TextModel:
 
 
 def fit_text_model(docs: DataFrame) -> TextModel:
-    """Count the trigrams of every ``text`` by its ``lang``. Rows with a null in either are unused."""
+    """Count the trigrams of every ``text`` by its ``lang``. A null in either adds none."""
     labelled = docs.select(frames.text_of("lang"), frames.text_of()).dropna(subset="lang")
     codes = collect_bounded(labelled.select("lang").distinct(), MAX_LANGUAGES, "languages")
     languages = sorted(codes["lang"].to_pylist()) or ["und"]
@@ -103,7 +103,9 @@ def fit_text_model(docs: DataFrame) -> TextModel:
     counts.reshape(-1)[cells[0].to_numpy()] += cells[1].to_numpy()
     shares = counts / counts.sum(axis=1, keepdims=True)
     # Any text may quote another language, so no single trigram can rule one out.
-    return TextModel(tuple(languages), np.log(0.99 * shares + 0.01 * shares.mean(axis=0), dtype="f4"))
+    return TextModel(
+        tuple(languages), np.log(0.99 * shares + 0.01 * shares.mean(axis=0), dtype="f4")
+    )
 
 
 def identify_languages(pages: DataFrame, model: TextModel, priors: Priors = Priors()) -> DataFrame:
@@ -132,7 +134,9 @@ def identify_languages(pages: DataFrame, model: TextModel, priors: Priors = Prio
     total = F.aggregate("joint", F.lit(0.0), lambda so_far, x: so_far + F.exp(x - F.col("best")))
 
     def likeliest(scores: str) -> Column:
-        return F.get(F.lit(list(model.languages)), F.array_position(scores, F.array_max(scores)) - 1)
+        return F.get(
+            F.lit(list(model.languages)), F.array_position(scores, F.array_max(scores)) - 1
+        )
 
     return fused.select(
         "page_id",
@@ -178,7 +182,9 @@ def _tag_likelihoods(votes: np.ndarray, priors: Priors) -> np.ndarray:
 
 
 def _suffix_prior(overall: Column, model: TextModel, priors: Priors) -> Column:
-    spoken = F.map_from_arrays(F.lit(list(SUFFIX_LANGUAGES)), F.lit(list(SUFFIX_LANGUAGES.values())))
+    spoken = F.map_from_arrays(
+        F.lit(list(SUFFIX_LANGUAGES)), F.lit(list(SUFFIX_LANGUAGES.values()))
+    )
     favoured = F.split(F.try_element_at(spoken, "suffix"), " ")
 
     def lift(share: Column, language: Column) -> Column:
@@ -221,5 +227,7 @@ def _normalized(weights: Column) -> Column:
         weights,
         F.lit(0.0),
         lambda total, weight: total + weight,
-        lambda total: F.transform(weights, lambda weight: weight / F.greatest(total, F.lit(1e-300))),
+        lambda total: F.transform(
+            weights, lambda weight: weight / F.greatest(total, F.lit(1e-300))
+        ),
     )

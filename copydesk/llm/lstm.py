@@ -40,7 +40,9 @@ class BiLstm:
 
         gates = draw(0.15, 2, 4 * hidden, hidden + width + 1)
         gates[:, hidden : 2 * hidden, -1] = np.linspace(0, 1.5, hidden)
-        return cls(draw(0.5, width, n_symbols), gates, draw(0.2, 2, n_tags, hidden), draw(0, n_tags, 1))
+        return cls(
+            draw(0.5, width, n_symbols), gates, draw(0.2, 2, n_tags, hidden), draw(0, n_tags, 1)
+        )
 
     def weights(self) -> list[np.ndarray]:
         return [self.embedding, self.gates, self.readout, self.bias]

@@ -12,7 +12,8 @@ _NOT_CONTENT = (
 )
 _DECLARATIONS = (
     r"""(?i)<html\b[^<>]*?[\s:]lang\s*+=\s*+["']?([a-z]{2,3})(?![a-z])""",
-    r"""(?i)<meta\b(?=[^<>]*?content-language)[^<>]*?\scontent\s*+=\s*+["']?([a-z]{2,3})(?![a-z])""",
+    r"""(?i)<meta\b(?=[^<>]*?content-language)[^<>]*?"""
+    r"""\scontent\s*+=\s*+["']?([a-z]{2,3})(?![a-z])""",
 )
 _HOST = r"^\s*+(?:[A-Za-z][A-Za-z0-9+.-]*+://|//)?+(?:[^/?#@]*+@)?+([^/?#:\s]*)"
 # Under many country suffixes, names are registered below a label such as "co" or "ac".

@@ -5,8 +5,8 @@ they miss, such as national phone numbers, disguised addresses and social securi
 are processed where they are read, and nothing is shuffled.
 
 A null text has no spans and stays null, and an empty one has none either. Texts of any length are
-read whole. Rows are treated one by one, so null ids and repeated rows need no care. Spans that start
-together are listed in the order of ``KINDS``. An empty table gives an empty result.
+read whole. Rows are treated one by one, so null ids and repeated rows need no care. Spans that
+start together are listed in the order of ``KINDS``. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -25,14 +25,18 @@ from copydesk.llm.words import Spans
 _SNIPPET_CHARS = 160
 
 
-def fit_tagger(docs: DataFrame, sample_size: int = 1_000, training: Training = Training()) -> Tagger:
+def fit_tagger(
+    docs: DataFrame, sample_size: int = 1_000, training: Training = Training()
+) -> Tagger:
     """Train on one snippet each of at most ``sample_size`` documents, labelled automatically.
 
     With spans labelled by hand, call ``train_tagger`` instead.
     """
     room = F.greatest(F.length("text") - _SNIPPET_CHARS, F.lit(1))
     snippet = F.substring("text", F.pmod(F.hash("text"), room) + 1, _SNIPPET_CHARS)
-    sample = frames.hash_sample(docs.select("doc_id", frames.text_of()), sample_size, "doc_id", "text")
+    sample = frames.hash_sample(
+        docs.select("doc_id", frames.text_of()), sample_size, "doc_id", "text"
+    )
     whole_words = F.regexp_replace(snippet, r"^\S*\s|\s\S*$", "")
     snippets = sorted({text for (text,) in sample.select(whole_words).collect() if text})
     return train_tagger(bootstrap_examples(snippets, seed=training.seed), KINDS, training)
@@ -47,7 +51,9 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
     def report(texts: pa.Array) -> arrays.Columns:
         spans, kinds, by_pattern = _locate(texts, tagger)
-        labels = {"kind": pa.array(kinds, pa.string()), "by_pattern": pa.array(by_pattern, pa.bool_())}
+        labels = {
+            "kind": pa.array(kinds, pa.string()), "by_pattern": pa.array(by_pattern, pa.bool_())
+        }
         return [spans.to_lists(len(texts), **labels)]
 
     schema = "spans array<struct<kind: string, by_pattern: boolean, start: int, end: int>>"

@@ -59,7 +59,9 @@ def _fill(shape: str, words: Sequence[str], rng: random.Random) -> str:
     return "".join(makers[mark]() if mark in makers else mark for mark in shape)
 
 
-def bootstrap_examples(snippets: Sequence[str], n_made_up: int = 12_000, seed: int = 0) -> list[Example]:
+def bootstrap_examples(
+    snippets: Sequence[str], n_made_up: int = 12_000, seed: int = 0
+) -> list[Example]:
     """The snippets as the patterns label them, mixed with ``n_made_up`` lines around a value."""
     rng = random.Random(seed)
     examples = [Example(snippet, pattern_spans(snippet)) for snippet in snippets]

@@ -104,13 +104,13 @@ class ChatTemplate:
 def format_preferences(
     turns: DataFrame, template: ChatTemplate, turns_per_part: int = 1_000
 ) -> DataFrame:
-    """Format turns that have a ``pair_id``, a ``side``, a ``turn`` number, a ``role`` and a ``text``.
+    """Format rows of ``pair_id``, ``side``, ``turn`` number, ``role`` and ``text``.
 
     Each pair gives a row with its ``prompt``, ``chosen`` and ``rejected`` texts, their ids, the
-    completions' masks and a ``status``: ``ok``, ``identical``, or ``unanswered`` if a completion has
-    nothing of the assistant's. So that no task has to hold an endless conversation, a further row
-    follows for every ``turns_per_part`` turn numbers. Joined in the order of ``part``, the rows'
-    columns are those of the whole pair.
+    completions' masks and a ``status``: ``ok``, ``identical``, or ``unanswered`` if a completion
+    has nothing of the assistant's. So that no task has to hold an endless conversation, a further
+    row follows for every ``turns_per_part`` turn numbers. Joined in the order of ``part``, the
+    rows' columns are those of the whole pair.
     """
     rows = turns.where(F.col("side").isin(*SIDES)).select(
         "pair_id",

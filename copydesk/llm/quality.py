@@ -183,7 +183,9 @@ def first_broken_rule(
     for rule in cascade:
         if not len(rows):
             break
-        counts |= {used.name: used.count(texts) for used in rule.measures if used.name not in counts}
+        counts |= {
+            used.name: used.count(texts) for used in rule.measures if used.name not in counts
+        }
         passed = ~rule.rejects(*(counts[used.name] for used in rule.measures))
         if not passed.all():
             verdicts[rows[~passed]] = rule.name

@@ -94,7 +94,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     Returns ``doc_id``, ``n_words``, ``n_removed``, the removed ``spans`` in code points and the
     ``text`` that is left, with its white space as it was. Words are runs of anything but ASCII
-    white space. All occurrences go, also those within one document, and all are judged on the input.
+    white space. All occurrences go, also those within one document, and all are judged on the
+    input.
 
     A null text stays null and has no words. A text shorter than the window stays whole, and long
     ones are read whole. Every row gives one row: repeated rows are copies of each other, and rows
@@ -102,7 +103,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     table gives an empty result.
     """
     anchoring = Anchoring.for_window(window)
-    keyed = docs.select(frames.document_key(frames.has_unique_ids(docs)), "doc_id", frames.text_of())
+    keyed = docs.select(
+        frames.document_key(frames.has_unique_ids(docs)), "doc_id", frames.text_of()
+    )
 
     anchors = frames.map_chunks(
         keyed, anchoring.anchors, "fingerprint bigint, copy int, key bigint, place int"

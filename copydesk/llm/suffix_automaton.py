@@ -24,7 +24,7 @@ class _Builder:
         return len(self.moves) - 1
 
     def _follow(self, state: int, word: int) -> int:
-        """The state whose longest phrase is that of ``state`` and ``word``, split off if need be."""
+        """The state whose longest phrase is this state's and the word, split off if need be."""
         target, length = self.moves[state][word], self.lengths[state] + 1
         if self.lengths[target] == length:
             return target

@@ -38,7 +38,9 @@ class Example(NamedTuple):
 
 def _symbols(text: str) -> np.ndarray:
     """ASCII characters stand for themselves, except that all digits are one symbol."""
-    codes = np.minimum(np.frombuffer(text.encode("utf-32-le"), "<u4"), _BEYOND_ASCII).astype(np.uint8)
+    codes = np.minimum(
+        np.frombuffer(text.encode("utf-32-le"), "<u4"), _BEYOND_ASCII
+    ).astype(np.uint8)
     codes[(codes >= ord("1")) & (codes <= ord("9"))] = ord("0")
     return codes
 
@@ -68,7 +70,9 @@ class Tagger:
         starts, ends = places[begins[:-1]], places[begins[1:]] + 1
         rows = np.searchsorted(origins, starts, side="right") - 1
         found: list[list[Span]] = [[] for _ in texts]
-        table = np.column_stack([rows, kinds[begins[:-1]], starts - origins[rows], ends - origins[rows]])
+        table = np.column_stack(
+            [rows, kinds[begins[:-1]], starts - origins[rows], ends - origins[rows]]
+        )
         for row, kind, start, end in table.tolist():
             found[row].append(Span(self.kinds[kind], start, end))
         return found

@@ -25,7 +25,9 @@ from copydesk.llm import arrays, frames
 from copydesk.llm.abuse_grammar import LINE_MARK, WORDS_BY_ROLE, Grammar, Role
 
 # Plain English insults, which count until labelled documents say otherwise.
-KNOWN_INSULTS = dict.fromkeys("asshole bastard bitch cretin idiot imbecile moron scumbag".split(), 0.9)
+KNOWN_INSULTS = dict.fromkeys(
+    "asshole bastard bitch cretin idiot imbecile moron scumbag".split(), 0.9
+)
 
 _STEM_LENGTHS = (4, 5, 6, 7)
 _STEM_MARK = "*"
@@ -103,7 +105,9 @@ class ToxicityModel:
             scores = list(self.grammar.clause_scores(roles[own].tolist(), severities[own].tolist()))
             n_clauses[row], totals[row] = len(scores), sum(scores)
         density = 100 * totals / (counts + 100)
-        return n_clauses, np.column_stack([np.ones(len(texts)), np.log1p(totals), np.log1p(density)])
+        return n_clauses, np.column_stack(
+            [np.ones(len(texts)), np.log1p(totals), np.log1p(density)]
+        )
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -141,7 +145,9 @@ def _learn_insults(examples: DataFrame) -> dict[str, float]:
     def count_cues(chunk: pa.RecordBatch) -> arrays.Columns:
         seen = _Tokens(chunk["text"]).sightings()
         seen = seen.append_column("toxic", chunk["toxic"].take(seen["row"].to_numpy()))
-        sums = seen.group_by("cue", use_threads=False).aggregate([("toxic", "sum"), ("row", "count")])
+        sums = seen.group_by("cue", use_threads=False).aggregate(
+            [("toxic", "sum"), ("row", "count")]
+        )
         return [sums[name].combine_chunks() for name in ("cue", "toxic_sum", "row_count")]
 
     counted = frames.map_chunks(examples, count_cues, "cue string, n_toxic bigint, n bigint")

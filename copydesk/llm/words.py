@@ -118,7 +118,7 @@ class Words(Texts):
         return np.bincount(self.rows[chosen], minlength=len(self.counts))
 
     def runs(self, joined: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The first and last words of the runs of chosen words. ``joined`` ties a word to the next."""
+        """The first and last of each run of chosen words. ``joined`` ties a word to the next."""
         apart = np.ones(len(self) + 1, bool)
         apart[1:-1] = ~joined
         apart[self.offsets] = True
