@@ -78,6 +78,12 @@ def to_lists(values: pa.Array | np.ndarray, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(counts), pa.int32()), values)
 
 
+def to_binary(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes between consecutive offsets as a column, without copying them."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
 def from_lists(lists: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """The row of every element of a list column, and the elements. A null list has none."""
     counts = pc.list_value_length(lists).fill_null(0).to_numpy()
@@ -92,10 +98,10 @@ def to_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(typed, schema=schema)
 
 
-def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Slices with about ``CHUNK_BYTES`` of ``text`` each, to bound memory. No text is cut."""
+def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices with about ``size`` bytes of ``text`` each, to bound memory. No text is cut."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        _, starts = np.unique(np.cumsum(sizes) // CHUNK_BYTES, return_index=True)
+        _, starts = np.unique(np.cumsum(sizes) // size, return_index=True)
         for start, stop in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, stop - start)

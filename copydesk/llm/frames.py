@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from copydesk.llm.arrays import Columns, chunks, to_batch
+from copydesk.llm.arrays import CHUNK_BYTES, Columns, chunks, to_batch
 from copydesk.sinks.scratch import stage
 
 Carry = Sequence[Column | str]
@@ -75,14 +75,17 @@ def sharing_a_fingerprint(rows: DataFrame) -> DataFrame:
 
 
 def map_chunks(
-    rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], schema: str | StructType
+    rows: DataFrame,
+    compute: Callable[[pa.RecordBatch], Columns],
+    schema: str | StructType,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Turn each chunk of rows with a ``text`` into any number of rows, given as columns."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     layout = to_arrow_schema(fields)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, chunk_bytes):
             yield to_batch(compute(chunk), layout)
 
     return rows.mapInArrow(run, fields)

@@ -28,8 +28,10 @@ from copydesk.llm.tokens import Tokenizer
 _BATCHES = (
     "bucket int, shard bigint, batch int, padded_length int, n_sequences int, n_tokens bigint,"
     " n_padding bigint, doc_ids array<bigint>, pieces array<int>, lengths array<int>,"
-    " input_ids array<array<int>>"
+    " id_type string, input_ids binary"
 )
+# The more text is tokenized at once, the fewer of its words are new.
+_CHUNK_BYTES = 16 * 2**20
 
 
 @dataclass(frozen=True)
@@ -90,7 +92,8 @@ def pack_batches(
 ) -> DataFrame:
     """One row per batch, named by its ``bucket``, ``shard`` and ``batch``.
 
-    ``input_ids`` has ``n_sequences`` rows of ``padded_length`` ids, padded with the end-of-text id.
+    ``input_ids`` is the bytes of a matrix of ``n_sequences`` rows and ``padded_length`` columns,
+    padded with the end-of-text id; ``numpy.frombuffer(input_ids, id_type)`` reads it.
     ``doc_ids``, ``pieces`` and ``lengths`` say which stretch of which document each row is, and how
     many of its ids are real. ``n_tokens`` and ``n_padding`` are the batch's totals.
     """
@@ -122,32 +125,33 @@ def _tokenize(docs: DataFrame, tokenizer: Tokenizer, max_length: int) -> DataFra
     ``copy`` tells the rows of a chunk apart that are equal in id and text, so that even a heavily
     repeated row is dealt over all shards.
     """
-    ending = np.array([tokenizer.n_ordinary], np.min_scalar_type(tokenizer.n_ordinary))
 
     def cut(chunk: pa.RecordBatch) -> arrays.Columns:
-        encoded = [tokenizer.encode(text or "") for text in chunk["text"].to_pylist()]
-        stream = np.concatenate([ids for text in encoded for ids in (text, ending)])
-        totals = np.array([len(ids) + 1 for ids in encoded])
-        rows, pieces = arrays.enumerate_lists(-(-totals // max_length))
-        lengths = np.minimum(totals[rows] - pieces * max_length, max_length)
-        offsets = arrays.offsets_of(lengths * ending.itemsize)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(stream.astype(ending.dtype))]
-        tokens = pa.Array.from_buffers(pa.large_binary(), len(rows), buffers)
+        ids, counts = tokenizer.encode_column(chunk["text"])
+        end_of_text = tokenizer.n_ordinary
+        stream = np.insert(ids.astype(_id_type(end_of_text)), np.cumsum(counts), end_of_text)
+        rows, pieces = arrays.enumerate_lists(counts // max_length + 1)
+        lengths = np.minimum(counts[rows] + 1 - pieces * max_length, max_length)
+        tokens = arrays.to_binary(stream, arrays.offsets_of(lengths * stream.itemsize))
         copies = arrays.copy_numbers(chunk["key"].to_numpy())
         return chunk["doc_id"].take(rows), copies[rows], pieces, lengths, tokens
 
     rows = docs.select("doc_id", frames.text_of(), frames.document_key(unique_ids=False))
     schema = "doc_id bigint, copy int, piece int, length int, tokens binary"
-    return frames.map_chunks(rows, cut, schema)
+    return frames.map_chunks(rows, cut, schema, _CHUNK_BYTES)
+
+
+def _id_type(highest_id: int) -> str:
+    return "<u2" if highest_id < 2**16 else "<u4"
 
 
 def _fill_batches(
     shard: pa.Table, bounds: Sequence[int], capacities: Sequence[int], padding: int
 ) -> arrays.Columns:
     bucket, number = shard["bucket"][0].as_py(), shard["shard"][0].as_py()
-    width, id_type = bounds[bucket], np.min_scalar_type(padding)
+    width, id_type = bounds[bucket], _id_type(padding)
     lengths = shard["length"].to_numpy()
-    matrix = np.full((len(shard), width), padding, np.int32)
+    matrix = np.full((len(shard), width), padding, id_type)
     tokens = np.frombuffer(b"".join(shard["tokens"].to_pylist()), id_type)
     matrix[np.arange(width) < lengths[:, None]] = tokens
 
@@ -156,7 +160,6 @@ def _fill_batches(
     n_batches = len(n_sequences)
     n_tokens = arrays.sum_by(batches, lengths.astype(np.int64), n_batches)
     listed = [shard[name].combine_chunks() for name in ("doc_id", "piece", "length")]
-    listed.append(arrays.to_lists(matrix.ravel(), np.full(len(shard), width)))
     return (
         [bucket] * n_batches,
         [number] * n_batches,
@@ -166,4 +169,6 @@ def _fill_batches(
         n_tokens,
         n_sequences * width - n_tokens,
         *(arrays.to_lists(values, n_sequences) for values in listed),
+        [id_type] * n_batches,
+        arrays.to_binary(matrix.ravel(), arrays.offsets_of(n_sequences * width * matrix.itemsize)),
     )

@@ -10,8 +10,12 @@ from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 
+from copydesk.llm import arrays
+from copydesk.llm.words import Texts, byte_class
+
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_FILE = "byte_bpe_50k.tiktoken"
 
@@ -19,6 +23,9 @@ DEFAULT_FILE = "byte_bpe_50k.tiktoken"
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _WORD_END = re.compile(r"\S\s")
 _LONGEST_RUN = 4096
+_SPACE = byte_class(rb"\x20")
+# The first bytes of characters that are certainly not white space.
+_SOLID = byte_class(rb"[!-~\xC3-\xE0\xE4-\xF4]")
 
 
 @dataclass(frozen=True)
@@ -28,7 +35,11 @@ class Tokenizer:
     """
 
     encoding: tiktoken.Encoding
-    n_ordinary: int
+    token_bytes: np.ndarray
+
+    @property
+    def n_ordinary(self) -> int:
+        return len(self.token_bytes)
 
     @classmethod
     def load(cls, path: str | None = None) -> Tokenizer:
@@ -41,8 +52,12 @@ class Tokenizer:
         lines = Path(path or Path(os.environ[FOLDER_VARIABLE], DEFAULT_FILE)).read_bytes()
         entries = (line.split() for line in lines.splitlines() if line)
         ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-        encoding = tiktoken.Encoding("bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
-        return cls(encoding, max(ranks.values()) + 1)
+        encoding = tiktoken.Encoding(
+            "bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}
+        )
+        token_bytes = np.zeros(max(ranks.values()) + 1, np.int32)
+        token_bytes[list(ranks.values())] = [len(token) for token in ranks]
+        return cls(encoding, token_bytes)
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text; decoding them gives it back exactly.
@@ -56,3 +71,36 @@ class Tokenizer:
         return np.concatenate(
             [self.encoding.encode_to_numpy(stretch, disallowed_special=()) for stretch in stretches]
         )
+
+    def encode_column(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of many texts end to end, and how many each has. A null text has none.
+
+        No token reaches back over the space before a word. So the texts are split there, and each
+        distinct piece is encoded only once.
+        """
+        texts = Texts(column)
+        opens_word = np.zeros(len(texts.bytes) + 1, bool)
+        opens_word[:-2] = texts.mask(_SPACE)[:-1] & texts.mask(_SOLID)[1:]
+        opens_word[texts.bounds - 1] = False
+        is_cut = opens_word.copy()
+        is_cut[texts.bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        pieces = arrays.to_binary(texts.bytes, cuts).dictionary_encode()
+
+        numbers, sizes = pieces.indices.to_numpy(), np.diff(cuts)
+        is_word = np.zeros(len(pieces.dictionary), bool)
+        is_word[numbers[opens_word[cuts[:-1]] & (sizes < _LONGEST_RUN // 4)]] = True
+        ids = self._encode_pieces(pieces.dictionary.cast(pa.large_string()), is_word).take(numbers)
+        ends = ids.offsets.to_numpy()[np.searchsorted(cuts, texts.bounds)]
+        return ids.flatten().to_numpy(), np.diff(ends)
+
+    def _encode_pieces(self, pieces: pa.Array, is_word: np.ndarray) -> pa.ListArray:
+        """Words come with their space, so one call encodes them all and keeps them apart."""
+        words = Texts(pieces.filter(is_word))
+        joined = self.encode(words.bytes.decode())
+        ends = np.searchsorted(arrays.offsets_of(self.token_bytes[joined]), words.bounds)
+        others = [self.encode(piece) for piece in pieces.filter(~is_word).to_pylist()]
+        counts = np.concatenate([np.diff(ends), np.array([len(ids) for ids in others], np.int64)])
+        words_first = np.argsort(~is_word, kind="stable")
+        encoded = arrays.to_lists(np.concatenate([joined, *others]), counts)
+        return encoded.take(np.argsort(words_first))
