@@ -15,7 +15,6 @@ from copydesk.sinks.scratch import stage
 
 Carry = Sequence[Column | str]
 
-MAX_BROADCAST_ROWS = 1_000_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -33,11 +32,6 @@ def settle(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a settled table of a few numbers per row for broadcast, if its row count allows."""
-    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
-
-
 def text_of(name: str = "text") -> Column:
     return F.col(name).cast("string").alias(name)
 
@@ -47,9 +41,9 @@ def has_unique_ids(docs: DataFrame) -> bool:
     return counted.where(F.col("doc_id").isNull() | (F.col("count") > 1)).isEmpty()
 
 
-def document_key(unique_ids: bool, *others: Column | str) -> Column:
-    """A number that leads back to a document: its id if that is enough, or else a hash of it all."""
-    key = F.col("doc_id") if unique_ids else F.xxhash64("doc_id", "text", *others)
+def document_key(unique_ids: bool) -> Column:
+    """A number that leads back to a document: its id, or else a hash of its id and text."""
+    key = F.col("doc_id") if unique_ids else F.xxhash64("doc_id", "text")
     return key.cast("bigint").alias("key")
 
 
@@ -110,7 +104,7 @@ def annotate(
 
 
 def set_aside(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text``, with all but the text in one struct, ``aside``, safe from clashes."""
+    """``doc_id`` and ``text``, and all but the text in a struct ``aside``, safe from clashes."""
     numbered = docs.toDF(*(f"c{place}" for place in range(len(docs.columns))))
     doc_id, text = (numbered.columns[docs.columns.index(name)] for name in ("doc_id", "text"))
     aside = F.struct(*(name for name in numbered.columns if name != text))

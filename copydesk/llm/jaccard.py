@@ -32,7 +32,7 @@ from copydesk.llm.components import connected_components, lowest_reachable
 from copydesk.llm.shingles import divide, shingle_sets
 from copydesk.llm.signature_tree import similar_pairs
 from copydesk.operators.ordered import running_totals
-from copydesk.operators.sizing import lookup_join
+from copydesk.operators.sizing import broadcast_if_small, lookup_join
 
 # However small a set is, it weighs this much in a tile, which bounds the sets per tile as well.
 _LEAST_WEIGHT = 256
@@ -79,7 +79,7 @@ def keep_one_per_class(docs: DataFrame, similarity: Similarity = Similarity()) -
     keyed = frames.set_aside(docs).select(frames.document_key(unique_ids), "*")
     classes = _classify(keyed.drop("aside"), similarity, count_links=False)
     surplus = frames.settle(classes.where(F.col("key") != F.col("first.key")).select("key"))
-    kept = keyed.join(frames.broadcast_if_small(surplus), "key", "left_anti")
+    kept = keyed.join(broadcast_if_small(surplus), "key", "left_anti")
     if not unique_ids:
         kept = kept.groupBy("key", "text").agg(F.min_by("aside", F.to_json("aside")).alias("aside"))
     return frames.restore(kept, docs)
@@ -133,7 +133,7 @@ def _profiles(keyed: DataFrame, similarity: Similarity) -> DataFrame:
 
     parts = frames.map_chunks(keyed, fullest_parts, "fingerprint bigint, copy int, key bigint")
     suspects = frames.settle(frames.sharing_a_fingerprint(parts).select("key").distinct())
-    marks = frames.broadcast_if_small(suspects.withColumn("suspected", F.lit(True)))
+    marks = broadcast_if_small(suspects.withColumn("suspected", F.lit(True)))
     described = frames.annotate(
         keyed.join(marks, "key", "left"),
         ["key", "doc_id"],
