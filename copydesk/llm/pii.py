@@ -34,11 +34,11 @@ def fit_tagger(
     """
     room = F.greatest(F.length("text") - _SNIPPET_CHARS, F.lit(1))
     snippet = F.substring("text", F.pmod(F.hash("text"), room) + 1, _SNIPPET_CHARS)
-    sample = frames.hash_sample(
-        docs.select("doc_id", frames.text_of()), sample_size, "doc_id", "text"
-    )
     whole_words = F.regexp_replace(snippet, r"^\S*\s|\s\S*$", "")
-    snippets = sorted({text for (text,) in sample.select(whole_words).collect() if text})
+    texts = docs.select("doc_id", frames.text_of())
+    drawn = texts.select(whole_words, frames.document_key(unique_ids=False))
+    sample = frames.hash_sample(drawn, sample_size, "key").collect()
+    snippets = sorted({text for text, _ in sample if text})
     return train_tagger(bootstrap_examples(snippets, seed=training.seed), KINDS, training)
 
 
