@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from copydesk.llm import arrays, frames
+from copydesk.operators.sizing import lookup_join
 
 _EDGES_AT_ONCE = 1_000_000
 
@@ -62,5 +63,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     if bridges.isEmpty():
         return labels
     merged = connected_components(bridges).toDF("component", "merged")
-    relabelled = labels.join(merged, "component", "left")
+    sizes = labels.groupBy("component").count().join(merged, "component", "left")
+    relabelled = lookup_join(labels, frames.settle(sizes), "component", "count")
     return relabelled.select("node", F.coalesce("merged", "component").alias("component"))

@@ -33,7 +33,8 @@ def settle(rows: DataFrame) -> DataFrame:
 
 
 def text_of(name: str = "text") -> Column:
-    return F.col(name).cast("string").alias(name)
+    """A column as text, in which bytes that are not UTF-8 have become replacement characters."""
+    return F.make_valid_utf8(F.col(name).cast("string")).alias(name)
 
 
 def has_unique_ids(docs: DataFrame) -> bool:
@@ -61,7 +62,8 @@ def sharing_a_fingerprint(rows: DataFrame) -> DataFrame:
 
     ``copy`` holds the ``copy_numbers`` of the fingerprints in each chunk. It tells of repeats
     within the chunk and salts all of them but the first, so however common a fingerprint is, no
-    group receives more than one row from a chunk.
+    group receives more than one row from a chunk. A retried task must see its rows in the same
+    order, as it does when it reads files.
     """
     group = Window.partitionBy("fingerprint", F.greatest("copy", F.lit(1)))
     is_shared = (F.col("copy") > 0) | (F.count("*").over(group) > 1)

@@ -210,15 +210,17 @@ def _link_enough(members: DataFrame, nodes: DataFrame, similarity: Similarity) -
     earlier = F.explode(F.sequence(F.greatest(F.col("tile") - 1, F.lit(0)), "tile"))
     links = _compare(tiled, tiles.select("family", earlier, "tile"), nodes, similarity.percent)
 
-    unfinished = tiles.where(F.col("tile") == 2).select("family")
+    extents = tiled.groupBy("family").agg(F.max("tile").alias("last"), F.count("*").alias("n"))
+    unfinished = frames.settle(extents.where(F.col("last") > 1))
     if unfinished.isEmpty():
         return links
     known = connected_components(links.select("node", "root"))
-    large = frames.settle(members.join(unfinished, "family").join(known, "node", "left"))
-    weighed = large.where(F.col("component").isNotNull()).groupBy("family", "component").count()
-    cores = weighed.groupBy("family").agg(F.max_by("component", "count").alias("core"))
-    in_core = F.coalesce(F.col("component") == F.col("core"), F.lit(False))
-    marked = large.join(frames.settle(cores), "family", "left").withColumn("in_core", in_core)
+    large = lookup_join(members, unfinished, "family", "n").join(known, "node", "left")
+    large = frames.settle(large.select(*members.columns, F.coalesce("component", "node").alias("part")))
+    cores = large.groupBy("family", "part").count().groupBy("family")
+    cores = cores.agg(F.max_by("part", "count").alias("core"), F.sum("count").alias("n"))
+    marked = lookup_join(large, frames.settle(cores), "family", "n")
+    marked = marked.withColumn("in_core", F.col("part") == F.col("core"))
     retiled = _tile(marked.select(*members.columns), similarity)
     return links.union(_link_all(retiled, nodes, similarity.percent))
 

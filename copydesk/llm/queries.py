@@ -29,7 +29,10 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read(spark, data_dir, "documents"), "doc_id")
+    """All documents, in an order that a retried task repeats even if they had to be spread."""
+    stored = read(spark, data_dir, "documents")
+    dealt = spread(stored, "doc_id")
+    return stored if dealt is stored else dealt.sortWithinPartitions("doc_id", "text")
 
 
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
