@@ -67,6 +67,13 @@ DETECTORS = (
         group=1,
         tentative=True,
     ),
+    # A long token that stands alone and mixes digits with letters of both cases.
+    Detector(
+        "opaque",
+        r"(?<![\w.+/=-])(?=[A-Za-z0-9]{24})(?=[A-Za-z]*+[0-9])(?=[a-z0-9]*+[A-Z])"
+        r"(?=[A-Z0-9]*+[a-z])[A-Za-z0-9]++(?![_+/-]|\.\w)",
+        tentative=True,
+    ),
 )
 
 # What people write where a real value is meant to go.

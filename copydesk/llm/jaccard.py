@@ -216,7 +216,9 @@ def _link_enough(members: DataFrame, nodes: DataFrame, similarity: Similarity) -
         return links
     known = connected_components(links.select("node", "root"))
     large = lookup_join(members, unfinished, "family", "n").join(known, "node", "left")
-    large = frames.settle(large.select(*members.columns, F.coalesce("component", "node").alias("part")))
+    large = frames.settle(
+        large.select(*members.columns, F.coalesce("component", "node").alias("part"))
+    )
     cores = large.groupBy("family", "part").count().groupBy("family")
     cores = cores.agg(F.max_by("part", "count").alias("core"), F.sum("count").alias("n"))
     marked = lookup_join(large, frames.settle(cores), "family", "n")
