@@ -8,7 +8,7 @@ from copydesk.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.support import frame
 
 # The broken bytes are made up for the test.
-TEXTS = {"missing": [None, None, b""], "broken": [b"caf\xc3 \xff\xfe ok", b"\x80", b"\xf0\x9f"]}
+TEXTS = {"missing": [None, None, b""], "broken": [b"caf\xc3 \xff\xfe ok", b"\x80", b"a\xf0\x9f"]}
 
 
 @pytest.mark.parametrize("texts", TEXTS.values(), ids=TEXTS)
