@@ -69,7 +69,7 @@ def stream_classify_job(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, model = scratch_folder(spark, "consumer"), served_model(spark, data_dir, "lr")
     consumer = Consumer(spark, model, "lr", f"{folder}/index", f"{folder}/checkpoint")
     consumer.catch_up(stream_table(spark, data_dir, "topic_messages"))
-    return consumer.index.documents().drop("model_name", "probability")
+    return consumer.index.documents().drop("model_name", "probability", "probability_labels")
 
 
 def stream_classify_restart(spark: SparkSession, data_dir: str) -> DataFrame:
