@@ -7,35 +7,49 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from copydesk.functions.arrays import bind
+from copydesk.functions.arrays import bind, count_repeats
 from copydesk.functions.constants import keep_words
 
 UNDETERMINED = "und"
 
 
+def letter_runs(text: Column) -> Column:
+    """The words by which a language is told: runs of letters, in lower case."""
+    return F.split(F.lower(F.coalesce(text, F.lit(""))), r"\P{L}")
+
+
 def detect_language(text: Column, profiles: Mapping[str, Collection[str]]) -> Column:
     """A struct of ``lang`` and ``hits``: the profile with most distinct words in the raw text.
 
-    A word is a run of letters, in lower case. Ties go to the first language code, and a text
-    without any hit is ``und``.
+    Ties go to the first language code, and a text without any hit is ``und``.
     """
-    words = F.split(F.lower(F.coalesce(text, F.lit(""))), r"\P{L}")
-    listed = keep_words(words, {word for profile in profiles.values() for word in profile if word})
+    vocabulary = {word for profile in profiles.values() for word in profile if word}
 
     def winner(found: Column) -> Column:
         tallies = [
-            _verdict(language, F.size(keep_words(found, profiles[language])))
+            _verdict(F.lit(language), F.size(keep_words(found, profiles[language])))
             for language in sorted(profiles)
         ]
-        nothing = _verdict(UNDETERMINED, F.lit(0))
-        return F.aggregate(
-            F.array(nothing, *tallies),
-            nothing,
-            lambda best, other: F.when(other["hits"] > best["hits"], other).otherwise(best),
-        )
+        return _first_best(F.array(_verdict(F.lit(UNDETERMINED), F.lit(0)), *tallies))
+
+    return bind(F.array_distinct(keep_words(letter_runs(text), vocabulary)), winner)
+
+
+def detect_language_among(text: Column, entries: Column) -> Column:
+    """``detect_language`` with the profiles in the row, as distinct ``(token, lang)`` entries."""
+    words = F.array_remove(letter_runs(text), "")
+    hits = bind(words, lambda own: F.filter(entries, lambda e: F.array_contains(own, e["token"])))
+    counts = count_repeats(hits["lang"])
+    return _first_best(F.transform(counts, lambda count: _verdict(count["term"], count["n"])))
+
 
-    return bind(F.array_distinct(listed), winner)
+def _first_best(tallies: Column) -> Column:
+    return F.aggregate(
+        tallies,
+        _verdict(F.lit(UNDETERMINED), F.lit(0)),
+        lambda best, other: F.when(other["hits"] > best["hits"], other).otherwise(best),
+    )
 
 
-def _verdict(language: str, hits: Column) -> Column:
-    return F.struct(F.lit(language).alias("lang"), hits.alias("hits"))
+def _verdict(language: Column, hits: Column) -> Column:
+    return F.struct(language.alias("lang"), hits.alias("hits"))

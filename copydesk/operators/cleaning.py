@@ -4,41 +4,63 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field, fields
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from copydesk.functions.arrays import bind
 from copydesk.functions.constants import drop_words, lookup_in
-from copydesk.functions.language import detect_language
+from copydesk.functions.language import detect_language, detect_language_among, letter_runs
 from copydesk.functions.text import tokenize
 from copydesk.operators.lemmas import lemmatize_by_join
+from copydesk.operators.sizing import with_entries
 from copydesk.sinks import files
 
+_OWN_STOP_WORDS = "_stop_words"
+_WORD_TABLES = ("stop_words", "lemmas")
+
 
 @dataclass(frozen=True)
 class TextCleaner:
     """Turns raw text into ``terms``: lemmas of its ASCII tokens, without stop words.
 
     ``stop_words`` maps language codes to their function words, which also serve to tell languages
-    apart. ``lemmas`` maps inflected forms to lemmas. Given as a mapping, it keeps cleaning within
-    each row; given as a table of ``token`` and ``lemma``, it is joined and may be of any size.
+    apart. ``lemmas`` maps inflected forms to lemmas. Given as mappings, they keep cleaning within
+    each row. Given as tables of ``token`` and ``lang`` or ``lemma``, they are joined and may be of
+    any size.
     """
 
-    stop_words: Mapping[str, Sequence[str]]
+    stop_words: Mapping[str, Sequence[str]] | DataFrame
     folds: Mapping[str, str] = field(default_factory=dict)
     lemmas: Mapping[str, str] | DataFrame = field(default_factory=dict)
     language: str = "en"
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """Ready rows with a ``text`` for the column expressions below, by joining any table."""
+        if not isinstance(self.stop_words, DataFrame):
+            return rows
+        words = F.concat(letter_runs(F.col("text")), self.tokens(F.col("text")))
+        return with_entries(rows, words, self.stop_words, _OWN_STOP_WORDS)
+
+    def detect(self, text: Column) -> Column:
+        """The ``lang`` of the raw text, and the ``hits`` that speak for it."""
+        if isinstance(self.stop_words, DataFrame):
+            return detect_language_among(text, F.col(_OWN_STOP_WORDS))
+        return detect_language(text, self.stop_words)
+
     def accepts(self, text: Column) -> Column:
         """Whether the raw text is in the cleaner's language."""
-        return detect_language(text, self.stop_words)["lang"].eqNullSafe(self.language)
+        return self.detect(text)["lang"].eqNullSafe(self.language)
 
     def tokens(self, text: Column) -> Column:
         return tokenize(text, self.folds)
 
     def without_stop_words(self, tokens: Column) -> Column:
+        if isinstance(self.stop_words, DataFrame):
+            own = F.filter(_OWN_STOP_WORDS, lambda entry: entry["lang"] == self.language)["token"]
+            return bind(own, lambda stops: F.filter(tokens, lambda t: ~F.array_contains(stops, t)))
         return drop_words(tokens, self.stop_words.get(self.language, ()))
 
     @cached_property
@@ -58,31 +80,37 @@ class TextCleaner:
         text = F.col("text")
         # Unlike a filter, a generator is not moved ahead of the shuffle that spreads the rows.
         if_accepted = F.explode(F.when(self.accepts(text), F.array(text)))
-        return self.with_terms(rows.withColumn("text", if_accepted), self.tokens(text)).drop("text")
+        accepted = self.prepare(rows).withColumn("text", if_accepted)
+        return self.with_terms(accepted, self.tokens(text)).drop("text", _OWN_STOP_WORDS)
 
     def clean_or_null(self, rows: DataFrame) -> DataFrame:
         """Like ``clean``, but rows in other languages stay, with null ``terms``."""
         text = F.col("text")
-        return self.with_terms(rows, F.when(self.accepts(text), self.tokens(text))).drop("text")
+        tokens = F.when(self.accepts(text), self.tokens(text))
+        return self.with_terms(self.prepare(rows), tokens).drop("text", _OWN_STOP_WORDS)
 
     def cleans_like(self, other: TextCleaner) -> bool:
-        """Equality that compares lemma tables by their rows."""
-        if isinstance(self.lemmas, DataFrame) and isinstance(other.lemmas, DataFrame):
-            differing = self.lemmas.subtract(other.lemmas).union(other.lemmas.subtract(self.lemmas))
-            return replace(self, lemmas={}) == replace(other, lemmas={}) and differing.isEmpty()
-        return self == other
+        """Equality that compares word tables by their rows."""
+        (settings, tables), (other_settings, other_tables) = self._parts(), other._parts()
+        return settings == other_settings and all(
+            table.subtract(other_tables[name]).union(other_tables[name].subtract(table)).isEmpty()
+            for name, table in tables.items()
+        )
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        settings = {"language": self.language, "stop_words": self.stop_words, "folds": self.folds}
-        if isinstance(self.lemmas, DataFrame):
-            self.lemmas.write.parquet(f"{folder}/lemmas")
-        else:
-            settings["lemmas"] = self.lemmas
+        settings, tables = self._parts()
+        for name, table in tables.items():
+            table.write.parquet(f"{folder}/{name}")
         files.write_text(spark, f"{folder}/settings.json", json.dumps(settings))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TextCleaner:
         settings = json.loads(files.read_text(spark, f"{folder}/settings.json"))
-        if "lemmas" not in settings:
-            settings["lemmas"] = spark.read.parquet(f"{folder}/lemmas")
-        return cls(**settings)
+        stored = (name for name in _WORD_TABLES if name not in settings)
+        return cls(**settings, **{name: spark.read.parquet(f"{folder}/{name}") for name in stored})
+
+    def _parts(self) -> tuple[dict, dict[str, DataFrame]]:
+        """The fields that are plain values, and those that are tables."""
+        values = {each.name: getattr(self, each.name) for each in fields(self)}
+        tables = {name: value for name, value in values.items() if isinstance(value, DataFrame)}
+        return {name: value for name, value in values.items() if name not in tables}, tables

@@ -11,9 +11,9 @@ from copydesk.operators.cleaning import TextCleaner
 
 def cleaning_funnel(articles: DataFrame, cleaner: TextCleaner) -> DataFrame:
     """Per section: its rows, articles and accepted articles, and their tokens and terms."""
-    distinct = article_texts(articles, "section_name", count_as="copies")
+    distinct = cleaner.prepare(article_texts(articles, "section_name", count_as="copies"))
     tokens = F.when(cleaner.accepts(F.col("text")), cleaner.tokens(F.col("text")))
-    tokenized = distinct.select("section_name", "copies", tokens.alias("tokens"))
+    tokenized = distinct.withColumn("tokens", tokens).drop("text")
     n_terms = F.zeroifnull(F.array_size("terms"))
     measures = {
         "n_rows": F.col("copies"),

@@ -13,7 +13,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from copydesk.operators.sizing import content_key, salted_join
+from copydesk.functions.arrays import bind
+from copydesk.operators.sizing import with_entries
 
 # English plural endings, each with the singular ending that replaces it.
 SUFFIX_REWRITES = (
@@ -88,14 +89,9 @@ def inflections(lexicon: Iterable[str], exceptions: Iterable[tuple[str, str]]) -
 
 def lemmatize_by_join(rows: DataFrame, column: str, inflected: DataFrame) -> DataFrame:
     """Replace the tokens of an array column by their lemmas in an ``inflection_table``."""
-    keyed = rows.withColumn("_row", content_key(rows, column))
-    tokens = keyed.select("_row", F.explode(F.array_distinct(column)).alias("token"))
-    changes = (
-        salted_join(tokens, inflected, "token", salt_by="_row")
-        .groupBy("_row")
-        .agg(F.map_from_entries(F.collect_set(F.struct("token", "lemma"))).alias("_lemmas"))
+    lemmas = bind(
+        F.map_from_entries("_inflected"),
+        lambda own: F.transform(column, lambda word: F.coalesce(F.try_element_at(own, word), word)),
     )
-    lemmas = F.transform(
-        column, lambda token: F.coalesce(F.try_element_at("_lemmas", token), token)
-    )
-    return keyed.join(changes, "_row", "left").withColumn(column, lemmas).select(*rows.columns)
+    informed = with_entries(rows, F.col(column), inflected.select("token", "lemma"), "_inflected")
+    return informed.withColumn(column, lemmas).drop("_inflected")

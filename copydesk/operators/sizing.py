@@ -108,6 +108,17 @@ def content_key(rows: DataFrame, *columns: str) -> Column:
     return F.unhex(F.md5(F.to_json(F.struct(*columns, salt))))
 
 
+def with_entries(rows: DataFrame, tokens: Column, table: DataFrame, name: str) -> DataFrame:
+    """Add, as an array of structs, the rows of a large word table whose ``token`` a row has."""
+    listed = rows.withColumn("_tokens", F.array_distinct(tokens))
+    keyed = listed.withColumn("_row", content_key(listed, "_tokens"))
+    used = keyed.select("_row", F.explode("_tokens").alias("token"))
+    matches = salted_join(used, table, "token", salt_by="_row")
+    entries = matches.groupBy("_row").agg(F.collect_set(F.struct(*table.columns)).alias(name))
+    found = F.coalesce(name, F.array()).alias(name)
+    return keyed.join(entries, "_row", "left").select(*rows.columns, found)
+
+
 def sift(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Without shuffling them, split rows into those whose key may be wanted and all the others.
 

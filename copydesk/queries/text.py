@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from copydesk.functions import language
 from copydesk.functions.sampling import TRAIN, random_side
 from copydesk.functions.text import article_text, normalize
 from copydesk.models.byte_language import fit_detector, predict_language
@@ -26,16 +25,18 @@ from copydesk.sources.words import load_cleaner, load_folds, load_stop_words
 
 def detect_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's language, and how many distinct function words speak for it."""
-    verdict = language.detect_language(F.col("text"), load_stop_words(spark, data_dir))
-    judged = archive_texts(spark, data_dir).withColumn("verdict", verdict)
+    cleaner = TextCleaner(load_stop_words(spark, data_dir))
+    texts = cleaner.prepare(archive_texts(spark, data_dir))
+    judged = texts.withColumn("verdict", cleaner.detect(F.col("text")))
     return judged.select("article_id", "verdict.*")
 
 
 def language_detector_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the language filter makes of documents whose language is known."""
-    verdict = language.detect_language(F.col("text"), load_stop_words(spark, data_dir))
+    cleaner = TextCleaner(load_stop_words(spark, data_dir))
     documents = spread(read_table(spark, data_dir, "documents").where(F.col("lang").isNotNull()))
-    pairs = documents.select(F.col("lang").alias("label"), verdict["lang"].alias("prediction"))
+    detected = cleaner.detect(F.col("text"))["lang"].alias("prediction")
+    pairs = cleaner.prepare(documents).select(F.col("lang").alias("label"), detected)
     return metrics.confusion(pairs).toDF("true_lang", "detected_lang", "n_documents", "share")
 
 
@@ -74,7 +75,8 @@ def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _tokenized_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaner = TextCleaner(load_stop_words(spark, data_dir), load_folds(spark, data_dir))
-    tokenized = archive_texts(spark, data_dir).withColumn("tokens", cleaner.tokens(F.col("text")))
+    texts = cleaner.prepare(archive_texts(spark, data_dir))
+    tokenized = texts.withColumn("tokens", cleaner.tokens(F.col("text")))
     return tokenized.withColumn("kept", cleaner.without_stop_words(F.col("tokens")))
 
 
@@ -102,7 +104,8 @@ def build_lemma_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def preprocess_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's terms, in any language: the whole cleaning that models see text through."""
     cleaner = load_cleaner(spark, data_dir)
-    cleaned = cleaner.with_terms(archive_texts(spark, data_dir), cleaner.tokens(F.col("text")))
+    texts = cleaner.prepare(archive_texts(spark, data_dir))
+    cleaned = cleaner.with_terms(texts, cleaner.tokens(F.col("text")))
     return cleaned.select(
         "article_id",
         F.array_join("terms", " ").alias("cleaned_text"),

@@ -17,15 +17,19 @@ from copydesk.sources.tables import read_table
 MAX_WORDS = 200_000
 
 
-def _read_rows(spark: SparkSession, data_dir: str, name: str, limit: int = MAX_WORDS) -> list:
+def _read_rows(spark: SparkSession, data_dir: str, name: str, limit: int) -> list:
     table = collect_bounded(read_table(spark, data_dir, name), limit, f"rows in {name}")
     return list(zip(*table.to_pydict().values()))
 
 
-def load_stop_words(spark: SparkSession, data_dir: str) -> dict[str, list[str]]:
-    """The function words of each language."""
+def load_stop_words(spark: SparkSession, data_dir: str) -> dict[str, list[str]] | DataFrame:
+    """The function words of each language: a mapping, or a table if there are too many."""
+    try:
+        entries = _read_rows(spark, data_dir, "stop_words", MAX_WORDS)
+    except TooLargeError:
+        return read_table(spark, data_dir, "stop_words").withColumnRenamed("word", "token")
     words = defaultdict(list)
-    for language, word in sorted(set(_read_rows(spark, data_dir, "stop_words"))):
+    for language, word in sorted(set(entries)):
         words[language].append(word)
     return dict(words)
 

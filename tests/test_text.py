@@ -132,7 +132,9 @@ def test_inflections_are_the_same_in_memory_and_as_a_table(spark, data_dir):
 def test_a_saved_cleaner_cleans_the_same(spark, cleaner, tmp_path, joined):
     if joined:
         lemmas = spark.createDataFrame(list(cleaner.lemmas.items()), "token string, lemma string")
-        cleaner = replace(cleaner, lemmas=lemmas)
+        entries = [(word, lang) for lang, words in cleaner.stop_words.items() for word in words]
+        stop_words = spark.createDataFrame(entries, "token string, lang string")
+        cleaner = replace(cleaner, stop_words=stop_words, lemmas=lemmas)
     cleaner.save(spark, str(tmp_path))
     texts = ["The mice, the MICE’s B2B parties", "der und", "of the", None, "The mice"]
     rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
@@ -142,6 +144,15 @@ def test_a_saved_cleaner_cleans_the_same(spark, cleaner, tmp_path, joined):
     assert_rows(cleaned, list(enumerate(terms)))
 
 
+@pytest.mark.parametrize(
+    "query", [queries.detect_language, queries.preprocess_text, queries.corpus_funnel]
+)
+def test_stop_words_too_many_to_ship_give_the_same_rows(spark, small_data_dir, monkeypatch, query):
+    shipped = query(spark, small_data_dir)
+    monkeypatch.setattr("copydesk.sources.words.MAX_WORDS", 10)
+    assert_rows(query(spark, small_data_dir), shipped)
+
+
 def test_any_script_is_romanized(spark):
     texts = spark.createDataFrame([("Москва, Αθήνα, 北京, 서울, €5 cafe\u0301 ﬂ🙂",)], "text string")
     folded = fold_texts(texts, learn_folds(texts)).first()
