@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +15,7 @@ from copydesk.sinks.scratch import stage
 
 Carry = Sequence[Column | str]
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -70,18 +71,26 @@ def sharing_a_fingerprint(rows: DataFrame) -> DataFrame:
     return rows.withColumn("shared", is_shared).where("shared").drop("shared", "copy")
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Let Spark hand Python less than a chunk at a time, unless the session has chosen a size.
+
+    By default a batch of texts takes tens of megabytes, of which the JVM and the Python worker each
+    hold several copies outside the heap. The setting has no effect on any result.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, CHUNK_BYTES // 2)
+
+
 def map_chunks(
-    rows: DataFrame,
-    compute: Callable[[pa.RecordBatch], Columns],
-    schema: str | StructType,
-    chunk_bytes: int = CHUNK_BYTES,
+    rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], schema: str | StructType
 ) -> DataFrame:
     """Turn each chunk of rows with a ``text`` into any number of rows, given as columns."""
+    prefer_small_batches(rows.sparkSession)
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     layout = to_arrow_schema(fields)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, chunk_bytes):
+        for chunk in chunks(batches):
             yield to_batch(compute(chunk), layout)
 
     return rows.mapInArrow(run, fields)

@@ -61,7 +61,8 @@ class Tagger:
         laid_out = "".join(text.ljust(room, _GAP) for text, room in zip(texts, rooms.tolist()))
         symbols = _symbols(_GAP * MARGIN + laid_out + _GAP * (MARGIN + STRIDE))
         windows = sliding_window_view(symbols, STRIDE + 2 * MARGIN)[::STRIDE]
-        is_text = arrays.covered(origins[:-1], origins[:-1] + lengths, len(windows) * STRIDE)
+        stretches = np.append(np.column_stack([lengths, rooms - lengths]), [0, STRIDE])
+        is_text = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
 
         places, tags = self._decode(windows, is_text)
         kinds = (tags - 1) // 2
