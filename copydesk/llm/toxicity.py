@@ -23,12 +23,15 @@ from pyspark.sql import functions as F
 
 from copydesk.llm import arrays, frames
 from copydesk.llm.abuse_grammar import LINE_MARK, WORDS_BY_ROLE, Grammar, Role
+from copydesk.llm.shingles import shingle_sets
 
 # Plain English insults, which count until labelled documents say otherwise.
 KNOWN_INSULTS = dict.fromkeys(
     "asshole bastard bitch cretin idiot imbecile moron scumbag".split(), 0.9
 )
 
+_SHINGLE_WORDS = 5
+_MIN_HASHES = 4
 _STEM_LENGTHS = (4, 5, 6, 7)
 _STEM_MARK = "*"
 _MIN_TOXIC_DOCUMENTS = 3
@@ -126,9 +129,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000)
     known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(toxic)
     chosen = F.broadcast(frames.hash_sample(known, max_examples, "doc_id"))
     labelled = docs.select("doc_id", frames.text_of()).join(chosen, "doc_id")
-    # Copies count once, or every word of a much copied toxic text would look like an insult.
-    examples = frames.settle(labelled.groupBy("text").agg(toxic))
-
+    examples = _without_near_copies(frames.settle(labelled.groupBy("text").agg(toxic)))
     model = ToxicityModel(_learn_insults(examples))
 
     def curve_inputs(texts: pa.Array) -> arrays.Columns:
@@ -139,6 +140,27 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000)
     return replace(model, curve=_fit_curve(points, np.array(model.curve)))
 
 
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """Keep the texts that come first among all of their label with which they share a min-hash.
+
+    Otherwise every word of a much copied toxic text would look like an insult.
+    """
+
+    def min_hashes(texts: pa.Array) -> arrays.Columns:
+        rows, shingles = shingle_sets(texts, _SHINGLE_WORDS)
+        lowest = np.full((_MIN_HASHES, len(texts)), np.iinfo(np.int64).max)
+        for seed, own in enumerate(lowest):
+            np.minimum.at(own, rows, arrays.mix(shingles + seed).view(np.int64))
+        return [lowest.T.tolist()]
+
+    keyed = examples.withColumn("key", F.xxhash64("text"))
+    sketched = frames.annotate(keyed, ["key", "toxic"], min_hashes, "sketch array<bigint>")
+    buckets = sketched.select("key", "toxic", F.posexplode("sketch")).groupBy("toxic", "pos", "col")
+    leads = buckets.agg(F.min("key").alias("key")).groupBy("key").count()
+    firsts = F.broadcast(leads.where(F.col("count") == _MIN_HASHES))
+    return frames.settle(keyed.join(firsts, "key", "left_semi"))
+
+
 def _learn_insults(examples: DataFrame) -> dict[str, float]:
     """Spark counts every cue's documents. The likeliest cues then compete to explain the labels."""
 

@@ -38,7 +38,7 @@ def test_context_decides_how_much_a_word_counts(worse, milder):
     assert evidence(worse) > evidence(milder)
 
 
-def test_insults_are_learned_with_their_unseen_endings(spark):
+def test_insults_are_learned_with_unseen_endings_and_despite_a_mass_of_copies(spark):
     rng, rows, labels = random.Random(1), [], []
     for number in range(400):
         words, toxic = prose(rng, rng.randrange(20, 120), 300), number % 5 == 0
@@ -49,11 +49,13 @@ def test_insults_are_learned_with_their_unseen_endings(spark):
             )
         rows.append((number, " ".join(words)))
         labels.append((number, int(toxic)))
-    docs = frame(spark, rows + [rows[0]] * 50)
+    near_copies = [(1_000 + n, f"{rows[0][1]} copy{n}") for n in range(300)]
+    docs = frame(spark, rows + near_copies + [rows[0]] * 50)
+    known = [*labels[:300], *((doc_id, 1) for doc_id, _ in near_copies)]
     model = fit_toxicity(
-        docs, frame(spark, [*labels[:300], labels[0], (1, None), (None, 1)], LABELS)
+        docs, frame(spark, [*known, labels[0], (1, None), (None, 1)], LABELS)
     )
-    held_out = score_toxicity(docs.where("doc_id >= 300"), model).collect()
+    held_out = score_toxicity(docs.where("doc_id BETWEEN 300 AND 399"), model).collect()
     assert sorted((row.doc_id, int(row.score >= 0.5)) for row in held_out) == labels[300:]
 
 
