@@ -43,7 +43,7 @@ from copydesk.streaming.ingest import MessageCollector, PageLoader
 from copydesk.streaming.job import StreamJob
 from copydesk.streaming.learning import OnlineNaiveBayes
 from copydesk.streaming.monitoring import ArticleIndex, DeliveryMetrics, RunningAccuracy
-from copydesk.streaming.reports import RunReport
+from copydesk.streaming.reports import RunReport, reporting_to
 from copydesk.streaming.trends import ClosedWindows, Dashboard, SectionTrends, TagClouds
 from copydesk.streaming.windows import SlidingWindows
 
@@ -190,12 +190,9 @@ def _named_model(spark: SparkSession, folder: str) -> tuple[ModelBundle, str]:
 def classify(spark: SparkSession, args: Arguments) -> None:
     """Classify the topic's messages with a saved model and index the predictions."""
     model, name = _named_model(spark, args.model)
-
-    def update_report(index: MessageIndex, batch_id: int) -> None:
-        RunReport(spark, args.report_to, index, model.dictionary).catch_up()
-
-    after_batch, outside = update_report if args.report_to else None, _outside_index(spark, args)
-    consumer = Consumer(spark, model, name, args.index, args.checkpoint, after_batch, outside)
+    reporting = reporting_to(spark, args.report_to, model.dictionary) if args.report_to else None
+    outside = _outside_index(spark, args)
+    consumer = Consumer(spark, model, name, args.index, args.checkpoint, reporting, outside)
     if args.reset:
         consumer.reset()
     messages = open_topic(args.topic).stream(spark)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 from typing import Protocol
 
@@ -84,6 +84,16 @@ class Trainer(Protocol):
         """Learn to predict the examples' labels from their terms."""
 
 
+def predict_with_each(rows: DataFrame, models: Mapping[str, Classifier], *more: str) -> DataFrame:
+    """Add ``predictions``, one ``(model_name, prediction, *more)`` per model, in a single pass."""
+    predicted, verdicts = rows, []
+    for number, (name, model) in enumerate(models.items()):
+        verdicts.append(f"_verdict_{number}")
+        verdict = F.struct(F.lit(name).alias("model_name"), "prediction", *more)
+        predicted = model.predict(predicted).select(*predicted.columns, verdict.alias(verdicts[-1]))
+    return predicted.select(*rows.columns, F.array(*verdicts).alias("predictions"))
+
+
 def type_of_labels(labels: Labels) -> str:
     return "string" if isinstance(labels[0], str) else "bigint"
 

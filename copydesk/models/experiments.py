@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from copydesk.concurrency import run_together
-from copydesk.models.examples import Classifier, Examples, Trainer
+from copydesk.models.examples import Examples, Trainer, predict_with_each
 from copydesk.models.linear import predict_by_key
 from copydesk.models.naive_bayes import NaiveBayes
 from copydesk.models.tuning import (
@@ -27,16 +27,6 @@ from copydesk.operators.labels import Dictionary, extended, label_of
 from copydesk.sinks.scratch import stage
 
 
-def predict_with_each(rows: DataFrame, models: Mapping[str, Classifier]) -> DataFrame:
-    """Add ``predictions``, one ``(model_name, prediction)`` per model, in a single pass."""
-    predicted, verdicts = rows, []
-    for number, (name, model) in enumerate(models.items()):
-        verdicts.append(f"_verdict_{number}")
-        verdict = F.struct(F.lit(name).alias("model_name"), "prediction").alias(verdicts[-1])
-        predicted = model.predict(predicted).select(*predicted.columns, verdict)
-    return predicted.select(*rows.columns, F.array(*verdicts).alias("predictions"))
-
-
 def compare_trainers(
     training: Examples, testing: DataFrame, trainers: Mapping[str, Trainer]
 ) -> DataFrame:

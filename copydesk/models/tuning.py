@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from copydesk.concurrency import run_together
 from copydesk.functions.constants import constant, lookup
-from copydesk.models.examples import Classifier, Examples, Trainer
+from copydesk.models.examples import Classifier, Examples, Trainer, predict_with_each
 from copydesk.models.forest import Forest
 from copydesk.models.linear import LinearModel, predict_by_key
 from copydesk.models.logistic import Logistic
@@ -127,11 +127,14 @@ def out_of_fold(rows: DataFrame, candidates: Sequence[Trainer], folds: int = FOL
         predicted = predict_by_key(hashed, models, "candidate", "fold")
     else:
         parts = []
-        for name, model in models.items():
-            number, fold = map(int, name.split("/"))
-            held_out = rows.where(F.col("fold") == fold).withColumn("candidate", F.lit(number))
-            parts.append(model.predict(held_out).drop("margin"))
-        predicted = reduce(DataFrame.unionByName, parts)
+        for fold in range(folds):
+            if own := {name: model for name, model in models.items() if name.endswith(f"/{fold}")}:
+                parts.append(
+                    predict_with_each(rows.where(F.col("fold") == fold), own, "probability")
+                )
+        verdicts = reduce(DataFrame.union, parts).select("*", F.inline("predictions"))
+        number = F.substring_index("model_name", "/", 1).cast("int")
+        predicted = verdicts.withColumn("candidate", number)
 
     positions = {name: model.labels.index(1) for name, model in models.items() if 1 in model.labels}
     position = lookup(positions, F.concat_ws("/", "candidate", "fold"), "int")

@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from copydesk.models.experiments import predict_with_each
+from copydesk.models.examples import predict_with_each
 from copydesk.models.linear import load_model, load_models
 from copydesk.operators.labels import section_of, with_known_label
 from copydesk.operators.metrics import head_to_head

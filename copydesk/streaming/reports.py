@@ -10,7 +10,7 @@ from copydesk.operators import metrics
 from copydesk.operators.labels import Dictionary, section_of
 from copydesk.sinks.commits import Commits, numbered
 from copydesk.sinks.tables import CountTable, ReportTable
-from copydesk.streaming.consumer import REJECTED, MessageIndex
+from copydesk.streaming.consumer import REJECTED, AfterBatch, MessageIndex
 from copydesk.streaming.windows import SlidingWindows
 
 _HOURS = SlidingWindows(minutes=60, slide_minutes=60)
@@ -95,3 +95,15 @@ class RunReport:
         self._confusion.write(name, totals.select(section, predicted, "*"))
         quality = metrics.per_class(self._confusion.read(name), weight="n")
         self._sections.write(name, quality.select(section, "*"))
+
+
+def reporting_to(spark: SparkSession, folder: str, dictionary: Dictionary) -> AfterBatch:
+    """What a consumer has to do after each batch to keep the ``RunReport`` in a folder current."""
+    reports: dict[str, RunReport] = {}
+
+    def update(index: MessageIndex, batch_id: int) -> None:
+        if index.generation not in reports:
+            reports[index.generation] = RunReport(spark, folder, index, dictionary)
+        reports[index.generation].catch_up()
+
+    return update
