@@ -90,9 +90,10 @@ class TextCleaner:
         return self.with_terms(self.prepare(rows), tokens).drop("text", _OWN_STOP_WORDS)
 
     def cleans_like(self, other: TextCleaner) -> bool:
-        """Equality that compares word tables by their rows."""
+        """Whether both would be saved alike, word tables included."""
         (settings, tables), (other_settings, other_tables) = self._parts(), other._parts()
-        return settings == other_settings and all(
+        saved_forms = {json.dumps(each, sort_keys=True) for each in (settings, other_settings)}
+        return len(saved_forms) == 1 and all(
             table.subtract(other_tables[name]).union(other_tables[name].subtract(table)).isEmpty()
             for name, table in tables.items()
         )

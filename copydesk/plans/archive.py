@@ -23,7 +23,6 @@ from copydesk.operators.labels import (
 )
 from copydesk.operators.sizing import broadcast_if_small, spread
 from copydesk.periods import Period, require_disjoint
-from copydesk.sinks import files
 from copydesk.sinks.scratch import stage
 from copydesk.sinks.tables import DailyTable, PartitionedTable, VersionedTable
 from copydesk.sources.pages import complete_results, judge_results
@@ -128,13 +127,12 @@ def corpus_settings(spark: SparkSession, corpus_dir: str) -> tuple[TextCleaner,
 def _record_settings(
     spark: SparkSession, corpus_dir: str, dictionary: Dictionary, cleaner: TextCleaner
 ) -> None:
-    if not files.exists(spark, f"{corpus_dir}/cleaning"):
+    try:
+        stored_cleaner, stored_labels = corpus_settings(spark, corpus_dir)
+    except FileNotFoundError:
         write_dictionary(spark, dictionary_path(corpus_dir), dictionary)
         cleaner.save(spark, f"{corpus_dir}/cleaning")
         return
-    stored_cleaner, stored_dictionary = corpus_settings(spark, corpus_dir)
-    if not (
-        cleaner.cleans_like(stored_cleaner) and stored_dictionary.items() <= dictionary.items()
-    ):
+    if not (cleaner.cleans_like(stored_cleaner) and stored_labels.items() <= dictionary.items()):
         raise ValueError(f"{corpus_dir} was cleaned or labelled differently; use a new folder")
     write_dictionary(spark, dictionary_path(corpus_dir), dictionary)

@@ -12,6 +12,7 @@ from copydesk.models.backtest import weekly_backtest
 from copydesk.models.bundle import ModelBundle
 from copydesk.models.byte_language import fit_detector, predict_language
 from copydesk.models.examples import Examples, NoExamplesError
+from copydesk.models.experiments import compare_metrics
 from copydesk.models.forest import Forest
 from copydesk.models.linear import LinearModel, load_model
 from copydesk.models.logistic import ConvergedLogistic, Logistic
@@ -197,6 +198,16 @@ def test_the_tuning_auc_is_exact_where_scores_are_too_close_for_a_histogram(spar
     assert tuning.rank_candidates(predicted, "auc").first().mean_score == 0.75
 
 
+@pytest.mark.parametrize(("labels", "auc"), [({"A": 0, "B": 1}, 1.0), ({"C": 0, "B": 1}, 0.5)])
+def test_the_compared_auc_follows_the_numbering_of_the_training_job(spark, labels, auc):
+    """The probability of B is highest for B and lowest for A, so it matters which section is 0."""
+    texts = {"A": ["a", "a"], "B": ["b", "b"], "C": ["b", "c"]}
+    rows = [(fold, *text) for fold in range(3) for text in texts.items()]
+    examples = spark.createDataFrame(rows, "fold int, label string, terms array<string>")
+    compared = compare_metrics(examples, examples, [NaiveBayes()], labels)
+    assert compared.where("metric = 'auc'").first().mean_score == auc
+
+
 def test_tuning_picks_the_best_candidate_and_the_first_of_equals(rows):
     candidates = [NaiveBayes(2), NaiveBayes(1000), NaiveBayes(2000)]
     best, scores = tuning.select_best(rows.withColumn("fold", F.col("id") % 3), candidates)
