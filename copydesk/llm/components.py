@@ -53,13 +53,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named after one of its nodes. Each task contracts the edges that it holds into
     stars, and stars that share a node become the edges of the next, smaller round. Nodes rank in a
-    scrambled order, so even a long chain takes only logarithmically many rounds. No task needs all
-    edges of a node, and each round is written to the shared folder.
+    scrambled order, so even a long chain takes only logarithmically many rounds. However many edges
+    a node has, it gathers only one root per block of them. Rounds are kept in the shared folder.
     """
-    stars = frames.settle(edges.mapInArrow(_local_stars, "node bigint, root bigint, rank bigint"))
-    labels = stars.groupBy("node").agg(F.min_by("root", "rank").alias("component"))
-    bridges = stars.join(labels, "node").where(F.col("root") != F.col("component"))
-    bridges = frames.settle(bridges.select("root", "component").distinct())
+    stars = edges.mapInArrow(_local_stars, "node bigint, root bigint, rank bigint")
+    gathered = frames.settle(
+        stars.groupBy("node").agg(
+            F.min_by("root", "rank").alias("component"), F.collect_set("root").alias("roots")
+        )
+    )
+    labels = gathered.select("node", "component")
+    bridges = gathered.select(F.explode(F.array_remove("roots", F.col("component"))), "component")
     if bridges.isEmpty():
         return labels
     merged = connected_components(bridges).toDF("component", "merged")
