@@ -103,9 +103,8 @@ def fit_text_model(docs: DataFrame) -> TextModel:
     counts.reshape(-1)[cells[0].to_numpy()] += cells[1].to_numpy()
     shares = counts / counts.sum(axis=1, keepdims=True)
     # Any text may quote another language, so no single trigram can rule one out.
-    return TextModel(
-        tuple(languages), np.log(0.99 * shares + 0.01 * shares.mean(axis=0), dtype="f4")
-    )
+    blended = 0.99 * shares + 0.01 * shares.mean(axis=0)
+    return TextModel(tuple(languages), np.log(blended, dtype=np.float32))
 
 
 def identify_languages(pages: DataFrame, model: TextModel, priors: Priors = Priors()) -> DataFrame:
@@ -134,9 +133,8 @@ def identify_languages(pages: DataFrame, model: TextModel, priors: Priors = Prio
     total = F.aggregate("joint", F.lit(0.0), lambda so_far, x: so_far + F.exp(x - F.col("best")))
 
     def likeliest(scores: str) -> Column:
-        return F.get(
-            F.lit(list(model.languages)), F.array_position(scores, F.array_max(scores)) - 1
-        )
+        place = F.array_position(scores, F.array_max(scores)) - 1
+        return F.get(F.lit(list(model.languages)), place)
 
     return fused.select(
         "page_id",
@@ -223,11 +221,8 @@ def _summed(vectors: str, width: int) -> Column:
 
 def _normalized(weights: Column) -> Column:
     """Scaled to a sum of 1. All zeros stay zeros."""
-    return F.aggregate(
-        weights,
-        F.lit(0.0),
-        lambda total, weight: total + weight,
-        lambda total: F.transform(
-            weights, lambda weight: weight / F.greatest(total, F.lit(1e-300))
-        ),
-    )
+
+    def divided_by(total: Column) -> Column:
+        return F.transform(weights, lambda weight: weight / F.greatest(total, F.lit(1e-300)))
+
+    return F.aggregate(weights, F.lit(0.0), lambda total, weight: total + weight, divided_by)

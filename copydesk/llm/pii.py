@@ -51,10 +51,8 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
     def report(texts: pa.Array) -> arrays.Columns:
         spans, kinds, by_pattern = _locate(texts, tagger)
-        labels = {
-            "kind": pa.array(kinds, pa.string()), "by_pattern": pa.array(by_pattern, pa.bool_())
-        }
-        return [spans.to_lists(len(texts), **labels)]
+        kind, flag = pa.array(kinds, pa.string()), pa.array(by_pattern, pa.bool_())
+        return [spans.to_lists(len(texts), kind=kind, by_pattern=flag)]
 
     schema = "spans array<struct<kind: string, by_pattern: boolean, start: int, end: int>>"
     return frames.annotate(docs, ["doc_id"], report, schema)

@@ -62,9 +62,8 @@ def divide(rows: np.ndarray, shingles: np.ndarray, percent: int) -> Parts:
 
     divisions, places = arrays.enumerate_lists(sizes[owners])
     dealt = shingles[arrays.offsets_of(sizes)[owners][divisions] + places]
-    parts = arrays.offsets_of(n_parts)[divisions] + (
-        dealt.view(np.int64) & (n_parts - 1)[divisions]
-    )
+    low_bits = dealt.view(np.int64) & (n_parts - 1)[divisions]
+    parts = arrays.offsets_of(n_parts)[divisions] + low_bits
 
     divisions, numbers = arrays.enumerate_lists(n_parts)
     contents = arrays.sum_by(parts, dealt, len(numbers))

@@ -101,8 +101,8 @@ def similar_pairs(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Blocks of the pairs of sets whose Jaccard similarity is at least ``percent``.
 
-    Each token is given with the number of its set. If some sets are ``on_right``, they are paired
-    with the others; if none is, all sets are paired among themselves.
+    Each token is given with the number of its set. The sets ``on_right`` are paired with the
+    others. If either side is empty, the sets are paired among themselves.
     """
     n_sets = len(on_right)
     sizes = np.bincount(owners, minlength=n_sets)

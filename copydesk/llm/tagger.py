@@ -38,9 +38,8 @@ class Example(NamedTuple):
 
 def _symbols(text: str) -> np.ndarray:
     """ASCII characters stand for themselves, except that all digits are one symbol."""
-    codes = np.minimum(
-        np.frombuffer(text.encode("utf-32-le"), "<u4"), _BEYOND_ASCII
-    ).astype(np.uint8)
+    code_points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    codes = np.minimum(code_points, _BEYOND_ASCII).astype(np.uint8)
     codes[(codes >= ord("1")) & (codes <= ord("9"))] = ord("0")
     return codes
 

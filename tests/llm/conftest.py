@@ -1,12 +1,18 @@
 import random
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from copydesk.llm.pii_examples import KINDS, bootstrap_examples
 from copydesk.llm.tagger import train_tagger
 from copydesk.llm.tokens import Tokenizer
 from tests.llm.support import prose
 
+settings.register_profile(
+    "repeatable", deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow]
+)
+settings.load_profile("repeatable")
+
 
 @pytest.fixture(scope="session")
 def tokenizer():

@@ -34,7 +34,7 @@ def by_brute_force(text, items, window):
     return len(words), len(hit), sorted(str(item_id) for item_id in found - {None})
 
 
-@settings(deadline=None, database=None, max_examples=300)
+@settings(max_examples=300)
 @given(st.lists(st.tuples(SEQUENCES, st.integers(1, 5)), max_size=5), SEQUENCES)
 def test_the_automaton_reports_every_window_and_the_longest_match(items, words):
     automaton = SuffixAutomaton([item for item, _ in items], [window for _, window in items])

@@ -32,7 +32,7 @@ def test_each_kind_of_evidence_decides_where_the_others_are_silent(spark, model)
     background = [
         (100, f"https://www.{lang}-site.com/{n}", html(text, lang))
         for lang, text in SENTENCES.items()
-        for n in range(12 if lang == "en" else 10)
+        for n in range(15 if lang == "en" else 10)
     ]
     cases = {
         "the text beats tag and host": (

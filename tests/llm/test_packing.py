@@ -22,7 +22,7 @@ def matrix_of(batch):
     return np.frombuffer(batch.input_ids, batch.id_type).reshape(-1, batch.padded_length)
 
 
-@settings(deadline=None, database=None, max_examples=200)
+@settings(max_examples=200)
 @given(
     st.dictionaries(st.integers(1, 40), st.integers(1, 9), min_size=1, max_size=10),
     st.integers(1, 5),
@@ -35,7 +35,7 @@ def test_no_other_bounds_pad_less(histogram, n_buckets):
     assert padding_of(histogram, bounds) == min(padding_of(histogram, other) for other in others)
 
 
-@settings(deadline=None, database=None, max_examples=300)
+@settings(max_examples=300)
 @given(st.lists(st.none() | st.text("ts' \n\t1.é😀  　\x85\x1c", max_size=30), max_size=5))
 def test_encoding_a_column_equals_encoding_each_text(tokenizer, texts):
     ids, counts = tokenizer.encode_column(pa.array(texts, pa.string()))

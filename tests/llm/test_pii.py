@@ -39,7 +39,7 @@ DEFINITIONS = {
 PIECES = ["a", "_", "@b.c", "@", ".", "0000", "1.", "25", "0256.", "+4", " ", "-", "(", "é"]
 
 
-@settings(deadline=None, database=None, max_examples=500)
+@settings(max_examples=500)
 @given(st.lists(st.sampled_from(PIECES), min_size=10, max_size=40).map("".join))
 def test_the_linear_time_patterns_match_their_plain_definitions(text):
     assert pattern_spans(text) == [

@@ -2,7 +2,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from copydesk.llm import arrays
@@ -12,7 +12,6 @@ from tests.llm.support import words_of
 TEXTS = st.lists(st.none() | st.text("ab é😀\n\t\x00", max_size=50) | st.just("a" * 40), max_size=6)
 
 
-@settings(deadline=None, database=None)
 @given(TEXTS)
 def test_words_are_split_like_a_pattern_and_hash_alike_only_when_equal(texts):
     words = Words(pa.array(["sliced off", *texts], pa.string()).slice(1))
@@ -22,7 +21,6 @@ def test_words_are_split_like_a_pattern_and_hash_alike_only_when_equal(texts):
     assert len(set(zip(expected, hashes))) == len(set(expected)) == len(set(hashes))
 
 
-@settings(deadline=None, database=None)
 @given(TEXTS, st.randoms())
 def test_cutting_the_spans_of_words_leaves_exactly_the_other_words(texts, rng):
     column = pa.array(texts, pa.string())
@@ -36,7 +34,6 @@ def test_cutting_the_spans_of_words_leaves_exactly_the_other_words(texts, rng):
     assert [text is None for text in left] == [text is None for text in texts]
 
 
-@settings(deadline=None, database=None)
 @given(st.lists(st.integers(0, 6)))
 def test_copies_are_numbered_from_one_and_unique_values_get_zero(values):
     numbers = arrays.copy_numbers(np.array(values, np.uint64)).tolist()
