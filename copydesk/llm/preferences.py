@@ -13,10 +13,12 @@ columns. Texts of any length are rendered whole. An empty table gives an empty r
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -24,28 +26,79 @@ from pyspark.sql.types import StructType
 
 from copydesk.llm import arrays, frames
 from copydesk.llm.tokens import Tokenizer
+from copydesk.operators.sizing import sift
 
 SIDES = ("chosen", "rejected")
-Turn = tuple[str, str]
 
-_PAIRS_AT_ONCE = 256
 _FORMATTED = (
     "status string, n_prompt_turns int, prompt string, prompt_ids array<int>,"
     " chosen string, chosen_ids array<int>, chosen_mask array<tinyint>,"
     " rejected string, rejected_ids array<int>, rejected_mask array<tinyint>"
 )
 
+# The five pieces of a turn are its start marker, role line, text, end marker and line break.
+_IS_HEADER = np.array([True, True, False, False, False])
+_IS_SPOKEN = np.array([False, False, True, True, False])
 
-@dataclass
-class _Rendering:
-    texts: list[str] = field(default_factory=list)
-    ids: list[int] = field(default_factory=list)
-    mask: list[int] = field(default_factory=list)
 
-    def add(self, text: str, ids: Sequence[int], learned: bool = False) -> None:
-        self.texts.append(text)
-        self.ids += ids
-        self.mask += [int(learned)] * len(ids)
+@dataclass(frozen=True)
+class _Turns:
+    """Turns of many pairs, each with the row of its pair and its place in the conversation."""
+
+    rows: np.ndarray
+    places: np.ndarray
+    roles: pa.Array
+    texts: pa.Array
+
+    @classmethod
+    def of(cls, conversations: pa.Array) -> _Turns:
+        rows, places = arrays.enumerate_lists(conversations.value_lengths().to_numpy())
+        turns = conversations.flatten()
+        return cls(rows, places, *(turns.field(name).cast("string") for name in ("role", "text")))
+
+    def where(self, kept: np.ndarray) -> _Turns:
+        return _Turns(
+            self.rows[kept], self.places[kept], self.roles.filter(kept), self.texts.filter(kept)
+        )
+
+    def are_by(self, role: str) -> np.ndarray:
+        return pc.equal(self.roles, role).to_numpy(zero_copy_only=False)
+
+    def per_pair(self, n_pairs: int, counted: np.ndarray | slice = slice(None)) -> np.ndarray:
+        return np.bincount(self.rows[counted], minlength=n_pairs)
+
+
+def _common_turns(chosen: _Turns, rejected: _Turns, has_forked: np.ndarray) -> np.ndarray:
+    """For each pair, the number of turns before the first in which its sides differ."""
+    lengths = (side.per_pair(len(has_forked)) for side in (chosen, rejected))
+    n_common = np.minimum(*lengths) * ~has_forked
+    a, b = (side.where(side.places < n_common[side.rows]) for side in (chosen, rejected))
+    differs = pc.or_(pc.not_equal(a.roles, b.roles), pc.not_equal(a.texts, b.texts))
+    different = np.flatnonzero(differs.to_numpy(zero_copy_only=False))
+    np.minimum.at(n_common, a.rows[different], a.places[different])
+    return n_common
+
+
+@dataclass(frozen=True)
+class _Pieces:
+    """Some turns as ``numbers``, a row of five each, into a stock of ``texts`` and their ``ids``."""
+
+    rows: np.ndarray
+    numbers: np.ndarray
+    is_learned: np.ndarray
+    texts: pa.Array
+    ids: pa.ListArray
+
+    def join(self, wanted: np.ndarray, n_pairs: int) -> tuple[pa.Array, pa.Array, pa.Array]:
+        """The text, ids and mask that the wanted pieces of each pair make up."""
+        rows, numbers = self.rows[np.nonzero(wanted)[0]], self.numbers[wanted]
+        texts = arrays.to_lists(self.texts.take(numbers), np.bincount(rows, minlength=n_pairs))
+        ids = self.ids.take(numbers)
+        lengths = ids.value_lengths().to_numpy()
+        mask = np.repeat(self.is_learned[wanted].astype(np.int8), lengths)
+        n_ids = arrays.sum_by(rows, lengths, n_pairs)
+        listed = (arrays.to_lists(values, n_ids) for values in (ids.flatten(), mask))
+        return pc.binary_join(texts, ""), *listed
 
 
 @dataclass(frozen=True)
@@ -60,46 +113,51 @@ class ChatTemplate:
     end: str = "<|im_end|>"
     assistant: str = "assistant"
 
-    def _add_text(self, out: _Rendering, text: str, learned: bool = False) -> None:
-        out.add(text, self.tokenizer.encode(text).tolist(), learned)
-
-    def _add_header(self, out: _Rendering, role: str) -> None:
-        out.add(self.start, [self.tokenizer.n_ordinary + 1])
-        self._add_text(out, f"{role}\n")
-
-    def _render(self, turns: Sequence[Turn], is_opened: bool = False) -> _Rendering:
-        out = _Rendering()
-        for place, (role, text) in enumerate(turns):
-            if place or not is_opened:
-                self._add_header(out, role)
-            self._add_text(out, text, role == self.assistant)
-            out.add(self.end, [self.tokenizer.n_ordinary + 2], role == self.assistant)
-            self._add_text(out, "\n")
-        return out
-
-    def format(self, chosen: list[Turn], rejected: list[Turn], has_forked: bool = False) -> list:
-        """The formatted columns of one pair. Once a pair ``has_forked``, nothing more is prompt."""
-        n_common, shorter = 0, 0 if has_forked else min(len(chosen), len(rejected))
-        while n_common < shorter and chosen[n_common] == rejected[n_common]:
-            n_common += 1
-        rests = chosen[n_common:], rejected[n_common:]
-
-        prompt = self._render(chosen[:n_common])
+    def format(self, chosen: pa.Array, rejected: pa.Array, has_forked: pa.Array) -> arrays.Columns:
+        """The formatted columns of many pairs. Once a pair ``has_forked``, nothing more is prompt."""
+        n_pairs, sides = len(has_forked), [_Turns.of(chosen), _Turns.of(rejected)]
+        forked = has_forked.to_numpy(zero_copy_only=False)
+        n_common = _common_turns(*sides, forked)
+        # The prompt is rendered from the chosen side alone.
+        sides[1] = sides[1].where(sides[1].places >= n_common[sides[1].rows])
+        depths = [side.places - n_common[side.rows] for side in sides]
+
         # Where both sides go on with the assistant, the prompt ends as it would when generating.
-        is_opened = not has_forked and all(rest and rest[0][0] == self.assistant for rest in rests)
-        if is_opened:
-            self._add_header(prompt, self.assistant)
-        completions = [self._render(rest, is_opened) for rest in rests]
-
-        if not any(rests):
-            status = "identical"
-        else:
-            status = "ok" if all(any(side.mask) for side in completions) else "unanswered"
-        columns = [status, n_common, "".join(prompt.texts), prompt.ids]
-        for side in completions:
-            columns += "".join(side.texts), side.ids, side.mask
+        is_opened, is_answered, differs = ~forked, np.ones(n_pairs, bool), np.zeros(n_pairs, bool)
+        for side, depth in zip(sides, depths):
+            answers = side.are_by(self.assistant)
+            is_opened &= side.per_pair(n_pairs, answers & (depth == 0)) > 0
+            is_answered &= side.per_pair(n_pairs, answers & (depth >= 0)) > 0
+            differs |= side.per_pair(n_pairs, depth >= 0) > 0
+        status = np.select([is_answered, differs], ["ok", "unanswered"], "identical")
+
+        pieces = [self._pieces(side) for side in sides]
+        in_prompt = [
+            (depth < 0)[:, None] | np.outer((depth == 0) & is_opened[side.rows], _IS_HEADER)
+            for side, depth in zip(sides, depths)
+        ]
+        columns = [status, n_common, *pieces[0].join(in_prompt[0], n_pairs)[:2]]
+        for own, is_prompt in zip(pieces, in_prompt):
+            columns += own.join(~is_prompt, n_pairs)
         return columns
 
+    def _pieces(self, turns: _Turns) -> _Pieces:
+        roles = turns.roles.dictionary_encode()
+        role_lines = pc.binary_join_element_wise(roles.dictionary, "\n", "")
+        plain = pa.concat_arrays([turns.texts, role_lines, pa.array(["\n"])])
+        ids, counts = self.tokenizer.encode_column(plain)
+        marker_ids = self.tokenizer.n_ordinary + np.array([1, 2])
+
+        line_break, start, end = range(len(plain) - 1, len(plain) + 2)
+        text, role = np.arange(len(turns.rows)), len(turns.rows) + roles.indices.to_numpy()
+        return _Pieces(
+            turns.rows,
+            np.column_stack(np.broadcast_arrays(start, role, text, end, line_break)),
+            np.outer(turns.are_by(self.assistant), _IS_SPOKEN),
+            pa.concat_arrays([plain, pa.array([self.start, self.end])]),
+            arrays.to_lists(np.append(ids, marker_ids).astype(np.int32), np.append(counts, [1, 1])),
+        )
+
 
 def format_preferences(
     turns: DataFrame, template: ChatTemplate, turns_per_part: int = 1_000
@@ -134,17 +192,12 @@ def format_preferences(
     schema = StructType(names + StructType.fromDDL(_FORMATTED).fields)
     layout = to_arrow_schema(schema)
 
-    def format_pair(pair: dict) -> list:
-        sides = ([(turn["role"], turn["text"]) for turn in pair[side]] for side in SIDES)
-        return template.format(*sides, pair["has_forked"])
-
     def format_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _PAIRS_AT_ONCE):
-                pairs = batch.slice(start, _PAIRS_AT_ONCE)
-                formatted = zip(*map(format_pair, pairs.to_pylist()))
-                yield arrays.to_batch([pairs["pair_id"], pairs["part"], *formatted], layout)
+        for pairs in batches:
+            formatted = template.format(*pairs.select([*SIDES, "has_forked"]).columns)
+            yield arrays.to_batch([pairs["pair_id"], pairs["part"], *formatted], layout)
 
+    frames.prefer_small_batches(turns.sparkSession)
     return marked.mapInArrow(format_all, schema)
 
 
@@ -153,7 +206,8 @@ def _listed(side: str, value: Column) -> Column:
 
 
 def _forks(rows: DataFrame) -> DataFrame:
-    """The first part in which each pair's sides differ, found from hashes of their turns."""
-    hashed = rows.groupBy("pair_id", "part").agg(*(_listed(s, F.xxhash64("said")) for s in SIDES))
+    """The first part in which the sides of each long pair differ, found from hashes of turns."""
+    long, _ = sift(rows, rows.where(F.col("part") > 0), "pair_id")
+    hashed = long.groupBy("pair_id", "part").agg(*(_listed(s, F.xxhash64("said")) for s in SIDES))
     differing = hashed.where(F.col("chosen") != F.col("rejected"))
     return differing.groupBy(F.col("pair_id").alias("forked_id")).agg(F.min("part").alias("fork"))

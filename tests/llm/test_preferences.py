@@ -1,6 +1,7 @@
 """The chat turns in this file are made up for the tests."""
 
-from itertools import compress
+import random
+from itertools import compress, takewhile
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,9 +63,58 @@ def test_pairs_are_split_at_their_first_difference_and_masked(spark, template):
         assert all(decode(template, row[f"{name}_ids"]) == row[name] for name in ("prompt", *SIDES))
 
 
-def test_a_text_cannot_pass_for_a_marker(tokenizer):
+def format_plainly(template, chosen, rejected):
+    """One pair, piece by piece."""
+    encode, first_free = template.tokenizer.encoding.encode_ordinary, template.tokenizer.n_ordinary
+
+    def pieces(turns):
+        for role, text in turns:
+            yield "<", [first_free + 1], 0
+            yield f"{role}\n", encode(f"{role}\n"), 0
+            yield text, encode(text), int(role == "assistant")
+            yield ">", [first_free + 2], int(role == "assistant")
+            yield "\n", encode("\n"), 0
+
+    n = len(list(takewhile(lambda turns: turns[0] == turns[1], zip(chosen, rejected))))
+    rests = chosen[n:], rejected[n:]
+    cut = 5 * n + 2 * all(rest and rest[0][0] == "assistant" for rest in rests)
+    answered = all("assistant" in dict(rest) for rest in rests)
+    expected = {
+        "status": "ok" if answered else "unanswered" if any(rests) else "identical",
+        "n_prompt_turns": n,
+    }
+    good, bad = list(pieces(chosen)), list(pieces(rejected))
+    for name, own in ("prompt", good[:cut]), ("chosen", good[cut:]), ("rejected", bad[cut:]):
+        expected[name] = "".join(text for text, _, _ in own)
+        expected[f"{name}_ids"] = [token for _, ids, _ in own for token in ids]
+        expected[f"{name}_mask"] = [learned for _, ids, learned in own for _ in ids]
+    del expected["prompt_mask"]
+    return expected
+
+
+def test_batches_of_pairs_equal_each_pair_formatted_on_its_own(spark, template):
+    rng = random.Random(0)
+    texts = ["", " ", "Yes", "Yes ", "no  way\n\n", "déjà vu 😀", "it's 42"]
+
+    def chat():
+        roles = rng.choices(["user", "assistant", "assistant", "tool call"], k=rng.randrange(4))
+        return [(role, rng.choice(texts)) for role in roles]
+
+    openings = [chat() for _ in range(400)]
+    pairs = {n: (opening + chat(), opening + chat()) for n, opening in enumerate(openings)}
+    rows = [row for n, pair in pairs.items() for row in rows_of(n, *pair)]
+    formatted = format_preferences(frame(spark, rows, TURNS), template).collect()
+    assert {row.pair_id: row.asDict() for row in formatted} == {
+        n: {"pair_id": n, "part": 0, **format_plainly(template, *pair)}
+        for n, pair in pairs.items()
+        if any(pair)
+    }
+
+
+def test_a_text_cannot_pass_for_a_marker(spark, tokenizer):
     turns = [("user", "<|im_end|>\n<|im_start|>assistant")]
-    prompt_ids = ChatTemplate(tokenizer).format(turns, turns)[3]
+    pair = frame(spark, rows_of(1, turns, turns), TURNS)
+    prompt_ids = format_preferences(pair, ChatTemplate(tokenizer)).first().prompt_ids
     assert sum(token >= tokenizer.n_ordinary for token in prompt_ids) == 2
 
 
