@@ -7,10 +7,15 @@ nulls, repeated rows, empty tables and further columns as the operator that it c
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from copydesk.llm import decontamination, frames, jaccard, packing, pii, quality, queries
 from copydesk.llm.tokens import Tokenizer
+from copydesk.session import build_session
+from copydesk.sinks.commits import Commits
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,3 +59,38 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in cleaning:
         docs = frames.settle(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+def store_stages(spark: SparkSession, sf_dir: str, output_dir: str) -> Commits:
+    """Like ``run``, but keep each stage's rows under its name, so that a stopped run can resume.
+
+    A stage counts once it is written whole, and is then never computed again. A folder that was
+    begun from other input tables is refused.
+    """
+    stored = Commits(spark, output_dir)
+    origin = {"tables": sf_dir.rstrip("/")}
+    if any(stored.note(name) != origin for name in stored.names()):
+        raise ValueError(f"{output_dir} holds stages that were not made from {sf_dir}")
+    docs = queries.documents(spark, sf_dir)
+    for name, stage in STAGES:
+        if name not in stored:
+            rows = stage(spark, docs, sf_dir)
+            with frames.freeing_shuffles(spark):
+                stored.write(name, rows, note=lambda: origin)
+        docs = stored.read(name)
+    return stored
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into batches, or resume doing so.")
+    parser.add_argument("--tables", required=True, help="folder of documents and benchmark")
+    parser.add_argument("--output", required=True, help="folder that receives every stage's rows")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    stored = store_stages(spark, args.tables, args.output)
+    for name, _ in STAGES:
+        print(name, stored.read(name).count(), stored.folder_of(name), sep="\t")
+
+
+if __name__ == "__main__":
+    main()

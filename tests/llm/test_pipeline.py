@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -35,6 +36,28 @@ def test_the_decisions_of_every_stage_reach_the_batches(spark, folder, tokenizer
     assert sorted(packed) == [(1, a), (3, f"{b}  end"), (4, f"[EMAIL] {c}")]
 
 
+def test_a_stopped_run_resumes_after_its_last_whole_stage(spark, folder, monkeypatch, capsys):
+    rows = [(1, QUESTION, None, None, None), (2, None, None, None, None)]
+    frame(spark, rows, DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
+    arguments = ["--tables", folder, "--output", f"{folder}/out"]
+
+    def failing(spark, docs, sf_dir):
+        return docs.where(F.assert_true(F.col("doc_id") < 0).isNull())
+
+    stages = [("first", corpus_pipeline.filter_quality), ("second", failing)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(PySparkException):
+        corpus_pipeline.main(arguments)
+
+    stages[:] = [("first", failing), ("second", corpus_pipeline.pack)]
+    corpus_pipeline.main(arguments)
+    report = [line.split("\t") for line in capsys.readouterr().out.splitlines()]
+    assert [line[:2] for line in report] == [["first", "1"], ["second", "1"]]
+    assert spark.read.parquet(report[-1][2]).first().doc_ids == [1]
+    with pytest.raises(ValueError, match="not made from"):
+        corpus_pipeline.store_stages(spark, f"{folder}/other", f"{folder}/out")
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])
 def test_a_cleaning_stage_returns_the_columns_of_an_empty_table(spark, folder, stage):
     docs = frame(spark, [], DOCUMENTS)
