@@ -12,6 +12,9 @@ Spark first splits the corpus into *families* that no link can leave, and each f
    size ranges allow a link, a task builds both trees and traverses them (see ``signature_tree``).
 5. A task returns a spanning forest and counts of links, never the pairs themselves.
 
+A family of many tiles has a *core* whose tiles need not meet each other: a clique if links are
+counted (see ``cliques``), and otherwise whatever is already connected.
+
 Shingles are compared by 64-bit hashes and whole sets by 128-bit ones. A null or wordless text has
 an empty set and links with nothing. Texts of any length are read whole. Repeated rows are copies of
 each other, and rows with a null or shared id are documents of their own. An empty table gives an
@@ -24,10 +27,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from copydesk.llm import arrays, frames
+from copydesk.llm.cliques import clique_links
 from copydesk.llm.components import connected_components, lowest_reachable
 from copydesk.llm.shingles import divide, shingle_sets
 from copydesk.llm.signature_tree import similar_pairs
@@ -60,8 +64,9 @@ def similarity_classes(
     """For every row: ``doc_id``, ``n_shingles`` and ``component_id``. Other columns are ignored.
 
     ``component_id`` is the lowest id that links lead to, and null only if all those ids are null.
-    ``count_links`` adds ``n_links``, the number of documents linked with this one. To count them,
-    all tiles of a group of distinct near copies must meet, which mere connection does not need.
+    ``count_links`` adds ``n_links``, the number of documents linked with this one. That takes
+    linear time for near copies that stay close to one text, but those that stray about as far as
+    the threshold allows must meet their whole family, which mere connection does not need.
     """
     key = frames.document_key(frames.has_unique_ids(docs))
     classes = _classify(docs.select(key, "doc_id", frames.text_of()), similarity, count_links)
@@ -100,10 +105,7 @@ def _classify(keyed: DataFrame, similarity: Similarity, count_links: bool) -> Da
         )
     )
     members = _families(nodes, similarity.percent)
-    if count_links:
-        links = _link_all(_tile(members, similarity), nodes, similarity.percent)
-    else:
-        links = _link_enough(members, nodes, similarity)
+    links = (_link_and_count if count_links else _link_enough)(members, nodes, similarity)
 
     shown = ["key", "doc_id", "n_shingles"]
     alone = profiles.where(F.col("set_id").isNull()).withColumn("n_links", F.lit(0))
@@ -173,12 +175,17 @@ def _families(nodes: DataFrame, percent: int) -> DataFrame:
     return frames.settle(members.withColumn("in_core", F.lit(False)))
 
 
+def _weight() -> Column:
+    return F.greatest("size", F.lit(_LEAST_WEIGHT))
+
+
 def _tile(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Number the tiles of each family from 0. Members ``in_core`` come last."""
-    weight = F.greatest("size", F.lit(_LEAST_WEIGHT))
+    """Number the tiles of each family. Members ``in_core`` come last, in tiles of their own."""
+    weight = _weight()
     summed = running_totals(members, ["in_core", "size", "node"], ["family"], {"filled": weight})
     tile = F.floor((F.col("filled") - weight) / similarity.tile_shingles)
-    return frames.settle(summed.withColumn("tile", tile).drop("filled"))
+    numbered = summed.withColumn("tile", tile + F.col("in_core").cast("int"))
+    return frames.settle(numbered.drop("filled"))
 
 
 def _link_all(tiled: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -199,6 +206,20 @@ def _link_all(tiled: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     return _compare(tiled, pairs.select("family", "a.tile", "b.tile"), nodes, percent)
 
 
+def _link_and_count(members: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Account for every link once: within the clique of a large family, or between two tiles."""
+    weighed = members.groupBy("family").agg(F.sum(_weight()).alias("sum"), F.count("*").alias("n"))
+    large = frames.settle(weighed.where(F.col("sum") > 2 * similarity.tile_shingles).drop("sum"))
+    if large.isEmpty():
+        return _link_all(_tile(members, similarity), nodes, similarity.percent)
+    crowded = lookup_join(members.select("family", "node"), large, "family", "n")
+    sets = crowded.join(nodes.select("node", "copies", "shingles"), "node")
+    within = clique_links(frames.settle(sets), similarity.percent)
+    marked = members.join(within, "node", "left").withColumn("in_core", F.col("root").isNotNull())
+    tiled = _tile(frames.settle(marked.select(*members.columns)), similarity)
+    return within.union(_link_all(tiled, nodes, similarity.percent))
+
+
 def _link_enough(members: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Find links that connect all that is connected, in linear time for a close-knit family.
 

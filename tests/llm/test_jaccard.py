@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from copydesk.llm import signature_tree
+from copydesk.llm import jaccard, signature_tree
 from copydesk.llm.components import connected_components
 from copydesk.llm.jaccard import Similarity, keep_one_per_class, similarity_classes
 from copydesk.llm.shingles import divide, shingle_sets
@@ -110,6 +110,32 @@ def test_classes_and_link_counts_match_brute_force_across_tiles(spark):
     assert unordered(found.collect()) == unordered(expected)
 
 
+def test_a_crowd_of_near_copies_is_counted_exactly_from_few_pairs_of_tiles(spark, monkeypatch):
+    rng, compare, tiles_and_pairs = random.Random(0), jaccard._compare, []
+    original = prose(rng, 250)
+
+    def edited(n_edits):
+        changes = dict(zip(rng.sample(range(len(original)), n_edits), prose(rng, n_edits)))
+        return " ".join(changes.get(place, word) for place, word in enumerate(original))
+
+    def counting(tiled, pairs, *others):
+        tiles_and_pairs.append((tiled.select("family", "tile").distinct().count(), pairs.count()))
+        return compare(tiled, pairs, *others)
+
+    monkeypatch.setattr(jaccard, "_compare", counting)
+    texts = [edited(n_edits) for n_edits in [1, 2] * 150 + [3, 3, 3, 4, 4, 9]]
+    texts += texts[:3] + texts[-6:]
+    links = links_of(texts, 3, 90)
+    docs, similarity = frame(spark, list(enumerate(texts))), Similarity(3, 90, tile_shingles=2_560)
+    found = similarity_classes(docs, similarity, count_links=True).drop("n_shingles")
+    assert sorted(found.collect()) == [
+        (row, min(group), sum(row in link for link in links))
+        for row, group in enumerate(components_of(len(texts), links))
+    ]
+    [(n_tiles, n_pairs)] = tiles_and_pairs
+    assert 30 <= n_tiles and n_pairs <= n_tiles
+
+
 def test_one_row_of_each_component_stays_with_its_columns(spark):
     rows = list(enumerate([*drifting_texts(2, 150), None, ""]))
     groups = components_of(len(rows), links_of([text for _, text in rows], 5, 80))
