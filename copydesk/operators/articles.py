@@ -48,13 +48,20 @@ def article_texts(articles: DataFrame, *keep: str, count_as: str | None = None)
 
 
 def newest(articles: DataFrame, page_size: int) -> DataFrame:
-    """The newest articles, ties by lower id, numbered from 1 as ``recency_rank``."""
+    """The newest articles, ties by lower id, numbered from 1 as ``recency_rank``.
+
+    Only their ids and times are ranked in one task; their other columns stay spread out. An article
+    that is listed with several times counts with the latest.
+    """
     order = [F.desc("published_at"), "article_id"]
     # The page lies within as many distinct times, so only their articles need to be shuffled.
     times = articles.select("published_at").distinct().orderBy(order[0]).limit(page_size)
     recent = articles.where(F.col("published_at") >= times.agg(F.min("published_at")).scalar())
-    page = once_per_article(recent).orderBy(*order).limit(page_size)
-    return page.withColumn("recency_rank", F.row_number().over(Window.orderBy(*order)))
+    latest = recent.groupBy("article_id").agg(F.max("published_at").alias("published_at"))
+    page = latest.orderBy(*order).limit(page_size)
+    ranks = page.withColumn("recency_rank", F.row_number().over(Window.orderBy(*order)))
+    ranked = recent.dropDuplicates(page.columns).join(ranks, page.columns)
+    return ranked.select(*articles.columns, "recency_rank")
 
 
 def winning_results(archive: DataFrame, results: DataFrame) -> DataFrame:

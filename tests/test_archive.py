@@ -2,6 +2,7 @@
 
 import pytest
 
+from copydesk.operators.articles import newest
 from copydesk.periods import Period
 from copydesk.plans.archive import read_archive, update_archive
 from copydesk.sinks import files
@@ -46,3 +47,17 @@ def test_a_merge_rewrites_only_the_days_that_gain_or_lose_a_row(spark, tmp_path,
     after = files_by_day(merged)
     assert [day for day in after if after[day] == before[day]] == ["2018-10-01"]
     assert "2018-10-02" not in after
+
+
+def test_the_newest_articles_are_ranked_without_gathering_their_texts(spark):
+    days = [(1, "10-01"), (2, "10-03"), (2, "10-03"), (3, "10-03"), (4, None), (1, "10-04")]
+    rows = [
+        dict(article_id=n, published_at=day and at(f"2018-{day}"), body_text=day) for n, day in days
+    ]
+    first = newest(table(spark, "news_articles", rows), 2)
+    assert_rows(
+        first.select("article_id", "recency_rank", "body_text"), [(1, 1, "10-04"), (2, 2, "10-03")]
+    )
+    steps = first._jdf.queryExecution().executedPlan().toString().splitlines()
+    gathering = [step for step in steps if "TakeOrderedAndProject" in step]
+    assert gathering and not any("body_text" in step for step in gathering)
