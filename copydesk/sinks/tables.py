@@ -171,6 +171,16 @@ class UpsertTable:
         return f"{numbered(first)}-{numbered(last)}"
 
 
+class AppendTable(UpsertTable):
+    """A few rows per batch, all of which stay. Merging only gathers them into fewer files."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root, lambda rows: rows.hint("rebalance"))
+
+    def read(self) -> DataFrame:
+        return self.segments()
+
+
 class CountTable(UpsertTable):
     """Counts in the column ``n``, keyed by all other columns, to which every batch adds."""
 

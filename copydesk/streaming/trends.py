@@ -14,8 +14,7 @@ from copydesk.operators.metrics import is_correct
 from copydesk.operators.ordered import top_k
 from copydesk.operators.sizing import spread
 from copydesk.operators.terms import rank_terms
-from copydesk.sinks.commits import Commits, numbered
-from copydesk.sinks.tables import ReportTable
+from copydesk.sinks.tables import AppendTable, ReportTable
 from copydesk.streaming.job import StreamJob, advance_state
 from copydesk.streaming.windows import SlidingWindows, WindowedTermCounts
 
@@ -143,7 +142,7 @@ class Dashboard(StreamJob):
         size: int = 10,
     ) -> None:
         super().__init__(spark, folder)
-        self._quarantine = Commits(spark, f"{folder}/quarantine")
+        self._quarantine = AppendTable(spark, f"{folder}/quarantine")
         self._counts = WindowedTermCounts(spark, f"{folder}/counts", windows, "prediction")
         self._panels = ReportTable(spark, f"{folder}/dashboard", "window_start", "prediction")
         self._model = model
@@ -156,10 +155,10 @@ class Dashboard(StreamJob):
         return self._panels.read()
 
     def quarantine(self) -> DataFrame:
-        return self._quarantine.read(*self._quarantine.names())
+        return self._quarantine.read()
 
     def _update(self, messages: DataFrame, batch_id: int) -> None:
-        self._quarantine.write(numbered(batch_id), rejected_messages(decode_messages(messages)))
+        self._quarantine.upsert(rejected_messages(decode_messages(messages)), batch_id)
 
         timed = valid_messages(decode_messages(spread(messages))).dropna(subset=["event_ts"])
         predicted = self._model.classifier.predict(self._model.cleaner.clean(timed))

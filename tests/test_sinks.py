@@ -10,7 +10,14 @@ from copydesk.periods import Period
 from copydesk.sinks import files
 from copydesk.sinks.commits import Commits
 from copydesk.sinks.scratch import shared_folder, stage
-from copydesk.sinks.tables import CountTable, DailyTable, ReportTable, UpsertTable, VersionedTable
+from copydesk.sinks.tables import (
+    AppendTable,
+    CountTable,
+    DailyTable,
+    ReportTable,
+    UpsertTable,
+    VersionedTable,
+)
 from tests.support import assert_rows
 
 
@@ -93,6 +100,15 @@ def test_compaction_keeps_every_batch_once(spark, tmp_path):
     assert not any(folder in path for folder in obsolete for path in table.segments().inputFiles())
 
 
+def test_appended_rows_all_stay_and_are_read_from_few_files(spark, tmp_path):
+    for batch_id in [*range(8), 7, 8]:
+        rows = spark.range(2, numPartitions=1).select(F.lit(batch_id // 2).alias("n"))
+        AppendTable(spark, str(tmp_path)).upsert(rows, batch_id)
+    stored = AppendTable(spark, str(tmp_path)).read()
+    assert_rows(stored, [(batch_id // 2,) for batch_id in range(9)] * 2)
+    assert len(stored.inputFiles()) == 2
+
+
 def test_counts_add_up_and_reports_replace_whole_groups(spark, tmp_path):
     counts = CountTable(spark, str(tmp_path / "counts"), clustered_by="key")
     report = ReportTable(spark, str(tmp_path / "report"), "key")
