@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from copydesk.llm import arrays, frames
 from copydesk.llm.tokens import Tokenizer
-from copydesk.operators.sizing import sift
+from copydesk.operators.sizing import prefer_small_batches, sift
 
 SIDES = ("chosen", "rejected")
 
@@ -197,7 +197,7 @@ def format_preferences(
             formatted = template.format(*pairs.select([*SIDES, "has_forked"]).columns)
             yield arrays.to_batch([pairs["pair_id"], pairs["part"], *formatted], layout)
 
-    frames.prefer_small_batches(turns.sparkSession)
+    prefer_small_batches(turns.sparkSession)
     return marked.mapInArrow(format_all, schema)
 
 

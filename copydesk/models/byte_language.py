@@ -9,28 +9,45 @@ from pyspark.sql import functions as F
 
 from copydesk.models.linear import LinearModel
 from copydesk.models.naive_bayes import NaiveBayes, collect_totals
+from copydesk.operators.sizing import prefer_small_batches
 
 LONGEST_NGRAM = 2
 # A prime, so that every byte of an n-gram has a say in its bucket.
 NGRAM_BUCKETS = 8191
 _TEXTS_AT_ONCE = 512
+# Counting takes some tens of bytes for each byte of text.
+_BYTES_AT_ONCE = 2**16
 
 
 def hash_byte_ngrams(rows: DataFrame) -> DataFrame:
     """Replace ``text`` by the ``buckets`` and ``counts`` of all its short UTF-8 byte sequences."""
+    prefer_small_batches(rows.sparkSession)
+
+    def count_piece(
+        data: np.ndarray, bounds: np.ndarray, firsts: np.ndarray, start: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        # A piece counts the n-grams that start in it, and reads on to finish the last of them.
+        edges = bounds.clip(start, start + _BYTES_AT_ONCE + LONGEST_NGRAM - 1)
+        octets = data[edges[0] : edges[-1]].astype(np.int32) + 1
+        owners = np.repeat(firsts[:-1], np.diff(edges))
+        ngrams, cells = octets, [(owners + octets)[:_BYTES_AT_ONCE]]
+        for length in range(1, LONGEST_NGRAM):
+            ngrams = (ngrams[:-1] * 257 + octets[length:]) % NGRAM_BUCKETS
+            counted = owners[length:] == owners[:-length]
+            counted[_BYTES_AT_ONCE:] = False
+            cells.append((owners[length:] + ngrams)[counted])
+        return np.unique(np.concatenate(cells), return_counts=True)
 
     def count_block(texts: pa.Array) -> pa.Array:
-        _, offsets, data = texts.buffers()
+        _, offsets, content = texts.buffers()
         bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
-        octets = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]].astype(np.int32) + 1
-        # Each text has a range of cells of its own, so one sort counts the n-grams of them all.
+        data = np.frombuffer(content, np.uint8)
+        # Each text has a range of cells of its own, so one sort counts the n-grams of many.
         firsts = np.arange(len(texts) + 1, dtype=np.int32) * NGRAM_BUCKETS
-        owners = np.repeat(firsts[:-1], np.diff(bounds))
-        ngrams, cells = octets, [owners + octets]
-        for length in range(1, LONGEST_NGRAM):
-            ngrams = (ngrams[:-1] * 257 + octets[length:]) % NGRAM_BUCKETS
-            cells.append((owners[length:] + ngrams)[owners[length:] == owners[:-length]])
-        used, times = np.unique(np.concatenate(cells), return_counts=True)
+        cuts = range(bounds[0], bounds[-1] + 1, _BYTES_AT_ONCE)
+        cells, counts = zip(*(count_piece(data, bounds, firsts, start) for start in cuts))
+        used, places = np.unique(np.concatenate(cells), return_inverse=True)
+        times = np.bincount(places, np.concatenate(counts))
         starts = np.searchsorted(used, firsts).astype(np.int32)
         columns = used % NGRAM_BUCKETS, times.astype(np.float64)
         lists = [pa.ListArray.from_arrays(starts, values) for values in columns]
