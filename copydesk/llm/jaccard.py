@@ -15,6 +15,9 @@ Spark first splits the corpus into *families* that no link can leave, and each f
 A family of many tiles has a *core* whose tiles need not meet each other: a clique if links are
 counted (see ``cliques``), and otherwise whatever is already connected.
 
+Sets weigh more than their texts, so they stay where they were first stored. Nodes, families and
+tiles are worked out on ids, and a step that needs shingles fetches those of its own nodes last.
+
 Shingles are compared by 64-bit hashes and whole sets by 128-bit ones. A null or wordless text has
 an empty set and links with nothing. Texts of any length are read whole. Repeated rows are copies of
 each other, and rows with a null or shared id are documents of their own. An empty table gives an
@@ -36,7 +39,7 @@ from copydesk.llm.components import connected_components, lowest_reachable
 from copydesk.llm.shingles import divide, shingle_sets
 from copydesk.llm.signature_tree import similar_pairs
 from copydesk.operators.ordered import running_totals
-from copydesk.operators.sizing import broadcast_if_small, lookup_join
+from copydesk.operators.sizing import broadcast_if_small, lookup_join, selective_join
 
 # However small a set is, it weighs this much in a tile, which bounds the sets per tile as well.
 _LEAST_WEIGHT = 256
@@ -69,7 +72,13 @@ def similarity_classes(
     the threshold allows must meet their whole family, which mere connection does not need.
     """
     key = frames.document_key(frames.has_unique_ids(docs))
-    classes = _classify(docs.select(key, "doc_id", frames.text_of()), similarity, count_links)
+    keyed = docs.select(key, "doc_id", frames.text_of())
+    signed = frames.settle(_signatures(keyed, similarity))
+    suspects = _suspects(signed)
+    alone = signed.join(broadcast_if_small(suspects), "key", "left_anti").select(
+        "key", "doc_id", "n_shingles", _itself().alias("first"), F.lit(0).alias("n_links")
+    )
+    classes = _classify(keyed, suspects, similarity, count_links).unionByName(alone)
     counted = ["n_links"] if count_links else []
     return classes.select("doc_id", "n_shingles", F.col("first.id").alias("component_id"), *counted)
 
@@ -82,7 +91,8 @@ def keep_one_per_class(docs: DataFrame, similarity: Similarity = Similarity()) -
     """
     unique_ids = frames.has_unique_ids(docs)
     keyed = frames.set_aside(docs).select(frames.document_key(unique_ids), "*")
-    classes = _classify(keyed.drop("aside"), similarity, count_links=False)
+    suspects = _suspects(_signatures(keyed, similarity))
+    classes = _classify(keyed.drop("aside"), suspects, similarity, count_links=False)
     surplus = frames.settle(classes.where(F.col("key") != F.col("first.key")).select("key"))
     kept = keyed.join(broadcast_if_small(surplus), "key", "left_anti")
     if not unique_ids:
@@ -90,66 +100,79 @@ def keep_one_per_class(docs: DataFrame, similarity: Similarity = Similarity()) -
     return frames.restore(kept, docs)
 
 
-def _classify(keyed: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
-    """Each document with the ``first`` document of its component."""
-    itself = F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id").alias("id"), "key")
-    profiles = _profiles(keyed, similarity).withColumn("first", itself)
-    suspects = profiles.where(F.col("set_id").isNotNull())
+def _itself() -> Column:
+    """A document's place in its component, whose ``first`` document has the lowest."""
+    return F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id").alias("id"), "key")
+
+
+def _signatures(keyed: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each document's ``n_shingles``, and its fullest parts' signatures and copy numbers."""
+
+    def fullest_parts(texts: pa.Array) -> arrays.Columns:
+        rows, shingles = shingle_sets(texts, similarity.shingle_words)
+        parts = divide(rows, shingles, similarity.percent)
+        signatures = parts.signatures[parts.is_among_fullest]
+        counts = np.bincount(parts.rows[parts.is_among_fullest], minlength=len(texts))
+        listed = (arrays.to_lists(x, counts) for x in (signatures, arrays.copy_numbers(signatures)))
+        return np.bincount(rows, minlength=len(texts)), *listed
+
+    schema = "n_shingles bigint, signatures array<bigint>, copy_numbers array<int>"
+    return frames.annotate(keyed, ["key", "doc_id"], fullest_parts, schema)
+
+
+def _suspects(signed: DataFrame) -> DataFrame:
+    """The keys of the documents that may have a partner."""
+    listed = signed.select("*", F.posexplode("signatures").alias("place", "fingerprint"))
+    parts = listed.select("fingerprint", F.get("copy_numbers", "place").alias("copy"), "key")
+    return frames.settle(frames.sharing_a_fingerprint(parts).select("key").distinct())
+
+
+def _classify(
+    keyed: DataFrame, suspects: DataFrame, similarity: Similarity, count_links: bool
+) -> DataFrame:
+    """Each suspected document with the ``first`` document of its component."""
+    profiles = _profiles(selective_join(keyed, suspects, "key"), similarity)
+    # Taking each set's lowest number would pile the nodes up in the first files.
+    draw = F.when(F.col("node").isNotNull(), F.xxhash64("node"))
     nodes = frames.settle(
-        suspects.groupBy("set_id").agg(
-            F.min("key").alias("node"),
-            F.min("first").alias("first"),
+        profiles.groupBy("set_id").agg(
+            F.min_by("node", draw).alias("node"),
+            F.min(_itself()).alias("first"),
             F.count("*").alias("copies"),
             F.max("n_shingles").alias("size"),
-            F.first("shingles", ignorenulls=True).alias("shingles"),
         )
     )
-    members = _families(nodes, similarity.percent)
-    links = (_link_and_count if count_links else _link_enough)(members, nodes, similarity)
+    sets = profiles.select("node", "shingles")
+    members = _families(nodes, sets, similarity.percent)
+    links = (_link_and_count if count_links else _link_enough)(members, sets, similarity)
 
     shown = ["key", "doc_id", "n_shingles"]
-    alone = profiles.where(F.col("set_id").isNull()).withColumn("n_links", F.lit(0))
-    placed = lookup_join(suspects.select(*shown, "set_id"), _rank(nodes, links), "set_id", "copies")
-    return placed.select(*shown, "first", "n_links").union(alone.select(*shown, "first", "n_links"))
+    placed = lookup_join(profiles.select(*shown, "set_id"), _rank(nodes, links), "set_id", "copies")
+    return placed.select(*shown, "first", "n_links")
 
 
 def _profiles(keyed: DataFrame, similarity: Similarity) -> DataFrame:
-    """The size of every set. One that may have a partner also has a ``set_id`` and its shingles."""
+    """The size and ``set_id`` of every set. Rows that carry its shingles have a ``node`` number."""
 
-    def fullest_parts(chunk: pa.RecordBatch) -> arrays.Columns:
-        parts = divide(*shingle_sets(chunk["text"], similarity.shingle_words), similarity.percent)
-        signatures = parts.signatures[parts.is_among_fullest]
-        keys = chunk["key"].take(parts.rows[parts.is_among_fullest])
-        return signatures, arrays.copy_numbers(signatures), keys
-
-    def describe(texts: pa.Array, suspected: pa.Array) -> arrays.Columns:
+    def describe(texts: pa.Array) -> arrays.Columns:
         rows, shingles = shingle_sets(texts, similarity.shingle_words)
         sizes = np.bincount(rows, minlength=len(texts))
         high, low = (arrays.sum_by(rows, x, len(texts)) for x in (shingles, arrays.mix(shingles)))
-        alone = suspected.is_null().to_numpy(zero_copy_only=False)
         # Of the copies in a chunk, only one needs to carry the shingles.
-        carries = ~alone & (arrays.copy_numbers(high) <= 1)
+        carries = arrays.copy_numbers(high) <= 1
         carried = arrays.to_lists(shingles[carries[rows]].view(np.int64), sizes * carries)
-        halves = (pa.array(half.view(np.int64), mask=alone) for half in (high, low))
-        return sizes, *halves, carried
-
-    parts = frames.map_chunks(keyed, fullest_parts, "fingerprint bigint, copy int, key bigint")
-    suspects = frames.settle(frames.sharing_a_fingerprint(parts).select("key").distinct())
-    marks = broadcast_if_small(suspects.withColumn("suspected", F.lit(True)))
-    described = frames.annotate(
-        keyed.join(marks, "key", "left"),
-        ["key", "doc_id"],
-        describe,
-        "n_shingles bigint, high bigint, low bigint, shingles array<bigint>",
-        inputs=["suspected"],
-    )
+        return sizes, high.view(np.int64), low.view(np.int64), carried
+
+    schema = "n_shingles bigint, high bigint, low bigint, shingles array<bigint>"
+    described = frames.annotate(keyed, ["key", "doc_id"], describe, schema)
     set_id = F.concat(F.hex("high"), F.lit("-"), F.hex("low")).alias("set_id")
-    shingles = F.when(F.size("shingles") > 0, F.col("shingles")).alias("shingles")
-    return frames.settle(described.select("key", "doc_id", "n_shingles", set_id, shingles))
+    # Repeated rows share a key, but a node has to name one row. Staging fixes these numbers.
+    node = F.when(F.size("shingles") > 0, F.monotonically_increasing_id()).alias("node")
+    return frames.settle(described.select("key", "doc_id", "n_shingles", set_id, node, "shingles"))
 
 
-def _families(nodes: DataFrame, percent: int) -> DataFrame:
-    """``node``, ``family`` and ``size`` of the nodes that share one of their rarest parts."""
+def _families(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``family``, ``size`` and ``copies`` of each ``node`` that shares a rarest part."""
 
     def all_parts(batches):
         for batch in batches:
@@ -159,9 +182,12 @@ def _families(nodes: DataFrame, percent: int) -> DataFrame:
             yield pa.record_batch(columns, ["node", "scale", "needed", "signature"])
 
     schema = "node bigint, scale bigint, needed bigint, signature bigint"
-    parts = frames.settle(nodes.select("node", "shingles").mapInArrow(all_parts, schema))
+    distinct_sets = selective_join(sets, nodes.select("node"), "node")
+    parts = frames.settle(distinct_sets.mapInArrow(all_parts, schema))
     tallied = parts.groupBy("signature").agg(F.count("*").alias("n"), F.min("node").alias("host"))
-    shared = frames.settle(tallied.where(F.col("n") > 1))
+    # Most signatures occur once, so a task's tally holds an entry for nearly every row it reads.
+    with frames.task_per_file(parts):
+        shared = frames.settle(tallied.where(F.col("n") > 1))
 
     # Parts that nobody shares are the rarest, so the shared ones are ranked from the other end.
     not_needed = F.expr("shiftleft(1L, int(scale)) - needed")
@@ -171,7 +197,7 @@ def _families(nodes: DataFrame, percent: int) -> DataFrame:
     )
     ties = ranked.where(F.col("is_rare") & (F.col("node") != F.col("host")))
     families = connected_components(ties.select("node", "host").distinct()).toDF("node", "family")
-    members = families.join(nodes.select("node", "size"), "node")
+    members = families.join(nodes.select("node", "size", "copies"), "node")
     return frames.settle(members.withColumn("in_core", F.lit(False)))
 
 
@@ -188,7 +214,7 @@ def _tile(members: DataFrame, similarity: Similarity) -> DataFrame:
     return frames.settle(numbered.drop("filled"))
 
 
-def _link_all(tiled: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+def _link_all(tiled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Compare the tiles whose size ranges allow a link, unless both lie in the family's core."""
     tiles = tiled.groupBy("family", "tile").agg(
         F.min("size").alias("smallest"),
@@ -203,24 +229,24 @@ def _link_all(tiled: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
         .where(100 * F.col("a.largest") >= percent * F.col("b.smallest"))
         .where(100 * F.col("b.largest") >= percent * F.col("a.smallest"))
     )
-    return _compare(tiled, pairs.select("family", "a.tile", "b.tile"), nodes, percent)
+    return _compare(tiled, pairs.select("family", "a.tile", "b.tile"), sets, percent)
 
 
-def _link_and_count(members: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+def _link_and_count(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Account for every link once: within the clique of a large family, or between two tiles."""
     weighed = members.groupBy("family").agg(F.sum(_weight()).alias("sum"), F.count("*").alias("n"))
     large = frames.settle(weighed.where(F.col("sum") > 2 * similarity.tile_shingles).drop("sum"))
     if large.isEmpty():
-        return _link_all(_tile(members, similarity), nodes, similarity.percent)
-    crowded = lookup_join(members.select("family", "node"), large, "family", "n")
-    sets = crowded.join(nodes.select("node", "copies", "shingles"), "node")
-    within = clique_links(frames.settle(sets), similarity.percent)
+        return _link_all(_tile(members, similarity), sets, similarity.percent)
+    crowded = lookup_join(members.select("family", "node", "copies"), large, "family", "n")
+    crowded_sets = selective_join(sets, frames.settle(crowded), "node")
+    within = clique_links(frames.settle(crowded_sets), similarity.percent)
     marked = members.join(within, "node", "left").withColumn("in_core", F.col("root").isNotNull())
     tiled = _tile(frames.settle(marked.select(*members.columns)), similarity)
-    return within.union(_link_all(tiled, nodes, similarity.percent))
+    return within.union(_link_all(tiled, sets, similarity.percent))
 
 
-def _link_enough(members: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+def _link_enough(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Find links that connect all that is connected, in linear time for a close-knit family.
 
     Each tile meets itself and the next. The largest component that this gives is the family's core,
@@ -229,7 +255,7 @@ def _link_enough(members: DataFrame, nodes: DataFrame, similarity: Similarity) -
     tiled = _tile(members, similarity)
     tiles = tiled.select("family", "tile").distinct()
     earlier = F.explode(F.sequence(F.greatest(F.col("tile") - 1, F.lit(0)), "tile"))
-    links = _compare(tiled, tiles.select("family", earlier, "tile"), nodes, similarity.percent)
+    links = _compare(tiled, tiles.select("family", earlier, "tile"), sets, similarity.percent)
 
     extents = tiled.groupBy("family").agg(F.max("tile").alias("last"), F.count("*").alias("n"))
     unfinished = frames.settle(extents.where(F.col("last") > 1))
@@ -245,15 +271,15 @@ def _link_enough(members: DataFrame, nodes: DataFrame, similarity: Similarity) -
     marked = lookup_join(large, frames.settle(cores), "family", "n")
     marked = marked.withColumn("in_core", F.col("part") == F.col("core"))
     retiled = _tile(marked.select(*members.columns), similarity)
-    return links.union(_link_all(retiled, nodes, similarity.percent))
+    return links.union(_link_all(retiled, sets, similarity.percent))
 
 
-def _compare(tiled: DataFrame, pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+def _compare(tiled: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """For each pair of tiles, their linked nodes with a common ``root`` and ``n`` links."""
 
-    def join_tiles(sets: pa.Table) -> pa.Table:
-        owners, shingles = arrays.from_lists(sets["shingles"].combine_chunks())
-        ids, copies, on_right = (sets[name].to_numpy() for name in ("node", "copies", "on_right"))
+    def join_tiles(met: pa.Table) -> pa.Table:
+        owners, shingles = arrays.from_lists(met["shingles"].combine_chunks())
+        ids, copies, on_right = (met[name].to_numpy() for name in ("node", "copies", "on_right"))
         roots, n_links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
         for a, b in similar_pairs(owners, shingles.to_numpy(), on_right, percent):
             roots = lowest_reachable(len(ids), roots[a], roots[b])[roots]
@@ -263,11 +289,10 @@ def _compare(tiled: DataFrame, pairs: DataFrame, nodes: DataFrame, percent: int)
 
     sides = F.explode(F.array_distinct(F.array("left", "right")))
     meetings = pairs.toDF("family", "left", "right").withColumn("tile", sides)
-    sets = tiled.join(nodes.select("node", "copies", "shingles"), "node")
-    dealt = sets.join(meetings, ["family", "tile"]).withColumn(
-        "on_right", F.col("tile") != F.col("left")
-    )
-    by_meeting = dealt.drop("tile", "size", "in_core").groupBy("family", "left", "right")
+    on_right = (F.col("tile") != F.col("left")).alias("on_right")
+    dealt = tiled.join(meetings, ["family", "tile"])
+    dealt = frames.settle(dealt.select("node", "copies", "family", "left", "right", on_right))
+    by_meeting = selective_join(sets, dealt, "node").groupBy("family", "left", "right")
     return frames.settle(by_meeting.applyInArrow(join_tiles, "node bigint, root bigint, n bigint"))
 
 

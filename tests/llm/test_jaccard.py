@@ -6,11 +6,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from copydesk.llm import jaccard, signature_tree
+from copydesk.llm import frames, jaccard, signature_tree
 from copydesk.llm.components import connected_components
 from copydesk.llm.jaccard import Similarity, keep_one_per_class, similarity_classes
 from copydesk.llm.shingles import divide, shingle_sets
+from copydesk.operators import sizing
 from tests.llm.support import frame, lower_ascii, prose, unordered, with_odd_rows, words_of
+from tests.support import rows_shuffled, settings
 
 
 def shingles_of(text, length):
@@ -136,6 +138,65 @@ def test_a_crowd_of_near_copies_is_counted_exactly_from_few_pairs_of_tiles(spark
     assert 30 <= n_tiles and n_pairs <= n_tiles
 
 
+def count_shuffled(monkeypatch, column, column_type):
+    """A list that receives the wide rows shuffled by each staged step that reads the column."""
+    settle, counts = frames.settle, []
+
+    def counting(rows):
+        if f"{column}#" in rows._jdf.queryExecution().executedPlan().toString():
+            rows.collect()
+            counts.append(rows_shuffled(rows, column_type))
+        return settle(rows)
+
+    monkeypatch.setattr(frames, "settle", counting)
+    return counts
+
+
+def test_a_large_family_does_not_shuffle_the_sets_of_other_documents(spark, monkeypatch):
+    rng = random.Random(0)
+    original = prose(rng, 100)
+    crowd = [" ".join([*original, f"end{number}"]) for number in range(12)]
+    others = [" ".join(prose(rng, 30)) for _ in range(100)]
+    shuffled = count_shuffled(monkeypatch, "shingles", "array<bigint>")
+    with settings(spark, autoBroadcastJoinThreshold="-1"):
+        docs = frame(spark, list(enumerate(crowd + others * 2)))
+        found = similarity_classes(docs, Similarity(3, 90, tile_shingles=1_000), count_links=True)
+        assert sorted(found.collect()) == [
+            *((row, 99, 0, 11) for row in range(12)),
+            *((12 + row, 28, 12 + row % 100, 1) for row in range(200)),
+        ]
+    assert shuffled and sum(shuffled) < len(others)
+
+
+def test_without_broadcasts_only_suspected_texts_move_and_odd_rows_stay(spark, monkeypatch):
+    rng = random.Random(0)
+    strangers = [" ".join(prose(rng, 30)) for _ in range(100)]
+    rows = [*with_odd_rows(drifting_texts(3, 30) + strangers), (None, None), (7, ""), (7, "")]
+    links = links_of([text for _, text in rows], 3, 90)
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", 0)
+    shuffled = count_shuffled(monkeypatch, "text", "string")
+    with settings(spark, autoBroadcastJoinThreshold="-1"):
+        found = similarity_classes(frame(spark, rows), Similarity(3, 90), True).collect()
+    assert unordered(found) == unordered(
+        (
+            doc_id,
+            len(shingles_of(text, 3)),
+            min((rows[n][0] for n in group if rows[n][0] is not None), default=None),
+            sum(row in link for link in links),
+        )
+        for row, ((doc_id, text), group) in enumerate(zip(rows, components_of(len(rows), links)))
+    )
+    assert 0 < sum(shuffled) < len(strangers)
+
+
+def test_small_files_get_a_task_each_only_while_that_is_asked_for(spark):
+    n_files = 2 * spark.sparkContext.defaultParallelism
+    stored = frames.settle(spark.range(n_files, numPartitions=n_files))
+    with frames.task_per_file(stored):
+        assert stored.select("id").rdd.getNumPartitions() == n_files
+    assert stored.select("id").rdd.getNumPartitions() < n_files
+
+
 def test_one_row_of_each_component_stays_with_its_columns(spark):
     rows = list(enumerate([*drifting_texts(2, 150), None, ""]))
     groups = components_of(len(rows), links_of([text for _, text in rows], 5, 80))
