personal_data: stop computing tag scores that cannot reach the result

Symptom: Finding personal data took 406 CPU seconds a GB over 0.51 GB: 21 in the JVM, 377 in Python and 1 in GC.
Evidence: The tagging stage took 196 task seconds, and a profile put most of that in the LSTM. It scored texts in which no span could pass the checks of its kind, ran through window margins whose scores were cut off, and kept the state of every step.
Fix: Rule those texts out first with one Arrow match that follows from the checks; all others are tagged whole, as is every text for a kind without a check. Each direction now stops before its far margin and holds only the current step. Weights and spans are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 520 -> 233 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 36 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3682 -> 843 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 82 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 262 -> 181 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -47,33 +47,47 @@ class BiLstm:
     def weights(self) -> list[np.ndarray]:
         return [self.embedding, self.gates, self.readout, self.bias]
 
-    def scores(self, symbols: np.ndarray, trace: Trace | None = None) -> np.ndarray:
-        """Scores by step, tag and sequence, for symbols by step and sequence."""
+    def scores(
+        self, symbols: np.ndarray, trace: Trace | None = None, margin: int = 0
+    ) -> np.ndarray:
+        """Scores by step, tag and sequence, for symbols by step and sequence.
+
+        The ``margin`` symbols at either end are only context and get no scores, so each direction
+        stops short of its far margin. A ``trace`` is for passes without a margin. Apart from it,
+        only the current step's state is held, which is small enough to stay in the CPU's cache.
+        """
         (n_steps, n), hidden = symbols.shape, self.readout.shape[2]
-        feed = np.empty((n_steps + 1, self.gates.shape[2], 2, n), self.gates.dtype)
-        places = symbols.astype(np.intp)
-        for row, values in enumerate(self.embedding, hidden):
-            feed[:-1, row, 0] = feed[-2::-1, row, 1] = values.take(places, mode="clip")
-        feed[0, :hidden], feed[:, -1] = 0, 1
+        both_ways = np.stack([symbols, symbols[::-1]], axis=1)[: n_steps - margin]
+        feed = np.zeros((self.gates.shape[2], 2, n), self.gates.dtype)
+        feed[-1] = 1
+        output, embedded = feed[:hidden], feed[hidden:-1]
+        if trace:
+            trace.feed = np.empty((n_steps + 1, *feed.shape), feed.dtype)
 
         active = np.empty((4 * hidden, 2, n), feed.dtype)
         opened, by_direction = active[: 3 * hidden], active.swapaxes(0, 1)
         admit, keep, show, candidate = active.reshape(4, hidden, 2, n)
-        cell, squashed = np.zeros_like(keep), np.empty_like(keep)
-        for step in range(n_steps):
-            np.matmul(self.gates, feed[step].swapaxes(0, 1), out=by_direction)
+        cell, squashed = np.zeros_like(keep), output
+        scores = np.zeros((n_steps - 2 * margin, len(self.bias), n), feed.dtype)
+        for step, read in enumerate(both_ways, -margin):
+            self.embedding.take(read, axis=1, out=embedded, mode="clip")
+            np.matmul(self.gates, feed.swapaxes(0, 1), out=by_direction)
             np.tanh(active, out=active)
             opened += 1
             if trace:
+                trace.feed[step] = feed
                 trace.steps.append((active.copy(), cell.copy(), squashed := np.empty_like(cell)))
             cell *= keep
-            cell += np.multiply(admit, candidate, out=squashed)
+            candidate *= admit
+            cell += candidate
             cell *= 0.5
-            np.multiply(show, np.tanh(cell, out=squashed), out=feed[step + 1, :hidden])
+            np.multiply(np.tanh(cell, out=squashed), show, out=output)
+            if step >= 0:
+                forward, backward = self.readout @ output.swapaxes(0, 1)
+                scores[step] += forward
+                scores[-1 - step] += backward
         if trace:
-            trace.feed = feed
-        scores = self.readout[0] @ feed[1:, :hidden, 0]
-        scores += self.readout[1] @ feed[:0:-1, :hidden, 1]
+            trace.feed[-1] = feed
         scores += self.bias
         return scores
 

@@ -1,8 +1,9 @@
 """Finding and masking personal data with patterns and a character-level BiLSTM-CRF.
 
-The patterns' matches always stand. The tagger reads every character of every text and adds what
-they miss, such as national phone numbers, disguised addresses and social security numbers. Texts
-are processed where they are read, and nothing is shuffled.
+The patterns' matches always stand. The tagger adds what they miss, such as national phone numbers,
+disguised addresses and social security numbers. It reads every character of every text in which a
+span could pass the checks of its kind, whether or not a pattern matches there. Texts are processed
+where they are read, and nothing is shuffled.
 
 A null text has no spans and stays null, and an empty one has none either. Texts of any length are
 read whole. Rows are treated one by one, so null ids and repeated rows need no care. Spans that
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from copydesk.llm import arrays, frames
 from copydesk.llm.pii_examples import KINDS, bootstrap_examples
-from copydesk.llm.pii_patterns import is_plausible, pattern_spans
+from copydesk.llm.pii_patterns import PATTERN_KINDS, is_plausible, may_hold, pattern_spans
 from copydesk.llm.tagger import Span, Tagger, Training, train_tagger
 from copydesk.llm.words import Spans
 
@@ -72,11 +73,13 @@ def mask_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
 def _locate(column: pa.Array, tagger: Tagger) -> tuple[Spans, list[str], list[bool]]:
     texts = column.fill_null("").to_pylist()
+    wanted = may_hold(column, {*PATTERN_KINDS, *tagger.kinds})
+    tagged = tagger.find(texts, wanted)
     places, kinds, by_pattern = [], [], []
-    for row, (text, tagged) in enumerate(zip(texts, tagger.find(texts))):
-        matched = pattern_spans(text)
+    for row in np.flatnonzero(wanted).tolist():
+        matched = pattern_spans(texts[row])
         found = [(span, True) for span in matched]
-        found += [(span, False) for span in _additions(text, tagged, matched)]
+        found += [(span, False) for span in _additions(texts[row], tagged[row], matched)]
         for span, is_match in sorted(found, key=lambda entry: entry[0].start):
             places.append((row, span.start, span.end))
             kinds.append(span.kind)

@@ -6,6 +6,11 @@ The patterns are written so that they take linear time on endless runs of letter
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from copydesk.llm.tagger import Span
 
@@ -42,6 +47,14 @@ _CHECKS = {
     "phone": lambda value: 9 <= len(_digits(value)) <= 15 and not value.isalnum(),
     "ssn": lambda value: len(_digits(value)) == 9 and not value.isalnum(),
 }
+# What every value that passes its kind's check contains. A looser check needs a looser trace.
+_TRACES = {
+    "email": r"@|[(\[]at[)\]]",
+    "ip": r"[0-9](?:[^0-9]+[0-9]+){3}",
+    "card": r"(?:[0-9][^0-9]*){12}",
+    "phone": r"(?:[0-9][^0-9]*){9}",
+    "ssn": r"(?:[0-9][^0-9]*){9}",
+}
 
 
 def is_plausible(kind: str, value: str) -> bool:
@@ -49,6 +62,15 @@ def is_plausible(kind: str, value: str) -> bool:
     return kind not in _CHECKS or _CHECKS[kind](value)
 
 
+def may_hold(texts: pa.Array, kinds: Iterable[str]) -> np.ndarray:
+    """False for the texts of which no stretch is plausible as any of the kinds.
+
+    Any text may hold a kind that has no check.
+    """
+    pattern = "|".join(_TRACES.get(kind, "") for kind in kinds)
+    return pc.match_substring_regex(texts, pattern).fill_null(False).to_numpy(zero_copy_only=False)
+
+
 def pattern_spans(text: str) -> list[Span]:
     """The plausible ones among each kind's leftmost matches that do not overlap."""
     return [

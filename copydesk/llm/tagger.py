@@ -18,7 +18,7 @@ from copydesk.llm import arrays, crf
 from copydesk.llm.lstm import BiLstm, Trace
 
 STRIDE, MARGIN = 208, 24
-_WINDOWS_AT_ONCE = 400
+_WINDOWS_AT_ONCE = 800
 _GAP = "\n"
 _BEYOND_ASCII = 128
 
@@ -44,6 +44,13 @@ def _symbols(text: str) -> np.ndarray:
     return codes
 
 
+def _windows(texts: Sequence[str], rooms: np.ndarray) -> np.ndarray:
+    """Overlapping windows over texts that are padded to their ``rooms``, and a last, blank one."""
+    laid_out = "".join(text.ljust(room, _GAP) for text, room in zip(texts, rooms.tolist()))
+    symbols = _symbols(_GAP * MARGIN + laid_out + _GAP * (MARGIN + STRIDE))
+    return sliding_window_view(symbols, STRIDE + 2 * MARGIN)[::STRIDE]
+
+
 @dataclass(frozen=True)
 class Tagger:
     """Tag 2k + 1 begins a span of ``kinds[k]``, and tag 2k + 2 continues it."""
@@ -52,14 +59,16 @@ class Tagger:
     network: BiLstm
     transitions: np.ndarray
 
-    def find(self, texts: Sequence[str]) -> list[list[Span]]:
-        """The spans of each text. They do not depend on which other texts are given with it."""
+    def find(self, texts: Sequence[str], wanted: np.ndarray | None = None) -> list[list[Span]]:
+        """The spans of each text. Given a mask of ``wanted`` texts, the others get none."""
+        wanted = np.ones(len(texts), bool) if wanted is None else wanted
+        # A text's start lies in the margin of the window before it, which the mask must not change.
+        texts = [text if is_wanted else text[:MARGIN] for text, is_wanted in zip(texts, wanted)]
         lengths = np.array([len(text) for text in texts], np.int64)
         rooms = -(-(lengths + MARGIN) // STRIDE) * STRIDE
+        windows = _windows(texts, rooms)[np.append(np.repeat(wanted, rooms // STRIDE), True)]
+        lengths, rooms = lengths * wanted, rooms * wanted
         origins = arrays.offsets_of(rooms)
-        laid_out = "".join(text.ljust(room, _GAP) for text, room in zip(texts, rooms.tolist()))
-        symbols = _symbols(_GAP * MARGIN + laid_out + _GAP * (MARGIN + STRIDE))
-        windows = sliding_window_view(symbols, STRIDE + 2 * MARGIN)[::STRIDE]
         stretches = np.append(np.column_stack([lengths, rooms - lengths]), [0, STRIDE])
         is_text = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
 
@@ -81,7 +90,7 @@ class Tagger:
         """Block after block, the scores of the windows' middles by window, character and tag."""
         for first in range(0, len(windows), _WINDOWS_AT_ONCE):
             block = np.ascontiguousarray(windows[first : first + _WINDOWS_AT_ONCE].T)
-            yield self.network.scores(block)[MARGIN:-MARGIN].transpose(2, 0, 1)
+            yield self.network.scores(block, margin=MARGIN).transpose(2, 0, 1)
 
     def _decode(self, windows: np.ndarray, is_text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places that the best path puts in a span, and their tags.
@@ -89,8 +98,8 @@ class Tagger:
         Only one number per character is held for all the text. Full scores are worked out again for
         the few places where that number does not settle the matter.
         """
-        leads = [block[..., 1:].max(axis=2) - block[..., 0] for block in self._scores(windows)]
-        lead = np.where(is_text, np.concatenate(leads).ravel(), np.float32(-100))
+        leads = (block[..., 1:].max(axis=2) - block[..., 0] for block in self._scores(windows))
+        lead = np.where(is_text, np.concatenate(list(leads)).ravel(), np.float32(-100))
         places = np.flatnonzero(crf.undecided(lead, self.transitions) & is_text)
         if not len(places):
             return places, places

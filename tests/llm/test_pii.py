@@ -2,9 +2,11 @@
 
 import random
 import re
+from dataclasses import replace
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,10 +14,10 @@ from pyspark.sql import functions as F
 
 from copydesk.llm import crf, pii
 from copydesk.llm.lstm import BiLstm, Trace
-from copydesk.llm.pii_examples import bootstrap_examples
-from copydesk.llm.pii_patterns import pattern_spans
-from copydesk.llm.tagger import STRIDE, Span, Training
-from tests.llm.support import frame, prose, unordered, with_odd_rows
+from copydesk.llm.pii_examples import KINDS, bootstrap_examples
+from copydesk.llm.pii_patterns import is_plausible, may_hold, pattern_spans
+from copydesk.llm.tagger import MARGIN, STRIDE, Span, Training
+from tests.llm.support import ODD_TEXTS, frame, prose, unordered, with_odd_rows
 
 
 def digits_in(value):
@@ -50,6 +52,22 @@ def test_the_linear_time_patterns_match_their_plain_definitions(text):
     ]
 
 
+@settings(max_examples=500)
+@given(st.lists(st.sampled_from([*PIECES, "(at]", "[at)", "\n", "\x00", "😀"]), max_size=12))
+def test_no_text_with_a_plausible_stretch_is_ruled_out(pieces):
+    text = "".join(pieces)
+    stretches = [text[start:end] for end in range(len(text) + 1) for start in range(end)]
+    for kind in (*KINDS, "name"):
+        if any(is_plausible(kind, stretch) for stretch in stretches):
+            assert may_hold(pa.array([text]), [kind]).all()
+
+
+def test_leaving_the_margins_unscored_changes_no_other_score(tagger):
+    symbols = np.random.default_rng(0).integers(129, size=(STRIDE + 2 * MARGIN, 5))
+    whole = tagger.network.scores(symbols, Trace())
+    assert np.array_equal(tagger.network.scores(symbols, margin=MARGIN), whole[MARGIN:-MARGIN])
+
+
 def test_backpropagation_agrees_with_finite_differences():
     rng = np.random.default_rng(0)
     network = BiLstm(*(array.astype(float) for array in BiLstm.random(5, 3, 2, 3, rng).weights()))
@@ -101,6 +119,37 @@ def test_a_span_is_found_whole_wherever_a_window_ends(tagger):
     assert tagger.find([filler * 20, ""]) == [[], []]
 
 
+def located(texts, tagger):
+    spans, kinds, _ = pii._locate(pa.array(texts, pa.string()), tagger)
+    return sorted(zip(spans.rows.tolist(), kinds, spans.starts.tolist(), spans.ends.tolist()))
+
+
+def test_the_network_spends_nothing_on_texts_that_cannot_hold_a_span(tagger, monkeypatch):
+    scores, n_windows = BiLstm.scores, []
+
+    def counting(network, symbols, *args, **kwargs):
+        n_windows.append(symbols.shape[1])
+        return scores(network, symbols, *args, **kwargs)
+
+    monkeypatch.setattr(BiLstm, "scores", counting)
+    plain = " ".join(prose(random.Random(0), 500)) + " in 1999"
+    assert located([plain] * 20 + ["call 555-010-4477 today"], tagger) == [(20, "phone", 5, 17)]
+    assert sum(n_windows) < len(plain) / STRIDE
+
+
+@pytest.mark.parametrize("kinds", [KINDS, ("handle", *KINDS[1:])])
+def test_ruling_out_texts_loses_no_span_of_any_kind_among_odd_rows(tagger, kinds):
+    tagger = replace(tagger, kinds=kinds)
+    texts = [example.text for example in bootstrap_examples([], n_made_up=400, seed=7)]
+    texts = [*texts, *ODD_TEXTS, *texts[:20], "jo.doe at example dot org", None]
+    filled, expected = [text or "" for text in texts], []
+    for row, (text, tagged) in enumerate(zip(filled, tagger.find(filled))):
+        matched = pattern_spans(text)
+        expected += [(row, *span) for span in matched + pii._additions(text, tagged, matched)]
+    assert located(texts, tagger) == sorted(expected)
+    assert located([None, ""], tagger) == located([], tagger) == []
+
+
 def test_matches_always_stand_and_the_tagger_adds_to_them(spark, tagger):
     texts = [
         "😀 write to jo.doe@example.org or call 555-010-4477 today",
