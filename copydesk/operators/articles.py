merge_pages_into_archive: write a new archive once instead of twice

Symptom: Merging 10,000 pages into 130,000 article rows read 1,629,184 rows in 29 stages and shuffled 193 MB.
Evidence: The seed was shuffled by day (71 MB) and stored, read back twice, and then nearly all of it was shuffled and written again with the fetched articles. Another scan of the seed only listed its days.
Fix: Compare the fetched versions with the seed's ids and edit times directly, in one aggregation, and store seed and winners in a single atomic write. A write now holds the days that it has rows for, so the seed's days need no listing. Later merges still rewrite only the days that change.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 482 -> 556 s, shuffle 1.93 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.92 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 1998 -> 1471 s, shuffle 19.22 -> 10.73 GB, spill 0.00 -> 0.00 GB, read 21.32 -> 17.41 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 143 -> 143 MB; with hot keys, at 1 GB of input CPU 592 -> 475 s, shuffle 1.93 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.92 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -69,12 +69,15 @@ def winning_results(archive: DataFrame, results: DataFrame) -> DataFrame:
 
     The most recently modified version wins. On a tie the archived one stays, and among fetched
     versions the last one fetched wins. A null ``modified_at`` is older than any time. Each winner
-    has its ``fetch_id`` and ``pos``, its ``action``, and the ``days`` that it changes.
+    has its ``fetch_id`` and ``pos``, its ``action``, and the ``days`` that it changes. The archive
+    may still hold copies of its articles.
     """
     version = F.struct("modified_at", "fetch_id", "pos", utc_day("published_at").alias("day"))
-    latest = results.groupBy("article_id").agg(F.max(version).alias("new"))
+    fetched = results.select("article_id", version.alias("new"))
     stored = archive.select("article_id", F.struct("modified_at", "published_day").alias("old"))
     concerned, _ = sift(stored, results, "article_id")
+    versions = fetched.unionByName(concerned, allowMissingColumns=True).groupBy("article_id")
+    latest = versions.agg(F.max("new").alias("new"), F.first("old", ignorenulls=True).alias("old"))
 
     is_new = F.col("old").isNull()
     is_later = F.coalesce(
@@ -82,7 +85,7 @@ def winning_results(archive: DataFrame, results: DataFrame) -> DataFrame:
     )
     days = F.when(is_new, F.array("new.day")).otherwise(F.array("new.day", "old.published_day"))
     action = F.when(is_new, "inserted").otherwise("updated")
-    winners = latest.join(concerned, "article_id", "left").where(is_new | is_later)
+    winners = latest.where(F.col("new").isNotNull() & (is_new | is_later))
     return winners.select(
         "article_id", "new.fetch_id", "new.pos", action.alias("action"), days.alias("days")
     )

@@ -35,21 +35,27 @@ def update_archive(pages: DataFrame, archive_dir: str, seed: DataFrame | None =
 
     The archive is stored by publication day, and only the days that gain or lose a row are written
     anew. They replace the old ones all at once, so a stopped merge changes nothing. An archive
-    that does not exist yet starts from the articles of ``seed``, if any.
+    that does not exist yet starts from the articles of ``seed``, if any, and is written only once,
+    with the results already merged in.
     """
     table = PartitionedTable(pages.sparkSession, archive_dir, _DAY)
     results = stage(complete_results(judge_results(spread(pages))))
-    if not table.n_writes():
+    merge = table.n_writes()
+    is_new = merge == 0
+    if is_new:
         first = results.limit(0) if seed is None else seed
-        days = _listed_days(first.select(utc_day("published_at")))
-        table.replace(days, _archived(without_copies(first).withColumn("action", F.lit("kept")), 0))
+        archive = _archived(first.withColumn("action", F.lit("kept")), merge)
+    else:
+        archive = table.read()
 
-    merge = table.n_writes()
-    winners = stage(winning_results(table.read(), results))
-    if days := _listed_days(winners.select(F.explode("days"))):
+    winners = stage(winning_results(archive, results))
+    days = _listed_days(winners.select(F.explode("days")))
+    if days or is_new:
         winners = broadcast_if_small(winners.drop("days"))
         arriving = _archived(results.join(winners, ["article_id", "fetch_id", "pos"]), merge)
-        staying = table.read(days).join(winners, "article_id", "left_anti")
+        affected = without_copies(archive) if is_new else table.read(days)
+        replaced = winners.where(F.col("action") == "updated")
+        staying = affected.join(replaced, "article_id", "left_anti")
         table.replace(days, staying.unionByName(arriving))
 
     action = F.when(F.col("merge") == merge, F.col("action")).otherwise("kept")

@@ -62,8 +62,8 @@ class DailyTable:
 class PartitionedTable:
     """A table in which one write replaces any set of partitions, and leaves all other files alone.
 
-    Partitions are named by their values as text, or None. Each write records which write holds
-    the current content of every partition.
+    Partitions are named by their values as text, or None. A write holds the partitions that it has
+    rows for, and records which write holds the current content of every other.
     """
 
     def __init__(self, spark: SparkSession, root: str, column: str) -> None:
@@ -74,7 +74,7 @@ class PartitionedTable:
         return len(self._commits.names())
 
     def replace(self, values: Collection[str | None], rows: DataFrame) -> None:
-        """Make ``rows`` the content of these partitions. Those without rows become empty."""
+        """Make ``rows`` the content of their partitions. ``values`` without rows become empty."""
         name = numbered(self.n_writes())
         holders = self._holders() | dict.fromkeys(map(self._folder_name, values), name)
         balanced = rows.hint("rebalance", self._column)
@@ -87,13 +87,20 @@ class PartitionedTable:
         folders = [
             f"{self._commits.folder_of(name)}/{partition}"
             for name in sorted({holders[partition] for partition in wanted & holders.keys()})
-            for partition in files.list_names(self._commits.spark, self._commits.folder_of(name))
+            for partition in self._partitions_of(name)
             if partition in wanted and holders.get(partition) == name
         ]
         return self._commits.read(*self._commits.names()[-1:], folders=folders)
 
     def _holders(self) -> dict[str, str]:
-        return self._commits.note(self._commits.names()[-1]) if self.n_writes() else {}
+        if not self.n_writes():
+            return {}
+        last = self._commits.names()[-1]
+        return self._commits.note(last) | dict.fromkeys(self._partitions_of(last), last)
+
+    def _partitions_of(self, name: str) -> list[str]:
+        written = files.list_names(self._commits.spark, self._commits.folder_of(name))
+        return [folder for folder in written if folder.startswith(f"{self._column}=")]
 
     def _folder_name(self, value: str | None) -> str:
         return f"{self._column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"

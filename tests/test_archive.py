@@ -6,6 +6,7 @@ from copydesk.operators.articles import newest
 from copydesk.periods import Period
 from copydesk.plans.archive import read_archive, update_archive
 from copydesk.sinks import files
+from copydesk.sinks.commits import Commits
 from tests.support import assert_rows, at, page, result, table
 
 EDITED = "2018-12-01T00:00:00Z"
@@ -15,6 +16,42 @@ def files_by_day(archive):
     return {path.split("published_day=")[1].split("/")[0]: path for path in archive.inputFiles()}
 
 
+def stop(*args, **kwargs):
+    raise OSError("stop made up for the test")
+
+
+@pytest.mark.parametrize("n_splits", [1, 20])
+def test_a_new_archive_is_written_once_with_its_odd_rows(spark, tmp_path, monkeypatch, n_splits):
+    def merge(*results):
+        pages = table(spark, "search_pages", [page(1, results), page(2, payload=None)])
+        merged = update_archive(pages, str(tmp_path), seed)
+        return merged.select("article_id", "headline", "action")
+
+    days = [(1, "10-01"), (2, "10-02"), (3, None), (None, "10-04")] * 2 + [(4, "10-05")]
+    stored = [dict(article_id=n, published_at=day and at(f"2018-{day}")) for n, day in days]
+    seed = table(spark, "news_articles", stored).repartition(n_splits)
+    fetched = [result(2, headline="moved", lastModified=EDITED), result(4), result(None)]
+    fetched += [result(5, headline="first"), result(5, headline="last")]
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
+        patch.setattr(files, "write_text", stop)
+        merge(*fetched)
+    untouched = [(n, None, "kept") for n in (1, 3, 4, None)]
+    assert_rows(merge(*fetched), [*untouched, (2, "moved", "updated"), (5, "last", "inserted")])
+    assert len(Commits(spark, str(tmp_path)).names()) == 1
+
+    assert_rows(
+        merge(*fetched, result(6, headline="")),
+        [*untouched, (2, "moved", "kept"), (5, "last", "kept"), (6, "", "inserted")],
+    )
+
+
+def test_an_archive_can_start_empty_and_fill_later(spark, tmp_path):
+    assert update_archive(table(spark, "search_pages", []), str(tmp_path)).collect() == []
+    merged = update_archive(table(spark, "search_pages", [page(1, [result(1)])]), str(tmp_path))
+    assert_rows(merged.select("article_id", "action"), [(1, "inserted")])
+
+
 def test_a_merge_rewrites_only_the_days_that_gain_or_lose_a_row(spark, tmp_path, monkeypatch):
     def merge(*results):
         return update_archive(table(spark, "search_pages", [page(1, results)]), str(tmp_path), seed)
